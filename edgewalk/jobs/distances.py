@@ -34,7 +34,7 @@ def show_nearest_distances(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Like :func:`show_distances`, but search only as far as the ``limit`` nearest vertices."""
+    """Search only as far as the nearest vertices, leaving upper bounds on their neighbours."""
     origin = parse_source(source)
     return _show(shortest_distances(_read(spark, path, strict), origin, settle_limit=limit))
 

@@ -14,7 +14,7 @@ from edgewalk.functions.weights import is_finite_cost
 from edgewalk.operators.bfs import PARENTS, hop_graph
 from edgewalk.operators.distances import DISTANCES, weighted_graph
 from edgewalk.operators.states import least_distances, shallowest_rows, split_last_level
-from edgewalk.plans.checkpoints import union_all
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.search import Search
 from edgewalk.sources.stored import StoredTable
 from edgewalk.sources.tables import SCHEMAS

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from edgewalk.operators.edges import label_ends, symmetrize
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import materialize, union_all
+from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.skew import skew_join
 
@@ -37,7 +38,7 @@ def predict_topics(
         "src", "dst", "1 / (sqrt(src_degree) * sqrt(dst_degree)) AS share"
     )
     key = ["topic", "vertex"]
-    wave = known._replace(df=known.df.withColumn("score", F.lit(_SCORE_UNIT).cast("bigint")))
+    wave = Counted(known.df.withColumn("score", F.lit(_SCORE_UNIT).cast("bigint")), known.rows)
     waves = [wave.df]
     with Adjacency(shares) as graph:
         for _step in range(steps):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from edgewalk.operators.edges import dedupe_edges, symmetrize
 from edgewalk.operators.results import nearest_by_hops
 from edgewalk.plans.adjacency import Adjacency
+from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
@@ -49,6 +50,13 @@ def with_one_path(sources: DataFrame) -> DataFrame:
     return sources.selectExpr("*", "0L AS dist", "0L AS n_parents", "1D AS n_paths")
 
 
+def split_levels(labels: DataFrame) -> list[Counted]:
+    """Store a search's labels so that each level, indexed by ``dist``, can be read by itself."""
+    table = materialize(labels.sortWithinPartitions("dist"), as_table=True).df
+    sizes = dict(table.groupBy("dist").count().collect())
+    return [Counted(table.where(F.col("dist") == dist), sizes[dist]) for dist in sorted(sizes)]
+
+
 def bfs_tree(edges: DataFrame, source: int | DataFrame, *, directed: bool = False) -> DataFrame:
     """Build the parent tree of one source as ``(vertex, dist, parent)``."""
     return bfs_forest(edges, source, directed=directed)

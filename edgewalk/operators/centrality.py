@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewalk.operators.bfs import LEVELS, PATH_COUNTS, as_roots, hop_graph, with_one_path
+from edgewalk.operators.bfs import (
+    LEVELS,
+    PATH_COUNTS,
+    as_roots,
+    hop_graph,
+    split_levels,
+    with_one_path,
+)
 from edgewalk.operators.edges import reverse_edges, vertices
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import Counted, union_all
+from edgewalk.plans.checkpoints import Counted
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
@@ -62,18 +70,15 @@ def betweenness(edges: DataFrame, sources: Sources) -> DataFrame:
     key = ["source", "vertex"]
     seeds = with_one_path(separate_sources(edges.sparkSession, sources).distinct())
     with hop_graph(edges, directed=True) as graph:
-        search = Search(graph, PATH_COUNTS, seeds, ["source"])
-        counts = search.run()
-    sizes = dict(counts.groupBy("dist").count().collect())
-    levels = [counts.where(F.col("dist") == dist) for dist in range(len(sizes))]
+        levels = split_levels(Search(graph, PATH_COUNTS, seeds, ["source"]).run())
 
     shares = [vertices(graph.edges).withColumn("dependency", F.lit(0.0))]
     if len(levels) > 2:
-        below = Counted(levels[-1].withColumn("dependency", F.lit(0.0)), sizes[len(sizes) - 1])
+        below = Counted(levels[-1].df.withColumn("dependency", F.lit(0.0)), levels[-1].rows)
         with Adjacency(Counted(reverse_edges(graph.edges), graph.size)) as backward:
             for level in reversed(levels[1:-1]):
-                offers = _CREDIT.offers(backward.expand(below, sizes[0]), ["source"])
-                credited = level.join(_CREDIT.best(offers, key), key, "left")
+                offers = _CREDIT.offers(backward.expand(below, levels[0].rows), ["source"])
+                credited = level.df.join(_CREDIT.best(offers, key), key, "left")
                 dependency = "n_paths * coalesce(credit, 0) AS dependency"
                 below = backward.checkpoint(credited.selectExpr(*key, "n_paths", dependency))
                 shares.append(below.df.select("vertex", "dependency"))

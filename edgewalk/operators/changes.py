@@ -6,20 +6,18 @@ wins, then the greatest id, so neither repeats nor the order of delivery matter.
 
 from __future__ import annotations
 
-import operator
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.functions.weights import is_finite_cost, or_infinity
-from edgewalk.operators.bfs import PARENTS, hop_graph
+from edgewalk.operators.bfs import LEVELS, PARENTS, as_roots, hop_graph
 from edgewalk.operators.distances import PREDECESSORS, as_origins
 from edgewalk.operators.edges import complete_edges, dedupe_edges, passable_edges
 from edgewalk.operators.steps import best_offers
-from edgewalk.operators.trees import fold_from_root
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
@@ -91,15 +89,15 @@ def repair_shortest_path_tree(edges: DataFrame, tree: DataFrame, touched: DataFr
     keep theirs, and the search restarts from the edges that were touched or lead to a vertex
     that lost its label (after Ramalingam and Reps, 1996).
     """
-    touched = materialize(touched.select(*_EDGE).distinct().withColumn("touched", F.lit(True)))
-    tree_edges = touched._replace(df=touched.df.toDF("parent", "vertex", "touched"))
-    marked = skew_join(tree, tree_edges, ["parent", "vertex"], "left")
-    verdicts = fold_from_root(marked, F.isnotnull("touched"), operator.or_)
-    lost = materialize(verdicts.where("value").select("vertex"))
+    touched = materialize(touched.select(*_EDGE).distinct())
+    with Adjacency(tree.selectExpr("parent AS src", "vertex AS dst").dropna()) as branches:
+        cut = skew_join(branches.edges, touched, _EDGE, "left_semi").selectExpr("dst AS vertex")
+        descent = Search(branches, LEVELS, as_roots(cut))
+        lost = Counted(descent.run().select("vertex"), descent.size)
     kept = materialize(skew_join(tree, lost, ["vertex"], "left_anti")).df
 
     with Adjacency(passable_edges(edges)) as graph:
-        into_lost = skew_join(graph.edges, lost._replace(df=lost.df.toDF("dst")), ["dst"], "left_semi")
+        into_lost = skew_join(graph.edges, lost.renamed("dst"), ["dst"], "left_semi")
         restarts = into_lost.unionByName(skew_join(graph.edges, touched, _EDGE, "left_semi"))
         seeds = best_offers(restarts, kept, PREDECESSORS)
         repaired = Search(graph, PREDECESSORS, seeds, known=kept).run()

@@ -16,7 +16,8 @@ from edgewalk.operators.bfs import ROOTED_PARENTS, as_roots, hop_graph
 from edgewalk.operators.edges import label_ends, two_way_edges
 from edgewalk.operators.reachability import FOLLOWS_HEADING, search_all_headings
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import materialize, materialize_table, union_all
+from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
@@ -99,7 +100,7 @@ def colour_components(graph: Adjacency) -> DataFrame:
         return colours
     borders = label_ends(graph.edges, colours, "colour").where("src_colour <> dst_colour")
     contracted = borders.selectExpr("src_colour AS src", "dst_colour AS dst").distinct()
-    with Adjacency(materialize_table(contracted)) as smaller:
+    with Adjacency(materialize(contracted, as_table=True)) as smaller:
         merged = _name_components(colour_components(smaller))
     merged = merged.selectExpr("vertex AS colour", "component")
     recoloured = skew_join(colours, merged, ["colour"], "left")
@@ -118,12 +119,14 @@ def _colour_strong_components(graph: Adjacency) -> DataFrame:
     colours = _spread_both_ways(graph, scramble)
     remaining = graph.edges.where("src <> dst")
     while True:
-        found.append(colours.where("pair.ahead = pair.behind").selectExpr("vertex", "pair.ahead"))
+        decided = colours.where("pair.ahead = pair.behind")
+        found.append(decided.selectExpr("vertex", "pair.ahead AS colour"))
         undecided = label_ends(remaining, colours.where("pair.ahead <> pair.behind"), "pair")
-        left = materialize_table(undecided.where("src_pair = dst_pair").select(*remaining.columns))
+        agreeing = undecided.where("src_pair = dst_pair").select(*remaining.columns)
+        left = materialize(agreeing, as_table=True)
         if not left.rows:
             # A component's colour is the least of its members' own, and a lone vertex keeps its.
-            return _LEAST_COLOUR.best(union_all(f.toDF("vertex", "colour") for f in found), ["vertex"])
+            return _LEAST_COLOUR.best(union_all(found), ["vertex"])
         remaining = left.df
         with Adjacency(left) as smaller:
             colours = _spread_both_ways(smaller, scramble)
@@ -170,4 +173,5 @@ def _zones_around(graph: Adjacency, pivot: list[int]) -> DataFrame:
         .otherwise("apart")
     )
     everyone = graph.edges.selectExpr("src AS vertex").distinct()
-    return materialize(everyone.join(reached, "vertex", "left").select("vertex", zone.alias("zone"))).df
+    zones = everyone.join(reached, "vertex", "left").select("vertex", zone.alias("zone"))
+    return materialize(zones).df

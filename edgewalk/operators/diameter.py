@@ -12,7 +12,7 @@ from edgewalk.operators.bfs import LEVELS, as_roots, hop_graph
 from edgewalk.operators.components import busiest_vertex, colour_components, largest_component
 from edgewalk.operators.results import traversal_summary
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
 from edgewalk.sources.arguments import separate_sources
@@ -74,5 +74,5 @@ def _sweep(graph: Adjacency, sources: list[int]) -> tuple[DataFrame, _Pair]:
     levels = Search(graph, LEVELS, roots, ["source"]).run()
     summary = materialize(traversal_summary(levels, ["source"]))
     longest = summary.df.agg(F.max(F.struct("max_dist", "source", "farthest"))).first()[0]
-    eccentricities = summary._replace(df=summary.df.selectExpr("source", "max_dist eccentricity"))
+    eccentricities = Counted(summary.df.selectExpr("source", "max_dist eccentricity"), summary.rows)
     return skew_join(levels, eccentricities, ["source"]), _Pair(*longest)

@@ -32,10 +32,7 @@ NEAREST_SOURCE = Rule({**DISTANCES.offer, "source": "source"}, rank=["distance",
 PREDECESSORS = Rule(
     {**DISTANCES.offer, "hops": "hops + 1", "parent": "src"}, rank=["distance", "hops", "parent"]
 )
-# All offers of a step have the same hops, and a vertex's last label is its best.
-HOP_COUNTS = Rule(
-    {**DISTANCES.offer, "hops": "hops + 1"}, rank=["distance"], merge={"hops": "max(hops)"}
-)
+HOP_COUNTS = Rule({**DISTANCES.offer, "hops": "hops + 1"}, rank=["distance", "hops"])
 
 
 def weighted_graph(edges: DataFrame, *, directed: bool = True) -> Adjacency:

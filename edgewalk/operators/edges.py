@@ -124,7 +124,7 @@ def label_ends(edges: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """
     saved = materialize(labels.select("vertex", column))
     for end in ("src", "dst"):
-        edges = skew_join(edges, saved._replace(df=saved.df.toDF(end, f"{end}_{column}")), [end])
+        edges = skew_join(edges, saved.renamed(end, f"{end}_{column}"), [end])
     return edges
 
 

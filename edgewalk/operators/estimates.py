@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from edgewalk.functions.sketches import BitmapSketch
 from edgewalk.operators.bfs import hop_graph
 from edgewalk.operators.edges import complete_edges, reverse_edges, vertices
-from edgewalk.plans.checkpoints import materialize, union_all
+from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 
 # Graph sizes come from the 2^14 smallest hashes: exact up to that many, then within about 0.8%.
 SIZE_SKETCH_BITS = 14
+_MERGE_LANES = 256
 
 
 def estimate_growth(edges: DataFrame, delivery: str = "batch_no") -> DataFrame:
@@ -29,27 +31,34 @@ def estimate_growth(edges: DataFrame, delivery: str = "batch_no") -> DataFrame:
     Returns ``(delivery, n_rows, est_edges, est_vertices)``. Only one pair of fixed-size sketches
     per delivery reaches the running union.
     """
-    per_delivery = (
+    bits = SIZE_SKETCH_BITS
+    ends = F.theta_union(F.theta_sketch_agg("src", bits), F.theta_sketch_agg("dst", bits), bits)
+    # Merging in two stages keeps one task from receiving a sketch from every input split.
+    sketches = (
         complete_edges(edges)
-        .groupBy(delivery)
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(delivery, "lane")
         .agg(
             F.count("*").alias("rows"),
-            F.theta_sketch_agg(F.xxhash64("src", "dst"), SIZE_SKETCH_BITS).alias("edges"),
-            F.theta_union(
-                F.theta_sketch_agg("src", SIZE_SKETCH_BITS),
-                F.theta_sketch_agg("dst", SIZE_SKETCH_BITS),
-                SIZE_SKETCH_BITS,
-            ).alias("vertices"),
+            F.theta_sketch_agg(F.xxhash64("src", "dst"), bits).alias("edges"),
+            ends.alias("ends"),
         )
     )
+    rows, all_edges, all_ends = (
+        F.sum("rows"),
+        F.theta_union_agg("edges", bits),
+        F.theta_union_agg("ends", bits),
+    )
+    per_delivery = sketches.groupBy(delivery).agg(
+        rows.alias("rows"), all_edges.alias("edges"), all_ends.alias("ends")
+    )
     so_far = Window.orderBy(delivery).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, SIZE_SKETCH_BITS).over(so_far)).alias(
-            f"est_{name}"
-        )
-        for name in ("edges", "vertices")
-    ]
-    return per_delivery.select(delivery, F.sum("rows").over(so_far).alias("n_rows"), *estimates)
+    return per_delivery.select(
+        delivery,
+        rows.over(so_far).alias("n_rows"),
+        F.theta_sketch_estimate(all_edges.over(so_far)).alias("est_edges"),
+        F.theta_sketch_estimate(all_ends.over(so_far)).alias("est_vertices"),
+    )
 
 
 def estimate_reach(edges: DataFrame, max_hops: int = 3) -> DataFrame:
@@ -83,11 +92,7 @@ def _ring_sizes(edges: DataFrame, *, directed: bool, max_hops: int | None) -> Da
     with hop_graph(edges, directed=directed) as graph:
         everyone = materialize(vertices(graph.edges))
         sketch = BitmapSketch(everyone.rows)
-        rule = _SketchUnion(
-            {word: word for word in sketch.words},
-            merge={word: f"bit_or({word})" for word in sketch.words},
-            sketch=sketch,
-        )
+        rule = _SketchUnion({word: word for word in sketch.words}, sketch=sketch)
         search = Search(graph, rule, everyone.df.selectExpr("vertex", *sketch.of_one("vertex")))
         growth = [everyone.df.selectExpr("vertex", "0 AS hops", "1 AS bits", "0 AS bits_before")]
         while search.active and (max_hops is None or search.steps < max_hops):
@@ -109,14 +114,17 @@ class _SketchUnion(Rule):
     max_parts = 2
     can_carry = False
 
+    def best(self, labels: DataFrame, key: Sequence[str]) -> DataFrame:
+        return self._merge(labels.withColumn("bits", F.lit(0)), key)
+
     def improvements(self, offers: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-        words, set_bits = self.sketch.words, self.sketch.set_bits()
-        rows = known.selectExpr(*key, *words, f"{set_bits} AS bits").union(
-            offers.selectExpr(*key, *words, "0")
-        )
-        unions = [F.expr(f"bit_or({word}) AS {word}") for word in words]
-        merged = rows.groupBy(*key).agg(*unions, F.max("bits").alias("bits_before"))
-        return merged.selectExpr("*", f"{set_bits} AS bits").where("bits > bits_before")
+        rows = known.union(offers.withColumn("bits", F.lit(0)))
+        return self._merge(rows, key).where("bits > bits_before")
 
     def latest(self, history: DataFrame, key: Sequence[str]) -> DataFrame:
         return self.best(history, key)
+
+    def _merge(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        unions = [F.expr(f"bit_or({word}) AS {word}") for word in self.sketch.words]
+        merged = rows.groupBy(*key).agg(*unions, F.max("bits").alias("bits_before"))
+        return merged.selectExpr("*", f"{self.sketch.set_bits()} AS bits")

@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewalk.operators.bfs import LEVELS, PARENTS, as_roots, hop_graph
+from edgewalk.operators.bfs import LEVELS, PARENTS, as_roots, hop_graph, split_levels
 from edgewalk.operators.edges import complete_edges, reverse_edges, two_way_edges
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import Counted, materialize, union_all
+from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.plans.frames import empty_frame, union_all
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
@@ -19,6 +20,8 @@ from edgewalk.sources.arguments import Sources, separate_sources, source_table
 # Over two-way edges, heading 1 follows edges forward, -1 backward and 0 either way.
 FOLLOWS_HEADING = "CASE heading WHEN 1 THEN forward WHEN -1 THEN backward ELSE true END"
 
+_CONNECTING_EDGES = "source BIGINT, target BIGINT, src BIGINT, dst BIGINT, step BIGINT, dist BIGINT"
+
 
 def compare_directions(edges: DataFrame, sources: Sources) -> DataFrame:
     """Count the hops to each connected vertex ignoring direction, along it and against it.
@@ -90,26 +93,27 @@ def connecting_subgraph(edges: DataFrame, terminals: Sources) -> DataFrame:
     Returns ``(source, target, src, dst, step, dist)``. After one search per terminal, the paths
     are walked back level by level, so only vertices that lie on them are looked at.
     """
-    roots = materialize(separate_sources(edges.sparkSession, terminals).distinct())
-    targets = Counted(roots.df.select("vertex"), roots.rows)
+    spark = edges.sparkSession
+    roots = materialize(separate_sources(spark, terminals).distinct())
     with hop_graph(edges, directed=True) as graph:
-        levels = Search(graph, LEVELS, as_roots(roots.df), ["source"]).run()
-    pairs = skew_join(levels.where("dist > 0"), targets, ["vertex"], "left_semi")
-    pairs = materialize(pairs.selectExpr("source", "vertex AS target", "vertex", "dist")).df
+        reached = Search(graph, LEVELS, as_roots(roots.df), ["source"]).run()
+    targets = Counted(roots.df.select("vertex"), roots.rows)
+    pairs = skew_join(reached.where("dist > 0"), targets, ["vertex"], "left_semi")
+    pairs = materialize(pairs.selectExpr("source", "vertex AS target", "vertex", "dist"))
+    longest = pairs.df.agg(F.max("dist")).first()[0] or 0
+    levels = split_levels(reached.where(F.col("dist") < longest))
 
-    steps = [pairs.selectExpr("source", "target", "0L src", "0L dst", "0L step", "dist").limit(0)]
+    found = [Counted(empty_frame(spark, _CONNECTING_EDGES), 0)]
     with Adjacency(Counted(reverse_edges(graph.edges), graph.size)) as backward:
-        walking = Counted(steps[0], 0)
-        for step in range(pairs.agg(F.max("dist")).first()[0] or 0, 0, -1):
-            heads = walking.df.selectExpr("source", "target", "src AS vertex", "dist")
-            heads = heads.union(pairs.where(F.col("dist") == step))
-            entering = backward.expand(Counted(heads, walking.rows + roots.rows**2))
+        for step in range(longest, 0, -1):
+            heads = found[-1].df.selectExpr("source", "target", "src AS vertex", "dist").distinct()
+            heads = heads.union(pairs.df.where(F.col("dist") == step))
+            entering = backward.expand(Counted(heads, found[-1].rows + pairs.rows))
             entering = entering.selectExpr("source", "target", "dst AS src", "src AS dst", "dist")
-            above = levels.where(F.col("dist") == step - 1)
-            above = above.selectExpr("source", "vertex AS src", "dist + 1 AS step")
-            walking = backward.checkpoint(entering.join(above, ["source", "src"]))
-            steps.append(walking.df)
-    return union_all(steps)
+            above = levels[step - 1].renamed("source", "src", "step")
+            on_paths = skew_join(entering, above, ["source", "src"])
+            found.append(backward.checkpoint(on_paths.withColumn("step", F.col("step") + 1)))
+    return union_all(part.df for part in found)
 
 
 def earliest_arrival(edges: DataFrame, sources: Sources, time: str = "seen_at") -> DataFrame:

@@ -51,7 +51,7 @@ def pair_distances(edges: DataFrame, trips: DataFrame, hubs: int = DEFAULT_HUBS)
         hub_ids = [row.vertex for row in busiest.take(hubs)]
         entered = graph.edges.selectExpr("dst AS destination").distinct()
         pairs = _distinct_pairs(trips).where("origin <> destination")
-        pairs = materialize(pairs.join(entered, "destination", "left_semi")).df
+        pairs = materialize(skew_join(pairs, entered, ["destination"], "left_semi")).df
         legs = materialize(_search_up_to_hubs(graph, pairs, hub_ids)).df
 
     def leg(rows: DataFrame, start: str, end: str, cost: str) -> DataFrame:
@@ -89,7 +89,8 @@ def _search_up_to_hubs(graph: Adjacency, pairs: DataFrame, hubs: list[int]) -> D
         search.run(search.steps + STEPS_BETWEEN_CUTS)
         found = goals.join(search.labels(), ["source", "vertex"], "left")
         radii = found.groupBy("source").agg(F.max(or_infinity("distance")).alias("radius"))
-        limited = skew_join(search.frontier.df, graph.checkpoint(radii), ["source"], "left")
+        radii = materialize(radii, as_table=True)
+        limited = skew_join(search.frontier.df, radii, ["source"], "left")
         search.narrow(limited.where("radius IS NULL OR distance < radius").drop("radius"))
     return search.labels()
 
@@ -129,7 +130,7 @@ def landmark_bounds(edges: DataFrame, trips: DataFrame, landmarks: Sources) -> D
     table = materialize(two_way_distances(edges, landmarks))
 
     def seen_from(end: str) -> Counted:
-        return table._replace(df=table.df.toDF("landmark", end, f"to_{end}", f"from_{end}"))
+        return table.renamed("landmark", end, f"to_{end}", f"from_{end}")
 
     rows = skew_join(_distinct_pairs(trips), seen_from("origin"), ["origin"])
     bounds = (

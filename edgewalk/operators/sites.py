@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -47,15 +47,13 @@ class _NearestSites(Rule):
 
     k: int = 1
 
-    can_carry = False
-
     def best(self, labels: DataFrame, key: Sequence[str]) -> DataFrame:
         per_site = labels.groupBy("vertex", "site_id").agg(F.min("distance").alias("distance"))
         return _first_sites(per_site, self.k).drop("site_rank")
 
     def improvements(self, offers: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-        rows = known.selectExpr("*", "distance AS before").union(
-            offers.selectExpr("*", "CAST(NULL AS DOUBLE)")
+        rows = known.selectExpr("*", "distance AS before").unionByName(
+            offers, allowMissingColumns=True
         )
         per_site = rows.groupBy("vertex", "site_id").agg(
             F.min("distance").alias("distance"), F.min("before").alias("before")
@@ -66,6 +64,10 @@ class _NearestSites(Rule):
     def latest(self, history: DataFrame, key: Sequence[str]) -> DataFrame:
         return self.best(history, key)
 
+    def carrying_step(self, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        per_site = DISTANCES.carrying_step(["site_id"])
+        return lambda rows: _first_sites(per_site(rows), self.k).drop("site_rank")
+
 
 def _first_sites(labels: DataFrame, k: int) -> DataFrame:
     """Rank sites per vertex. Spark cuts each task's rows to ``k`` per vertex before a shuffle."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from edgewalk.operators.edges import label_ends, two_way_edges
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import materialize, union_all
+from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 

@@ -1,69 +1,52 @@
-"""Operators on parent trees ``(*by, vertex, parent)``, where a root's parent is null.
-
-They climb by pointer jumping (Wyllie, 1979): each pass doubles how far up every row has looked,
-so a tree of depth *d* takes about log2(*d*) passes.
-"""
+"""Operators on parent trees ``(*by, vertex, parent)``, where a root's parent is null."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewalk.plans.checkpoints import Counted, materialize_table
+from edgewalk.plans.checkpoints import Counted, checkpoint_counting
 from edgewalk.plans.skew import skew_join
 
+_CLIMBING = "parent IS NOT NULL"
+
 
-def fold_from_root(
-    tree: DataFrame,
-    value: Column,
-    combine: Callable[[Column, Column], Column],
-    by: Sequence[str] = (),
-    targets: DataFrame | None = None,
+def tree_paths(
+    tree: DataFrame, by: Sequence[str] = (), targets: DataFrame | None = None
 ) -> DataFrame:
-    """Combine ``value`` over each vertex's path from its root, as ``(*by, vertex, value)``.
+    """Return ``(*by, vertex, path)`` with the vertices from the root down to each vertex.
 
-    ``combine(upper, lower)`` must be associative. With ``targets``, only those keys are returned,
-    and other rows are dropped as soon as no row points at them. Vertices whose chain of parents
-    does not end at a root have no row.
+    Each pass doubles the known end of every path (pointer jumping; Wyllie, 1979), so a depth of
+    *d* takes about log2(*d*) passes. With ``targets``, only those keys are returned, and other
+    rows are dropped once no row points at them. A vertex whose chain of parents does not end at
+    a root has no row.
     """
     key = [*by, "vertex"]
     wanted = F.lit(True)
     if targets is not None:
         tree = tree.join(targets.select(*key).distinct().withColumn("_target", wanted), key, "left")
-        wanted = F.col("_target").isNotNull()
-    rows = materialize_table(
-        tree.select(*key, "parent", value.alias("value"), wanted.alias("wanted"))
-    )
+        wanted = F.isnotnull("_target")
+    rows = tree.select(*key, "parent", F.array("vertex").alias("path"), wanted.alias("wanted"))
 
-    previously_open = rows.rows + 1
+    climbed_before = None
     while True:
-        climbing = rows.df.where("parent IS NOT NULL")
-        still_open = climbing.count()
+        rows, (size, climbing) = checkpoint_counting(rows, ["true", _CLIMBING], as_table=True)
         # In a forest every pass brings some row to its root, so a standstill means cycles.
-        if still_open in (0, previously_open):
-            return rows.df.where("wanted AND parent IS NULL").select(*key, "value")
-        previously_open = still_open
-
-        kept = rows.df
-        pointed_at = climbing.selectExpr(*by, "parent AS vertex").distinct()
-        upper = kept if targets is None else kept.join(pointed_at, key, "left_semi")
+        if climbing in (0, climbed_before):
+            return rows.where("wanted AND parent IS NULL").select(*key, "path")
+        climbed_before, upper = climbing, rows
         if targets is not None:
-            kept = kept.where("wanted").union(upper.where("NOT wanted"))
-        upper = upper.selectExpr(*by, "vertex AS parent", "parent AS above", "value AS upper")
-        jumped = skew_join(
-            kept.where("parent IS NOT NULL"), Counted(upper, rows.rows), [*by, "parent"]
-        ).select(*key, "above", combine(F.col("upper"), F.col("value")), "wanted")
-        rows = materialize_table(kept.where("parent IS NULL").union(jumped))
-
-
-def tree_paths(
-    tree: DataFrame, by: Sequence[str] = (), targets: DataFrame | None = None
-) -> DataFrame:
-    """Return ``(*by, vertex, path)`` with the vertices from the root down to each vertex."""
-    paths = fold_from_root(tree, F.array("vertex"), F.concat, by, targets)
-    return paths.withColumnRenamed("value", "path")
+            pointed_at = rows.where(_CLIMBING).selectExpr(*by, "parent AS vertex").distinct()
+            upper = rows.join(pointed_at, key, "left_semi")
+            rows = rows.where("wanted").union(upper.where("NOT wanted"))
+        upper = upper.selectExpr(*by, "vertex AS parent", "parent AS above", "path AS upper_path")
+        joined = skew_join(
+            Counted(rows.where(_CLIMBING), climbing), Counted(upper, size), [*by, "parent"]
+        )
+        jumped = joined.select(*key, "above", F.concat("upper_path", "path"), "wanted")
+        rows = rows.where("parent IS NULL").union(jumped)
 
 
 def subtree_sizes(tree: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,9 +10,8 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +26,10 @@ class Counted(NamedTuple):
     df: DataFrame
     rows: int
 
+    def renamed(self, *names: str) -> Counted:
+        """Return the same rows under new column names."""
+        return Counted(self.df.toDF(*names), self.rows)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's checkpoint folder.
@@ -51,37 +54,36 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpoint_counting(df: DataFrame, conditions: Sequence[str]) -> tuple[DataFrame, list[int]]:
-    """Checkpoint ``df`` and, in the same pass, count the rows that meet each SQL condition."""
-    shared_folder(df.sparkSession)
-    counter = Observation()
+def checkpoint_counting(
+    df: DataFrame, conditions: Sequence[str], *, as_table: bool = False
+) -> tuple[DataFrame, list[int]]:
+    """Cut the lineage of ``df`` and, in the same pass, count the rows that meet each condition.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins a result to itself,
+    that estimate is squared on every pass until computing it takes longer than the job. Such
+    loops need ``as_table``, which goes through Parquet files and so starts from their real size.
+    """
+    spark, counter = df.sparkSession, Observation()
     counts = [F.expr(f"count_if({test}) AS n{index}") for index, test in enumerate(conditions)]
-    saved = df.observe(counter, *counts).checkpoint()
+    if as_table:
+        path = scratch_path(spark, "table")
+        df.observe(counter, *counts).write.parquet(path)
+        saved = spark.read.schema(df.schema).parquet(path)
+    else:
+        shared_folder(spark)
+        saved = df.observe(counter, *counts).checkpoint()
     observed = counter.get
     return saved, [observed[f"n{index}"] for index in range(len(conditions))]
 
 
-def materialize(df: DataFrame | Counted) -> Counted:
-    """Checkpoint and count ``df``, unless that has been done."""
+def materialize(df: DataFrame | Counted, *, as_table: bool = False) -> Counted:
+    """Cut the lineage of ``df`` and count its rows, unless that has been done."""
     if isinstance(df, Counted):
         return df
-    saved, (rows,) = checkpoint_counting(df, ["true"])
+    saved, (rows,) = checkpoint_counting(df, ["true"], as_table=as_table)
     return Counted(saved, rows)
 
 
-def materialize_table(df: DataFrame) -> Counted:
-    """Cut lineage through a Parquet table, which also resets Spark's size estimate.
-
-    A checkpoint inherits the estimate of its plan. In a loop that joins a result to itself the
-    estimate is squared on every pass, until computing it takes longer than the job.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, "table")
-    counter = Observation()
-    df.observe(counter, F.expr("count(1) AS rows")).write.parquet(path)
-    return Counted(spark.read.schema(df.schema).parquet(path), counter.get["rows"])
-
-
 @contextmanager
 def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Plan with exactly ``partitions`` shuffle partitions, then restore the session's settings.
@@ -99,16 +101,14 @@ def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
         "spark.sql.codegen.useIdInClassName": "false",
     }
     with _SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name) for name in settings}
+        previous = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in previous.items():
-                spark.conf.set(name, value)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate one or more DataFrames by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import Counted, checkpoint_counting, fixed_partitions, union_all
+from edgewalk.plans.checkpoints import Counted, checkpoint_counting, fixed_partitions
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import AGE, Rule
 
 MAX_CARRIED_ROWS = 1_000_000

@@ -79,7 +79,7 @@ class HotKeys:
 
 
 def skew_join(
-    left: DataFrame,
+    left: DataFrame | Counted,
     right: DataFrame | Counted,
     on: Sequence[str],
     how: str = "inner",
@@ -94,15 +94,16 @@ def skew_join(
     """
     if how not in (("inner",) if many_to_many else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join cannot be split into shards this way")
+    left, left_rows = left if isinstance(left, Counted) else (left, math.inf)
     right = materialize(right)
     if can_broadcast(right):
         return left.join(F.broadcast(right.df), list(on), how)
 
     partners, shard_columns = right.df, []
-    if hot := HotKeys.find(left, on):
+    if left_rows > SHARD_ROWS and (hot := HotKeys.find(left, on)):
         left, partners = hot.split(left, on, "_shard"), hot.replicate(partners, on, "_shard")
         shard_columns.append("_shard")
-    if many_to_many and (hot := HotKeys.find(right.df, on)):
+    if many_to_many and right.rows > SHARD_ROWS and (hot := HotKeys.find(right.df, on)):
         left, partners = hot.replicate(left, on, "_lane"), hot.split(partners, on, "_lane")
         shard_columns.append("_lane")
     return left.join(partners, [*on, *shard_columns], how).drop(*shard_columns)

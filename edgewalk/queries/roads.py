@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewalk.jobs.distances import store_distances
 from edgewalk.operators import distances, results, routing, sites
+from edgewalk.operators.edges import passable_edges
 from edgewalk.plans.checkpoints import materialize, scratch_path
 from edgewalk.sources.tables import listed_vertices, read_table, smallest_listed_vertex
 
@@ -47,8 +48,8 @@ def nearest_source_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 def undirected_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Give the distances from the origin if every road could be used both ways."""
-    origin = _origin(spark, folder)
-    return distances.shortest_distances(_roads(spark, folder), origin, directed=False)
+    roads = passable_edges(_roads(spark, folder))
+    return distances.shortest_distances(roads, _origin(spark, folder), directed=False)
 
 
 def round_trip_distances(spark: SparkSession, folder: str) -> DataFrame:

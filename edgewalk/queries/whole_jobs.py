@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from edgewalk.jobs import bfs, distances, resume
 from edgewalk.plans.checkpoints import scratch_path
+from edgewalk.plans.frames import empty_frame
 from edgewalk.sources.arguments import InvalidSourceError
 from edgewalk.sources.replay import write_text_files
 from edgewalk.sources.tables import read_table
@@ -102,4 +103,4 @@ def _rerun(
         return job(spark, _restore(spark, folder, table), run.sources_text)
     except InvalidSourceError as error:
         logger.error("run %s: %s", run_name, error)
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from edgewalk.operators.edges import complete_edges
-from edgewalk.plans.checkpoints import materialize, union_all
+from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.skew import skew_join
 from edgewalk.sources.stored import StoredTable
 from edgewalk.sources.tables import SCHEMAS
