@@ -49,11 +49,12 @@ class Rule:
 
     def improvements(self, offers: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keep the offers that beat every known label of their key."""
-        conditions = [f"known.{name} = offer.{name}" for name in key]
+        # Renamed rather than qualified: under a table alias a union forgets its partitioning.
+        known = known.toDF(*[f"known_{name}" for name in known.columns])
+        conditions = [f"known_{name} = {name}" for name in key]
         if self.rank:
-            conditions.append(f"{self._order('known.')} <= {self._order('offer.')}")
-        matched = F.expr(" AND ".join(conditions))
-        return offers.alias("offer").join(known.alias("known"), matched, "left_anti")
+            conditions.append(f"{self._order('known_')} <= {self._order()}")
+        return offers.join(known, F.expr(" AND ".join(conditions)), "left_anti")
 
     def latest(self, history: DataFrame, key: Sequence[str]) -> DataFrame:
         """Drop the accepted labels that later ones have replaced."""

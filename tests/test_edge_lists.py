@@ -137,7 +137,8 @@ def test_line_numbers_run_across_file_splits(spark, tmp_path):
 
 def test_restored_files_parse_like_the_table(spark, frame, tmp_path):
     archived = [("_a b", 2, "3 4\r"), ("_a b", 1, "\N{BYTE ORDER MARK}1 2"), ("../c", 1, "5 6")]
-    assert write_text_files(frame(archived, SCHEMAS["edge_lines"]), str(tmp_path / "out")) == 2
+    lines = frame(archived, SCHEMAS["edge_lines"]).coalesce(1)
+    assert write_text_files(lines, str(tmp_path / "out")) == 2
     assert rows(read_edges(spark, str(tmp_path / "out"))) == [(3, 4), (5, 6)]
 
 

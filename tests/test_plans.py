@@ -74,7 +74,8 @@ def test_large_search_shuffles_neither_edges_nor_state(
     assert len(steps) == len(CHAIN) + 1
     assert all(plan.count("ENSURE_REQUIREMENTS") == 1 for plan in steps)
     assert not any("Exchange" in plan for plan in plans if plan not in steps)
-    assert max(len(plan.splitlines()) for plan in plans) < 35
+    # However long the search, a step reads the edges, the frontier and a few parts of the state.
+    assert max(plan.count("Scan ExistingRDD") for plan in steps) == 2 + PARENTS.max_parts
     for unwanted in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
         assert not any(unwanted in plan for plan in plans)
 
