@@ -46,10 +46,6 @@ class BitmapSketch:
             for index, word in enumerate(self.words)
         ]
 
-    def set_bits(self) -> str:
-        """Return SQL for the number of bits that are set in a sketch."""
-        return " + ".join(f"bit_count({word})" for word in self.words)
-
     def estimate(self, set_bits: str) -> Column:
         """Look up the set size at which the number in column ``set_bits`` is the expected one."""
         shares = 0.5 ** np.minimum(np.arange(1, self.rows + 1), self.rows - 1)

@@ -42,7 +42,8 @@ class EdgeImport:
         classified = classify_lines(lines, weighted=self._weighted)
         status = F.col("status")
         faulty_text = F.when(status == MALFORMED, F.col("line_text"))
-        content = materialize(classified.where(status != SKIPPED).withColumn("line_text", faulty_text))
+        classified = classified.withColumn("line_text", faulty_text)
+        content = materialize(classified.where(status != SKIPPED))
 
         new = content
         if self._files.exists():

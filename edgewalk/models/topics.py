@@ -42,7 +42,8 @@ def predict_topics(
     waves = [wave.df]
     with Adjacency(shares) as graph:
         for _step in range(steps):
-            wave = graph.checkpoint(_SPREAD.best(_SPREAD.offers(graph.expand(wave), ["topic"]), key))
+            offers = _SPREAD.offers(graph.expand(wave), ["topic"])
+            wave = graph.checkpoint(_SPREAD.best(offers, key))
             waves.append(wave.df)
 
     scores = materialize(_SPREAD.best(union_all(waves), key)).df

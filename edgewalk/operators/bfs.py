@@ -37,7 +37,7 @@ PATH_COUNTS = Rule(
 def hop_graph(edges: DataFrame, *, directed: bool) -> Adjacency:
     """Prepare the distinct edges for searches that count hops."""
     pairs = edges.select("src", "dst")
-    return Adjacency(dedupe_edges(pairs) if directed else symmetrize(pairs))
+    return Adjacency(dedupe_edges(pairs) if directed else symmetrize(pairs), symmetric=not directed)
 
 
 def as_roots(sources: DataFrame) -> DataFrame:

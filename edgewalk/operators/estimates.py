@@ -7,7 +7,6 @@ along the edges extends that to *h* + 1 (Palmer, Gibbons and Faloutsos, 2002).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from edgewalk.functions.sketches import BitmapSketch
 from edgewalk.operators.bfs import hop_graph
 from edgewalk.operators.edges import complete_edges, reverse_edges, vertices
 from edgewalk.plans.checkpoints import materialize
-from edgewalk.plans.frames import union_all
+from edgewalk.plans.frames import named_columns, union_all
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 
@@ -92,7 +91,7 @@ def _ring_sizes(edges: DataFrame, *, directed: bool, max_hops: int | None) -> Da
     with hop_graph(edges, directed=directed) as graph:
         everyone = materialize(vertices(graph.edges))
         sketch = BitmapSketch(everyone.rows)
-        rule = _SketchUnion({word: word for word in sketch.words}, sketch=sketch)
+        rule = _SketchUnion({word: word for word in sketch.words})
         search = Search(graph, rule, everyone.df.selectExpr("vertex", *sketch.of_one("vertex")))
         growth = [everyone.df.selectExpr("vertex", "0 AS hops", "1 AS bits", "0 AS bits_before")]
         while search.active and (max_hops is None or search.steps < max_hops):
@@ -105,26 +104,23 @@ def _ring_sizes(edges: DataFrame, *, directed: bool, max_hops: int | None) -> Da
     )
 
 
-@dataclass(frozen=True)
 class _SketchUnion(Rule):
     """Merges offers into a vertex's sketch, and passes the sketch on if it gained a bit."""
 
-    sketch: BitmapSketch = BitmapSketch(0)
-
-    max_parts = 2
+    max_parts = 4
     can_carry = False
 
     def best(self, labels: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self._merge(labels.withColumn("bits", F.lit(0)), key)
+        """Merge offers. The bit counts are those of a seed; other offers get theirs later."""
+        return self._merge(labels, key, bits_before="0", bits="1")
 
     def improvements(self, offers: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-        rows = known.union(offers.withColumn("bits", F.lit(0)))
-        return self._merge(rows, key).where("bits > bits_before")
+        return self.latest(known.union(offers), key).where("bits > bits_before")
 
     def latest(self, history: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self.best(history, key)
+        bits = " + ".join(f"bit_count(bit_or({word}))" for word in self.offer)
+        return self._merge(history, key, bits_before="max(bits)", bits=bits)
 
-    def _merge(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        unions = [F.expr(f"bit_or({word}) AS {word}") for word in self.sketch.words]
-        merged = rows.groupBy(*key).agg(*unions, F.max("bits").alias("bits_before"))
-        return merged.selectExpr("*", f"{self.sketch.set_bits()} AS bits")
+    def _merge(self, rows: DataFrame, key: Sequence[str], **counts: str) -> DataFrame:
+        values = {word: f"bit_or({word})" for word in self.offer} | counts
+        return rows.groupBy(*key).agg(*named_columns(values))

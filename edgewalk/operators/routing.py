@@ -1,98 +1,21 @@
-"""Answers for tables of trips, which have ``origin`` and ``destination`` columns.
+"""Routes, loads and bounds for tables of trips, which have ``origin`` and ``destination``.
 
 Work is done once per distinct pair and joined back, so a popular pair costs no more than others.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.functions.weights import or_infinity
-from edgewalk.operators.distances import (
-    DISTANCES,
-    as_origins,
-    distances_per_source,
-    shortest_path_trees,
-    two_way_distances,
-    weighted_graph,
-)
+from edgewalk.operators.distances import shortest_path_trees, two_way_distances
 from edgewalk.operators.edges import dedupe_edges, passable_edges
+from edgewalk.operators.pairs import PAIR, distinct_pairs, with_long_ends
 from edgewalk.operators.trees import tree_paths
-from edgewalk.plans.adjacency import Adjacency
 from edgewalk.plans.checkpoints import Counted, materialize
-from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
-from edgewalk.sources.arguments import Sources, separate_sources, source_table
-
-# How many of the best-connected vertices divide the graph for pair queries.
-DEFAULT_HUBS = 64
-# Searches that have passed all their destinations are cut back this often.
-STEPS_BETWEEN_CUTS = 4
-
-_PAIR = ["origin", "destination"]
-
-
-def pair_distances(edges: DataFrame, trips: DataFrame, hubs: int = DEFAULT_HUBS) -> DataFrame:
-    """Add the exact ``distance`` to each trip: +Infinity without a path, null for a null end.
-
-    A full search per origin would cost origins times vertices. Instead, searches stop at the
-    best-connected vertices, the hubs, and once they have passed their own destinations. A
-    shortest path either meets no hub, or runs to a first hub, on to a last hub and from there to
-    the destination, and those three parts are added up. The number of ``hubs`` changes only the
-    cost.
-    """
-    trips = _with_long_ends(trips)
-    with weighted_graph(edges) as graph:
-        ends = graph.edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
-        busiest = ends.groupBy("vertex").count().orderBy(F.desc("count"), "vertex")
-        hub_ids = [row.vertex for row in busiest.take(hubs)]
-        entered = graph.edges.selectExpr("dst AS destination").distinct()
-        pairs = _distinct_pairs(trips).where("origin <> destination")
-        pairs = materialize(skew_join(pairs, entered, ["destination"], "left_semi")).df
-        legs = materialize(_search_up_to_hubs(graph, pairs, hub_ids)).df
-
-    def leg(rows: DataFrame, start: str, end: str, cost: str) -> DataFrame:
-        return rows.select("source", "vertex", "distance").toDF(start, end, cost)
-
-    to_hubs = legs.where(F.col("vertex").isin(hub_ids))
-    from_hubs = legs.where(F.col("source").isin(hub_ids))
-    overlay = leg(from_hubs.where(F.col("vertex").isin(hub_ids)), "src", "dst", "weight")
-    between = leg(distances_per_source(overlay, hub_ids), "first_hub", "last_hub", "middle")
-    approaches = (
-        skew_join(leg(to_hubs, "origin", "first_hub", "start"), between, ["first_hub"])
-        .groupBy("origin", "last_hub")
-        .agg(F.expr("min(start + middle) AS approach"))
-    )
-    arrivals = skew_join(pairs, leg(from_hubs, "last_hub", "destination", "rest"), ["destination"])
-    through_hubs = skew_join(arrivals, approaches, ["origin", "last_hub"])
-    direct = leg(legs, *_PAIR, "distance").join(pairs, _PAIR, "left_semi")
-    shortest = DISTANCES.best(direct.union(through_hubs.selectExpr(*_PAIR, "approach + rest")), _PAIR)
-
-    same_ends = F.col("origin") == F.col("destination")
-    distance = F.when(same_ends, 0.0).when(~same_ends, or_infinity("distance"))
-    return skew_join(trips, shortest, _PAIR, "left").select(*trips.columns, distance.alias("distance"))
-
-
-def _search_up_to_hubs(graph: Adjacency, pairs: DataFrame, hubs: list[int]) -> DataFrame:
-    """Search from every origin and hub without passing through a hub."""
-    spark = pairs.sparkSession
-    hub_list = f"array({', '.join(f'{hub}L' for hub in hubs)})"
-    rule = replace(DISTANCES, where=f"src = source OR NOT array_contains({hub_list}, src)")
-    starts = separate_sources(spark, pairs.select("origin")).union(separate_sources(spark, hubs))
-    goals = pairs.where(~F.col("origin").isin(hubs)).selectExpr("origin source", "destination vertex")
-
-    search = Search(graph, rule, as_origins(starts), ["source"])
-    while search.active:
-        search.run(search.steps + STEPS_BETWEEN_CUTS)
-        found = goals.join(search.labels(), ["source", "vertex"], "left")
-        radii = found.groupBy("source").agg(F.max(or_infinity("distance")).alias("radius"))
-        radii = materialize(radii, as_table=True)
-        limited = skew_join(search.frontier.df, radii, ["source"], "left")
-        search.narrow(limited.where("radius IS NULL OR distance < radius").drop("radius"))
-    return search.labels()
+from edgewalk.sources.arguments import Sources, source_table
 
 
 def depot_routes(edges: DataFrame, trips: DataFrame, depots: Sources) -> DataFrame:
@@ -101,12 +24,12 @@ def depot_routes(edges: DataFrame, trips: DataFrame, depots: Sources) -> DataFra
     Among the lightest paths the fewest edges win, then the smallest ids from the destination back.
     """
     origins = source_table(edges.sparkSession, depots).distinct().toDF("origin")
-    depot_trips = skew_join(_with_long_ends(trips), origins, ["origin"], "left_semi")
+    depot_trips = skew_join(with_long_ends(trips), origins, ["origin"], "left_semi")
     trees = materialize(shortest_path_trees(edges, origins)).df
-    targets = _distinct_pairs(depot_trips).toDF("source", "vertex")
+    targets = distinct_pairs(depot_trips).toDF("source", "vertex")
     routes = tree_paths(trees, ["source"], targets).join(trees, ["source", "vertex"])
-    routes = routes.select("source", "vertex", "distance", "path").toDF(*_PAIR, "distance", "route")
-    return skew_join(depot_trips, routes, _PAIR, "left").select(*trips.columns, "distance", "route")
+    routes = routes.select("source", "vertex", "distance", "path").toDF(*PAIR, "distance", "route")
+    return skew_join(depot_trips, routes, PAIR, "left").select(*trips.columns, "distance", "route")
 
 
 def edge_loads(edges: DataFrame, routed_trips: DataFrame) -> DataFrame:
@@ -126,23 +49,23 @@ def landmark_bounds(edges: DataFrame, trips: DataFrame, landmarks: Sources) -> D
     Both follow from the triangle inequality and the distances to and from the landmarks
     (Goldberg and Harrelson, 2005), so the cost of searching does not grow with the trips.
     """
-    trips = _with_long_ends(trips).dropna(subset=_PAIR)
+    trips = with_long_ends(trips).dropna(subset=PAIR)
     table = materialize(two_way_distances(edges, landmarks))
 
     def seen_from(end: str) -> Counted:
         return table.renamed("landmark", end, f"to_{end}", f"from_{end}")
 
-    rows = skew_join(_distinct_pairs(trips), seen_from("origin"), ["origin"])
+    rows = skew_join(distinct_pairs(trips), seen_from("origin"), ["origin"])
     bounds = (
         skew_join(rows, seen_from("destination"), ["landmark", "destination"])
-        .groupBy(*_PAIR)
+        .groupBy(*PAIR)
         .agg(
             F.expr("max(greatest(to_destination - to_origin, from_origin - from_destination)) low"),
             F.expr("min(from_origin + to_destination) high"),
         )
     )
     same_ends = F.col("origin") == F.col("destination")
-    return skew_join(trips, bounds, _PAIR, "left").select(
+    return skew_join(trips, bounds, PAIR, "left").select(
         *trips.columns,
         F.greatest("low", F.lit(0.0)).alias("lower_bound"),
         F.when(same_ends, 0.0).otherwise(or_infinity("high")).alias("upper_bound"),
@@ -156,10 +79,10 @@ def look_up_distances(trips: DataFrame, distances: DataFrame | Counted) -> DataF
     ``unreachable`` or ``ok``. Only ``ok`` comes with a distance.
     """
     table = materialize(distances)
-    known = table.df.select("source", "vertex", "distance").toDF(*_PAIR, "distance")
+    known = table.df.select("source", "vertex", "distance").toDF(*PAIR, "distance")
     depots = known.where("origin = destination").selectExpr("origin", "true AS is_depot")
-    answered = skew_join(_with_long_ends(trips), depots, ["origin"], "left")
-    answered = skew_join(answered, Counted(known, table.rows), _PAIR, "left")
+    answered = skew_join(with_long_ends(trips), depots, ["origin"], "left")
+    answered = skew_join(answered, Counted(known, table.rows), PAIR, "left")
     status = (
         F.when(F.isnull("origin") | F.isnull("destination"), "invalid")
         .when(F.isnull("is_depot"), "not_depot")
@@ -167,11 +90,3 @@ def look_up_distances(trips: DataFrame, distances: DataFrame | Counted) -> DataF
         .otherwise("ok")
     )
     return answered.select(*trips.columns, status.alias("status"), "distance")
-
-
-def _with_long_ends(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({end: F.col(end).cast("bigint") for end in _PAIR})
-
-
-def _distinct_pairs(trips: DataFrame) -> DataFrame:
-    return trips.select(*_PAIR).dropna().distinct()

@@ -22,7 +22,7 @@ def nearest_sites(edges: DataFrame, sites: DataFrame, k: int = 3) -> DataFrame:
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    rule = _NearestSites({"site_id": "site_id", **DISTANCES.offer}, k=k)
+    rule = _NearestSites({"site_id": "site_id", **DISTANCES.offer}, ["distance", "site_id"], k=k)
     with weighted_graph(edges) as graph:
         nearest = Search(graph, rule, _placed(sites).withColumn("distance", F.lit(0.0))).run()
     return _first_sites(nearest, k).select("vertex", "site_rank", "site_id", "distance")

@@ -12,10 +12,10 @@ from edgewalk.plans import skew
 from edgewalk.plans.checkpoints import Counted, fixed_partitions, materialize
 
 # Partitions grow from the first size until every core has one, and never beyond the second.
-MIN_EDGES_PER_PARTITION = 30_000
-MAX_EDGES_PER_PARTITION = 4_000_000
-# A graph with no more edges than this, all of fixed width, may be broadcast: a few tens of MB.
-SMALL_GRAPH_EDGES = 1_000_000
+MIN_ROWS_PER_PARTITION = 30_000
+MAX_ROWS_PER_PARTITION = 4_000_000
+# A graph with no more edges than this, all of fixed width, may be broadcast: about 32 bytes each.
+SMALL_GRAPH_EDGES = 2_000_000
 
 
 class Adjacency:
@@ -23,17 +23,17 @@ class Adjacency:
 
     A small frontier is broadcast to the edges where they lie. The first large one has them
     partitioned and sorted by ``src``, with hubs split into shards. From then on only frontiers
-    move, so the edges are shuffled at most once however long the search runs.
+    move, so the edges are not shuffled again however long the search runs.
+
+    Args:
+        edges: the edges, without null ends. They are checkpointed unless already counted.
+        symmetric: a promise that every edge's reverse is there too.
     """
 
-    def __init__(self, edges: DataFrame | Counted):
+    def __init__(self, edges: DataFrame | Counted, *, symmetric: bool = False):
         self.edges, self.size = materialize(edges)
-        cores = self.edges.sparkSession.sparkContext.defaultParallelism
-        self.partitions = max(
-            2,
-            min(cores, math.ceil(self.size / MIN_EDGES_PER_PARTITION)),
-            math.ceil(self.size / MAX_EDGES_PER_PARTITION),
-        )
+        self.symmetric = symmetric
+        self.partitions = self._partitions_for(self.size)
         self.is_small = self.size <= SMALL_GRAPH_EDGES and skew.has_fixed_width(self.edges.schema)
         self._cached: DataFrame | None = None
         self._hubs: skew.HotKeys | None = None
@@ -50,6 +50,13 @@ class Adjacency:
         with fixed_partitions(df.sparkSession, self.partitions):
             return materialize(df)
 
+    def make_room(self, rows: int) -> bool:
+        """Raise the partition count if a state of ``rows`` needs at least twice as many."""
+        if self._partitions_for(rows) < 2 * self.partitions:
+            return False
+        self.partitions, self._hubs = self._partitions_for(rows), None
+        return True
+
     def edge_lister(self, condition: str) -> Callable[[DataFrame], DataFrame]:
         """Return a function that lists the out-edges of the rows that meet ``condition``.
 
@@ -61,7 +68,8 @@ class Adjacency:
         if self._lists is None:
             edge = f"struct({', '.join(self.edges.drop('src').columns)})"
             listed = F.expr(f"concat(array(NULL), collect_list({edge})) AS _edges")
-            self._lists = self.checkpoint(self.edges.repartition("src").groupBy("src").agg(listed)).df
+            per_vertex = self.edges.repartition("src").groupBy("src").agg(listed)
+            self._lists = self.checkpoint(per_vertex).df
         lists, matched = F.broadcast(self._lists), F.expr(f"src = vertex AND {condition}")
         unpacked = [F.col("*"), F.inline_outer("_edges")]
         return lambda rows: rows.join(lists, matched, "left").select(*unpacked)
@@ -90,6 +98,11 @@ class Adjacency:
             on.append("_shard")
         return edges.join(rows, on)
 
+    def _partitions_for(self, rows: int) -> int:
+        cores = self.edges.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, math.ceil(rows / MIN_ROWS_PER_PARTITION))
+        return max(2, busy_cores, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+
     def _partition_by_source(self) -> skew.HotKeys:
         if self._hubs is None:
             self._hubs = skew.HotKeys.find(self.edges, ["src"])

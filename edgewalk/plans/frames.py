@@ -1,14 +1,19 @@
-"""Two small ways of making a DataFrame."""
+"""Small helpers for building DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def named_columns(expressions: Mapping[str, str]) -> list[Column]:
+    """Turn a mapping from column names to SQL expressions into columns."""
+    return [F.expr(f"{value} AS {name}") for name, value in expressions.items()]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate one or more DataFrames by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -6,9 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewalk.plans.frames import named_columns
+
 # In carried state: the number of steps since a label was accepted, 0 on the frontier.
 AGE = "_age"
 
@@ -37,15 +39,20 @@ class Rule:
     # Subclasses that compare labels in a way of their own cannot use `carrying_step`.
     can_carry: ClassVar[bool] = True
 
+    @property
+    def goes_level_by_level(self) -> bool:
+        """Whether this is a plain breadth-first search that follows every edge once."""
+        return self.can_carry and not (self.rank or self.where or self.rekey)
+
     def offers(self, expanded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Turn labels joined to their out-edges into labels offered to the edges' targets."""
         if self.where:
             expanded = expanded.where(self.where)
-        return expanded.select(*_columns(self._at_target(by)))
+        return expanded.select(*named_columns(self._at_target(by)))
 
     def best(self, labels: DataFrame, key: Sequence[str]) -> DataFrame:
         """Reduce ``labels`` to the preferred one per key."""
-        return labels.groupBy(*key).agg(*_columns(self._aggregates()))
+        return labels.groupBy(*key).agg(*named_columns(self._aggregates()))
 
     def improvements(self, offers: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keep the offers that beat every known label of their key."""
@@ -78,10 +85,10 @@ class Rule:
         if self.rank:
             improved += f" OR min({self._order()}) < {held(self._order())}"
         else:
-            labels = {name: f"IF({improved}, {best}, {held(name)})" for name, best in labels.items()}
+            labels = {name: f"IF({improved}, {new}, {held(name)})" for name, new in labels.items()}
         labels[AGE] = f"IF({improved}, 0, min({AGE}))"
 
-        projection, aggregates = _columns(values), _columns(labels)
+        projection, aggregates = named_columns(values), named_columns(labels)
         key = [F.col(name) for name in (*by, "vertex")]
 
         def step(rows: DataFrame) -> DataFrame:
@@ -102,7 +109,3 @@ class Rule:
 
     def _order(self, prefix: str = "") -> str:
         return f"({', '.join(prefix + name for name in self.rank)})"
-
-
-def _columns(expressions: Mapping[str, str]) -> list[Column]:
-    return [F.expr(f"{value} AS {name}") for name, value in expressions.items()]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import Counted, checkpoint_counting, fixed_partitions
+from edgewalk.plans.checkpoints import Counted, checkpoint_counting, fixed_partitions, materialize
 from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import AGE, Rule
 
@@ -57,6 +57,8 @@ class Search:
         self._known = [] if known is None else [graph.checkpoint(rule.best(known, self._key))]
         self._parts: list[Counted] = []
         self._carried: DataFrame | None = None
+        # Without direction, an edge spans at most one level, so older ones are never met again.
+        self._last_levels_suffice = graph.symmetric and rule.goes_level_by_level
         self.steps = 0
         self._accept(seeds)
         self._searches = self.frontier.rows if by else 1
@@ -71,16 +73,21 @@ class Search:
         """An upper bound on the rows of :meth:`labels`, exact for a rule without a rank."""
         return sum(part.rows for part in self._parts)
 
-    def narrow(self, rows: DataFrame) -> None:
+    def narrow(self, rows: DataFrame | Counted) -> None:
         """Go on from only these rows of the frontier. The others keep their labels."""
-        self.frontier, self._carried = self._graph.checkpoint(rows), None
+        self.frontier, self._carried = materialize(rows), None
+        self._last_levels_suffice = False
 
     def advance(self, at_most: int = STEPS_PER_JOB) -> None:
         """Run one job, which takes at least one step and no more than ``at_most``."""
         state_rows = self.size + sum(part.rows for part in self._known)
+        outgrown = self._graph.make_room(state_rows)
         if self._rule.can_carry and self._graph.is_small and state_rows <= MAX_CARRIED_ROWS:
-            self._carry(min(at_most, STEPS_PER_JOB))
+            self._carry(min(at_most, STEPS_PER_JOB, self._graph.size + 1))
             return
+        if outgrown:
+            for parts in (self._known, self._parts):
+                parts[:] = [self._graph.checkpoint(df.repartition(*self._key)) for df, _ in parts]
         if len(self._parts) > self._rule.max_parts:
             self._merge_parts()
         self._accept(self._rule.offers(self._graph.expand(self.frontier, self._searches), self._by))
@@ -100,7 +107,7 @@ class Search:
 
     def _accept(self, offers: DataFrame) -> None:
         best = self._rule.best(offers, self._key)
-        if state := self._known + self._parts:
+        if state := self._known + (self._parts[-2:] if self._last_levels_suffice else self._parts):
             best = self._rule.improvements(best, _union(state), self._key)
         self.frontier = self._graph.checkpoint(best)
         self.recent, self._carried = self.frontier.df, None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewalk.jobs.distances import store_distances
-from edgewalk.operators import distances, results, routing, sites
+from edgewalk.operators import distances, pairs, results, routing, sites
 from edgewalk.operators.edges import passable_edges
 from edgewalk.plans.checkpoints import materialize, scratch_path
 from edgewalk.sources.tables import listed_vertices, read_table, smallest_listed_vertex
@@ -76,7 +76,7 @@ def site_catchments(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Give every trip its exact shortest distance, wherever it starts."""
-    answered = routing.pair_distances(_roads(spark, folder), _trips(spark, folder))
+    answered = pairs.pair_distances(_roads(spark, folder), _trips(spark, folder))
     return answered.select("trip_id", "distance")
 
 

@@ -28,7 +28,7 @@ ENDS = "ends AS (SELECT src AS vertex FROM edges UNION SELECT dst FROM edges)"
 
 def integer(token: str) -> str:
     """Return SQL that reads ``token`` as a 64-bit integer, or as null."""
-    return f"CASE WHEN regexp_full_match({token}, '[+-]?[0-9]+') THEN try_cast({token} AS BIGINT) END"
+    return f"if(regexp_full_match({token}, '[+-]?[0-9]+'), try_cast({token} AS BIGINT), NULL)"
 
 
 def classified_lines(table: str, weighted: bool) -> str:

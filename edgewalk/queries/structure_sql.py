@@ -22,7 +22,9 @@ _STRONG_LABELS = f"""
     {hop_search("ahead")}, {hop_search("behind", "reversed")},
     busy AS MATERIALIZED (SELECT vertex FROM ahead INTERSECT SELECT vertex FROM behind),
     others AS (SELECT vertex AS source, vertex FROM ends ANTI JOIN busy USING (vertex)),
-    other_edges AS MATERIALIZED (FROM edges WHERE src NOT IN (FROM busy) AND dst NOT IN (FROM busy)),
+    other_edges AS MATERIALIZED (
+        FROM edges WHERE src NOT IN (FROM busy) AND dst NOT IN (FROM busy)
+    ),
     {hop_search("closure", "other_edges", "others")},
     labels AS MATERIALIZED (
         SELECT vertex, min(vertex) OVER () AS component FROM busy

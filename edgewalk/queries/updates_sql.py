@@ -54,12 +54,13 @@ LINES_PER_EDGE = f"""
 """
 
 _BEFORE_ANY_DELIVERY = "SELECT 0, vertex, -(2 ** 32)::BIGINT FROM sources"
+_LATEST_DELIVERY = "greatest(f.batch, batch_no)"
 
 REACHABILITY = f"""
     WITH RECURSIVE {LINK_EDGES}, {listed("watch")},
     delivered AS MATERIALIZED (FROM links WHERE dst IS NOT NULL),
     {hop_search("forest", seeds="(SELECT 0 AS source, vertex FROM sources)")},
-    {least_values("since", "delivered", _BEFORE_ANY_DELIVERY, "batch", "greatest(f.batch, batch_no)")}
+    {least_values("since", "delivered", _BEFORE_ANY_DELIVERY, "batch", _LATEST_DELIVERY)}
     SELECT vertex, dist, if(dist = 0, NULL, batch)::INT AS first_batch
     FROM forest JOIN since USING (vertex)
 """

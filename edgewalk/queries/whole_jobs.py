@@ -95,7 +95,7 @@ def _rerun(
     run_name: str,
     schema: str,
 ) -> DataFrame:
-    """Run ``job`` with a recorded argument. A missing or invalid one is logged and gives no rows."""
+    """Run ``job`` with a recorded argument; log a missing or invalid one and return no rows."""
     run = read_table(spark, folder, "run_args").where(F.col("run_name") == run_name).first()
     try:
         if run is None:

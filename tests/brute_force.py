@@ -56,10 +56,12 @@ def hops(edges, sources):
 def forest(edges, sources):
     """List ``(vertex, dist, parent)`` with the smallest of tied parents."""
     dist = hops(edges, sources)
-    return [
-        (vertex, d, min((s for s, t in edges if t == vertex and dist.get(s) == d - 1), default=None))
-        for vertex, d in dist.items()
-    ]
+
+    def parent(vertex):
+        above = (src for src, dst in edges if dst == vertex and dist.get(src) == dist[dst] - 1)
+        return min(above, default=None)
+
+    return [(vertex, depth, parent(vertex)) for vertex, depth in dist.items()]
 
 
 def fewest_hop_paths(edges, source):

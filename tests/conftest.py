@@ -40,6 +40,12 @@ def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def medium_tables():
+    """The folder of a shared data set with enough rows to judge estimates and models by."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Make a DataFrame from tuples and a DDL schema."""

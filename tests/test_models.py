@@ -61,7 +61,8 @@ def test_topics_follow_communities_rather_than_the_hub(frame):
 
 
 def test_topics_without_labels_are_null(frame):
-    found = predict_topics(frame([(1, 2)], LINKS), frame([], TOPICS), frame([(1,)], "vertex BIGINT"))
+    targets = frame([(1,)], "vertex BIGINT")
+    found = predict_topics(frame([(1, 2)], LINKS), frame([], TOPICS), targets)
     assert rows(found) == [(1, None)]
 
 

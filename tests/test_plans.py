@@ -12,7 +12,7 @@ from edgewalk.plans.checkpoints import fixed_partitions, materialize, scratch_pa
 from edgewalk.plans.numbering import number_in_order
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import HotKeys, skew_join
-from edgewalk.sources.arguments import source_table
+from edgewalk.sources.arguments import separate_sources, source_table
 from tests import brute_force
 from tests.brute_force import LINKS, ROADS
 from tests.comparison import assert_same_rows, rows
@@ -88,6 +88,20 @@ def test_search_changes_plan_as_it_grows(frame, monkeypatch):
     roads = brute_force.odd_roads()
     tree = shortest_path_tree(frame(roads, ROADS), 43)
     assert_same_rows(tree.collect(), brute_force.path_tree(brute_force.passable(roads), 43))
+    undirected = brute_force.forest(brute_force.both_ways(brute_force.pairs(roads)), [43])
+    assert_same_rows(bfs_tree(frame(roads, ROADS), 43).collect(), undirected)
+
+
+def test_state_that_outgrows_the_graph_gets_more_partitions(spark, frame, monkeypatch):
+    monkeypatch.setattr(adjacency, "SMALL_GRAPH_EDGES", -1)
+    monkeypatch.setattr(adjacency, "MAX_ROWS_PER_PARTITION", 8)
+    star = [(0, leaf) for leaf in range(1, 7)]
+    with hop_graph(frame(star, LINKS), directed=False) as graph:
+        assert graph.partitions == 2
+        roots = as_roots(separate_sources(spark, range(7)))
+        trees = Search(graph, PARENTS, roots, ["source"]).run()
+    assert graph.partitions == 7
+    assert [row[:2] for row in rows(trees)] == [(s, v) for s in range(7) for v in range(7)]
 
 
 def test_many_searches_may_crowd_one_vertex(frame, sharded_plans):

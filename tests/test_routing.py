@@ -7,6 +7,7 @@ from math import inf
 import pytest
 
 from edgewalk.operators import routing
+from edgewalk.operators.pairs import pair_distances
 from tests import brute_force
 from tests.brute_force import ABSENT, HUB, ROADS
 from tests.comparison import assert_same_rows
@@ -42,17 +43,17 @@ def assert_exact(answered):
 
 
 def test_pair_distances_through_hubs(roads, trips, both_plans):
-    assert_exact(routing.pair_distances(roads, trips, hubs=3))
+    assert_exact(pair_distances(roads, trips, hubs=3))
 
 
 def test_pair_distances_without_hubs(roads, trips):
-    assert_exact(routing.pair_distances(roads, trips, hubs=0))
+    assert_exact(pair_distances(roads, trips, hubs=0))
 
 
 def test_a_quick_heavy_path_does_not_end_the_search(frame):
     detour = [(0, 12, 13.0), *[(vertex, vertex + 1, 1.0) for vertex in range(40)]]
     trip = frame([(0, 12)], "origin BIGINT, destination BIGINT")
-    assert routing.pair_distances(frame(detour, ROADS), trip, hubs=0).collect() == [(0, 12, 12.0)]
+    assert pair_distances(frame(detour, ROADS), trip, hubs=0).collect() == [(0, 12, 12.0)]
 
 
 def test_routes_and_their_loads(roads, trips, sharded_plans):

@@ -86,7 +86,7 @@ def test_diameter_bounds(frame, edges, ratio):
 @pytest.mark.parametrize(("stretch", "kept_share"), [(1, 1.0), (3, 0.6), (5, 0.4)])
 def test_spanner_replaces_every_edge_by_a_short_path(frame, stretch, kept_share):
     chance = random.Random(3)
-    cliques = [pair for first in range(0, 80, 10) for pair in combinations(range(first, first + 10), 2)]
+    cliques = [(a, b) for a, b in combinations(range(80), 2) if a // 10 == b // 10]
     edges = {*cliques, *[tuple(chance.sample(range(100), 2)) for _ in range(60)], *ring(200, 9)}
     found = spanner(frame([*edges, (5, 5), (None, 5)], LINKS), stretch)
     kept = [(row.src, row.dst) for row in found.collect()]
