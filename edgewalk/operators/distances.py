@@ -146,6 +146,30 @@ def hop_limited_distances(edges: DataFrame, source: Sources, max_hops: int) -> D
         return Search(graph, HOP_COUNTS, origins).run(max_hops)
 
 
+def bottlenecks(edges: DataFrame, source: Sources) -> DataFrame:
+    """Return ``(vertex, bottleneck)``: the least that the heaviest edge of a path there can weigh.
+
+    This is the range that a vehicle needs if it can refuel at every vertex.
+    """
+    rule = Rule({"bottleneck": "greatest(bottleneck, weight)"}, rank=["bottleneck"])
+    origins = source_table(edges.sparkSession, source).withColumn("bottleneck", F.lit(0.0))
+    with weighted_graph(edges) as graph:
+        return Search(graph, rule, origins).run()
+
+
+def hop_weight_tradeoffs(edges: DataFrame, source: Sources) -> DataFrame:
+    """Set each vertex's lightest path beside the lightest of its paths with the fewest edges.
+
+    Returns ``(vertex, distance, hops, direct_distance, direct_hops)``, which shows how much is
+    lost by searching breadth-first instead of by weight.
+    """
+    origins = as_origins(source_table(edges.sparkSession, source))
+    with weighted_graph(edges) as graph:
+        lightest = Search(graph, HOP_COUNTS, origins).run()
+        direct = Search(graph, replace(HOP_COUNTS, rank=()), origins).run()
+    return lightest.join(direct.toDF("vertex", "direct_distance", "direct_hops"), "vertex")
+
+
 def two_way_distances(edges: DataFrame, sources: Sources) -> DataFrame:
     """Return ``(source, vertex, out_distance, back_distance)``: from each source, and back to it.
 

@@ -21,7 +21,7 @@ from edgewalk.plans.checkpoints import Counted, checkpoint_counting, fixed_parti
 from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import AGE, Rule
 
-MAX_CARRIED_ROWS = 1_000_000
+MAX_CARRIED_ROWS = 500_000
 STEPS_PER_JOB = 8
 
 # The age given to labels that were known beforehand, which no search runs long enough to reach.

@@ -19,7 +19,7 @@ _PATH_COUNTS = """
         SELECT u.source, src, dst
         FROM edges
         JOIN tree u ON u.vertex = src
-        JOIN tree v ON v.vertex = dst AND v.source = u.source AND v.dist = u.dist + 1
+        SEMI JOIN tree v ON v.vertex = dst AND v.source = u.source AND v.dist = u.dist + 1
     ),
     counted(source, vertex, dist, n_parents, n_paths) AS (
         SELECT source, vertex, 0::BIGINT, 0::BIGINT, 1::DOUBLE FROM sources

@@ -28,6 +28,11 @@ def strict_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return check_files(read_table(spark, folder, "edge_lines"))
 
 
+def weighted_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell the same for the files of ``weighted_lines``, where a weight must be a number."""
+    return check_files(read_table(spark, folder, "weighted_lines"), weighted=True)
+
+
 def export_compact_edge_list(spark: SparkSession, folder: str) -> DataFrame:
     """Write ``links`` as edge-list text with ids renumbered from 0."""
     return export_compact(read_table(spark, folder, "links"), scratch_path(spark, "compact"))

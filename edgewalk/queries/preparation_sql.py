@@ -21,8 +21,7 @@ IMPORTED_WEIGHTED_LINES = f"""
     FROM classified WHERE status <> 'skipped'
 """
 
-FILE_CHECKS = f"""
-    WITH {classified_lines("edge_lines", False)}
+_PER_FILE = """
     SELECT
         file_name,
         count(*) FILTER (status = 'edge') AS n_edges,
@@ -33,6 +32,10 @@ FILE_CHECKS = f"""
     FROM classified GROUP BY file_name
 """
 
+FILE_CHECKS = f"WITH {classified_lines('edge_lines', False)} {_PER_FILE}"
+
+WEIGHTED_FILE_CHECKS = f"WITH {classified_lines('weighted_lines', True)} {_PER_FILE}"
+
 COMPACT_EDGES = f"""
     WITH {LINK_EDGES}, {ENDS},
     ids AS (SELECT vertex, row_number() OVER (ORDER BY vertex) - 1 AS id FROM ends)

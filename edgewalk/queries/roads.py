@@ -62,6 +62,16 @@ def hop_limited_distances(spark: SparkSession, folder: str) -> DataFrame:
     return distances.hop_limited_distances(_roads(spark, folder), _origin(spark, folder), HOP_LIMIT)
 
 
+def bottleneck_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the heaviest road that cannot be avoided on the way from the origin to each vertex."""
+    return distances.bottlenecks(_roads(spark, folder), _origin(spark, folder))
+
+
+def hop_weight_tradeoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the cheapest way from the origin to each vertex with that over the fewest roads."""
+    return distances.hop_weight_tradeoffs(_roads(spark, folder), _origin(spark, folder))
+
+
 def nearest_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the three sites that reach each vertex most cheaply."""
     all_sites = read_table(spark, folder, "road_sites")

@@ -8,6 +8,7 @@ from edgewalk.queries.shared_sql import (
     REVERSED,
     ROAD_EDGES,
     distance_search,
+    hop_search,
     least_values,
     listed,
     smallest_listed,
@@ -156,23 +157,39 @@ LANDMARK_BOUNDS = f"""
     {distance_search("away")}, {distance_search("back", "reversed")}
     SELECT
         trip_id,
-        greatest(
-            0,
-            (
-                SELECT max(t.distance - o.distance) FROM away o JOIN away t USING (source)
-                WHERE o.vertex = origin AND t.vertex = destination
-            ),
-            (
-                SELECT max(o.distance - t.distance) FROM back o JOIN back t USING (source)
-                WHERE o.vertex = origin AND t.vertex = destination
-            )
-        ) AS lower_bound,
-        least(
-            if(origin = destination, 0, {INFINITY}),
-            (
-                SELECT min(o.distance + t.distance) FROM back o JOIN away t USING (source)
-                WHERE o.vertex = origin AND t.vertex = destination
-            )
-        ) AS upper_bound
-    FROM trips WHERE origin IS NOT NULL AND destination IS NOT NULL
+        greatest(0, max(bt.distance - bo.distance), max(ob.distance - tb.distance)) AS lower_bound,
+        least(if(origin = destination, 0, {INFINITY}), min(ob.distance + bt.distance)) upper_bound
+    FROM trips
+    LEFT JOIN sources b ON true
+    LEFT JOIN away bo ON bo.source = b.source AND bo.vertex = origin
+    LEFT JOIN away bt ON bt.source = b.source AND bt.vertex = destination
+    LEFT JOIN back ob ON ob.source = b.source AND ob.vertex = origin
+    LEFT JOIN back tb ON tb.source = b.source AND tb.vertex = destination
+    WHERE origin IS NOT NULL AND destination IS NOT NULL
+    GROUP BY trip_id, origin, destination
+"""
+
+_AT_ZERO = "SELECT source, vertex, 0::DOUBLE FROM sources"
+
+BOTTLENECKS = f"""
+    WITH RECURSIVE {ROAD_EDGES}, {smallest_listed("origin")},
+    {least_values("reached", "edges", _AT_ZERO, "bottleneck", "greatest(f.bottleneck, e.weight)")}
+    SELECT vertex, bottleneck FROM reached
+"""
+
+HOP_WEIGHT_TRADEOFFS = f"""
+    WITH RECURSIVE {FROM_ORIGIN}, {_ROUTES}, {hop_search("tree")},
+    downward AS MATERIALIZED (
+        SELECT edges.* FROM edges
+        JOIN tree u ON u.vertex = src
+        SEMI JOIN tree v ON v.vertex = dst AND v.dist = u.dist + 1
+    ),
+    {distance_search("direct", "downward")}
+    SELECT
+        vertex,
+        reached.distance,
+        len(route) - 1 AS hops,
+        direct.distance AS direct_distance,
+        dist AS direct_hops
+    FROM reached JOIN routes USING (vertex) JOIN tree USING (vertex) JOIN direct USING (vertex)
 """

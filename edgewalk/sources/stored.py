@@ -22,6 +22,7 @@ from edgewalk.sources.folders import Folder
 MAX_UPSERTS = 16
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(full|added)")
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Write(NamedTuple):
@@ -113,9 +114,7 @@ class StoredTable:
         version = self.next_version() if version is None else version
         earlier = [write.attempt for write in self._attempts() if write.version == version]
         write = _Write(version, max(earlier, default=-1) + 1, kind)
-        rows.to(self._schema).write.parquet(self._path(write))
-        if not self._is_complete(write):
-            raise RuntimeError("stored tables need an output committer that writes _SUCCESS files")
+        rows.to(self._schema).write.option(_WRITE_MARKER, True).parquet(self._path(write))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._path, writes))

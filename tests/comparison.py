@@ -33,7 +33,7 @@ def assert_same_rows(actual, expected):
 
 def run_sql(sql, folder):
     """Run DuckDB SQL over the tables in ``folder`` and return an Arrow table."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path

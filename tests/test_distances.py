@@ -90,6 +90,13 @@ def test_hop_limit_forgoes_lighter_longer_paths(frame, both_plans):
     assert rows(found) == [(1, 0, 0), (2, 1, 1), (3, 2, 2), (4, 6, 2)]
 
 
+def test_bottlenecks_and_tradeoffs_take_the_detour(frame):
+    detour = frame([*DETOUR, (4, 1, 0.0), (1, 4, -1.0)], ROADS)
+    assert rows(distances.bottlenecks(detour, 1)) == [(1, 0), (2, 1), (3, 1), (4, 1)]
+    compared = rows(distances.hop_weight_tradeoffs(detour, 1))
+    assert compared == [(1, 0, 0, 0, 0), (2, 1, 1, 1, 1), (3, 2, 2, 5, 1), (4, 3, 3, 6, 2)]
+
+
 def test_there_and_back(roads, sharded_plans):
     back = brute_force.distances({(dst, src): w for (src, dst), w in WEIGHTS.items()}, 1)
     costs = [(v, REACH[1].get(v, inf), back.get(v, inf)) for v in brute_force.ends(WEIGHTS)]

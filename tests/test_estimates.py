@@ -58,6 +58,12 @@ def test_harmonic_centrality(frame):
     assert (exact == 0).any() and (found[exact == 0] == 0).all() and found.min() == 0
 
 
+def test_growth_of_a_few_odd_rows_is_exact(frame):
+    sightings = [(1, 2, 1), (1, 2, 1), (None, 7, 1), (8, None, 2), (2, 1, 5), (0, 0, 5), (1, 2, 6)]
+    found = estimates.estimate_growth(frame(sightings, f"{LINKS}, batch_no INT"))
+    assert rows(found) == [(1, 2, 1, 2), (5, 4, 3, 3), (6, 5, 3, 3)]
+
+
 def test_growth_beyond_the_exact_range_of_the_sketch(spark):
     sightings = spark.range(150_000).selectExpr(
         "id % 100000 AS src", "id % 100000 div 2 AS dst", "int(id div 50000) AS batch_no"

@@ -34,6 +34,7 @@ CASES = [
     (preparation.import_edge_list, preparation_sql.IMPORTED_LINES),
     (preparation.import_weighted_edge_list, preparation_sql.IMPORTED_WEIGHTED_LINES),
     (preparation.strict_file_check, preparation_sql.FILE_CHECKS),
+    (preparation.weighted_file_check, preparation_sql.WEIGHTED_FILE_CHECKS),
     (preparation.export_compact_edge_list, preparation_sql.COMPACT_EDGES),
     (preparation.nonnegative_edges, preparation_sql.NONNEGATIVE_EDGES),
     (preparation.reverse_edges, preparation_sql.REVERSED_EDGES),
@@ -73,6 +74,8 @@ CASES = [
     (roads.undirected_distances, roads_sql.UNDIRECTED_DISTANCES),
     (roads.round_trip_distances, roads_sql.ROUND_TRIP_DISTANCES),
     (roads.hop_limited_distances, roads_sql.HOP_LIMITED_DISTANCES),
+    (roads.bottleneck_weights, roads_sql.BOTTLENECKS),
+    (roads.hop_weight_tradeoffs, roads_sql.HOP_WEIGHT_TRADEOFFS),
     (roads.nearest_sites, roads_sql.NEAREST_SITES),
     (roads.site_catchments, roads_sql.SITE_CATCHMENTS),
     (roads.trip_distances, roads_sql.TRIP_DISTANCES),
