@@ -46,7 +46,8 @@ def predict_topics(
             wave = graph.checkpoint(_SPREAD.best(offers, key))
             waves.append(wave.df)
 
-    scores = materialize(_SPREAD.best(union_all(waves), key)).df
+    # Early waves repeat the errors of single labels. Two waves cover odd and even hop counts.
+    scores = materialize(_SPREAD.best(union_all(waves[-2:]), key)).df
     totals = scores.groupBy("topic").agg(F.expr("sum(CAST(score AS DECIMAL(28))) AS total"))
     wanted = scores.join(targets, "vertex", "left_semi")
     best = (

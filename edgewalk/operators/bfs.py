@@ -109,8 +109,8 @@ def nearest_labelled(edges: DataFrame, labelled: DataFrame, *, directed: bool =
     with hop_graph(edges, directed=directed) as graph:
         seeds = seeds.selectExpr("vertex", "0L AS dist", "vertex AS nearest")
         reached = Search(graph, NEAREST_SOURCE, seeds).run()
-    joined = skew_join(reached, labelled.withColumnRenamed("vertex", "nearest"), ["nearest"])
-    return joined.select(*reached.columns, *labelled.drop("vertex").columns)
+    payload = labelled.withColumn("nearest", F.col("vertex").cast("bigint")).drop("vertex")
+    return skew_join(reached, payload, ["nearest"])
 
 
 def count_shortest_paths(edges: DataFrame, sources: Sources, *, directed: bool = True) -> DataFrame:

@@ -53,7 +53,8 @@ def pair_distances(edges: DataFrame, trips: DataFrame, hubs: int = DEFAULT_HUBS)
 
         hub_list = f"array({', '.join(f'{hub}L' for hub in hub_ids)})"
         rule = replace(DISTANCES, where=f"src = source OR NOT array_contains({hub_list}, src)")
-        starts = separate_sources(spark, pairs.df).union(separate_sources(spark, hub_ids))
+        origins = separate_sources(spark, pairs.df.select("origin"))
+        starts = origins.union(separate_sources(spark, hub_ids))
         search = Search(graph, rule, as_origins(starts), ["source"])
         search.run(STEPS_TO_FIRST_CUT)
         while search.active:

@@ -29,7 +29,7 @@ def depot_routes(edges: DataFrame, trips: DataFrame, depots: Sources) -> DataFra
     targets = distinct_pairs(depot_trips).toDF("source", "vertex")
     routes = tree_paths(trees, ["source"], targets).join(trees, ["source", "vertex"])
     routes = routes.select("source", "vertex", "distance", "path").toDF(*PAIR, "distance", "route")
-    return skew_join(depot_trips, routes, PAIR, "left").select(*trips.columns, "distance", "route")
+    return skew_join(depot_trips, routes, PAIR, "left")
 
 
 def edge_loads(edges: DataFrame, routed_trips: DataFrame) -> DataFrame:

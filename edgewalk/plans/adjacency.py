@@ -69,7 +69,8 @@ class Adjacency:
             edge = f"struct({', '.join(self.edges.drop('src').columns)})"
             listed = F.expr(f"concat(array(NULL), collect_list({edge})) AS _edges")
             per_vertex = self.edges.repartition("src").groupBy("src").agg(listed)
-            self._lists = self.checkpoint(per_vertex).df
+            # Steps share one broadcast only if its input reports no hash partitioning.
+            self._lists = self.checkpoint(per_vertex.coalesce(self.partitions)).df
         lists, matched = F.broadcast(self._lists), F.expr(f"src = vertex AND {condition}")
         unpacked = [F.col("*"), F.inline_outer("_edges")]
         return lambda rows: rows.join(lists, matched, "left").select(*unpacked)

@@ -41,6 +41,8 @@ class HotKeys:
     """The hashes of a table's overfull keys, grouped by the number of shards they need."""
 
     by_shards: Mapping[int, Sequence[int]]
+    # Equal values of different types hash differently, so partners are hashed as these types.
+    key_types: Sequence[str]
 
     @classmethod
     def find(cls, df: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -51,7 +53,7 @@ class HotKeys:
         for key_hash, rows in hottest.take(MAX_HOT_KEYS):
             shards = 1 << math.ceil(math.log2(rows / SHARD_ROWS))
             by_shards[min(shards, MAX_SHARDS)].append(key_hash)
-        return cls(dict(by_shards))
+        return cls(dict(by_shards), [data_type for _name, data_type in df.select(*key).dtypes])
 
     def __bool__(self) -> bool:
         return bool(self.by_shards)
@@ -70,7 +72,8 @@ class HotKeys:
         return df.withColumn(name, F.explode(F.sequence(F.lit(0), self._shards(key) - 1)))
 
     def _shards(self, key: Sequence[str]) -> Column:
-        key_hash = f"xxhash64({', '.join(f'`{column}`' for column in key)})"
+        typed = [f"try_cast(`{name}` AS {kind})" for name, kind in zip(key, self.key_types)]
+        key_hash = f"xxhash64({', '.join(typed)})"
         cases = " ".join(
             f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {shards}"
             for shards, hashes in self.by_shards.items()
@@ -86,18 +89,21 @@ def skew_join(
     *,
     many_to_many: bool = False,
 ) -> DataFrame:
-    """Join ``left``, whose keys may be hot, to ``right``; the key types must be the same.
+    """Join ``left``, whose keys may be hot, to ``right``.
 
     ``right`` is broadcast if it proves small. Otherwise the hot keys of ``left`` are split into
     shards and their partners repeated for each shard, which is exact for inner, left, left semi
     and left anti joins. ``many_to_many`` also splits the hot keys of an inner join's right side.
+    The result has the columns of ``left`` in their order, then the others of ``right``.
     """
     if how not in (("inner",) if many_to_many else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join cannot be split into shards this way")
     left, left_rows = left if isinstance(left, Counted) else (left, math.inf)
     right = materialize(right)
+    added = right.df.drop(*on).columns if how in ("inner", "left") else []
+    columns = [*left.columns, *added]
     if can_broadcast(right):
-        return left.join(F.broadcast(right.df), list(on), how)
+        return left.join(F.broadcast(right.df), list(on), how).select(*columns)
 
     partners, shard_columns = right.df, []
     if left_rows > SHARD_ROWS and (hot := HotKeys.find(left, on)):
@@ -106,4 +112,4 @@ def skew_join(
     if many_to_many and right.rows > SHARD_ROWS and (hot := HotKeys.find(right.df, on)):
         left, partners = hot.replicate(left, on, "_lane"), hot.split(partners, on, "_lane")
         shard_columns.append("_lane")
-    return left.join(partners, [*on, *shard_columns], how).drop(*shard_columns)
+    return left.join(partners, [*on, *shard_columns], how).select(*columns)

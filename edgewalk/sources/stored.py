@@ -92,7 +92,7 @@ class StoredTable:
         self._write(rows, version, "added")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge in ``rows``, which must have one row per key."""
+        """Merge in ``rows``. If they are the table's first, they must have one row per key."""
         if len(self._current(version)) > MAX_UPSERTS:
             rows = rows.select(*self._schema.names)
             self.replace(self._merged(self.read_unmerged(version).union(rows)), version)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from edgewalk.operators.bfs import PARENTS, as_roots, bfs_forests, bfs_tree, hop_graph
 from edgewalk.operators.distances import shortest_path_tree
 from edgewalk.plans import adjacency, search, skew
-from edgewalk.plans.checkpoints import fixed_partitions, materialize, scratch_path, shared_folder
+from edgewalk.plans.checkpoints import (
+    checkpoint_counting,
+    fixed_partitions,
+    materialize,
+    scratch_path,
+    shared_folder,
+)
 from edgewalk.plans.numbering import number_in_order
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import HotKeys, skew_join
@@ -34,7 +40,7 @@ def test_sharded_join_equals_a_plain_join(frame, lopsided, sharded_plans, how):
 
 
 def test_join_may_be_hot_on_both_sides(frame, lopsided, sharded_plans):
-    right = frame([(key, tag) for key in (0, 2) for tag in range(9)], "key BIGINT, tag INT")
+    right = frame([(key, tag) for key in (0, 2) for tag in range(9)], "key INT, tag INT")
     joined = skew_join(lopsided, right, ["key"], many_to_many=True)
     assert rows(joined) == rows(lopsided.join(right, "key"))
 
@@ -47,7 +53,7 @@ def test_copies_of_one_row_are_spread_over_shards(lopsided, sharded_plans):
 def test_keys_beyond_the_hottest_still_join(frame, lopsided, sharded_plans, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     right = frame([(0,), (1,), (2,)], "value BIGINT")
-    assert skew_join(lopsided, right, ["value"]).count() == 600
+    assert rows(skew_join(lopsided, right, ["value"])) == rows(lopsided)
 
 
 def test_only_counted_fixed_width_tables_are_broadcast(spark):
@@ -80,6 +86,18 @@ def test_large_search_shuffles_neither_edges_nor_state(
         assert not any(unwanted in plan for plan in plans)
 
 
+def test_small_search_broadcasts_the_graph_once_per_job(frame, monkeypatch, capsys):
+    def explain_and_checkpoint(df, conditions):
+        df.explain()
+        return checkpoint_counting(df, conditions)
+
+    monkeypatch.setattr(search, "checkpoint_counting", explain_and_checkpoint)
+    bfs_tree(frame(CHAIN, LINKS), 20, directed=True)
+    plan = capsys.readouterr().out
+    assert plan.count("- BroadcastExchange") == 1
+    assert plan.count("- Exchange") == search.STEPS_PER_JOB
+
+
 def test_search_changes_plan_as_it_grows(frame, monkeypatch):
     monkeypatch.setattr(search, "STEPS_PER_JOB", 1)
     monkeypatch.setattr(search, "MAX_CARRIED_ROWS", 3)
