@@ -1,4 +1,4 @@
-"""Breadth-first search and shortest paths on PySpark, for graphs kept as tables of edges.
+"""Breadth-first search and shortest paths on PySpark, over tables of edges.
 
 The core operators are importable from here. The README lists the rest by module.
 """

@@ -72,6 +72,6 @@ def _finish(search: Search, save: Callable[[DataFrame], None], save_every: int)
     while search.active:
         unsaved, save_at = [], search.steps + save_every
         while search.active and search.steps < save_at:
-            search.advance(at_most=save_at - search.steps)
-            unsaved.append(search.recent)
+            search.advance()
+            unsaved.append(search.frontier.df)
         save(union_all(unsaved))

@@ -8,6 +8,7 @@ null parent and always has a row, even without edges. Vertices that are not reac
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,16 @@ from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
 from edgewalk.sources.arguments import Sources, separate_sources, source_table
 
+# All offers of a step have the same level. Reducing it by itself keeps the aggregation hash-based.
+_LEVEL = {"dist": "min(dist)"}
+
 LEVELS = Rule({"dist": "dist + 1"})
-PARENTS = Rule({"dist": "dist + 1", "parent": "src"})
+PARENTS = Rule({"dist": "dist + 1", "parent": "src"}, merge=_LEVEL)
 ROOTED_PARENTS = Rule(
     {"dist": "dist + 1", "parent": "src", "root": "root"},
-    merge={"root": "min_by(root, coalesce(parent, root))"},
+    merge={**_LEVEL, "root": "min_by(root, coalesce(parent, root))"},
 )
-NEAREST_SOURCE = Rule({"dist": "dist + 1", "nearest": "nearest"})
+NEAREST_SOURCE = Rule({"dist": "dist + 1", "nearest": "nearest"}, merge=_LEVEL)
 PATH_COUNTS = Rule(
     {"dist": "dist + 1", "n_parents": "1L", "n_paths": "n_paths"},
     merge={"n_parents": "sum(n_parents)", "n_paths": "sum(n_paths)"},
@@ -96,7 +100,7 @@ def bfs_nearest(
     with hop_graph(edges, directed=directed) as graph:
         search = Search(graph, PARENTS, as_roots(source_table(edges.sparkSession, sources)))
         while search.active and search.size < n:
-            search.advance(at_most=search.steps + 2)
+            search.advance()
         return nearest_by_hops(search.labels(), n)
 
 
@@ -133,7 +137,7 @@ def bipartite_bfs(pairs: DataFrame, sources: Sources) -> DataFrame:
     both_ways = dedupe_edges(pairs.toDF("src", "dst")).selectExpr(
         "stack(2, src, dst, true, dst, src, false) AS (src, dst, leaves_first)"
     )
-    rule = Rule(PARENTS.offer, where="is_first = leaves_first", rekey={"is_first": "NOT is_first"})
+    rule = replace(PARENTS, where="is_first = leaves_first", rekey={"is_first": "NOT is_first"})
     roots = as_roots(source_table(pairs.sparkSession, sources)).withColumn("is_first", F.lit(True))
     with Adjacency(both_ways) as graph:
         tree = Search(graph, rule, roots, ["is_first"]).run()

@@ -33,6 +33,9 @@ PREDECESSORS = Rule(
     {**DISTANCES.offer, "hops": "hops + 1", "parent": "src"}, rank=["distance", "hops", "parent"]
 )
 HOP_COUNTS = Rule({**DISTANCES.offer, "hops": "hops + 1"}, rank=["distance", "hops"])
+# On a `two_way_graph`, a search that is `outbound` follows the edges and any other goes against
+# them.
+TWO_WAY_DISTANCES = replace(DISTANCES, where="outbound = forward")
 
 
 def weighted_graph(edges: DataFrame, *, directed: bool = True) -> Adjacency:
@@ -41,6 +44,12 @@ def weighted_graph(edges: DataFrame, *, directed: bool = True) -> Adjacency:
     return Adjacency(dedupe_edges(passable) if directed else symmetrize(passable))
 
 
+def two_way_graph(edges: DataFrame) -> Adjacency:
+    """Prepare the lightest passable edges, marked ``forward``, together with their reverses."""
+    mirrored = "stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)"
+    return Adjacency(dedupe_edges(passable_edges(edges)).selectExpr(mirrored, "weight"))
+
+
 def as_origins(sources: DataFrame) -> DataFrame:
     """Give source rows the distance, hops and parent of the empty path."""
     return sources.selectExpr("*", "0D AS distance", "0L AS hops", "CAST(NULL AS BIGINT) AS parent")
@@ -81,8 +90,8 @@ def shortest_distances(
 def _settle(graph: Adjacency, search: Search, limit: int) -> DataFrame:
     """Find the ``limit`` nearest vertices and relax their out-edges once.
 
-    A vertex beyond the ``limit``-th distance so far cannot lead to a nearer one, so it is not
-    expanded.
+    A vertex beyond the ``limit``-th distance so far cannot lead to a nearer one, so the frontier is
+    cut at that distance after every step.
     """
 
     def nearest() -> DataFrame:
@@ -176,14 +185,10 @@ def two_way_distances(edges: DataFrame, sources: Sources) -> DataFrame:
     Both directions share one loop. A direction without a path is null, and a pair without any
     has no row.
     """
-    both_ways = dedupe_edges(passable_edges(edges)).selectExpr(
-        "stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)", "weight"
-    )
     origins = as_origins(separate_sources(edges.sparkSession, sources))
     origins = origins.selectExpr("*", "explode(array(true, false)) AS outbound")
-    with Adjacency(both_ways) as graph:
-        rule = replace(DISTANCES, where="outbound = forward")
-        reached = Search(graph, rule, origins, ["source", "outbound"]).run()
+    with two_way_graph(edges) as graph:
+        reached = Search(graph, TWO_WAY_DISTANCES, origins, ["source", "outbound"]).run()
     return reached.groupBy("source", "vertex").agg(
         F.expr("min(distance) FILTER (WHERE outbound) AS out_distance"),
         F.expr("min(distance) FILTER (WHERE NOT outbound) AS back_distance"),

@@ -108,7 +108,6 @@ class _SketchUnion(Rule):
     """Merges offers into a vertex's sketch, and passes the sketch on if it gained a bit."""
 
     max_parts = 4
-    can_carry = False
 
     def best(self, labels: DataFrame, key: Sequence[str]) -> DataFrame:
         """Merge offers. The bit counts are those of a seed; other offers get theirs later."""

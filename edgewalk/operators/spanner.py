@@ -38,7 +38,7 @@ def spanner(edges: DataFrame, stretch: int = 5) -> DataFrame:
         search = Search(graph, _BEST_CENTRE, seeds)
         adopted = [search.frontier.df]
         while search.active and search.steps < (stretch - 1) // 2:
-            search.advance(at_most=1)
+            search.advance()
             adopted.append(search.frontier.df)
         members = materialize(search.labels()).df
 

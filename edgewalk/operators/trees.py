@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewalk.plans.checkpoints import Counted, checkpoint_counting
+from edgewalk.plans.checkpoints import Counted, ScratchTable
 from edgewalk.plans.skew import skew_join
 
 _CLIMBING = "parent IS NOT NULL"
@@ -18,47 +18,93 @@ def tree_paths(
 ) -> DataFrame:
     """Return ``(*by, vertex, path)`` with the vertices from the root down to each vertex.
 
-    Each pass doubles the known end of every path (pointer jumping; Wyllie, 1979), so a depth of
-    *d* takes about log2(*d*) passes. With ``targets``, only those keys are returned, and other
-    rows are dropped once no row points at them. A vertex whose chain of parents does not end at
-    a root has no row.
+    Each pass doubles the known end of every path. With ``targets``, only those keys are returned,
+    and other rows are dropped once no row points at them. A vertex whose chain of parents does not
+    end at a root has no row.
     """
     key = [*by, "vertex"]
     wanted = F.lit(True)
     if targets is not None:
         tree = tree.join(targets.select(*key).distinct().withColumn("_target", wanted), key, "left")
         wanted = F.isnotnull("_target")
-    rows = tree.select(*key, "parent", F.array("vertex").alias("path"), wanted.alias("wanted"))
 
-    climbed_before = None
-    while True:
-        rows, (size, climbing) = checkpoint_counting(rows, ["true", _CLIMBING], as_table=True)
-        # In a forest every pass brings some row to its root, so a standstill means cycles.
-        if climbing in (0, climbed_before):
-            return rows.where("wanted AND parent IS NULL").select(*key, "path")
-        climbed_before, upper = climbing, rows
+    def jump(everyone: Counted, climbing: Counted, _stride: int) -> DataFrame:
+        rows = upper = everyone.df
         if targets is not None:
-            pointed_at = rows.where(_CLIMBING).selectExpr(*by, "parent AS vertex").distinct()
+            pointed_at = climbing.df.selectExpr(*by, "parent AS vertex").distinct()
             upper = rows.join(pointed_at, key, "left_semi")
             rows = rows.where("wanted").union(upper.where("NOT wanted"))
         upper = upper.selectExpr(*by, "vertex AS parent", "parent AS above", "path AS upper_path")
-        joined = skew_join(
-            Counted(rows.where(_CLIMBING), climbing), Counted(upper, size), [*by, "parent"]
-        )
+        lower = Counted(rows.where(_CLIMBING), climbing.rows)
+        joined = skew_join(lower, Counted(upper, everyone.rows), [*by, "parent"])
         jumped = joined.select(*key, "above", F.concat("upper_path", "path"), "wanted")
-        rows = rows.where("parent IS NULL").union(jumped)
+        return rows.where("parent IS NULL").union(jumped)
+
+    start = tree.select(*key, "parent", F.array("vertex").alias("path"), wanted.alias("wanted"))
+    return _climb(start, jump).where("wanted").drop("wanted")
+
+
+def tree_roots(tree: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """Return ``(vertex, root, *summed)``, adding up those columns from each vertex to its root.
+
+    A vertex whose chain of parents does not end at a root has no row.
+    """
+
+    def jump(rows: Counted, climbing: Counted, _stride: int) -> DataFrame:
+        upper = rows.renamed("parent", "above", "top", *(f"upper_{name}" for name in summed))
+        sums = [f"{name} + upper_{name}" for name in summed]
+        jumped = skew_join(climbing, upper, ["parent"]).selectExpr("vertex", "above", "top", *sums)
+        return rows.df.where("parent IS NULL").union(jumped)
+
+    return _climb(tree.selectExpr("vertex", "parent", "vertex AS root", *summed), jump)
+
+
+def fold_subtrees(tree: DataFrame, folds: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Return ``(*by, vertex, *folds, height)``, reducing columns over each vertex's subtree.
+
+    ``folds`` names the aggregate for each column: ``sum``, ``min`` or ``max``. Before a pass a
+    vertex accounts for the levels down to those that point at it, and in the pass they hand it
+    theirs. So there is only ever one row per vertex.
+    """
+    key, folds = [*by, "vertex"], {**folds, "height": "max"}
+    reduced = [F.expr(f"{fold}({name}) AS {name}") for name, fold in folds.items()]
+
+    def jump(rows: Counted, climbing: Counted, stride: int) -> DataFrame:
+        upper = rows.select(*by, "vertex AS parent", "parent AS above")
+        handed = climbing.df.withColumns(
+            {"vertex": F.col("parent"), "height": F.col("height") + stride}
+        )
+        totals = rows.df.union(handed).groupBy(*key).agg(*reduced)
+        jumped = skew_join(climbing, upper, [*by, "parent"]).select(*key, "above")
+        return (
+            rows.df.where("parent IS NULL").select(*key, "parent").union(jumped).join(totals, key)
+        )
+
+    return _climb(
+        tree.withColumn("height", F.lit(0).cast("bigint")).select(*key, "parent", *folds), jump
+    )
 
 
 def subtree_sizes(tree: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Measure what hangs on each vertex: ``(*by, vertex, n_children, subtree_size, height)``."""
-    ancestors = F.posexplode(F.reverse("path")).alias("levels_up", "vertex")
-    return (
-        tree_paths(tree, by)
-        .select(*by, ancestors)
-        .groupBy(*by, "vertex")
-        .agg(
-            F.count_if(F.col("levels_up") == 1).alias("n_children"),
-            F.count("*").alias("subtree_size"),
-            F.max("levels_up").cast("bigint").alias("height"),
-        )
+    sizes = fold_subtrees(tree.selectExpr("*", "1L AS subtree_size"), {"subtree_size": "sum"}, by)
+    children = tree.groupBy(*by, F.col("parent").alias("vertex")).count()
+    return sizes.join(children, [*by, "vertex"], "left").selectExpr(
+        *by, "vertex", "coalesce(count, 0) AS n_children", "subtree_size", "height"
     )
+
+
+def _climb(rows: DataFrame, jump: Callable[[Counted, Counted, int], DataFrame]) -> DataFrame:
+    """Double the reach of every ``parent`` pointer until it is past the root (Wyllie, 1979).
+
+    ``jump`` makes the next rows from all rows, those that still have a pointer, and the number of
+    levels that the pointers span. A depth of *d* takes about log2(*d*) passes.
+    """
+    table, climbed_before, stride = ScratchTable(), None, 1
+    while True:
+        rows, (size, climbing) = table.write(rows, "true", _CLIMBING)
+        # In a forest every pass brings some row to its root, so a standstill means cycles.
+        if climbing in (0, climbed_before):
+            return rows.where("parent IS NULL").drop("parent")
+        rows = jump(Counted(rows, size), Counted(rows.where(_CLIMBING), climbing), stride)
+        climbed_before, stride = climbing, 2 * stride

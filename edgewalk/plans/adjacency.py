@@ -1,29 +1,76 @@
-"""An edge table held ready for the many frontier joins of a search."""
+"""Edge tables held ready for the many frontier joins of a search."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewalk.plans import skew
-from edgewalk.plans.checkpoints import Counted, fixed_partitions, materialize
+from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.plans.lookup import LISTED_KEYS, Lookup, with_listed_values
+from edgewalk.plans.partitioned import FixedPartitions
 
 # Partitions grow from the first size until every core has one, and never beyond the second.
-MIN_ROWS_PER_PARTITION = 30_000
-MAX_ROWS_PER_PARTITION = 4_000_000
-# A graph with no more edges than this, all of fixed width, may be broadcast: about 32 bytes each.
-SMALL_GRAPH_EDGES = 2_000_000
+MIN_BYTES_PER_PARTITION = 1 << 20
+MAX_BYTES_PER_PARTITION = 128 << 20
+# Naming a frontier's vertices takes a job. It pays if a partition has this many edges for each.
+EDGES_PER_LISTED_VERTEX = 50_000
 
 
-class Adjacency:
+class Graph(ABC):
+    """What a search needs: the edges that leave a frontier, and partitions to keep its state in.
+
+    Attributes:
+        symmetric: a promise that every edge's reverse is there too.
+    """
+
+    symmetric = False
+
+    def __init__(self, spark: SparkSession, size_in_bytes: int = 0):
+        self._spark = spark
+        self._layout = FixedPartitions(spark, self._partitions_for(size_in_bytes))
+
+    @property
+    def partitions(self) -> int:
+        """The number of partitions of every step."""
+        return self._layout.count
+
+    @abstractmethod
+    def expand(self, frontier: Counted, rows_per_vertex: int | None = None) -> DataFrame:
+        """Pair each frontier row with every edge that leaves its ``vertex``.
+
+        ``rows_per_vertex`` bounds how many frontier rows can share a vertex. If that could
+        overfill a task, crowded vertices are looked for and split too.
+        """
+
+    def checkpoint(self, df: DataFrame) -> Counted:
+        """Run one step over this graph and checkpoint its rows in the graph's partition count."""
+        return self._layout.checkpoint(df)
+
+    def make_room(self, state: Counted) -> bool:
+        """Raise the partition count if rows like those of ``state`` need at least twice as many."""
+        needed = self._partitions_for(_size_in_bytes(state))
+        if needed < 2 * self.partitions:
+            return False
+        self._layout = FixedPartitions(self._spark, needed)
+        return True
+
+    def _partitions_for(self, size_in_bytes: int) -> int:
+        cores = self._spark.sparkContext.defaultParallelism
+        busy_cores = min(cores, math.ceil(size_in_bytes / MIN_BYTES_PER_PARTITION))
+        return max(2, busy_cores, math.ceil(size_in_bytes / MAX_BYTES_PER_PARTITION))
+
+
+class Adjacency(Graph):
     """Cached edges ``(src, dst, ...)`` that frontiers are joined to. Use it in a ``with`` block.
 
-    A small frontier is broadcast to the edges where they lie. The first large one has them
-    partitioned and sorted by ``src``, with hubs split into shards. From then on only frontiers
-    move, so the edges are not shuffled again however long the search runs.
+    A small frontier is broadcast to the edges where they lie, and a tiny one reads only the cached
+    batches that can hold its vertices. The first large one has the edges partitioned by ``src``,
+    with hubs split into shards. From then on only frontiers move, so the edges are not shuffled
+    again however long the search runs.
 
     Args:
         edges: the edges, without null ends. They are checkpointed unless already counted.
@@ -31,13 +78,12 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame | Counted, *, symmetric: bool = False):
-        self.edges, self.size = materialize(edges)
+        self.edges, self.size = counted = materialize(edges)
+        super().__init__(self.edges.sparkSession, _size_in_bytes(counted))
         self.symmetric = symmetric
-        self.partitions = self._partitions_for(self.size)
-        self.is_small = self.size <= SMALL_GRAPH_EDGES and skew.has_fixed_width(self.edges.schema)
         self._cached: DataFrame | None = None
         self._hubs: skew.HotKeys | None = None
-        self._lists: DataFrame | None = None
+        self._partitioned_into = 0
 
     def __enter__(self) -> Adjacency:
         return self
@@ -45,46 +91,16 @@ class Adjacency:
     def __exit__(self, *_exception: object) -> None:
         self._release()
 
-    def checkpoint(self, df: DataFrame) -> Counted:
-        """Run one step over this graph and checkpoint its rows in the graph's partition count."""
-        with fixed_partitions(df.sparkSession, self.partitions):
-            return materialize(df)
-
-    def make_room(self, rows: int) -> bool:
-        """Raise the partition count if a state of ``rows`` needs at least twice as many."""
-        if self._partitions_for(rows) < 2 * self.partitions:
-            return False
-        self.partitions, self._hubs = self._partitions_for(rows), None
-        return True
-
-    def edge_lister(self, condition: str) -> Callable[[DataFrame], DataFrame]:
-        """Return a function that lists the out-edges of the rows that meet ``condition``.
-
-        Every row also appears once with null edge columns. The graph must be small, because its
-        edges are gathered per vertex and broadcast.
-        """
-        if not self.is_small:
-            raise ValueError(f"a graph of {self.size} edges cannot be broadcast")
-        if self._lists is None:
-            edge = f"struct({', '.join(self.edges.drop('src').columns)})"
-            listed = F.expr(f"concat(array(NULL), collect_list({edge})) AS _edges")
-            per_vertex = self.edges.repartition("src").groupBy("src").agg(listed)
-            # Steps share one broadcast only if its input reports no hash partitioning.
-            self._lists = self.checkpoint(per_vertex.coalesce(self.partitions)).df
-        lists, matched = F.broadcast(self._lists), F.expr(f"src = vertex AND {condition}")
-        unpacked = [F.col("*"), F.inline_outer("_edges")]
-        return lambda rows: rows.join(lists, matched, "left").select(*unpacked)
-
     def expand(self, frontier: Counted, rows_per_vertex: int | None = None) -> DataFrame:
-        """Pair each frontier row with every edge that leaves its ``vertex``.
-
-        ``rows_per_vertex`` bounds how many frontier rows can share a vertex. If that could
-        overfill a task, crowded vertices are looked for and split too.
-        """
         if skew.can_broadcast(frontier):
             if self._cached is None:
-                self._cache(self.edges)
-            return self._cached.join(F.broadcast(frontier.df), F.expr("src = vertex"))
+                self._cache(self.edges.sortWithinPartitions("src"))
+            edges = self._cached
+            if frontier.rows <= min(
+                LISTED_KEYS, self.size / self.partitions / EDGES_PER_LISTED_VERTEX
+            ):
+                edges = with_listed_values(edges, frontier.df.selectExpr("vertex AS src"))
+            return edges.join(F.broadcast(frontier.df), F.expr("src = vertex"))
 
         hubs = self._partition_by_source()
         edges, on = self._cached, ["src"]
@@ -99,25 +115,44 @@ class Adjacency:
             on.append("_shard")
         return edges.join(rows, on)
 
-    def _partitions_for(self, rows: int) -> int:
-        cores = self.edges.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(rows / MIN_ROWS_PER_PARTITION))
-        return max(2, busy_cores, math.ceil(rows / MAX_ROWS_PER_PARTITION))
-
     def _partition_by_source(self) -> skew.HotKeys:
         if self._hubs is None:
             self._hubs = skew.HotKeys.find(self.edges, ["src"])
+        if self._partitioned_into != self.partitions:
             edges, key = self.edges, ["src"]
             if self._hubs:
                 edges, key = self._hubs.split(edges, key, "_shard"), ["src", "_shard"]
             self._cache(edges.repartition(self.partitions, *key).sortWithinPartitions(*key))
+            self._partitioned_into = self.partitions
         return self._hubs
 
     def _cache(self, edges: DataFrame) -> None:
         self._release()
-        with fixed_partitions(edges.sparkSession, self.partitions):
-            self._cached = edges.persist()
+        self._cached = self._layout.persist(edges)
 
     def _release(self) -> None:
         if self._cached is not None:
             self._cached.unpersist()
+
+
+class StoredAdjacency(Graph):
+    """Edges that each step looks up by ``src`` where they are stored.
+
+    Nothing is prepared, which suits a search that follows up a change in a far larger graph.
+    """
+
+    def __init__(self, spark: SparkSession, edges: Lookup):
+        super().__init__(spark)
+        self._edges = edges
+
+    def expand(self, frontier: Counted, rows_per_vertex: int | None = None) -> DataFrame:
+        senders = Counted(frontier.df.withColumnRenamed("vertex", "src"), frontier.rows)
+        crowded = (rows_per_vertex or frontier.rows) > skew.SHARD_ROWS
+        return skew.skew_join(
+            self._edges(senders.select("src")), senders, ["src"], many_to_many=crowded
+        )
+
+
+def _size_in_bytes(table: Counted) -> int:
+    """Spark stores a fixed-width row as eight bytes per column, and eight for its null flags."""
+    return table.rows * 8 * (len(table.df.columns) + 1)

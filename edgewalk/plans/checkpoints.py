@@ -8,17 +8,13 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 class Counted(NamedTuple):
     """A DataFrame that is cheap to read again, and an upper bound on its number of rows."""
@@ -30,6 +26,10 @@ class Counted(NamedTuple):
         """Return the same rows under new column names."""
         return Counted(self.df.toDF(*names), self.rows)
 
+    def select(self, *expressions: str) -> Counted:
+        """Return one row of SQL ``expressions`` for each row."""
+        return Counted(self.df.selectExpr(*expressions), self.rows)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's checkpoint folder.
@@ -54,61 +54,48 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpoint_counting(
-    df: DataFrame, conditions: Sequence[str], *, as_table: bool = False
-) -> tuple[DataFrame, list[int]]:
-    """Cut the lineage of ``df`` and, in the same pass, count the rows that meet each condition.
+class ScratchTable:
+    """A Parquet table in the shared folder, for a loop to rewrite on every pass.
 
     A checkpoint inherits the size estimate of its plan. In a loop that joins a result to itself,
-    that estimate is squared on every pass until computing it takes longer than the job. Such
-    loops need ``as_table``, which goes through Parquet files and so starts from their real size.
+    that estimate is squared on every pass until computing it takes longer than the job. A table
+    starts again from the real size of its files.
+
+    Each write makes a new folder and removes the one that the write before it made. The last is
+    removed when the application ends.
     """
-    spark, counter = df.sparkSession, Observation()
-    counts = [F.expr(f"count_if({test}) AS n{index}") for index, test in enumerate(conditions)]
-    if as_table:
+
+    def __init__(self) -> None:
+        self._written = None
+
+    def write(self, df: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
+        """Store ``df`` and, in the same pass, count the rows that meet each condition."""
+        spark, counter = df.sparkSession, Observation()
+        counts = [F.expr(f"count_if({test}) AS n{index}") for index, test in enumerate(conditions)]
         path = scratch_path(spark, "table")
         df.observe(counter, *counts).write.parquet(path)
+
+        replaced, self._written = self._written, spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = self._written.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.deleteOnExit(self._written)
+        if replaced is not None:
+            files.delete(replaced, True)
+        observed = counter.get
         saved = spark.read.schema(df.schema).parquet(path)
-    else:
-        shared_folder(spark)
-        saved = df.observe(counter, *counts).checkpoint()
-    observed = counter.get
-    return saved, [observed[f"n{index}"] for index in range(len(conditions))]
+        return saved, [observed[f"n{index}"] for index in range(len(conditions))]
 
 
 def materialize(df: DataFrame | Counted, *, as_table: bool = False) -> Counted:
-    """Cut the lineage of ``df`` and count its rows, unless that has been done."""
-    if isinstance(df, Counted):
-        return df
-    saved, (rows,) = checkpoint_counting(df, ["true"], as_table=as_table)
-    return Counted(saved, rows)
-
-
-@contextmanager
-def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Plan with exactly ``partitions`` shuffle partitions, then restore the session's settings.
+    """Cut the lineage of ``df`` and count its rows, unless that has been done.
 
-    An adaptive plan does not tell a checkpoint how its rows are partitioned, so every step of a
-    search would shuffle the whole state again. Plans made in here choose their own broadcasts
-    and split their own hot keys instead.
+    ``as_table`` uses a :class:`ScratchTable` instead of a checkpoint.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        # These two keep the generated code the same from step to step, so it is compiled once.
-        "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    with _SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    if isinstance(df, Counted):
+        return df
+    if as_table:
+        saved, (rows,) = ScratchTable().write(df, "true")
+        return Counted(saved, rows)
+    shared_folder(df.sparkSession)
+    counter = Observation()
+    saved = df.observe(counter, F.expr("count(1) AS rows")).checkpoint()
+    return Counted(saved, counter.get["rows"])

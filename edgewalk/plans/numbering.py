@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewalk.plans.checkpoints import materialize
 from edgewalk.plans.skew import skew_join
 
+# A group is dealt into this many lanes for a running total, so that no task gets all of a hot one.
+_LANES = 4096
+
 
 def number_blocks(df: DataFrame, block: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 0 in column ``name``, starting again for each value of ``within``.
@@ -30,3 +33,20 @@ def number_in_order(df: DataFrame, column: str, name: str) -> DataFrame:
     """Number rows from 0 in ascending order of ``column``, whose values must be distinct."""
     ordered = df.orderBy(column).withColumn("_range", F.spark_partition_id())
     return number_blocks(ordered, "_range", name)
+
+
+def pack_offsets(df: DataFrame, group: str, key: str, size: str, name: str) -> DataFrame:
+    """Lay the rows of each ``group`` end to end from 0, giving each its start in column ``name``.
+
+    A row takes up its ``size``. The order is arbitrary, but fixed by the distinct values of
+    ``key``.
+    """
+
+    def before(order: str, *within: str) -> Column:
+        return F.sum(size).over(Window.partitionBy(*within).orderBy(order)) - F.col(size)
+
+    rows = df.withColumn("_dealt", F.pmod(F.xxhash64(key), F.lit(_LANES)))
+    lanes = rows.groupBy(group, "_dealt").agg(F.sum(size).alias(size))
+    starts = lanes.select(group, "_dealt", before("_dealt", group).alias(name))
+    placed = rows.join(starts, [group, "_dealt"])
+    return placed.withColumn(name, F.col(name) + before(key, group, "_dealt")).drop("_dealt")

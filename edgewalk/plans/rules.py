@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from edgewalk.plans.frames import named_columns
 
-# In carried state: the number of steps since a label was accepted, 0 on the frontier.
-AGE = "_age"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -23,7 +20,8 @@ class Rule:
         offer: each label column's value at ``dst``, from the label at ``src`` and the edge.
         rank: the columns that order labels, smallest first. A vertex is expanded again whenever
             it gets a smaller label. Without them the first label to arrive is final.
-        merge: aggregates for columns that should not simply take the smallest value.
+        merge: aggregates for columns that combine all offers of a step. The other columns come
+            together from one offer: the least by ``rank``, and then by those columns in order.
         where: a condition that a label and an edge must meet for the edge to be followed.
         rekey: new values for key columns that change along an edge, such as a vertex's kind.
     """
@@ -36,13 +34,11 @@ class Rule:
 
     # How many checkpoints the state may consist of before they are merged.
     max_parts: ClassVar[int] = 8
-    # Subclasses that compare labels in a way of their own cannot use `carrying_step`.
-    can_carry: ClassVar[bool] = True
 
     @property
     def goes_level_by_level(self) -> bool:
         """Whether this is a plain breadth-first search that follows every edge once."""
-        return self.can_carry and not (self.rank or self.where or self.rekey)
+        return type(self) is Rule and not (self.rank or self.where or self.rekey)
 
     def offers(self, expanded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Turn labels joined to their out-edges into labels offered to the edges' targets."""
@@ -67,45 +63,15 @@ class Rule:
         """Drop the accepted labels that later ones have replaced."""
         return self.best(history, key) if self.rank else history
 
-    def carrying_step(self, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-        """Return a step that makes the next state in one aggregation.
-
-        Its input has each label once with a null ``dst``, and once more for each edge that it is
-        passed along. The step reads it only once, so steps can be chained in one plan.
-        """
-        values = {
-            name: f"IF(dst IS NULL, {name}, {value})" for name, value in self._at_target(by).items()
-        }
-        values[AGE] = f"IF(dst IS NULL, {AGE} + 1, NULL)"
-
-        def held(value: str) -> str:
-            return f"min(IF({AGE} IS NULL, NULL, {value}))"
-
-        improved, labels = f"min({AGE}) IS NULL", self._aggregates()
-        if self.rank:
-            improved += f" OR min({self._order()}) < {held(self._order())}"
-        else:
-            labels = {name: f"IF({improved}, {new}, {held(name)})" for name, new in labels.items()}
-        labels[AGE] = f"IF({improved}, 0, min({AGE}))"
-
-        projection, aggregates = named_columns(values), named_columns(labels)
-        key = [F.col(name) for name in (*by, "vertex")]
-
-        def step(rows: DataFrame) -> DataFrame:
-            if self.where:
-                rows = rows.where(f"dst IS NULL OR ({self.where})")
-            return rows.select(*projection).groupBy(*key).agg(*aggregates)
-
-        return step
-
     def _at_target(self, by: Sequence[str]) -> dict[str, str]:
         return {**{name: self.rekey.get(name, name) for name in by}, "vertex": "dst", **self.offer}
 
     def _aggregates(self) -> dict[str, str]:
-        aggregates = {name: f"min({name})" for name in self.offer}
-        if len(self.rank) > 1:
-            aggregates |= {name: f"min({self._order()}).{name}" for name in self.rank}
-        return aggregates | dict(self.merge)
+        riders = [name for name in self.offer if name not in (*self.rank, *self.merge)]
+        compared = [*self.rank, *riders]
+        winner = f"min(({', '.join(compared)}))"
+        chosen = {name: f"{winner}.{name}" if len(compared) > 1 else winner for name in compared}
+        return {name: self.merge.get(name) or chosen[name] for name in self.offer}
 
     def _order(self, prefix: str = "") -> str:
         return f"({', '.join(prefix + name for name in self.rank)})"

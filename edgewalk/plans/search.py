@@ -4,9 +4,6 @@ A step joins the frontier to the edges, reduces the offers to the best one per v
 after the shuffle, and drops those that a known label already matches. What is left is the next
 frontier, and it is all that the step writes. Earlier frontiers stay where they are, partitioned
 like the offers, so the state of a search is neither shuffled nor rewritten from step to step.
-
-While graph and state are both counted to be small, starting a job costs more than the work in
-it. Then the state is carried through the shuffle instead, which lets one job take several steps.
 """
 
 from __future__ import annotations
@@ -14,18 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import Counted, checkpoint_counting, fixed_partitions, materialize
+from edgewalk.plans.adjacency import Graph
+from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.frames import union_all
-from edgewalk.plans.rules import AGE, Rule
-
-MAX_CARRIED_ROWS = 500_000
-STEPS_PER_JOB = 8
-
-# The age given to labels that were known beforehand, which no search runs long enough to reach.
-_KNOWN_AGE = 1 << 30
+from edgewalk.plans.lookup import Lookup
+from edgewalk.plans.rules import Rule
 
 
 class Search:
@@ -36,31 +27,34 @@ class Search:
         rule: the labels to pass along them.
         seeds: the first offers, as the ``by`` columns, ``vertex`` and the label columns.
         by: non-null columns that tell the searches apart.
-        known: labels that hold already. Offers must beat them, and they are not expanded.
+        known: labels that hold already. Offers must beat them, and they are not expanded. Given
+            as a lookup, they stay where they are stored and only those of offered keys are read.
 
     Attributes:
         frontier: the labels accepted by the latest step.
-        recent: the labels accepted by the latest call of :meth:`advance`.
         steps: the number of edges followed so far.
     """
 
     def __init__(
         self,
-        graph: Adjacency,
+        graph: Graph,
         rule: Rule,
         seeds: DataFrame,
         by: Sequence[str] = (),
-        known: DataFrame | None = None,
+        known: DataFrame | Lookup | None = None,
     ):
         self._graph, self._rule, self._by = graph, rule, tuple(by)
         self._key = [*by, "vertex"]
-        self._known = [] if known is None else [graph.checkpoint(rule.best(known, self._key))]
+        self._known: list[Counted] = []
+        self._stored = known if callable(known) else None
+        if isinstance(known, DataFrame):
+            self._known.append(graph.checkpoint(rule.best(known, self._key)))
         self._parts: list[Counted] = []
-        self._carried: DataFrame | None = None
         # Without direction, an edge spans at most one level, so older ones are never met again.
         self._last_levels_suffice = graph.symmetric and rule.goes_level_by_level
         self.steps = 0
-        self._accept(seeds)
+        # Fresh column identities let the result be joined to the table that the seeds came from.
+        self._accept(seeds.toDF(*seeds.columns))
         self._searches = self.frontier.rows if by else 1
 
     @property
@@ -75,17 +69,19 @@ class Search:
 
     def narrow(self, rows: DataFrame | Counted) -> None:
         """Go on from only these rows of the frontier. The others keep their labels."""
-        self.frontier, self._carried = materialize(rows), None
+        self.frontier = materialize(rows)
         self._last_levels_suffice = False
 
-    def advance(self, at_most: int = STEPS_PER_JOB) -> None:
-        """Run one job, which takes at least one step and no more than ``at_most``."""
+    def offer(self, labels: DataFrame) -> None:
+        """Add to the frontier those ``labels`` that improve on what is known."""
+        waiting, self._last_levels_suffice = self.frontier, False
+        self._accept(labels)
+        self.frontier = Counted(_union([waiting, self.frontier]), waiting.rows + self.frontier.rows)
+
+    def advance(self) -> None:
+        """Follow one more edge from every row of the frontier."""
         state_rows = self.size + sum(part.rows for part in self._known)
-        outgrown = self._graph.make_room(state_rows)
-        if self._rule.can_carry and self._graph.is_small and state_rows <= MAX_CARRIED_ROWS:
-            self._carry(min(at_most, STEPS_PER_JOB, self._graph.size + 1))
-            return
-        if outgrown:
+        if self._graph.make_room(Counted(self._parts[0].df, state_rows)):
             for parts in (self._known, self._parts):
                 parts[:] = [self._graph.checkpoint(df.repartition(*self._key)) for df, _ in parts]
         if len(self._parts) > self._rule.max_parts:
@@ -96,7 +92,7 @@ class Search:
     def run(self, max_steps: int | None = None) -> DataFrame:
         """Advance to the end, or to paths of ``max_steps`` edges, and return the labels."""
         while self.active and (max_steps is None or self.steps < max_steps):
-            self.advance(STEPS_PER_JOB if max_steps is None else max_steps - self.steps)
+            self.advance()
         return self.labels()
 
     def labels(self) -> DataFrame:
@@ -110,7 +106,10 @@ class Search:
         if state := self._known + (self._parts[-2:] if self._last_levels_suffice else self._parts):
             best = self._rule.improvements(best, _union(state), self._key)
         self.frontier = self._graph.checkpoint(best)
-        self.recent, self._carried = self.frontier.df, None
+        if self._stored and self.active:
+            held = self._stored(self.frontier.select(*self._key))
+            better = self._rule.improvements(self.frontier.df, held, self._key)
+            self.frontier = self._graph.checkpoint(better)
         self._parts.append(self.frontier)
 
     def _merge_parts(self) -> None:
@@ -122,28 +121,6 @@ class Search:
         merged = self._rule.latest(_union(self._parts[spared:]), self._key)
         self._parts[spared:] = [self._graph.checkpoint(merged)]
 
-    def _carry(self, steps: int) -> None:
-        state = self._carried
-        if state is None:
-            ages = [(self.frontier.df, 0), *((part.df, 1) for part in self._parts)]
-            ages += [(part.df, _KNOWN_AGE) for part in self._known]
-            state = union_all(rows.withColumn(AGE, F.lit(age)) for rows, age in ages)
-
-        pass_on, step = self._graph.edge_lister(f"{AGE} = 0"), self._rule.carrying_step(self._by)
-        for _step in range(steps):
-            state = step(pass_on(state))
-        groups = (f"{AGE} = 0", f"{AGE} < {_KNOWN_AGE}", f"{AGE} >= {_KNOWN_AGE}")
-        with fixed_partitions(state.sparkSession, self._graph.partitions):
-            state, sizes = checkpoint_counting(state, groups)
-
-        def view(group: int) -> Counted:
-            return Counted(state.where(groups[group]).drop(AGE), sizes[group])
-
-        self.frontier, self._parts = view(0), [view(1)]
-        self._known = [view(2)] if self._known else []
-        self.recent, self._carried = state.where(f"{AGE} < {steps}").drop(AGE), state
-        self.steps += steps
-
 
 def _union(parts: Sequence[Counted]) -> DataFrame:
     return union_all(part.df for part in parts)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +16,13 @@ from edgewalk.plans.checkpoints import Counted, materialize
 BROADCAST_ROWS = 100_000
 # A key with more rows than this is split into shards of about this size.
 SHARD_ROWS = 100_000
-# Only the hottest keys are split. Any other key holds under 0.01% of the rows and joins whole.
-MAX_HOT_KEYS = 10_000
-MAX_SHARDS = 1 << 16
+# Keys are counted in a sample that has about this many rows of each shard.
+SAMPLED_ROWS_PER_SHARD = 100
+# Shard counts are kept by slots of the key's hash. However many keys are hot, their table is thus
+# small enough to broadcast. A cold key that shares a hot one's slot is merely split as well.
+SHARD_SLOTS = 1 << 20
 
+_SHARDS = "coalesce(_shards, 1)"
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -38,25 +40,27 @@ def can_broadcast(table: Counted) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's overfull keys, grouped by the number of shards they need."""
+    """How many shards the overfull keys of a table need, as ``(_slot, _shards)`` rows."""
 
-    by_shards: Mapping[int, Sequence[int]]
+    slots: Counted
     # Equal values of different types hash differently, so partners are hashed as these types.
     key_types: Sequence[str]
 
     @classmethod
     def find(cls, df: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Count the rows per key and fetch at most ``MAX_HOT_KEYS`` overfull ones."""
-        counts = df.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-        hottest = counts.where(F.col("count") > SHARD_ROWS).orderBy(F.desc("count"), "key_hash")
-        by_shards = defaultdict(list)
-        for key_hash, rows in hottest.take(MAX_HOT_KEYS):
-            shards = 1 << math.ceil(math.log2(rows / SHARD_ROWS))
-            by_shards[min(shards, MAX_SHARDS)].append(key_hash)
-        return cls(dict(by_shards), [data_type for _name, data_type in df.select(*key).dtypes])
+        """Estimate the rows per key from a sample, which is all that is shuffled."""
+        per_shard = min(SAMPLED_ROWS_PER_SHARD, SHARD_ROWS)
+        sample = df.select(F.xxhash64(*key).alias("key_hash")).sample(
+            per_shard / SHARD_ROWS, seed=0
+        )
+        hot = sample.groupBy("key_hash").count().where(F.col("count") > per_shard)
+        slots = hot.groupBy(F.expr(f"pmod(key_hash, {SHARD_SLOTS}) AS _slot")).agg(
+            F.expr(f"INT(ceil(max(count) / {per_shard})) AS _shards")
+        )
+        return cls(materialize(slots), [data_type for _name, data_type in df.select(*key).dtypes])
 
     def __bool__(self) -> bool:
-        return bool(self.by_shards)
+        return self.slots.rows > 0
 
     def split(self, df: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Add column ``name``, which sends each row to one shard of its key.
@@ -64,21 +68,20 @@ class HotKeys:
         The shard depends on the row's values and input partition but not on row order, so a
         task that is run again chooses the same one, and exact copies are spread as well.
         """
-        salt = F.xxhash64(*df.columns, F.spark_partition_id())
-        return df.withColumn(name, F.pmod(salt, self._shards(key)).cast("int"))
+        narrow = [f"`{field.name}`" for field in df.schema if has_fixed_width(field.dataType)]
+        unique = [column for column in narrow if df.columns.count(column[1:-1]) == 1]
+        salt = F.xxhash64(*unique, F.spark_partition_id())
+        return self._add(df, key, name, F.pmod(salt, F.expr(_SHARDS)).cast("int"))
 
     def replicate(self, df: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Add column ``name``, repeating each row once for every shard of its key."""
-        return df.withColumn(name, F.explode(F.sequence(F.lit(0), self._shards(key) - 1)))
-
-    def _shards(self, key: Sequence[str]) -> Column:
-        typed = [f"try_cast(`{name}` AS {kind})" for name, kind in zip(key, self.key_types)]
-        key_hash = f"xxhash64({', '.join(typed)})"
-        cases = " ".join(
-            f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {shards}"
-            for shards, hashes in self.by_shards.items()
-        )
-        return F.expr(f"CASE {cases} ELSE 1 END")
+        return self._add(df, key, name, F.expr(f"explode(sequence(0, {_SHARDS} - 1))"))
+
+    def _add(self, df: DataFrame, key: Sequence[str], name: str, shard: Column) -> DataFrame:
+        typed = [f"try_cast(`{column}` AS {kind})" for column, kind in zip(key, self.key_types)]
+        in_slot = F.expr(f"pmod(xxhash64({', '.join(typed)}), {SHARD_SLOTS}) = _slot")
+        counted = df.join(F.broadcast(self.slots.df), in_slot, "left")
+        return counted.withColumn(name, shard).drop("_slot", "_shards")
 
 
 def skew_join(

@@ -1,4 +1,4 @@
-"""Importing, exporting, cleaning and measuring the graphs of a data set."""
+"""Importing, exporting, cleaning and measuring the edge tables of a data set."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Plain Python answers for small graphs, and a made-up graph with every kind of odd row."""
+"""Plain Python answers for small inputs, and a made-up graph with every kind of odd row."""
 
 import heapq
 import math

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from edgewalk.plans import adjacency, search, skew
+from edgewalk.plans import lookup, skew
 from edgewalk.session import get_session
 
 
@@ -38,16 +38,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_set(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     """The folder of the smallest shared data set."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
     """The folder of a shared data set with enough rows to judge estimates and models by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,15 +71,13 @@ def frame(spark):
 @pytest.fixture
 def sharded_plans(monkeypatch):
     """Treat tiny tables like huge ones: nothing is broadcast and a few rows make a key hot."""
-    monkeypatch.setattr(adjacency, "SMALL_GRAPH_EDGES", -1)
+    monkeypatch.setattr(lookup, "LISTED_KEYS", -1)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(skew, "SHARD_ROWS", 4)
 
 
-@pytest.fixture(params=["carried", "sharded"])
-def both_plans(request, monkeypatch):
-    """Run a test with the plans for small graphs, over several jobs, and with those for large."""
+@pytest.fixture(params=["broadcast", "sharded"])
+def both_plans(request):
+    """Run a test with the joins for small tables and with those for large."""
     if request.param == "sharded":
         request.getfixturevalue("sharded_plans")
-    else:
-        monkeypatch.setattr(search, "STEPS_PER_JOB", 4)

@@ -1,27 +1,24 @@
 """Checkpoints, skew handling, and the shape of a search's plans."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from edgewalk.operators.bfs import PARENTS, as_roots, bfs_forests, bfs_tree, hop_graph
-from edgewalk.operators.distances import shortest_path_tree
-from edgewalk.plans import adjacency, search, skew
-from edgewalk.plans.checkpoints import (
-    checkpoint_counting,
-    fixed_partitions,
-    materialize,
-    scratch_path,
-    shared_folder,
-)
-from edgewalk.plans.numbering import number_in_order
+from edgewalk.operators.distances import shortest_distances, shortest_path_tree, weighted_graph
+from edgewalk.plans import adjacency, lookup, partitioned, skew
+from edgewalk.plans.checkpoints import ScratchTable, materialize, scratch_path, shared_folder
+from edgewalk.plans.numbering import number_in_order, pack_offsets
+from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import HotKeys, skew_join
 from edgewalk.sources.arguments import separate_sources, source_table
 from tests import brute_force
 from tests.brute_force import LINKS, ROADS
 from tests.comparison import assert_same_rows, rows
+from tests.work import work_done
 
 CHAIN = [(vertex, vertex + 1) for vertex in range(1, 22)]
 
@@ -50,12 +47,29 @@ def test_copies_of_one_row_are_spread_over_shards(lopsided, sharded_plans):
     assert max(size for *_key, size in split.groupBy("key", "shard").count().collect()) <= 60
 
 
-def test_keys_beyond_the_hottest_still_join(frame, lopsided, sharded_plans, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+def test_hot_keys_that_share_a_slot_are_all_split(frame, lopsided, sharded_plans, monkeypatch):
+    monkeypatch.setattr(skew, "SHARD_SLOTS", 1)
+    split = HotKeys.find(lopsided, ["value"]).split(lopsided, ["value"], "shard")
+    assert max(size for *_key, size in split.groupBy("value", "shard").count().collect()) <= 60
     right = frame([(0,), (1,), (2,)], "value BIGINT")
     assert rows(skew_join(lopsided, right, ["value"])) == rows(lopsided)
 
 
+def test_hot_keys_are_found_in_a_sample(spark):
+    table = spark.range(1_500_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    with work_done(spark) as work:
+        (slot,) = HotKeys.find(table, ["key"]).slots.df.collect()
+    assert 4 <= slot._shards <= 6 and work.rows_shuffled < 2000
+
+
+@pytest.mark.parametrize("count", [0, 3, 100])
+def test_lookups_equal_a_semi_join(spark, lopsided, both_plans, monkeypatch, count):
+    monkeypatch.setattr(lookup, "BITMAP_WORDS", 2)
+    keys = materialize(spark.range(count).selectExpr("id AS key", "id % 4 AS value"))
+    expected = lopsided.join(keys.df, ["key", "value"], "left_semi")
+    assert rows(lookup.matching_rows(lopsided, keys)) == rows(expected)
+
+
 def test_only_counted_fixed_width_tables_are_broadcast(spark):
     few = materialize(spark.range(3))
     assert few.rows == 3 and skew.can_broadcast(few)
@@ -72,7 +86,7 @@ def test_large_search_shuffles_neither_edges_nor_state(
 
     with hop_graph(frame(CHAIN, LINKS), directed=True) as graph:
         walk = Search(graph, PARENTS, as_roots(source_table(spark, 1)))
-        monkeypatch.setattr(adjacency, "materialize", explain_and_materialize)
+        monkeypatch.setattr(partitioned, "materialize", explain_and_materialize)
         assert_same_rows(walk.run().collect(), brute_force.forest(CHAIN, [1]))
 
     plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
@@ -86,21 +100,37 @@ def test_large_search_shuffles_neither_edges_nor_state(
         assert not any(unwanted in plan for plan in plans)
 
 
-def test_small_search_broadcasts_the_graph_once_per_job(frame, monkeypatch, capsys):
-    def explain_and_checkpoint(df, conditions):
-        df.explain()
-        return checkpoint_counting(df, conditions)
+def test_a_tiny_frontier_reads_a_fraction_of_the_edges(spark):
+    ring = spark.range(0, 1_000_000, 1, 2).selectExpr("id * 7919 % 1000000 AS src", "id AS dst")
+    with adjacency.Adjacency(ring) as graph:
+        step = graph.expand(materialize(source_table(spark, 7919)))
+        assert [row.dst for row in step.collect()] == [1]
+        with work_done(spark) as work:
+            step = graph.expand(materialize(source_table(spark, 7919)))
+            graph.checkpoint(step)
+    assert 0 < work.most_rows < 50_000
+
+
+def test_columns_outside_the_rank_come_from_the_winning_label(spark, frame, both_plans):
+    rule = Rule({"cost": "cost + weight", "via": "src"}, rank=["cost"])
+    with weighted_graph(
+        frame([(9, 5, 1.0), (9, 1, 1.0), (1, 5, 50.0), (1, 7, 3.0), (5, 7, 1.0)], ROADS)
+    ) as graph:
+        labels = Search(graph, rule, spark.sql("SELECT 9L vertex, 0D cost, 9L via")).run()
+    assert rows(labels) == [(1, 1, 9), (5, 1, 9), (7, 2, 5), (9, 0, 9)]
 
-    monkeypatch.setattr(search, "checkpoint_counting", explain_and_checkpoint)
-    bfs_tree(frame(CHAIN, LINKS), 20, directed=True)
-    plan = capsys.readouterr().out
-    assert plan.count("- BroadcastExchange") == 1
-    assert plan.count("- Exchange") == search.STEPS_PER_JOB
 
+def test_a_settle_limit_keeps_the_search_small(spark, monkeypatch):
+    sizes, advance = [], Search.advance
+    monkeypatch.setattr(Search, "advance", lambda walk: (advance(walk), sizes.append(walk.size)))
+    tree = spark.range(1, 30_000).selectExpr(
+        "id DIV 4 AS src", "id AS dst", "1D + id / 1e6 AS weight"
+    )
+    assert shortest_distances(tree, 0, settle_limit=40).where("distance < 99").count() == 160
+    assert max(sizes) < 200
 
-def test_search_changes_plan_as_it_grows(frame, monkeypatch):
-    monkeypatch.setattr(search, "STEPS_PER_JOB", 1)
-    monkeypatch.setattr(search, "MAX_CARRIED_ROWS", 3)
+
+def test_search_changes_its_joins_as_it_grows(frame, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 5)
     monkeypatch.setattr(skew, "SHARD_ROWS", 4)
     roads = brute_force.odd_roads()
@@ -111,8 +141,8 @@ def test_search_changes_plan_as_it_grows(frame, monkeypatch):
 
 
 def test_state_that_outgrows_the_graph_gets_more_partitions(spark, frame, monkeypatch):
-    monkeypatch.setattr(adjacency, "SMALL_GRAPH_EDGES", -1)
-    monkeypatch.setattr(adjacency, "MAX_ROWS_PER_PARTITION", 8)
+    # Room for eight labels of four columns.
+    monkeypatch.setattr(adjacency, "MAX_BYTES_PER_PARTITION", 8 * 40)
     star = [(0, leaf) for leaf in range(1, 7)]
     with hop_graph(frame(star, LINKS), directed=False) as graph:
         assert graph.partitions == 2
@@ -130,12 +160,15 @@ def test_many_searches_may_crowd_one_vertex(frame, sharded_plans):
     assert_same_rows(forests.collect(), expected)
 
 
-def test_search_leaves_the_session_as_it_was(spark, frame, sharded_plans):
-    before = spark.conf.getAll
-    bfs_tree(frame(CHAIN[:2], LINKS), 1)
-    with pytest.raises(ZeroDivisionError), fixed_partitions(spark, 3):
-        raise ZeroDivisionError
-    assert spark.conf.getAll == before
+def test_search_never_changes_the_session(spark, frame, sharded_plans, monkeypatch):
+    def look_and_materialize(df):
+        seen.append(spark.conf.getAll)
+        return materialize(df)
+
+    before, seen = spark.conf.getAll, []
+    monkeypatch.setattr(partitioned, "materialize", look_and_materialize)
+    assert bfs_tree(frame(CHAIN[:2], LINKS), 1).sparkSession is spark
+    assert seen and all(settings == before for settings in [*seen, spark.conf.getAll])
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
@@ -143,6 +176,14 @@ def test_scratch_files_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "table")
 
 
+def test_a_scratch_table_keeps_only_its_last_pass(spark):
+    table = ScratchTable()
+    first, _ = table.write(spark.range(3), "true")
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    second, counts = table.write(first.selectExpr("id + 1 AS id"), "true", "id > 1")
+    assert counts == [3, 2] and rows(second) == [(1,), (2,), (3,)] and not folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
@@ -150,7 +191,18 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_numbering_runs_across_partitions(spark):
-    values = spark.range(500).select(F.xxhash64("id").alias("value"))
-    with fixed_partitions(spark, 7):
-        numbered = rows(number_in_order(values, "value", "place"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    values = session.range(500).select(F.xxhash64("id").alias("value"))
+    numbered = rows(number_in_order(values, "value", "place"))
     assert [place for _value, place in numbered] == list(range(500))
+
+
+def test_packed_rows_leave_no_gap(spark):
+    sized = spark.range(9000).selectExpr("id % 2 AS team", "id", "id % 5 + 1 AS size")
+    ends = {0: 0, 1: 0}
+    for team, start, size in rows(
+        pack_offsets(sized, "team", "id", "size", "start").select("team", "start", "size")
+    ):
+        assert start == ends[team]
+        ends[team] += size
