@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewalk.operators.bfs import bfs_forest
-from edgewalk.operators.changes import extend_bfs_tree, is_valid_change, winning_changes
+from edgewalk.operators.changes import (
+    extend_bfs_tree,
+    is_valid_change,
+    shortest_path_repairs,
+    winning_changes,
+)
+from edgewalk.operators.distances import shortest_path_tree
 from edgewalk.operators.edges import dedupe_edges, passable_edges
-from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.plans.lookup import as_lookup
 from edgewalk.sources.arguments import Sources
 from edgewalk.sources.stored import StoredTable
 
@@ -59,6 +66,10 @@ class EdgeStore:
         """Return ``(src, dst, weight, change_id)``; the id is null for an untouched edge."""
         return self._table.read().where("weight IS NOT NULL").drop("changed_at")
 
+    def look_up(self, ends: Counted) -> DataFrame:
+        """Return ``(src, dst, weight)`` of the edges with the given ``src``, ``dst`` or both."""
+        return self._table.look_up(ends).select("src", "dst", "weight").dropna()
+
 
 class TreeStore:
     """A stored directed parent tree that is kept up to date as edges are added."""
@@ -79,7 +90,7 @@ class TreeStore:
 
     def add_edges(self, edges: DataFrame, added: DataFrame) -> DataFrame:
         """Upsert and return the rows that change when ``added`` completes the graph ``edges``."""
-        changed = materialize(extend_bfs_tree(edges, self.tree(), added))
+        changed = materialize(extend_bfs_tree(edges, self._table.look_up, added))
         if changed.rows:
             self._table.upsert(changed.df)
         return changed.df
@@ -87,3 +98,50 @@ class TreeStore:
     def tree(self) -> DataFrame:
         """Return the stored ``(vertex, dist, parent)`` rows."""
         return self._table.read()
+
+
+class PathTreeStore:
+    """A stored shortest-path tree, of which a change rewrites only the rows it affects.
+
+    The newest ``version`` of a vertex counts. One that is cut off stays behind with null labels.
+    """
+
+    _LABELS = ("distance", "hops", "parent")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = StoredTable(
+            spark,
+            folder,
+            "vertex BIGINT, distance DOUBLE, hops BIGINT, parent BIGINT, version BIGINT",
+            key=["vertex"],
+            merge={name: f"max_by({name}, version)" for name in (*self._LABELS, "version")},
+        )
+
+    def initialise(self, edges: EdgeStore, source: Sources) -> None:
+        """Search ``edges`` and store the tree, unless one is stored already."""
+        if not self._table.exists():
+            self._upsert(shortest_path_tree(edges.edges(), source))
+
+    def repair(self, edges: EdgeStore, touched: DataFrame) -> None:
+        """Catch up with changes that ``edges`` has taken in to the ``touched`` ``(src, dst)``."""
+        branches = as_lookup(
+            self._table.read_unmerged().selectExpr("parent AS src", "vertex AS dst")
+        )
+        repairs = materialize(
+            shortest_path_repairs(edges.look_up, self._look_up, branches, touched)
+        )
+        if repairs.rows:
+            self._upsert(repairs.df)
+
+    def tree(self) -> DataFrame:
+        """Return the stored ``(vertex, distance, hops, parent)`` rows."""
+        return self._reached(self._table.read())
+
+    def _look_up(self, vertices: Counted) -> DataFrame:
+        return self._reached(self._table.look_up(vertices))
+
+    def _reached(self, rows: DataFrame) -> DataFrame:
+        return rows.where("distance IS NOT NULL").select("vertex", *self._LABELS)
+
+    def _upsert(self, rows: DataFrame) -> None:
+        self._table.upsert(rows.selectExpr("*", f"{self._table.next_version()}L AS version"))

@@ -6,18 +6,20 @@ wins, then the greatest id, so neither repeats nor the order of delivery matter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.functions.weights import is_finite_cost, or_infinity
-from edgewalk.operators.bfs import LEVELS, PARENTS, as_roots, hop_graph
+from edgewalk.operators.bfs import LEVELS, PARENTS, as_roots
 from edgewalk.operators.distances import PREDECESSORS, as_origins
 from edgewalk.operators.edges import complete_edges, dedupe_edges, passable_edges
 from edgewalk.operators.steps import best_offers
-from edgewalk.plans.adjacency import Adjacency
+from edgewalk.plans.adjacency import Adjacency, StoredAdjacency
 from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.plans.lookup import Lookup, as_lookup
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
@@ -67,38 +69,62 @@ def distance_changes(edges: DataFrame, changes: DataFrame, source: Sources) -> D
     return compared.where("old_distance <> new_distance")
 
 
-def extend_bfs_tree(edges: DataFrame, tree: DataFrame, added: DataFrame) -> DataFrame:
+def follow_edges(
+    edges: Lookup, labels: Lookup, rule: Rule, added: Counted, by: Sequence[str] = ()
+) -> Counted:
+    """Return the labels that improve on the stored ``labels`` thanks to the ``added`` edges.
+
+    The search starts at those edges and goes only as far as something improves. Of the stored
+    edges and labels, only those that it meets are fetched.
+    """
+    seeds = best_offers(added.df, labels(added.select("src AS vertex")), rule, by)
+    search = Search(StoredAdjacency(added.df.sparkSession, edges), rule, seeds, by, labels)
+    return Counted(search.run(), search.size)
+
+
+def extend_bfs_tree(edges: DataFrame, tree: DataFrame | Lookup, added: DataFrame) -> DataFrame:
     """Return the rows of a directed parent tree that change when edges are added.
 
-    ``edges`` is the whole new graph and ``added`` the part that ``tree`` has not seen. The search
-    starts at the added edges and goes only as far as something improves. Returns
+    ``edges`` is the whole new graph and ``added`` the part that ``tree`` has not seen. Returns
     ``(vertex, old_dist, old_parent, dist, parent)``.
     """
-    rule = replace(PARENTS, rank=["dist", "parent"])
-    seeds = best_offers(complete_edges(added).select(*_EDGE), tree.select("vertex", "dist"), rule)
-    with hop_graph(edges, directed=True) as graph:
-        changed = Search(graph, rule, seeds, known=tree).run()
-    old = tree.selectExpr("vertex", "dist AS old_dist", "parent AS old_parent")
-    return old.join(changed, "vertex", "right")
+    rule, tree = replace(PARENTS, rank=["dist", "parent"]), as_lookup(tree)
+    graph, added = (complete_edges(rows).select(*_EDGE) for rows in (edges, added))
+    changed = follow_edges(as_lookup(graph), tree, rule, materialize(added))
+    old = tree(changed.select("vertex")).selectExpr("vertex", "dist old_dist", "parent old_parent")
+    return old.join(changed.df, "vertex", "right")
+
+
+def shortest_path_repairs(
+    edges: Lookup, tree: Lookup, branches: Lookup, touched: DataFrame
+) -> DataFrame:
+    """Return the rows of a shortest-path tree to replace after the ``touched`` edges changed.
+
+    Vertices below a touched tree edge lose their labels. The others keep theirs, and the search
+    restarts from the edges that were touched or lead to a vertex that lost its label (after
+    Ramalingam and Reps, 1996). A vertex that is no longer reached gets a row of nulls.
+
+    Args:
+        edges: the new graph's passable edges.
+        tree: the old ``(vertex, distance, hops, parent)``.
+        branches: its edges as ``(src, dst)``. Those of earlier trees among them only cost time.
+        touched: the ``(src, dst)`` that were added, reweighted or removed.
+    """
+    spark, touched = touched.sparkSession, materialize(touched.select(*_EDGE).distinct())
+    cut = as_roots(branches(touched).selectExpr("dst AS vertex"))
+    descent = Search(StoredAdjacency(spark, branches), LEVELS, cut)
+    lost = materialize(descent.run().select("vertex"))
 
+    def kept(vertices: Counted) -> DataFrame:
+        return skew_join(Counted(tree(vertices), vertices.rows), lost, ["vertex"], "left_anti")
 
-def repair_shortest_path_tree(edges: DataFrame, tree: DataFrame, touched: DataFrame) -> DataFrame:
-    """Update a shortest-path tree after the ``touched`` edges were added, reweighted or removed.
+    restarts = materialize(edges(lost.renamed("dst")).unionByName(edges(touched)))
+    return lost.df.join(follow_edges(edges, kept, PREDECESSORS, restarts).df, "vertex", "full")
 
-    ``edges`` is the new graph. Vertices below a touched tree edge lose their labels. The others
-    keep theirs, and the search restarts from the edges that were touched or lead to a vertex
-    that lost its label (after Ramalingam and Reps, 1996).
-    """
-    touched = materialize(touched.select(*_EDGE).distinct())
-    with Adjacency(tree.selectExpr("parent AS src", "vertex AS dst").dropna()) as branches:
-        cut = skew_join(branches.edges, touched, _EDGE, "left_semi").selectExpr("dst AS vertex")
-        descent = Search(branches, LEVELS, as_roots(cut))
-        lost = Counted(descent.run().select("vertex"), descent.size)
-    kept = materialize(skew_join(tree, lost, ["vertex"], "left_anti")).df
-
-    with Adjacency(passable_edges(edges)) as graph:
-        into_lost = skew_join(graph.edges, lost.renamed("dst"), ["dst"], "left_semi")
-        restarts = into_lost.unionByName(skew_join(graph.edges, touched, _EDGE, "left_semi"))
-        seeds = best_offers(restarts, kept, PREDECESSORS)
-        repaired = Search(graph, PREDECESSORS, seeds, known=kept).run()
-    return PREDECESSORS.best(kept.unionByName(repaired), ["vertex"])
+
+def repair_shortest_path_tree(edges: DataFrame, tree: DataFrame, touched: DataFrame) -> DataFrame:
+    """Apply :func:`shortest_path_repairs` to ``tree``, where ``edges`` is the new graph."""
+    tables = passable_edges(edges), tree, tree.selectExpr("parent AS src", "vertex AS dst")
+    repairs = materialize(shortest_path_repairs(*map(as_lookup, tables), touched))
+    unchanged = skew_join(tree, repairs.select("vertex"), ["vertex"], "left_anti")
+    return unchanged.unionByName(repairs.df.where("distance IS NOT NULL"))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewalk.jobs.updates import EdgeStore, TreeStore
 from edgewalk.operators import changes
 from edgewalk.plans.checkpoints import scratch_path
-from edgewalk.sources.replay import write_deliveries, write_text_files
+from edgewalk.sources.replay import split_deliveries, write_text_files
 from edgewalk.sources.tables import listed_vertices, read_table, smallest_listed_vertex
 from edgewalk.streaming.base import StreamJob
 from edgewalk.streaming.distances import ChangingDistancesStream, TripAnswerStream
@@ -47,10 +45,11 @@ def incremental_bfs_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_edge_import(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the files of ``edge_lines`` into a table of distinct edges with line counts."""
-    inbox = scratch_path(spark, "inbox")
-    files = write_text_files(read_table(spark, folder, "edge_lines"), inbox)
+    arrival = F.pmod(F.xxhash64("file_name"), F.lit(REPLAY_BATCHES))
+    lines = read_table(spark, folder, "edge_lines")
+    deliveries = (lines.where(arrival == number) for number in range(REPLAY_BATCHES))
     job = EdgeImportStream(spark, scratch_path(spark, "stream"))
-    return job.catch_up(inbox, math.ceil(files / REPLAY_BATCHES))
+    return job.replay(deliveries, scratch_path(spark, "inbox"), write_text_files)
 
 
 def stream_reachability(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,5 +81,6 @@ def stream_trip_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay(job: StreamJob, deliveries: DataFrame) -> DataFrame:
-    inbox = scratch_path(job.spark, "inbox")
-    return job.catch_up(inbox, math.ceil(write_deliveries(deliveries, inbox) / REPLAY_BATCHES))
+    return job.replay(
+        split_deliveries(deliveries, REPLAY_BATCHES), scratch_path(job.spark, "inbox")
+    )

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from edgewalk.functions import text
+from edgewalk.plans.checkpoints import materialize
 from edgewalk.plans.numbering import number_blocks
+from edgewalk.plans.skew import skew_join
 
 EDGE, SKIPPED, MALFORMED = "edge", "skipped", "malformed"
 DEFAULT_WEIGHT = 1.0
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_COMPRESSED_FILE = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 class MalformedLineError(ValueError):
     """A strict load met a line that it cannot accept."""
@@ -33,20 +38,49 @@ def edge_columns(weighted: bool) -> list[str]:
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read a file or folder tree, in batch or as a stream, as ``(file_name, split, line_text)``.
+    """Read a file or folder tree, in batch or as a stream, for :func:`lines_as_written`.
 
     Only a line feed ends a line; a carriage return is white space.
     """
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),
     )
 
 
+def lines_as_written(scanned: DataFrame) -> DataFrame:
+    """Return ``(file_name, split, line_text)``, keeping a byte-order mark that opens a file.
+
+    Spark's reader drops such a mark. It shows as three bytes of a file that its lines do not
+    account for, or two if the last line feed is missing. A compressed file's size tells nothing, so
+    there the mark stays dropped.
+    """
+    columns, lines = ["file_name", "split", "line_text"], scanned.withColumn(
+        "_row", F.monotonically_increasing_id()
+    )
+    files = lines.groupBy("file_name").agg(
+        F.expr("min(_row) FILTER (WHERE split = 0) AS _row"),
+        F.expr("max(file_size) - sum(octet_length(line_text) + 1) >= 2 AS _marked"),
+    )
+    marked = materialize(
+        files.where(
+            F.col("_marked") & ~F.col("file_name").rlike(_COMPRESSED_FILE)
+        ).drop("file_name")
+    )
+    if not marked.rows:
+        return scanned.select(*columns)
+    restored = F.concat_ws("", F.when(F.col("_marked"), _BYTE_ORDER_MARK), "line_text")
+    return skew_join(
+        lines, marked, ["_row"], "left"
+    ).withColumn("line_text", restored).select(*columns)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(file_name, line_no, line_text)``, still splitting large files."""
-    lines = number_blocks(scan_lines(spark.read, path), "split", "index", within=["file_name"])
+    lines = lines_as_written(scan_lines(spark.read, path))
+    lines = number_blocks(lines, "split", "index", within=["file_name"])
     return lines.select("file_name", (F.col("index") + 1).alias("line_no"), "line_text")
 
 
@@ -118,7 +152,7 @@ def read_edges(
         classified = classify_lines(lines, weighted=weighted, negative_ids=negative_ids)
         return classified.where(F.col("status") == MALFORMED).select(*lines.columns)
 
-    lines = scan_lines(spark.read, path)
+    lines = lines_as_written(scan_lines(spark.read, path))
     # Line numbers cost a further pass, so they are worked out only for the error message.
     if on_malformed == "fail" and not malformed(lines).isEmpty():
         first = malformed(read_lines(spark, path)).orderBy("file_name", "line_no").first()

@@ -24,9 +24,9 @@ class Folder:
         statuses = self._system.listStatus(self._locate(name))
         return sorted(status.getPath().getName() for status in statuses)
 
-    def set_modified(self, name: str, milliseconds: int) -> None:
-        """Set the modification time of the file ``name``."""
-        self._system.setTimes(self._locate(name), milliseconds, -1)
+    def size(self, name: str) -> int:
+        """Return the bytes in the subfolder ``name``."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
 
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -2,43 +2,26 @@
 
 from __future__ import annotations
 
-import time
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewalk.sources.folders import Folder
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-
-def write_text_files(lines: DataFrame, path: str) -> int:
-    """Write ``(file_name, line_no, line_text)`` rows as text and return the number of files.
+def write_text_files(lines: DataFrame, path: str) -> None:
+    """Write ``(file_name, line_no, line_text)`` rows as text, with every line as it is.
 
     Each file name gets a subfolder, so a very large file is written in parts by several tasks.
     """
-    text = F.col("line_text")
-    # Readers drop a byte-order mark that opens a file. Behind a space it stays in its token.
-    guarded = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), text)).otherwise(text)
     ordered = lines.sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", guarded.alias("value")).write.partitionBy("file_name").text(path)
-    return len(lines.sparkSession.read.text(path, recursiveFileLookup=True).inputFiles())
+    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(path)
 
 
-def write_deliveries(rows: DataFrame, path: str) -> int:
-    """Write a Parquet subfolder per ``batch_no`` and return the number of files.
-
-    File streams take the oldest files first, so the files are dated in delivery order.
-    """
-    rows.withColumn("delivery", F.col("batch_no")).write.partitionBy("delivery").parquet(path)
-    folder = Folder(rows.sparkSession, path)
-    deliveries = [name for name in folder.entries() if name.startswith("delivery=")]
-    files = [
-        f"{delivery}/{name}"
-        for delivery in sorted(deliveries, key=lambda name: int(name.removeprefix("delivery=")))
-        for name in folder.entries(delivery)
-    ]
-    now = int(time.time() * 1000)
-    for age, name in enumerate(reversed(files)):
-        folder.set_modified(name, now - age)
-    return len(files)
+def split_deliveries(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """Cut ``rows`` into at most ``parts`` runs of consecutive ``batch_no``, the earliest first."""
+    first, last = rows.agg(F.min("batch_no"), F.max("batch_no")).first()
+    if first is None:
+        return [rows]
+    length = math.ceil((last + 1 - first) / parts)
+    starts = range(first, last + 1, length)
+    return [rows.where(F.col("batch_no").between(start, start + length - 1)) for start in starts]

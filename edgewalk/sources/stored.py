@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgewalk.plans.checkpoints import Counted
+from edgewalk.plans.lookup import matching_rows
 from edgewalk.sources.folders import Folder
 
-# A keyed table is rewritten in full when this many upserts have piled up since the last time.
+# Upserts are gathered into one when this many have piled up.
 MAX_UPSERTS = 16
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(full|added)")
+_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(full|added|gathered)")
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -83,6 +85,10 @@ class StoredTable:
         """Return the rows as stored, where a key may repeat. This is a plain scan."""
         return self._scan(self._current(before))
 
+    def look_up(self, keys: Counted, before: int | None = None) -> DataFrame:
+        """Return the rows that match ``keys`` in some key columns. No other row is shuffled."""
+        return self._merged(matching_rows(self.read_unmerged(before), keys))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self._write(rows, version, "full")
@@ -92,12 +98,18 @@ class StoredTable:
         self._write(rows, version, "added")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge in ``rows``. If they are the table's first, they must have one row per key."""
-        if len(self._current(version)) > MAX_UPSERTS:
-            rows = rows.select(*self._schema.names)
-            self.replace(self._merged(self.read_unmerged(version).union(rows)), version)
-        else:
-            self.append(rows, version)
+        """Merge in ``rows``. If they are the table's first, they must have one row per key.
+
+        The table is rewritten in full only once the upserts since the last time outweigh it.
+        """
+        writes = self._current(version)
+        if len(writes) <= MAX_UPSERTS:
+            self._write(rows, version, "added" if writes else "full")
+            return
+        base, *upserts = (self._folder.size(write.name) for write in writes)
+        in_full = writes[0].kind != "full" or sum(upserts) >= base
+        rows = self._scan(writes if in_full else writes[1:]).union(rows.select(*self._schema.names))
+        self._write(self._merged(rows), version, "full" if in_full else "gathered")
 
     def superseded_paths(self) -> list[str]:
         """List the subfolders that neither the table nor a repeat of its last write needs."""
@@ -114,6 +126,9 @@ class StoredTable:
         version = self.next_version() if version is None else version
         earlier = [write.attempt for write in self._attempts() if write.version == version]
         write = _Write(version, max(earlier, default=-1) + 1, kind)
+        if self._key:
+            # Sorted files let a lookup skip most pages by their bounds.
+            rows = rows.sortWithinPartitions(*self._key)
         rows.to(self._schema).write.option(_WRITE_MARKER, True).parquet(self._path(write))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
@@ -132,11 +147,15 @@ class StoredTable:
         return write in self._complete
 
     def _current(self, before: int | None = None) -> list[_Write]:
-        """Return the last complete attempt of each version, from the latest full one on."""
+        """Return the last complete attempt of each version, from the latest full one on.
+
+        A gathered write stands for all between the full one and itself.
+        """
         writes: list[_Write] = []
         for write in reversed(self._attempts()):
             if (before is None or write.version < before) and self._is_complete(write):
-                writes.append(write)
+                if write.kind == "full" or not writes or writes[-1].kind != "gathered":
+                    writes.append(write)
                 before = write.version
                 if write.kind == "full":
                     break

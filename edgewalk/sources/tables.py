@@ -13,6 +13,7 @@ SCHEMAS = {
     "run_args": "run_name STRING, sources_text STRING",
     "links": "src BIGINT, dst BIGINT, seen_at TIMESTAMP_NTZ, batch_no INT",
     "roads": "src BIGINT, dst BIGINT, weight DOUBLE",
+    "hill_roads": "src BIGINT, dst BIGINT, weight DOUBLE",
     "source_lists": "list_name STRING, source_index INT, vertex BIGINT",
     "hop_states": "search_id BIGINT, vertex BIGINT, dist BIGINT, parent BIGINT",
     "distance_states": "search_id BIGINT, vertex BIGINT, distance DOUBLE, settled BOOLEAN",

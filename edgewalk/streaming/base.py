@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -48,3 +49,15 @@ class StreamJob(ABC):
         """Process the files in ``path`` that earlier runs have not, and return the result."""
         self.start(path, files_per_batch).awaitTermination()
         return self.result()
+
+    def replay(
+        self,
+        deliveries: Iterable[DataFrame],
+        inbox: str,
+        write: Callable[[DataFrame, str], None] = lambda rows, path: rows.write.parquet(path),
+    ) -> DataFrame:
+        """``write`` each delivery to a new subfolder of ``inbox``, and catch up before the next."""
+        for number, delivery in enumerate(deliveries):
+            write(delivery, f"{inbox}/delivery-{number}")
+            self.start(inbox).awaitTermination()
+        return self.result()

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from edgewalk.jobs.distances import distance_table, store_distances
-from edgewalk.jobs.updates import EdgeStore
-from edgewalk.operators.changes import repair_shortest_path_tree
-from edgewalk.operators.distances import shortest_path_tree
+from edgewalk.jobs.updates import EdgeStore, PathTreeStore
 from edgewalk.operators.routing import look_up_distances
 from edgewalk.plans.checkpoints import Counted
 from edgewalk.sources.arguments import Sources
@@ -31,22 +29,17 @@ class ChangingDistancesStream(StreamJob):
         super().__init__(spark, folder)
         self.store = EdgeStore(spark, folder)
         self.store.initialise(edges)
-        self._tree = StoredTable(
-            spark, f"{folder}/tree", "vertex BIGINT, distance DOUBLE, hops BIGINT, parent BIGINT"
-        )
-        if not self._tree.exists():
-            self._tree.replace(shortest_path_tree(self.store.edges(), source))
+        self._tree = PathTreeStore(spark, f"{folder}/tree")
+        self._tree.initialise(self.store, source)
 
     def read(self, reader: DataStreamReader, path: str) -> DataFrame:
         return reader.schema(SCHEMAS["road_changes"]).parquet(path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.store.merge(batch)
-        repaired = repair_shortest_path_tree(self.store.edges(), self._tree.read(), touched)
-        self._tree.replace(repaired)
+        self._tree.repair(self.store, self.store.merge(batch))
 
     def result(self) -> DataFrame:
-        return self._tree.read().select("vertex", "distance")
+        return self._tree.tree().select("vertex", "distance")
 
 
 class TripAnswerStream(StreamJob):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from edgewalk.operators.edges import dedupe_edges
-from edgewalk.sources.edge_lists import MALFORMED, classify_lines, scan_lines
+from edgewalk.sources.edge_lists import MALFORMED, classify_lines, lines_as_written, scan_lines
 from edgewalk.sources.stored import StoredTable
 from edgewalk.streaming.base import StreamJob
 
@@ -36,7 +36,7 @@ class EdgeImportStream(StreamJob):
         return scan_lines(reader, path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = classify_lines(batch)
+        lines = classify_lines(lines_as_written(batch))
         self._edges.upsert(dedupe_edges(lines, count_as="n_lines"), batch_id)
         self.quarantine.append(lines.where(F.col("status") == MALFORMED), batch_id)
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamReader
 from edgewalk.operators.edges import complete_edges
 from edgewalk.plans.checkpoints import materialize
 from edgewalk.plans.frames import union_all
-from edgewalk.plans.skew import skew_join
 from edgewalk.sources.stored import StoredTable
 from edgewalk.sources.tables import SCHEMAS
 from edgewalk.streaming.base import StreamJob
@@ -63,10 +62,10 @@ class _FirstDays:
 
     def record(self, sightings: DataFrame, batch_id: int) -> DataFrame:
         """Store the earlier days that ``sightings`` bring; return ``(seen_on, change)`` counts."""
-        earliest = F.min("seen_on")
-        arrivals = materialize(sightings.groupBy(*self._key).agg(earliest.alias("seen_on")))
-        history = skew_join(self._table.read_unmerged(batch_id), arrivals, self._key, "left_semi")
-        before = history.groupBy(*self._key).agg(earliest.alias("before"))
+        arrivals = materialize(sightings.groupBy(*self._key).agg(F.min("seen_on").alias("seen_on")))
+        before = (
+            self._table.look_up(arrivals.select(*self._key), batch_id).toDF(*self._key, "before")
+        )
         compared = arrivals.df.join(before, self._key, "left")
         moved = materialize(compared.where("before IS NULL OR seen_on < before")).df
         self._table.upsert(moved, batch_id)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from edgewalk.operators.changes import follow_edges
 from edgewalk.operators.edges import complete_edges
-from edgewalk.operators.steps import best_offers
-from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import Counted
+from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.lookup import as_lookup
 from edgewalk.plans.rules import Rule
-from edgewalk.plans.search import Search
 from edgewalk.sources.arguments import Sources, source_table
 from edgewalk.sources.stored import StoredTable
 from edgewalk.sources.tables import SCHEMAS
@@ -56,12 +55,13 @@ class ReachabilityStream(StreamJob):
         return reader.schema(SCHEMAS["links"]).parquet(path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = complete_edges(batch).select("src", "dst", "batch_no")
-        self._edges.upsert(added.groupBy("src", "dst").agg(F.min("batch_no").alias("batch_no")))
-        known, edges = self._labels.read_unmerged(), self._edges.read_unmerged()
-        seeds = best_offers(added, known, _MEASURES, _BY)
-        with Adjacency(Counted(edges, edges.count())) as graph:
-            self._labels.upsert(Search(graph, _MEASURES, seeds, _BY, known).run())
+        earliest = F.min("batch_no").alias("batch_no")
+        added = materialize(complete_edges(batch).groupBy("src", "dst").agg(earliest))
+        self._edges.upsert(added.df)
+        edges, labels = (as_lookup(table.read_unmerged()) for table in (self._edges, self._labels))
+        improved = follow_edges(edges, labels, _MEASURES, added, _BY)
+        if improved.rows:
+            self._labels.upsert(improved.df)
 
     def result(self) -> DataFrame:
         first_batch = f"int(nullif(min(value) FILTER (WHERE NOT counts_hops), {_ALWAYS}))"

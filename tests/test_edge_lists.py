@@ -1,6 +1,8 @@
 """Parsing edge-list text and source arguments. The corrupted lines are made up for the tests."""
 
 import math
+from codecs import BOM_UTF8
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -123,6 +125,17 @@ def test_strict_load_names_the_file_and_line(spark, tmp_path):
     assert [row[1:] for row in report] == [(0, 1, 0, None, True), (1, 1, 2, 3, False)]
 
 
+@pytest.mark.parametrize("ending", [b"", b"\n", b"\r\n"])
+def test_a_byte_order_mark_spoils_the_first_line(spark, tmp_path, ending):
+    (tmp_path / "marked.txt").write_bytes(BOM_UTF8 + b"1 2\n3 4" + ending)
+    (tmp_path / "plain.txt").write_bytes(b"5 6\n# \xff\xfe is no UTF-8" + ending)
+    with pytest.raises(MalformedLineError, match=r"marked\.txt, line 1"):
+        read_edges(spark, str(tmp_path), on_malformed="fail")
+    assert rows(read_edges(spark, str(tmp_path))) == [(3, 4), (5, 6)]
+    report = rows(check_files(read_lines(spark, str(tmp_path))))
+    assert [row[1:] for row in report] == [(1, 0, 1, 1, False), (1, 1, 0, None, True)]
+
+
 def test_line_numbers_run_across_file_splits(spark, tmp_path):
     for name, count in (("long", 700), ("short", 3)):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, count + 1)))
@@ -138,7 +151,10 @@ def test_line_numbers_run_across_file_splits(spark, tmp_path):
 def test_restored_files_parse_like_the_table(spark, frame, tmp_path):
     archived = [("_a b", 2, "3 4\r"), ("_a b", 1, "\N{BYTE ORDER MARK}1 2"), ("../c", 1, "5 6")]
     lines = frame(archived, SCHEMAS["edge_lines"]).coalesce(1)
-    assert write_text_files(lines, str(tmp_path / "out")) == 2
+    write_text_files(lines, str(tmp_path / "out"))
+    assert sorted(map(Path.read_bytes, tmp_path.glob("out/*/part-*"))) == [
+        b"5 6\n", BOM_UTF8 + b"1 2\n3 4\r\n"
+    ]
     assert rows(read_edges(spark, str(tmp_path / "out"))) == [(3, 4), (5, 6)]
 
 

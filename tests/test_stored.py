@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from edgewalk.plans.checkpoints import materialize
 from edgewalk.sources import stored
 from edgewalk.sources.stored import StoredTable
 from tests.comparison import rows
+from tests.work import work_done
 
 COUNTS = "key BIGINT, n BIGINT"
 
@@ -47,3 +49,15 @@ def test_piled_up_upserts_are_folded_together(frame, open_table, monkeypatch):
     superseded = {Path(path).name for path in table.superseded_paths()}
     assert len(superseded) == 3
     assert superseded.isdisjoint(Path(file).parent.name for file in table.read().inputFiles())
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, frame, open_table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UPSERTS", 2)
+    table = open_table()
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "1L AS n"))
+    with work_done(spark) as work:
+        for version in (1, 2, 3, 3, 4, 5, 6):
+            table.upsert(frame([(7, 1)], COUNTS), version)
+        assert rows(table.look_up(materialize(spark.range(6, 8).toDF("key")))) == [(6, 1), (7, 7)]
+    assert work.rows_written < 10 and work.rows_shuffled < 30
+    assert table.read().groupBy().sum("n").first()[0] == 20_006

@@ -1,12 +1,14 @@
 """Streams give the same result after being stopped halfway through a batch, with late rows."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
+from edgewalk.jobs.updates import TreeStore
 from edgewalk.operators.changes import repair_shortest_path_tree
-from edgewalk.sources.replay import write_deliveries
+from edgewalk.sources.replay import split_deliveries
 from edgewalk.sources.tables import SCHEMAS
 from edgewalk.streaming.distances import ChangingDistancesStream, TripAnswerStream
 from edgewalk.streaming.edge_import import EdgeImportStream
@@ -16,6 +18,7 @@ from tests import brute_force
 from tests.brute_force import LINKS, ROADS
 from tests.comparison import assert_same_rows, rows
 from tests.faults import stopped_at_write
+from tests.work import work_done
 
 MONDAY, TUESDAY = datetime(2025, 3, 3, 23, 59), datetime(2025, 3, 4)
 
@@ -94,15 +97,84 @@ def test_repair_equals_a_new_search(frame, both_plans):
 def test_late_sightings_move_counts_to_their_day(spark, frame, inbox, folder):
     sightings = [(1, 2, TUESDAY, 9), (1, 2, TUESDAY, 9), (2, 3, TUESDAY, 9), (1, 2, MONDAY, 10)]
     sightings += [(2, 3, TUESDAY, 10), (4, None, MONDAY, 10), (5, 6, None, 10)]
-    assert write_deliveries(frame(sightings, SCHEMAS["links"]).coalesce(1), inbox) == 2
+    deliveries = split_deliveries(frame(sightings[::-1], SCHEMAS["links"]), 28)
+    assert len(deliveries) == 2
     job = GraphGrowthStream(spark, folder)
     with stopped_at_write(6):
-        job.catch_up(inbox, files_per_batch=1)
+        job.replay(deliveries, inbox)
     assert rows(job.result()) == [(date(2025, 3, 4), 3, 2, 3)]
     final = GraphGrowthStream(spark, folder).catch_up(inbox)
     assert rows(final) == [(date(2025, 3, 3), 1, 1, 2), (date(2025, 3, 4), 4, 1, 1)]
 
 
+@pytest.mark.parametrize(
+    "make_job",
+    [GraphGrowthStream, partial(ReachabilityStream, sources=[0, 1])],
+    ids=["growth", "reach"],
+)
+def test_a_batch_per_delivery_gives_the_same_rows_as_three(spark, frame, tmp_path, make_job):
+    chance = random.Random(9)
+    sightings = [
+        (chance.randrange(30), chance.randrange(30), MONDAY + timedelta(chance.randrange(day)), day)
+        for day in range(1, 29)
+        for _ in range(2)
+    ]
+
+    def replayed(parts):
+        folder = tmp_path / str(parts)
+        deliveries = split_deliveries(frame(sightings, SCHEMAS["links"]).coalesce(1), parts)
+        assert len(deliveries) == parts
+        return rows(
+            make_job(spark, str(folder / "state")).replay(deliveries, str(folder / "inbox"))
+        )
+
+    assert replayed(28) == replayed(3)
+
+
+def test_distances_stay_exact_from_change_to_change(spark, frame, tmp_path):
+    chance, roads = random.Random(10), brute_force.odd_roads()
+    weights, job = brute_force.passable(roads), ChangingDistancesStream(
+        spark, str(tmp_path), frame(roads, ROADS), 43
+    )
+    for number, weight in enumerate([None, 0.0, 7.0]):
+        vertex, *_, parent = chance.choice(brute_force.path_tree(weights, 43)[2:8])
+        edge = parent, vertex
+        weights = {
+            pair: value for pair, value in (weights | {edge: weight}).items() if value is not None
+        }
+        change = number, *edge, "remove" if weight is None else "set", weight, MONDAY, 1
+        job.process(frame([change], SCHEMAS["road_changes"]), number)
+        assert dict(rows(job.result())) == brute_force.distances(weights, 43)
+
+
+def test_a_one_row_batch_neither_rewrites_nor_shuffles_what_is_stored(spark, frame, tmp_path):
+    star = spark.range(1, 5000).selectExpr(
+        "0L AS src",
+        "id AS dst",
+        "2D AS weight",
+        "TIMESTAMP_NTZ '2025-03-03' AS seen_at",
+        "1 AS batch_no",
+    )
+    link = frame([(7, 5000, TUESDAY, 2)], SCHEMAS["links"])
+    roads = ChangingDistancesStream(spark, str(tmp_path / "roads"), star, 0)
+    reach, growth = ReachabilityStream(spark, str(tmp_path / "reach"), 0), GraphGrowthStream(
+        spark, str(tmp_path / "growth")
+    )
+    tree = TreeStore(spark, str(tmp_path / "tree"))
+    tree.initialise(star, 0)
+    reach.process(star, 0)
+    growth.process(star, 0)
+    with work_done(spark) as work:
+        roads.process(frame([(1, 0, 7, "set", 3.0, MONDAY, 2)], SCHEMAS["road_changes"]), 1)
+        reach.process(link, 1)
+        growth.process(link, 1)
+        changed = tree.add_edges(star.drop("weight").union(link), link)
+    assert work.rows_shuffled < 100 and work.rows_written < 20
+    assert rows(changed) == [(5000, None, None, 2, 7)]
+    assert (7, 3.0) in rows(roads.result()) and (5000, 2, 2) in rows(reach.result())
+    assert rows(growth.result())[-1] == (date(2025, 3, 4), 1, 1, 1)
+
+
 def test_each_trip_is_answered_once(spark, frame, deliver, inbox, folder, tmp_path):
     roads = frame([(0, 1, 2.0), (2, 0, 1.0)], ROADS)
     deliver("trips", (1, 0, 1), (2, 0, 2))
