@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.operators.bfs import ROOTED_PARENTS, as_roots, hop_graph
-from edgewalk.operators.edges import label_ends, two_way_edges
+from edgewalk.operators.edges import dedupe_edges, label_ends, two_way_edges
 from edgewalk.operators.reachability import FOLLOWS_HEADING, search_all_headings
 from edgewalk.plans.adjacency import Adjacency
 from edgewalk.plans.checkpoints import materialize
@@ -51,6 +51,27 @@ def strong_components(edges: DataFrame) -> DataFrame:
         return _name_components(_colour_strong_components(graph))
 
 
+def dependency_stages(edges: DataFrame) -> DataFrame:
+    """Return ``(vertex, component, stage)``: the earliest stage at which each vertex can be done.
+
+    An edge means that ``src`` comes before ``dst``. The vertices of a strong component, named by
+    its smallest, share a stage. It is the most edges between components on any way into it.
+    """
+    edges = materialize(dedupe_edges(edges.select("src", "dst"))).df
+    members = materialize(strong_components(edges).drop("component_size"))
+    between = label_ends(edges, members.df, "component").where("src_component <> dst_component")
+    with Adjacency(
+        between.selectExpr("src_component AS src", "dst_component AS dst").distinct()
+    ) as graph:
+        ends = graph.edges.selectExpr("stack(2, src, false, dst, true) AS (vertex, entered)")
+        first = ends.groupBy("vertex").agg(F.max("entered").alias("entered")).where("NOT entered")
+        # Without cycles, the longest path is the lightest if every edge weighs -1.
+        longest = Rule({"depth": "depth - 1"}, rank=["depth"])
+        depths = Search(graph, longest, first.selectExpr("vertex", "0L AS depth")).run()
+    staged = skew_join(members, depths.toDF("component", "depth"), ["component"], "left")
+    return staged.selectExpr("vertex", "component", "coalesce(-depth, 0) AS stage")
+
+
 def bow_tie(edges: DataFrame) -> DataFrame:
     """Give each vertex a ``zone`` relative to the largest strong component (Broder et al., 2000).
 
@@ -69,7 +90,7 @@ def bow_tie(edges: DataFrame) -> DataFrame:
 
 def busiest_vertex(graph: Adjacency) -> list[int]:
     """Return the best guess at a member of the largest component of a symmetric graph, if any."""
-    has_directions = "forward" in graph.edges.columns
+    has_directions = "backward" in graph.edges.columns
     traffic = "sqrt(count_if(forward)) * sqrt(count_if(backward))" if has_directions else "count(1)"
     ranked = graph.edges.groupBy("src").agg(F.expr(traffic).alias("traffic"))
     return [row.src for row in ranked.orderBy(F.desc("traffic"), "src").take(1)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewalk.jobs.distances import store_distances
-from edgewalk.operators import distances, pairs, results, routing, sites
+from edgewalk.operators import distances, pairs, results, routing, signed, sites, spanning
 from edgewalk.operators.edges import passable_edges
 from edgewalk.plans.checkpoints import materialize, scratch_path
 from edgewalk.sources.tables import listed_vertices, read_table, smallest_listed_vertex
@@ -122,3 +122,14 @@ def _origin(spark: SparkSession, folder: str) -> DataFrame:
 
 def _depots(spark: SparkSession, folder: str) -> DataFrame:
     return listed_vertices(spark, folder, "depots")
+
+
+def minimum_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the lightest set of ``roads`` that still connects each component, ignoring direction."""
+    return spanning.minimum_spanning_forest(read_table(spark, folder, "roads"))
+
+
+def negative_weight_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the least energy from the origin over ``hill_roads``, where descents regain some."""
+    origin = smallest_listed_vertex(spark, folder, "origin")
+    return signed.signed_distances(read_table(spark, folder, "hill_roads"), origin)

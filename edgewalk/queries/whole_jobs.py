@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewalk.jobs import bfs, distances, resume
+from edgewalk.jobs import bfs, distances, resume, structure
 from edgewalk.plans.checkpoints import scratch_path
 from edgewalk.plans.frames import empty_frame
 from edgewalk.sources.arguments import InvalidSourceError
@@ -69,6 +69,18 @@ def many_runs_job(spark: SparkSession, folder: str) -> DataFrame:
     return bfs.export_runs(spark, files, runs, scratch_path(spark, "runs"))
 
 
+def failure_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the vertices and edges of ``edge_lines`` whose loss alone disconnects others."""
+    files = _restore(spark, folder, "edge_lines")
+    return structure.export_failure_points(spark, files, scratch_path(spark, "failures"))
+
+
+def dependency_order_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the earliest stage of each vertex, reading ``edge_lines`` as dependencies."""
+    files = _restore(spark, folder, "edge_lines")
+    return structure.export_dependency_order(spark, files, scratch_path(spark, "stages"))
+
+
 def resume_bfs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the searches saved in ``hop_states`` over ``links``."""
     links, state = read_table(spark, folder, "links"), f"{folder}/hop_states.parquet"

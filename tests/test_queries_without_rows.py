@@ -45,6 +45,9 @@ def test_exact_analyses_without_edges(spark, no_edges, query, sql):
         structure.approx_reach_counts,
         structure.approx_harmonic_centrality,
         learning.distance_embeddings,
+        roads.minimum_spanning_forest,
+        whole_jobs.failure_points_job,
+        whole_jobs.dependency_order_job,
     ],
 )
 def test_other_analyses_without_edges_are_empty(spark, no_edges, query):
@@ -63,6 +66,7 @@ def test_hop_plot_without_edges_is_zero(spark, no_edges):
         saved_states.initial_distances,
         roads.distance_report,
         roads.round_trip_distances,
+        roads.negative_weight_distances,
     ],
 )
 def test_no_source_gives_no_rows(spark, no_sources, query):
