@@ -7,9 +7,10 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from edgewalk.jobs import bfs, distances, resume, transfer, updates
+from edgewalk.jobs import bfs, distances, resume, structure, transfer, updates
+from edgewalk.plans.checkpoints import materialize
 from edgewalk.session import get_session
 from edgewalk.sources.arguments import InvalidSourceError
 from edgewalk.sources.edge_lists import MalformedLineError, check_files, read_lines
@@ -36,13 +37,17 @@ _ARGUMENTS = {
 }
 
 
+class _Refusal(Exception):
+    """A check has printed its report and found fault."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 1 after reporting an invalid source or a malformed line."""
+    """Run one command. Returns 0, or 1 after reporting a source, line or file that it refuses."""
     options = vars(_parser().parse_args(argv))
     job = options.pop("job")
     try:
         job(get_session(), **options)
-    except (InvalidSourceError, MalformedLineError) as error:
+    except (InvalidSourceError, MalformedLineError, transfer.ChangedLineError, _Refusal) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -67,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     add("distances", distances.show_distances, "path", "source", "--strict")
     add("nearest", distances.show_nearest_distances, "path", "source", "--limit", "--strict")
     add("distance-vector", distances.export_distance_vector, "path", "source", "output", "--strict")
+    add("failure-points", structure.export_failure_points, "path", "output", "--strict")
+    add("dependency-order", structure.export_dependency_order, "path", "output", "--strict")
     add("resume-bfs", _resume_bfs, "edges", "state", "folder")
     add("resume-distances", _resume_distances, "edges", "state", "folder")
     add("check", _check, "path", "--weighted")
@@ -77,10 +84,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_all(report: DataFrame) -> None:
+    """Print a report as tab-separated lines, fetching one partition at a time."""
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
 def _runs(spark: SparkSession, path: str, runs: str, output: str, strict: bool) -> None:
     """Write an undirected forest for each of many source arguments."""
     summary = bfs.export_runs(spark, path, spark.read.parquet(runs), output, strict=strict)
-    summary.orderBy("valid", "run_name").show(truncate=False)
+    _print_all(summary.orderBy("valid", "run_name"))
 
 
 def _resume_bfs(spark: SparkSession, edges: str, state: str, folder: str) -> None:
@@ -94,9 +108,11 @@ def _resume_distances(spark: SparkSession, edges: str, state: str, folder: str)
 
 
 def _check(spark: SparkSession, path: str, weighted: bool) -> None:
-    """Show which files a strict load would refuse."""
-    report = check_files(read_lines(spark, path), weighted=weighted)
-    report.orderBy("loadable", "file_name").show(truncate=False)
+    """Report on every file, and fail if a strict load would refuse any."""
+    report = materialize(check_files(read_lines(spark, path), weighted=weighted)).df
+    _print_all(report.orderBy("loadable", "file_name"))
+    if refused := report.where("NOT loadable").count():
+        raise _Refusal(f"a strict load would refuse {refused} of the files")
 
 
 def _import(spark: SparkSession, path: str, folder: str, weighted: bool) -> None:

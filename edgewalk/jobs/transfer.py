@@ -1,21 +1,34 @@
-"""Move graphs between edge-list text and tables."""
+"""Move edges between edge-list text and tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewalk.operators.edges import compact_ids, dedupe_edges, label_ends
-from edgewalk.plans.checkpoints import materialize
-from edgewalk.plans.skew import skew_join
+from edgewalk.plans.checkpoints import Counted, ScratchTable, materialize
+from edgewalk.plans.lookup import matching_rows
 from edgewalk.sources.edge_lists import EDGE, MALFORMED, SKIPPED, classify_lines
 from edgewalk.sources.stored import StoredTable
 from edgewalk.sources.tables import SCHEMAS
 
+_LINE = ["file_name", "line_no"]
+
+
+class ChangedLineError(ValueError):
+    """An import met two different texts for one line of a file."""
+
+    def __init__(self, file_name: str, line_no: int):
+        super().__init__(f"{file_name}, line {line_no}: the text has changed; rename the new file")
+        self.file_name, self.line_no = file_name, line_no
+
 
 class EdgeImport:
     """An edge table that is filled from text lines, each line once.
 
+    A ledger holds the hash of every imported line under its file name and number. So lines may
+    come in any order, in overlapping deliveries or again.
+
     Attributes:
         edges: ``(src, dst[, weight])``, a row for every edge line.
         quarantine: ``(file_name, line_no, line_text)`` of the malformed lines.
@@ -26,37 +39,51 @@ class EdgeImport:
         columns = "src BIGINT, dst BIGINT" + (", weight DOUBLE" if weighted else "")
         self.edges = StoredTable(spark, f"{folder}/edges", columns)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["edge_lines"])
-        self._files = StoredTable(
-            spark,
-            f"{folder}/files",
-            "file_name STRING, last_line BIGINT",
-            key=["file_name"],
-            merge={"last_line": "max(last_line)"},
+        self._ledger = StoredTable(
+            spark, f"{folder}/ledger", "file_name STRING, line_no BIGINT, text_hash BIGINT", _LINE
         )
 
     def add(self, lines: DataFrame) -> DataFrame:
-        """Import the ``(file_name, line_no, line_text)`` rows past each file's last imported line.
+        """Import those ``(file_name, line_no, line_text)`` rows that are not in the ledger.
 
-        Returns the status and values of all given lines that are not blank or comments.
+        Returns the status and values of all given lines that are not blank or comments. If a line
+        has another text than before, :class:`ChangedLineError` is raised and nothing is stored.
         """
-        classified = classify_lines(lines, weighted=self._weighted)
         status = F.col("status")
-        faulty_text = F.when(status == MALFORMED, F.col("line_text"))
-        classified = classified.withColumn("line_text", faulty_text)
-        content = materialize(classified.where(status != SKIPPED))
-
-        new = content
-        if self._files.exists():
-            marked = skew_join(content.df, self._files.read(), ["file_name"], "left")
-            new = materialize(marked.where("last_line IS NULL OR line_no > last_line"))
+        classified = classify_lines(lines, weighted=self._weighted).withColumns(
+            {
+                "text_hash": F.xxhash64("line_text"),
+                "line_text": F.when(status == MALFORMED, F.col("line_text")),
+            }
+        )
+        delivered = materialize(classified).df
+        new = self._unrecorded(delivered)
         if new.rows:
-            # The file list goes last. Until then, another attempt replaces this whole version.
-            version = self._files.next_version()
+            # The ledger goes last. Until then, another attempt replaces this whole version.
+            version = self._ledger.next_version()
             self.edges.append(new.df.where(status == EDGE), version)
             self.quarantine.append(new.df.where(status == MALFORMED), version)
-            last_lines = new.df.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-            self._files.upsert(last_lines, version)
-        return content.df.drop("line_text")
+            self._ledger.append(new.df, version)
+        return delivered.where(status != SKIPPED).drop("line_text", "text_hash")
+
+    def _unrecorded(self, delivered: DataFrame) -> Counted:
+        """Return one row per line that the ledger lacks, unless a text has changed."""
+        rows = delivered.withColumn("recorded", F.lit(False))
+        if self._ledger.exists():
+            files = materialize(delivered.select("file_name").distinct())
+            known = matching_rows(
+                self._ledger.read_unmerged(), files
+            ).withColumn("recorded", F.lit(True))
+            rows = rows.unionByName(known, allowMissingColumns=True)
+        versions = Window.partitionBy(*_LINE).orderBy(F.desc("recorded"))
+        compared = rows.withColumn("other_hash", F.lag("text_hash").over(versions))
+        unlike = compared.where("NOT recorded AND other_hash IS DISTINCT FROM text_hash")
+        new, (count, changed) = ScratchTable().write(unlike, "true", "other_hash IS NOT NULL")
+        if changed:
+            raise ChangedLineError(
+                *new.where("other_hash IS NOT NULL").select(*_LINE).orderBy(*_LINE).first()
+            )
+        return Counted(new, count)
 
 
 def export_compact(edges: DataFrame, folder: str) -> DataFrame:

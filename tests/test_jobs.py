@@ -8,7 +8,7 @@ import pytest
 from edgewalk.cli import main
 from edgewalk.jobs.bfs import export_runs
 from edgewalk.jobs.resume import resume_bfs, resume_distances
-from edgewalk.jobs.transfer import EdgeImport, export_compact
+from edgewalk.jobs.transfer import ChangedLineError, EdgeImport, export_compact
 from edgewalk.jobs.updates import EdgeStore, TreeStore
 from edgewalk.operators.changes import distance_changes
 from edgewalk.sources.edge_lists import read_edges
@@ -112,6 +112,53 @@ def test_each_line_is_imported_once(spark, frame, tmp_path):
         assert rows(target.quarantine.read()) == [("a", 3, "oops"), ("b", 1, "7")]
 
 
+def test_lines_may_come_out_of_order_overlapping_and_repeated(spark, frame, tmp_path):
+    lines = [("a", 1, "1 2"), ("a", 2, "oops"), ("a", 3, "3 4"), ("a", 4, "3 4")]
+    target = EdgeImport(spark, str(tmp_path))
+    target.add(frame(lines[2:] * 2, SCHEMAS["edge_lines"]))
+    with stopped_at_write(2):
+        target.add(frame(lines[:1], SCHEMAS["edge_lines"]))
+    target.add(frame(lines[:3], SCHEMAS["edge_lines"]))
+    assert rows(target.edges.read()) == [(1, 2), (3, 4), (3, 4)]
+    assert rows(target.quarantine.read()) == [lines[1]]
+
+
+@pytest.mark.parametrize("replacement", ["7 8\n9 10\n11 12\n", "# 1 2\n3 4\n"])
+def test_a_replaced_file_is_refused(spark, tmp_path, capsys, replacement):
+    source, folder = tmp_path / "a.txt", str(tmp_path / "tables")
+    source.write_text("1 2\n3 4\n")
+    assert main(["import", str(source), folder]) == 0
+    source.write_text(replacement)
+    assert main(["import", str(source), folder]) == 1
+    assert "a.txt, line 1" in capsys.readouterr().err
+    assert rows(EdgeImport(spark, folder).edges.read()) == [(1, 2), (3, 4)]
+
+
+def test_a_delivery_that_contradicts_itself_is_refused(spark, frame, tmp_path):
+    with pytest.raises(ChangedLineError, match="a, line 1"):
+        EdgeImport(spark, str(tmp_path)).add(
+            frame([("a", 1, "1 2"), ("a", 1, "2 1")], SCHEMAS["edge_lines"])
+        )
+
+
+def test_check_command_names_every_refused_file_and_fails(spark, tmp_path, capsys):
+    (tmp_path / "good.txt").write_text("1 2\n")
+    assert main(["check", str(tmp_path)]) == 0
+    for number in range(25):
+        (tmp_path / f"poor{number}.txt").write_text("1\n")
+    assert main(["check", str(tmp_path)]) == 1
+    assert capsys.readouterr().out.count("/poor") == 25
+
+
+def test_structure_commands_write_their_results(spark, edge_file, tmp_path):
+    failures, stages = str(tmp_path / "failures"), str(tmp_path / "stages")
+    assert main(["failure-points", edge_file, failures]) == main(
+        ["dependency-order", edge_file, stages]
+    ) == 0
+    assert rows(spark.read.parquet(failures).where("n_cut_off = 2")) == [("edge", 2, 3, 2, 2)]
+    assert rows(spark.read.parquet(stages)) == [(-1, -1, 0), (2, 2, 1), (3, 3, 2), (12, 12, 0)]
+
+
 def test_compact_export_maps_back_to_the_same_edges(spark, frame, tmp_path, sharded_plans):
     roads = brute_force.odd_roads()
     export_compact(frame(roads, ROADS), str(tmp_path))
