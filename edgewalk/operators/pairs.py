@@ -1,21 +1,35 @@
 """Exact distances for a table of trips that may start anywhere.
 
-A full search per origin would cost origins times vertices. Instead, the best-connected vertices
-serve as hubs. A shortest path either meets no hub, or runs to a first hub, on to a last one and
-from there to the destination. So it is enough to search from every origin and every hub as far
-as the next hubs, and to add up those legs. The choice of hubs affects only the cost.
+A full search per origin would cost origins times vertices. Instead, the few vertices with far more
+edges or trips than others serve as hubs. A shortest path that meets a hub runs to a first one, on
+to a last one and from there to the destination, and searches from the hubs alone give all those
+legs. Any other path stays within one component of what is left without the hubs. Only pairs within
+such a component are searched, from both ends until the two searches meet (Pohl, 1971).
+
+The choice of hubs and the bound on the state affect only the cost.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.functions.weights import or_infinity
-from edgewalk.operators.distances import DISTANCES, as_origins, distances_per_source, weighted_graph
-from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.operators.components import colour_components
+from edgewalk.operators.distances import (
+    DISTANCES,
+    TWO_WAY_DISTANCES,
+    as_origins,
+    distances_per_source,
+    two_way_graph,
+)
+from edgewalk.plans.adjacency import Adjacency
+from edgewalk.plans.checkpoints import Counted, ScratchTable, materialize
+from edgewalk.plans.frames import union_all
+from edgewalk.plans.numbering import number_blocks
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
 from edgewalk.sources.arguments import separate_sources
@@ -23,9 +37,13 @@ from edgewalk.sources.arguments import separate_sources
 PAIR = ["origin", "destination"]
 
 DEFAULT_HUBS = 64
-# Hopeless branches are first cut early, when most local trips are done, and then less often.
-STEPS_TO_FIRST_CUT = 4
-STEPS_BETWEEN_CUTS = 8
+# By default, the searches of one wave may hold this many labels per edge, or else the second
+# number.
+STATE_ROWS_PER_EDGE, LEAST_STATE_ROWS = 4, 2_000_000
+# The labels per pair that waves are first sized for. One that outgrows the bound is split again.
+EXPECTED_ROWS_PER_PAIR = 256
+# Searches are checked for a meeting whenever their frontier has doubled, and after this many steps.
+STEPS_BETWEEN_CHECKS = 4
 
 
 def with_long_ends(trips: DataFrame) -> DataFrame:
@@ -38,61 +56,128 @@ def distinct_pairs(trips: DataFrame) -> DataFrame:
     return trips.select(*PAIR).dropna().distinct()
 
 
-def pair_distances(edges: DataFrame, trips: DataFrame, hubs: int = DEFAULT_HUBS) -> DataFrame:
-    """Add the exact ``distance`` to each trip: +Infinity without a path, null for a null end."""
-    spark, trips = edges.sparkSession, with_long_ends(trips)
-    with weighted_graph(edges) as graph:
-        ends = graph.edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
-        busiest = ends.groupBy("vertex").count().orderBy(F.desc("count"), "vertex")
-        hub_ids = [row.vertex for row in busiest.take(hubs)]
-
-        # A destination that no edge enters would keep its origin's search going to the very end.
-        entered = graph.edges.selectExpr("dst AS destination").distinct()
-        pairs = distinct_pairs(trips).where("origin <> destination")
-        pairs = materialize(skew_join(pairs, entered, ["destination"], "left_semi"))
-
-        hub_list = f"array({', '.join(f'{hub}L' for hub in hub_ids)})"
-        rule = replace(DISTANCES, where=f"src = source OR NOT array_contains({hub_list}, src)")
-        origins = separate_sources(spark, pairs.df.select("origin"))
-        starts = origins.union(separate_sources(spark, hub_ids))
-        search = Search(graph, rule, as_origins(starts), ["source"])
-        search.run(STEPS_TO_FIRST_CUT)
-        while search.active:
-            search.narrow(_promising_rows(search, pairs.df, hub_ids))
-            search.run(search.steps + STEPS_BETWEEN_CUTS)
-
-    answered = skew_join(trips, _add_up_legs(search.labels(), pairs, hub_ids), PAIR, "left")
+def pair_distances(
+    edges: DataFrame, trips: DataFrame, hubs: int = DEFAULT_HUBS, max_state_rows: int | None = None
+) -> DataFrame:
+    """Add the exact ``distance`` to each trip: +Infinity without a path, null for a null end.
+
+    At most ``hubs`` vertices become hubs. Pairs are searched in waves, and a wave is split when it
+    holds more than ``max_state_rows`` labels.
+    """
+    trips = with_long_ends(trips)
+    pairs = materialize(distinct_pairs(trips).where("origin <> destination"))
+    with two_way_graph(edges) as graph:
+        hub_ids = _choose_hubs(graph.edges, pairs.df, hubs)
+        found = [materialize(_through_hubs(graph, pairs, hub_ids)).df]
+    bound = max_state_rows or max(STATE_ROWS_PER_EDGE * graph.size, LEAST_STATE_ROWS)
+
+    at_hub = F.col("src").isin(hub_ids) | F.col("dst").isin(hub_ids)
+    with Adjacency(graph.edges.where(~at_hub)) as rest:
+        local = _within_components(pairs, rest).join(found[0], PAIR, "left")
+        local = materialize(local.withColumn("distance", or_infinity("distance")))
+        waves = _split(local, math.ceil(local.rows * EXPECTED_ROWS_PER_PAIR / bound))
+        while waves:
+            decided, postponed = _meet(rest, materialize(waves.pop()), bound)
+            found.append(materialize(decided).df)
+            waves += _split(postponed, 4)
+
+    answered = skew_join(trips, DISTANCES.best(union_all(found), PAIR), PAIR, "left")
     same_ends = F.col("origin") == F.col("destination")
     distance = F.when(same_ends, 0.0).when(~same_ends, or_infinity("distance"))
     return answered.select(*trips.columns, distance.alias("distance"))
 
 
-def _promising_rows(search: Search, pairs: DataFrame, hubs: list[int]) -> Counted:
-    """Drop frontier rows that lie beyond all their destinations, or that a way via a hub beats."""
-    key, legs = ["source", "vertex"], search.labels()
-    goals = pairs.where(~F.col("origin").isin(hubs)).toDF(*key).join(legs, key, "left")
-    radii = goals.groupBy("source").agg(F.max(or_infinity("distance")).alias("radius"))
-    rows = skew_join(search.frontier, radii, ["source"], "left")
-    rows = rows.where("radius IS NULL OR distance < radius").drop("radius")
+def _choose_hubs(edges: DataFrame, pairs: DataFrame, limit: int) -> list[int]:
+    """Pick the vertices with the most edges and pairs, if they have over twice the average."""
+    ends = edges.select("src").union(pairs.select(F.explode(F.array(*PAIR))))
+    traffic = materialize(ends.groupBy("src").count()).df
+    busy = traffic.where(F.col("count") > 2 * (traffic.agg(F.avg("count")).first()[0] or 0))
+    return [row.src for row in busy.orderBy(F.desc("count"), "src").take(limit)]
 
-    from_hubs = legs.where(F.col("source").isin(hubs)).toDF("hub", "vertex", "rest")
-    to_hubs = legs.where(F.col("vertex").isin(hubs)).toDF("source", "hub", "start")
-    ways = skew_join(Counted(rows, search.frontier.rows), from_hubs, ["vertex"])
-    beaten = skew_join(ways, to_hubs, ["source", "hub"]).where("start + rest < distance")
-    return materialize(rows.join(beaten.select(*key), key, "left_anti"), as_table=True)
 
+def _through_hubs(graph: Adjacency, pairs: Counted, hubs: list[int]) -> DataFrame:
+    """Return the least ``distance`` of each pair's paths that meet a hub, if it has any."""
+    hub_list = f"array({', '.join(f'{hub}L' for hub in hubs)})"
+    up_to_hubs = (
+        f"{TWO_WAY_DISTANCES.where} AND (src = source OR NOT array_contains({hub_list}, src))"
+    )
+    starts = as_origins(separate_sources(pairs.df.sparkSession, hubs))
+    starts = starts.selectExpr("*", "explode(array(true, false)) AS outbound")
+    search = Search(
+        graph, replace(TWO_WAY_DISTANCES, where=up_to_hubs), starts, ["source", "outbound"]
+    )
+    legs = materialize(search.run()).df
+    from_hubs, to_hubs = (legs.where(way).drop("outbound") for way in ("outbound", "NOT outbound"))
 
-def _add_up_legs(legs: DataFrame, pairs: Counted, hubs: list[int]) -> DataFrame:
-    """Return the least ``distance`` per pair, over its direct leg and its ways through hubs."""
-    to_hubs, from_hubs = (legs.where(F.col(end).isin(hubs)) for end in ("vertex", "source"))
     overlay = from_hubs.where(F.col("vertex").isin(hubs)).toDF("src", "dst", "weight")
     between = distances_per_source(overlay, hubs).toDF("first_hub", "last_hub", "middle")
+    departures = skew_join(
+        to_hubs.toDF("first_hub", "origin", "start"),
+        pairs.df.select("origin").distinct(),
+        ["origin"],
+    )
     approaches = (
-        skew_join(to_hubs.toDF("origin", "first_hub", "start"), between, ["first_hub"])
+        skew_join(departures, between, ["first_hub"])
         .groupBy("origin", "last_hub")
         .agg(F.expr("min(start + middle) AS approach"))
     )
     arrivals = skew_join(pairs, from_hubs.toDF("last_hub", "destination", "rest"), ["destination"])
-    through_hubs = skew_join(arrivals, approaches, ["origin", "last_hub"])
-    direct = legs.toDF(*PAIR, "distance").join(pairs.df, PAIR, "left_semi")
-    return DISTANCES.best(direct.union(through_hubs.selectExpr(*PAIR, "approach + rest")), PAIR)
+    ways = skew_join(arrivals, approaches, ["origin", "last_hub"])
+    return ways.groupBy(*PAIR).agg(F.expr("min(approach + rest) AS distance"))
+
+
+def _within_components(pairs: Counted, graph: Adjacency) -> DataFrame:
+    colours = materialize(colour_components(graph))
+    coloured = Counted(
+        skew_join(pairs, colours.renamed("origin", "colour"), ["origin"]), pairs.rows
+    )
+    same = skew_join(coloured, colours.renamed("destination", "colour"), ["destination", "colour"])
+    return same.select(*PAIR)
+
+
+def _split(pairs: Counted, parts: int) -> list[DataFrame]:
+    """Number the pairs in column ``pair`` and deal them into waves of equal size."""
+    if not pairs.rows:
+        return []
+    parts, blocks = min(parts, pairs.rows), pairs.df.withColumn("block", F.spark_partition_id())
+    numbered = number_blocks(blocks, "block", "pair")
+    return [numbered.where(F.col("pair") % parts == part) for part in range(parts)]
+
+
+def _meet(graph: Adjacency, pairs: Counted, max_rows: int) -> tuple[DataFrame, Counted]:
+    """Search from both ends of numbered pairs; return those decided and those left for later.
+
+    A pair's ``distance`` is an upper bound that falls as its searches meet. Each of them covers its
+    own half of any lighter path, so neither need go farther than half of that bound.
+    """
+    ends = "stack(2, true, origin, false, destination) AS (outbound, vertex)"
+    starts = as_origins(pairs.df.selectExpr("pair", ends))
+    search = Search(graph, TWO_WAY_DISTANCES, starts, ["pair", "outbound"])
+    decided = [pairs.df.limit(0)]
+    while pairs.rows and (search.size <= max_rows or pairs.rows == 1):
+        check_rows, check_step = 2 * search.frontier.rows, search.steps + STEPS_BETWEEN_CHECKS
+        while 0 < search.frontier.rows < check_rows and search.steps < check_step:
+            search.advance()
+        status, (still_open,) = ScratchTable().write(_progress(search, pairs.df), "is_open")
+        decided.append(status.where("NOT is_open").drop("is_open"))
+        pairs = Counted(status.where("is_open").drop("is_open"), still_open)
+        halves = skew_join(search.frontier, pairs.select("pair", "distance / 2 AS half"), ["pair"])
+        search.narrow(halves.where("distance < half").drop("half"))
+    return union_all(decided).drop("pair"), pairs
+
+
+def _progress(search: Search, pairs: DataFrame) -> DataFrame:
+    """Lower each pair's ``distance`` where its searches have met, and tell if it ``is_open``.
+
+    A pair is not if neither search has a row left within half of its distance, or if one of them
+    has run out before they met.
+    """
+    sides = (f"min(distance) FILTER (WHERE {way})" for way in ("outbound", "NOT outbound"))
+    both = F.expr(" + ".join(sides)).alias("both")
+    meetings = search.labels().groupBy("pair", "vertex").agg(both)
+    meetings = meetings.groupBy("pair").agg(F.min("both").alias("met"))
+    frontiers = search.frontier.df.groupBy("pair").agg(both, F.min("distance").alias("nearest"))
+    rows = pairs.join(meetings, "pair").join(frontiers, "pair", "left")
+    is_open = "(both IS NOT NULL OR distance < DOUBLE('inf')) AND nearest < distance / 2"
+    lowered = rows.withColumn("distance", F.least("distance", "met"))
+    return lowered.selectExpr(*pairs.columns, f"coalesce({is_open}, false) AS is_open")

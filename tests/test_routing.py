@@ -1,13 +1,15 @@
 """Trip distances, routes, loads and bounds, against Dijkstra's algorithm."""
 
+import random
 from collections import Counter
 from itertools import pairwise, product
 from math import inf
 
 import pytest
 
-from edgewalk.operators import routing
+from edgewalk.operators import pairs, routing
 from edgewalk.operators.pairs import pair_distances
+from edgewalk.plans.search import Search
 from tests import brute_force
 from tests.brute_force import ABSENT, HUB, ROADS
 from tests.comparison import assert_same_rows
@@ -56,6 +58,42 @@ def test_a_quick_heavy_path_does_not_end_the_search(frame):
     assert pair_distances(frame(detour, ROADS), trip, hubs=0).collect() == [(0, 12, 12.0)]
 
 
+@pytest.fixture
+def peak_state(frame, monkeypatch):
+    """Answer trips on random roads without hubs, exactly, and return the most labels held."""
+    sizes, advance = [], Search.advance
+    monkeypatch.setattr(Search, "advance", lambda walk: (advance(walk), sizes.append(walk.size)))
+
+    def measure(count, **options):
+        chance = random.Random(count)
+        roads = [
+            (src, chance.randrange(count), chance.randint(1, 4) / 1)
+            for src in range(count)
+            for _ in range(4)
+        ]
+        ends = [(origin, chance.randrange(count)) for origin in range(count // 2)]
+        sizes.clear()
+        answered = pair_distances(
+            frame(roads, ROADS), frame(ends, "origin BIGINT, destination BIGINT"), **options
+        )
+        for origin, destination, distance in answered.take(20):
+            assert distance == brute_force.distances(
+                brute_force.passable(roads), origin
+            ).get(destination, inf)
+        return max(sizes)
+
+    return measure
+
+
+def test_state_grows_far_slower_than_trips_times_vertices(peak_state):
+    assert peak_state(1000) < 3 * peak_state(500) < 500 * 500
+
+
+def test_a_wave_that_outgrows_its_bound_is_split(peak_state, monkeypatch):
+    monkeypatch.setattr(pairs, "EXPECTED_ROWS_PER_PAIR", 1)
+    assert peak_state(200, max_state_rows=3000) < 0.7 * peak_state(200)
+
+
 def test_routes_and_their_loads(roads, trips, sharded_plans):
     expected = [
         (number, origin, destination, *ROUTES[origin].get(destination, (None, None)))
