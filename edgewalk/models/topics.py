@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from edgewalk.plans.skew import skew_join
 
 # Scores are whole multiples of one part in this many, so their sums do not depend on row order.
 _SCORE_UNIT = 1 << 30
+# One label in this many is set aside while choosing which waves of scores to use.
+_VALIDATION_FOLDS = 5
 
 _SPREAD = Rule({"score": "bigint(score * share)"}, merge={"score": "sum(score)"})
 
@@ -27,6 +31,9 @@ def predict_topics(
     passes on less the more neighbours its ends have, so hubs do not drown out communities. A
     vertex takes the topic of whose total score it holds the largest share. One that no score
     reaches takes the commonest topic, and the prediction is null only if nothing is labelled.
+
+    Early waves of scores repeat the errors of single labels, and late ones blur communities. How
+    many early ones to leave out is decided by predicting a fifth of the labels from the others.
     """
     known = materialize(labelled.select(F.col("vertex").cast("bigint"), "topic").dropna())
     commonest = known.df.groupBy("topic").count().orderBy(F.desc("count"), "topic").first()
@@ -37,23 +44,38 @@ def predict_topics(
     shares = label_ends(pairs, degrees, "degree").selectExpr(
         "src", "dst", "1 / (sqrt(src_degree) * sqrt(dst_degree)) AS share"
     )
-    key = ["topic", "vertex"]
-    wave = Counted(known.df.withColumn("score", F.lit(_SCORE_UNIT).cast("bigint")), known.rows)
+    by, set_aside = ["set_aside", "topic"], f"pmod(xxhash64(vertex), {_VALIDATION_FOLDS}) = 0"
+    wave = known.select(f"{set_aside} AS set_aside", "topic", "vertex", f"{_SCORE_UNIT}L AS score")
     waves = [wave.df]
     with Adjacency(shares) as graph:
         for _step in range(steps):
-            offers = _SPREAD.offers(graph.expand(wave), ["topic"])
-            wave = graph.checkpoint(_SPREAD.best(offers, key))
+            offers = _SPREAD.offers(graph.expand(wave), by)
+            wave = graph.checkpoint(_SPREAD.best(offers, [*by, "vertex"]))
             waves.append(wave.df)
+    scores = union_all(rows.withColumn("wave", F.lit(number)) for number, rows in enumerate(waves))
 
-    # Early waves repeat the errors of single labels. Two waves cover odd and even hop counts.
-    scores = materialize(_SPREAD.best(union_all(waves[-2:]), key)).df
-    totals = scores.groupBy("topic").agg(F.expr("sum(CAST(score AS DECIMAL(28))) AS total"))
-    wanted = scores.join(targets, "vertex", "left_semi")
-    best = (
-        skew_join(wanted, totals, ["topic"])
-        .groupBy("vertex")
-        .agg(F.expr("min((-score / double(total) AS lag, topic)).topic AS topic"))
+    # At least two waves are used, to cover odd and even hop counts.
+    options = f"explode(sequence(0, least(wave, {max(steps - 1, 0)}))) AS first_wave"
+    trials = scores.where("NOT set_aside").selectExpr("*", options)
+    right = _leading_topics(trials, known.df.where(set_aside), ["first_wave"]).join(
+        known.df, ["vertex", "topic"]
+    )
+    winner = right.groupBy("first_wave").count().orderBy(F.desc("count"), "first_wave").first()
+
+    best = _leading_topics(
+        scores.where(F.col("wave") >= (winner.first_wave if winner else 0)), targets
     )
     predicted = targets.select("vertex").join(best, "vertex", "left")
     return predicted.select("vertex", F.coalesce("topic", fallback).alias("predicted_topic"))
+
+
+def _leading_topics(scores: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each target the ``topic`` of whose total score it holds the largest share."""
+    scores = materialize(_SPREAD.best(scores, [*by, "topic", "vertex"])).df
+    totals = scores.groupBy(*by, "topic").agg(F.expr("sum(CAST(score AS DECIMAL(28))) AS total"))
+    wanted = scores.join(targets, "vertex", "left_semi")
+    return (
+        skew_join(wanted, totals, [*by, "topic"])
+        .groupBy(*by, "vertex")
+        .agg(F.expr("min((-score / double(total) AS lag, topic)).topic AS topic"))
+    )

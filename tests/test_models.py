@@ -75,7 +75,7 @@ def test_embeddings_estimate_unseen_pairs(frame):
     embedded = distance_embeddings(frame([*roads, (5, 900, 1.0), (6, 901, math.nan)], ROADS))
     vectors = {row.vertex: row for row in embedded.collect()}
     assert vectors.keys() == {*range(200), 900}
-    assert vectors[900].out_vector is None and vectors[900].in_vector is not None
+    assert vectors[900].out_vector == (None, [(900, 0)]) and vectors[900].in_vector.factors
 
     exact = {o: brute_force.distances(brute_force.passable(roads), o) for o in range(5, 200, 10)}
     pairs = [
@@ -83,7 +83,8 @@ def test_embeddings_estimate_unseen_pairs(frame):
         for origin in exact
         for target in range(0, 200, 10)
     ]
-    table = frame(pairs, "leaving ARRAY<DOUBLE>, arriving ARRAY<DOUBLE>, exact DOUBLE")
+    vector = embedded.schema["out_vector"].dataType.simpleString()
+    table = frame(pairs, f"leaving {vector}, arriving {vector}, exact DOUBLE")
     compared = table.select(estimated_distance("leaving", "arriving"), "exact").collect()
     typical = median(true for _estimate, true in compared)
     error = median(abs(estimate / true - 1) for estimate, true in compared)

@@ -2,13 +2,18 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from edgewalk.models.embeddings import estimated_distance
+from edgewalk.plans.checkpoints import materialize
 from edgewalk.queries import learning, roads_sql, structure, structure_sql
 from edgewalk.queries.shared_sql import LINK_EDGES
+from edgewalk.sources.tables import read_table
 from tests.comparison import rows, run_sql
 
 
@@ -146,14 +151,63 @@ def test_topics_beat_the_commonest(spark, medium_tables):
     assert accuracy >= np.mean([topic == commonest for _vertex, topic in held_out]) + 0.25
 
 
-def test_embeddings_beat_a_constant(spark, medium_tables):
-    embedded = learning.distance_embeddings(spark, medium_tables)
-    vectors = {row.vertex: row for row in embedded.collect()}
-    scored = [
-        (np.dot(vectors[source].out_vector, vectors[vertex].in_vector), distance)
-        for source, vertex, distance in records(roads_sql.DEPOT_DISTANCES, medium_tables)
-        if distance and vectors[source].out_vector and vectors[vertex].in_vector
-    ]
+@pytest.mark.parametrize(
+    "query, table, column, scrambled",
+    [
+        (
+            learning.vertex_topic_model,
+            "vertex_topics",
+            "topic",
+            "IF(held_out, STRING(vertex % 3), topic)",
+        ),
+        (
+            learning.trip_cost_model,
+            "trips",
+            "observed_cost",
+            "IF(batch_no > 21, DOUBLE(trip_id), observed_cost)",
+        ),
+    ],
+    ids=["topics", "costs"],
+)
+def test_held_back_labels_change_no_prediction(
+    spark, small_tables, tmp_path, query, table, column, scrambled
+):
+    for source in Path(small_tables).glob("*.parquet"):
+        if source.stem != table:
+            (tmp_path / source.name).symlink_to(source)
+    altered = read_table(spark, small_tables, table).withColumn(column, F.expr(scrambled))
+    altered.write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert rows(query(spark, str(tmp_path))) == rows(query(spark, small_tables))
+
+
+@pytest.fixture(scope="module")
+def embedded(spark, medium_tables):
+    return materialize(learning.distance_embeddings(spark, medium_tables)).df
+
+
+def test_every_vertex_has_vectors_that_put_it_at_zero_from_itself(embedded):
+    assert rows(embedded.select(estimated_distance("out_vector", "in_vector")).distinct()) == [(0,)]
+
+
+@pytest.mark.parametrize("kind", ["from_depots", "near", "far"])
+def test_embeddings_beat_a_constant(frame, medium_tables, embedded, kind):
+    depots = "SELECT vertex FROM source_lists WHERE list_name = 'depots' AND vertex IS NOT NULL"
+    statements = {
+        "from_depots": roads_sql.DEPOT_DISTANCES,
+        "far": f"SELECT * FROM ({roads_sql.DEPOT_DISTANCES}) WHERE distance > 200",
+        "near": f"""
+            SELECT origin, destination, distance FROM trips JOIN ({roads_sql.TRIP_DISTANCES})
+            USING (trip_id) WHERE origin NOT IN ({depots}) AND isfinite(distance)
+        """,
+    }
+    pairs = frame(
+        records(statements[kind], medium_tables), "src BIGINT, dst BIGINT, distance DOUBLE"
+    )
+    for end, vector in (("src", "out_vector"), ("dst", "in_vector")):
+        pairs = pairs.join(embedded.selectExpr(f"vertex AS {end}", vector), end)
+    scored = pairs.where("distance > 0").select(
+        estimated_distance("out_vector", "in_vector"), "distance"
+    ).collect()
     typical = median(distance for _estimate, distance in scored)
     error = median(abs(estimate / distance - 1) for estimate, distance in scored)
     assert error < 0.75 * median(abs(typical / distance - 1) for _estimate, distance in scored)
