@@ -73,7 +73,7 @@ class Winnower:
             raise ValueError("a gram must have from 1 to `window` words")
 
     def select(self, words: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Return the positions and hashes of the grams that are least in a window, ties included."""
+        """Return the positions and hashes of every window's least grams, ties included."""
         grams, reach = gram_hashes(words.hashes, self.gram), self.window - self.gram
         whole = words.whole_runs(self.window)
         places = [slice(offset, offset + len(whole)) for offset in range(reach + 1)]
@@ -117,7 +117,12 @@ class Winnower:
 
         steps = np.arange(self.window - self.gram)
         marks = pa.StructArray.from_arrays(
-            [hashes.view(np.int64), positions - first, context(-1 - steps), context(self.gram + steps)],
+            [
+                hashes.view(np.int64),
+                positions - first,
+                context(-1 - steps),
+                context(self.gram + steps),
+            ],
             ["fingerprint", "position", "before", "after"],
         )
         return [words.counts, list_array(marks, np.bincount(owners, minlength=len(words.counts)))]
@@ -129,7 +134,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, winnower: Winnower, percent:
         "item_id",
         "fingerprint",
         "before AS item_before",
-        "after AS item_after",
+        f"IF(n_words < {winnower.window}, array(), after) AS item_after",
         f"IF(n_words < {winnower.window}, n_words, {winnower.gram}) AS gram",
         f"least(n_words, {winnower.window}) AS needed",
     )
@@ -167,7 +172,9 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, winnower: Winnower, percent:
 
 def _bloom_filter(items: Counted) -> np.ndarray:
     bloom = np.zeros(min(2 << items.rows.bit_length(), MAX_FILTER_WORDS), np.uint64)
-    bits = " | ".join(f"shiftleft(1L, INT(shiftright(fingerprint, {n}) & 63))" for n in _FILTER_SHIFTS)
+    bits = " | ".join(
+        f"shiftleft(1L, INT(shiftright(fingerprint, {n}) & 63))" for n in _FILTER_SHIFTS
+    )
     words = items.df.groupBy(F.expr(f"fingerprint & {len(bloom) - 1} AS word"))
     filled = words.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
     bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
@@ -184,7 +191,9 @@ def _admitted(bloom: np.ndarray, positions: np.ndarray, hashes: np.ndarray) -> t
 
 def _agreeing_words(side: str) -> Column:
     """Count how far document and item go on alike, on one side of their common fingerprint."""
-    alike = F.zip_with(side, f"item_{side}", lambda ours, theirs: F.coalesce(ours == theirs, F.lit(False)))
+    alike = F.zip_with(
+        side, f"item_{side}", lambda ours, theirs: F.coalesce(ours == theirs, F.lit(False))
+    )
     return F.array_position(F.array_append(alike, False), False) - 1
 
 
@@ -194,4 +203,6 @@ def _words_covered(spans: Column) -> Column:
         total = state["total"] + reach - F.greatest(state["reach"], span["start"])
         return F.struct(total.alias("total"), reach.alias("reach"))
 
-    return F.aggregate(F.sort_array(spans), F.expr("struct(0L AS total, 0L AS reach)"), add)["total"]
+    return F.aggregate(
+        F.sort_array(spans), F.expr("struct(0L AS total, 0L AS reach)"), add
+    )["total"]
