@@ -28,6 +28,21 @@ class SparseRows(NamedTuple):
         """Multiply the matrix by a vector."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.count)
 
+    def subset(self, chosen: np.ndarray) -> SparseRows:
+        """Keep the rows that the mask ``chosen`` marks."""
+        kept, renumbered = chosen[self.rows], np.cumsum(chosen) - 1
+        return SparseRows(
+            chosen.sum(), renumbered[self.rows[kept]], self.columns[kept], self.values[kept]
+        )
+
+    def scaled(self, scales: np.ndarray) -> SparseRows:
+        """Multiply each column by its scale, and leave out those whose scale is 0."""
+        kept, renumbered = (scales != 0)[self.columns], np.cumsum(scales != 0) - 1
+        columns = self.columns[kept]
+        return SparseRows(
+            self.count, self.rows[kept], renumbered[columns], self.values[kept] * scales[columns]
+        )
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """Apply the logistic function, without overflow."""
@@ -53,7 +68,9 @@ def fit_cumulative_link(
         reached, passed = sigmoid(scores - borders[ranks]), sigmoid(scores - borders[ranks + 1])
         likelihood = np.maximum(reached - passed, 1e-15)
         lower, upper = reached * (1 - reached) / likelihood, passed * (1 - passed) / likelihood
-        by_weight = np.bincount(features.columns, features.values * (upper - lower)[features.rows], width)
+        by_weight = np.bincount(
+            features.columns, features.values * (upper - lower)[features.rows], width
+        )
         by_threshold = np.bincount(ranks, lower)[1:] - np.bincount(ranks, upper)[:-1]
         by_cut = np.cumsum(by_threshold[::-1])[::-1] * np.r_[1, np.exp(parameters[1:cuts])]
         value = penalty / 2 * np.square(weights).sum() - np.log(likelihood).sum()
@@ -63,7 +80,9 @@ def fit_cumulative_link(
     return best[cuts:], thresholds(best)
 
 
-def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def minimize(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> np.ndarray:
     """Descend from ``point`` by L-BFGS; ``loss`` returns its value and gradient."""
     value, gradient = loss(point)
     history = deque(maxlen=_REMEMBERED_STEPS)

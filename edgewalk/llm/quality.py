@@ -22,9 +22,16 @@ _TOKENS = Tokenizer(WHITE_SPACE, PUNCTUATION)
 _BYTE_KINDS = np.array(
     [1 + c.isupper() if c.isalpha() else 3 * c.isdigit() for c in map(chr, range(128))] + [4] * 128
 )
+_PASSAGE_TOKENS = 256
 _LENGTH_CLASSES = 4
 _SHAPES = 5 * 5 * _LENGTH_CLASSES
 _WIDTH = WORD_SLOTS + _SHAPES + 1
+_FEATURE_LISTS = "slots ARRAY<INT>, values ARRAY<FLOAT>"
+# The log-odds, before seeing any ratings, that a word says something about quality.
+_PRIOR_LOG_ODDS = -10
+_LEAST_RELEVANCE = 0.01
+_PENALTIES = (0.1, 0.02, 0.004)
+_VALIDATION_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -36,24 +43,23 @@ class QualityModel:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, ratings: DataFrame, *, max_rows: int = 6000, penalty: float = 0.002
-    ) -> QualityModel:
+    def fit(cls, docs: DataFrame, ratings: DataFrame, *, max_rows: int = 6000) -> QualityModel:
         """Learn from ``docs (doc_id, text)`` and their integer ``ratings (doc_id, grade)``.
 
         At most ``max_rows`` rated documents, chosen by hash, are fitted on. Executors turn their
-        whole texts into features, and only those are fetched. ``penalty`` is the strength of the L2
-        penalty on the weights.
+        whole texts into features, and only those are fetched. The strength of the L2 penalty is
+        the one under which the others predict a quarter of them best.
 
         Ratings with a null or without a document are ignored, as are texts without tokens. A
         repeated id counts once, with its lowest grade and least text. With fewer than two grades
         there is nothing to tell apart, and the model rejects no text that has tokens.
         """
-        rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.min("grade").alias("grade"))
+        rated = ratings.groupBy("doc_id").agg(F.min("grade").alias("grade")).dropna()
         rated = stored(rated.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-        sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(rated, "doc_id", max_rows)), "doc_id")
+        chosen = F.broadcast(bounded_sample(rated, "doc_id", max_rows))
+        sample = docs.select("doc_id", "text").join(chosen, "doc_id")
         sample = sample.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-        encoded = add_columns(sample, "text", _feature_lists, "slots ARRAY<INT>, values ARRAY<FLOAT>")
+        encoded = add_columns(sample, "text", _feature_lists, _FEATURE_LISTS)
         table = encoded.where("size(slots) > 0").drop("text").toArrow().sort_by("doc_id")
 
         grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
@@ -61,7 +67,7 @@ class QualityModel:
             return cls(grades, np.zeros(_WIDTH), np.zeros(0))
         entries = (pc.list_parent_indices(table["slots"]), *map(pc.list_flatten, table.columns[2:]))
         features = SparseRows(len(table), *(entry.to_numpy() for entry in entries))
-        return cls(grades, *fit_cumulative_link(features, ranks, _WIDTH, penalty))
+        return cls(grades, *_fit(features, ranks, _choose_penalty(features, ranks)))
 
     def score(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """Add ``expected_grade``, ``tail_probability`` and ``kept``, replacing such columns.
@@ -73,7 +79,9 @@ class QualityModel:
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         schema = "expected_grade DOUBLE, tail_probability DOUBLE"
-        scored = add_columns(docs, "text", lambda texts: model.value.predict(texts, min_grade), schema)
+        scored = add_columns(
+            docs, "text", lambda texts: model.value.predict(texts, min_grade), schema
+        )
         return scored.withColumn("kept", F.col("tail_probability") >= min_probability)
 
     def select(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
@@ -116,21 +124,72 @@ def _features(texts: pa.Array) -> SparseRows:
     rows, columns = np.divmod(cells[starts], _WIDTH)
     values = np.sqrt(np.diff(starts, append=len(cells)) / tokens.counts[rows])
 
-    pairs, worded = gram_hashes(tokens.hashes, 2), np.flatnonzero(tokens.counts)
-    repeated = [_repeated_share(pairs[tokens.bounds[row] : tokens.bounds[row + 1] - 1]) for row in worded]
+    worded = np.flatnonzero(tokens.counts)
+    repeated = _repeated_pairs(tokens, owners)[worded] / tokens.counts[worded]
     ends = rows.searchsorted(worded, "right")
     added = ((rows, worded), (columns, _WIDTH - 1), (values, repeated))
     return SparseRows(len(texts), *(np.insert(entries, ends, more) for entries, more in added))
 
 
-def _shapes(tokens: Tokens) -> np.ndarray:
-    """Number each token by the kinds of its first and last byte, and by its length."""
-    first, last = (_BYTE_KINDS[tokens.data[at]] for at in (tokens.starts, tokens.starts + tokens.lengths - 1))
-    return (first * 5 + last) * _LENGTH_CLASSES + np.minimum((tokens.lengths + 2) // 4, _LENGTH_CLASSES - 1)
+def _fit(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    weights = _relevance(features, ranks)
+    used = np.flatnonzero(weights)
+    fitted, thresholds = fit_cumulative_link(features.scaled(weights), ranks, len(used), penalty)
+    weights[used] *= fitted
+    return weights, thresholds
+
+
+def _choose_penalty(features: SparseRows, ranks: np.ndarray) -> float:
+    """Return the strongest penalty with the fewest wrong grades on rows that are set aside."""
+    set_aside = np.arange(len(ranks)) % _VALIDATION_FOLDS == 0
+    set_aside[np.unique(ranks, return_index=True)[1]] = False
+    if not set_aside.any():
+        return _PENALTIES[-1]
+    training, validation = features.subset(~set_aside), features.subset(set_aside)
+
+    def errors(penalty: float) -> int:
+        weights, thresholds = _fit(training, ranks[~set_aside], penalty)
+        return np.abs(thresholds.searchsorted(validation.times(weights)) - ranks[set_aside]).sum()
 
+    return min(_PENALTIES, key=errors)
 
-def _repeated_share(hashes: np.ndarray) -> float:
-    return (len(hashes) - len(run_starts(np.sort(hashes)))) / max(len(hashes), 1)
+
+def _relevance(features: SparseRows, ranks: np.ndarray) -> np.ndarray:
+    """Return the probability that each word's presence depends on the grade, and 1 for the rest.
+
+    Without this, the many words that occur in a few rated texts would let the fit memorize those
+    instead of finding the few words that matter.
+    """
+    shares = np.bincount(ranks)[:, None] / len(ranks)
+    cells = ranks[features.rows] * _WIDTH + features.columns
+    seen = np.bincount(cells, minlength=len(shares) * _WIDTH).reshape(len(shares), _WIDTH)
+    expected = np.maximum(seen.sum(axis=0), 1) * shares
+    relevance = sigmoid(
+        (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0) + _PRIOR_LOG_ODDS
+    )
+    relevance[relevance < _LEAST_RELEVANCE] = 0
+    relevance[WORD_SLOTS:] = 1
+    return relevance
+
+
+def _shapes(tokens: Tokens) -> np.ndarray:
+    """Number each token by the kinds of its first and last byte, and by its length."""
+    first, last = (
+        _BYTE_KINDS[tokens.data[at]] for at in (tokens.starts, tokens.starts + tokens.lengths - 1)
+    )
+    return (first * 5 + last) * _LENGTH_CLASSES + np.minimum(
+        (tokens.lengths + 2) // 4, _LENGTH_CLASSES - 1
+    )
+
+
+def _repeated_pairs(tokens: Tokens, owners: np.ndarray) -> np.ndarray:
+    """Count each text's token pairs that recur within a passage; far apart, any prose has some."""
+    places = np.flatnonzero(tokens.whole_runs(2))
+    owners = owners[places]
+    passages = (places - tokens.bounds[owners]) // _PASSAGE_TOKENS
+    hashes = gram_hashes(tokens.hashes, 2).view(np.int64)[places] + passages
+    pairs = np.sort((owners << 40) | (hashes & ((1 << 40) - 1)))
+    return np.bincount(pairs[1:][pairs[1:] == pairs[:-1]] >> 40, minlength=len(tokens.counts))
 
 
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
