@@ -30,13 +30,24 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, *, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        *,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Fit each tree as a Newton step on the logistic loss that the earlier ones leave."""
         levels = np.linspace(0, 1, _CUTS_PER_FEATURE)
-        options = [np.unique(np.quantile(np.unique(column), levels, method="lower")) for column in features.T]
+        options = [
+            np.unique(np.quantile(np.unique(column), levels, method="lower"))
+            for column in features.T
+        ]
         bins = [cuts.searchsorted(column) for cuts, column in zip(options, features.T)]
-        model = cls(np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 1 << depth)))
+        model = cls(
+            np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 1 << depth))
+        )
         margins = np.zeros(len(labels))
         for tree in range(trees):
             predicted = sigmoid(margins)
@@ -48,7 +59,9 @@ class BoostedTrees:
                 cut = gains[column].argmax()
                 model.columns[tree, level], model.cuts[tree, level] = column, options[column][cut]
                 leaf += (bins[column] > cut) << level
-            pull, weight = (np.bincount(leaf, values, 1 << depth) for values in (residuals, curvatures))
+            pull, weight = (
+                np.bincount(leaf, values, 1 << depth) for values in (residuals, curvatures)
+            )
             model.leaves[tree] = rate * pull / (weight + _LEAF_PENALTY)
             margins += model.leaves[tree, leaf]
         return model
@@ -57,11 +70,15 @@ class BoostedTrees:
         """Rescale the log-odds to fit rows that the trees have not seen (Platt, 1999)."""
         design = np.stack([self._margins(features), np.ones(len(labels))])
         positives = labels.sum()
-        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+        targets = np.where(
+            labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2)
+        )
 
         def loss(line: np.ndarray) -> tuple[float, np.ndarray]:
             odds = line @ design
-            return np.mean(np.logaddexp(0, odds) - targets * odds), (design * (sigmoid(odds) - targets)).mean(axis=1)
+            return np.mean(np.logaddexp(0, odds) - targets * odds), (
+                design * (sigmoid(odds) - targets)
+            ).mean(axis=1)
 
         return replace(self, calibration=tuple(minimize(loss, np.array([1.0, 0.0]))))
 
@@ -73,7 +90,9 @@ class BoostedTrees:
     def _margins(self, features: np.ndarray) -> np.ndarray:
         places = 1 << np.arange(self.columns.shape[1])
         trees = zip(self.columns, self.cuts, self.leaves)
-        return sum(leaves[(features[:, columns] > cuts) @ places] for columns, cuts, leaves in trees)
+        return sum(
+            leaves[(features[:, columns] > cuts) @ places] for columns, cuts, leaves in trees
+        )
 
 
 def _split_gains(
@@ -82,8 +101,12 @@ def _split_gains(
     """Score the splits of all current leaves after each bin of one feature."""
     shape = leaf.max() + 1, bins.max() + 1
     pull, weight = (
-        np.bincount(leaf * shape[1] + bins, values, shape[0] * shape[1]).reshape(shape).cumsum(axis=1)
+        np.bincount(
+            leaf * shape[1] + bins, values, shape[0] * shape[1]
+        ).reshape(shape).cumsum(axis=1)
         for values in (residuals, curvatures)
     )
     sides = (pull, weight), (pull[:, -1:] - pull, weight[:, -1:] - weight)
-    return sum((np.square(pulled) / (weighed + _LEAF_PENALTY)).sum(axis=0) for pulled, weighed in sides)
+    return sum(
+        (np.square(pulled) / (weighed + _LEAF_PENALTY)).sum(axis=0) for pulled, weighed in sides
+    )

@@ -58,14 +58,18 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``token_ids``: those of each row's whole ``text``, none for a null one."""
-        return self._apply(docs, "text", lambda coder, texts: [coder.encode(texts)], "token_ids ARRAY<INT>")
+        return self._apply(
+            docs, "text", lambda coder, texts: [coder.encode(texts)], "token_ids ARRAY<INT>"
+        )
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``decoded``: the bytes of each row's ``token_ids``.
 
         A null list counts as empty, and a list with a null or unknown id gives null.
         """
-        return self._apply(rows, "token_ids", lambda coder, ids: [coder.decode(ids)], "decoded BINARY")
+        return self._apply(
+            rows, "token_ids", lambda coder, ids: [coder.decode(ids)], "decoded BINARY"
+        )
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Do :meth:`encode` and then :meth:`decode`, in one visit to a Python worker."""
@@ -108,7 +112,9 @@ class _Coder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         split, ids_of = self._splitter.findall, self._pieces.__getitem__
         packed = [b"".join(map(ids_of, split(text or ""))) for text in texts.to_pylist()]
-        return list_array(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+        return list_array(
+            np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed]
+        )
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = pc.list_flatten(lists).fill_null(-1).to_numpy()

@@ -14,7 +14,9 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements that sit within a line but show no text of the page.
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 # The open elements that the start of another one ends, besides a paragraph.
@@ -96,7 +98,9 @@ class Page:
             self._read(" " if tag == "br" else "")
             return
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        unread = tag in _UNREAD_TAGS or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        unread = tag in _UNREAD_TAGS or "hidden" in values or _HIDING_STYLE.search(
+            values.get("style", "")
+        )
         if tag == "a":
             self._in_link = "href" in values
         if unread and self._unread_from is None:

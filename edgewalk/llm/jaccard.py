@@ -53,7 +53,9 @@ class JaccardTest:
         """
         parts = math.ceil(total_shingles / BLOCK_SHINGLES)
         packed = ", ".join(f"{name} ARRAY<BIGINT>" for name in _HOLDING)
-        dealt = texts.mapInArrow(lambda batches: self._deal(batches, parts), f"part BIGINT, {packed}")
+        dealt = texts.mapInArrow(
+            lambda batches: self._deal(batches, parts), f"part BIGINT, {packed}"
+        )
         counts = dealt.groupBy("part").applyInArrow(_count_private, "node BIGINT, private BIGINT")
         return counts.groupBy("node").agg(F.sum("private").alias("private"))
 
@@ -79,7 +81,9 @@ class JaccardTest:
                 sets = self.minhash.shingle_sets(rows.field("text"))
                 sizes = list(map(len, sets))
                 owners = [np.repeat(rows.field(name).to_numpy(), sizes) for name in _HOLDING[1:]]
-                holdings = _collapse_shared(np.stack([np.concatenate(sets).view(np.int64), *owners]))
+                holdings = _collapse_shared(
+                    np.stack([np.concatenate(sets).view(np.int64), *owners])
+                )
                 part = holdings[0] % parts
                 used, counts = np.unique(part, return_counts=True)
                 lists = [list_array(column, counts) for column in holdings[:, np.argsort(part)]]
@@ -91,7 +95,9 @@ class JaccardTest:
         sets = self.minhash.shingle_sets(tile["text"].combine_chunks())
         sizes = np.array(list(map(len, sets)))
         shared = _intersection_sizes(sets[:probes], sets[probes:])
-        rows, columns = np.nonzero(self.holds(shared, sizes[:probes, None] + sizes[probes:] - shared))
+        rows, columns = np.nonzero(
+            self.holds(shared, sizes[:probes, None] + sizes[probes:] - shared)
+        )
         components, places = np.unique(tile["component"].to_numpy(), return_inverse=True)
         roots = components[_roots(len(components), places[rows], places[probes + columns])]
         return pa.table({"src": components[components != roots], "dst": roots[components != roots]})
@@ -102,7 +108,9 @@ def _collapse_shared(holdings: np.ndarray) -> np.ndarray:
     holdings = holdings[:, np.argsort(holdings[0])]
     starts, components = run_starts(holdings[0]), holdings[2]
     holders = np.diff(starts, append=holdings.shape[1])
-    least, greatest = np.minimum.reduceat(components, starts), np.maximum.reduceat(components, starts)
+    least, greatest = (
+        np.minimum.reduceat(components, starts), np.maximum.reduceat(components, starts)
+    )
     shared = (least != greatest) | (least == _SHARED) | (holders > _MAX_PRIVATE_HOLDERS)
     kept = np.repeat(~shared, holders)
     kept[starts[shared]] = True
@@ -113,7 +121,9 @@ def _collapse_shared(holdings: np.ndarray) -> np.ndarray:
 def _count_private(part: pa.Table) -> pa.Table:
     columns = [part[name].combine_chunks().flatten().to_numpy() for name in _HOLDING]
     holders = _collapse_shared(np.stack(columns))[1]
-    return pa.table(list(np.unique(holders[holders != _SHARED], return_counts=True)), ["node", "private"])
+    return pa.table(
+        list(np.unique(holders[holders != _SHARED], return_counts=True)), ["node", "private"]
+    )
 
 
 def _intersection_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -136,7 +146,9 @@ def _by_shingle(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
 
 
-def _incidence(shingles: np.ndarray, owners: np.ndarray, rows: int, wanted: np.ndarray) -> np.ndarray:
+def _incidence(
+    shingles: np.ndarray, owners: np.ndarray, rows: int, wanted: np.ndarray
+) -> np.ndarray:
     stretch = slice(shingles.searchsorted(wanted[0]), shingles.searchsorted(wanted[-1], "right"))
     columns = wanted.searchsorted(shingles[stretch])
     present = wanted[columns] == shingles[stretch]

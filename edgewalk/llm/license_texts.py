@@ -104,7 +104,7 @@ _FAMILIES = (
 _NOTICE_PARTS = (
     ("", "This work is", "This software is", "This project is", "This file is"),
     ("licensed under", "released under", "distributed under", "available under"),
-    ("", "a", "the", "the terms of the"),
+    ("", "the", "the terms of the"),
 )
 
 
@@ -128,4 +128,6 @@ def _names() -> Iterator[tuple[str, list[str]]]:
         for version in versions:
             numbers = sorted({version, version.removesuffix(".0")})
             names = list(map(" ".join, product((stem, name), ("", "v", "version"), numbers)))
-            yield f"{stem}-{version}", [*names, f"{stem} {version} License", f"{name} {version} International License"]
+            yield f"{stem}-{version}", [
+                *names, f"{stem} {version} License", f"a {name} {version} International License"
+            ]

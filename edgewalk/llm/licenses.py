@@ -56,15 +56,26 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     if catalogue is None:
         catalogue = license_catalogue(docs.sparkSession)
     known = catalogue.select("license", _unwrapped(_canonical_lines("text")).alias("unit"))
-    known = known.dropna().where("unit <> ''").select("license", F.sha2("unit", 256).alias("digest"))
+    known = known.dropna().where("unit <> ''").select(
+        "license", F.sha2("unit", 256).alias("digest")
+    )
 
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _canonical_lines("text").alias("lines"))
-    paragraphs = F.when(F.contains("lines", F.lit("\n\n")), F.split("lines", "\n\n")).otherwise(F.array())
+    lines = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), _canonical_lines("text").alias("lines")
+    )
+    paragraphs = F.when(
+        F.contains("lines", F.lit("\n\n")), F.split("lines", "\n\n")
+    ).otherwise(F.array())
     units = F.posexplode(F.concat(F.array("lines"), paragraphs, F.split("lines", "\n")))
     digests = lines.select("doc_id", "text_hash", units.alias("place", "unit")).select(
-        "doc_id", "text_hash", F.expr("place = 0 AS entire"), F.sha2(_unwrapped("unit"), 256).alias("digest")
+        "doc_id",
+        "text_hash",
+        F.expr("place = 0 AS entire"),
+        F.sha2(_unwrapped("unit"), 256).alias("digest"),
+    )
+    matched = skew_join(digests, known.distinct(), ["digest"], "left").where(
+        "entire OR license IS NOT NULL"
     )
-    matched = skew_join(digests, known.distinct(), ["digest"], "left").where("entire OR license IS NOT NULL")
     report = matched.groupBy("doc_id", "text_hash").agg(
         F.expr("min(digest) FILTER (WHERE entire) AS digest"),
         F.expr("min(license) FILTER (WHERE entire) AS whole_text_license"),

@@ -62,20 +62,28 @@ def drop_near_duplicates(
         return undisputed
     group, place = unused_name(), unused_name()
     rivals = join_rows(docs, tied.df.withColumnRenamed("component", group), "inner")
-    ranked = rivals.withColumn(place, F.row_number().over(Window.partitionBy(group).orderBy("text")))
+    ranked = rivals.withColumn(
+        place, F.row_number().over(Window.partitionBy(group).orderBy("text"))
+    )
     return undisputed.union(ranked.where(F.col(place) == 1).drop(group, place))
 
 
 def _group(docs: DataFrame, test: JaccardTest) -> DataFrame:
     docs = docs.select("doc_id", "text")
-    sketched = add_columns(docs.withColumn("row", row_key()), "text", test.minhash.sketch, SKETCH_SCHEMA)
+    sketched = add_columns(
+        docs.withColumn("row", row_key()), "text", test.minhash.sketch, SKETCH_SCHEMA
+    )
     rows = stored(sketched.drop("text"))
     nodes = stored(_distinct_sets(rows.df)).df
 
     components = _components(docs, nodes, test)
-    grouped = skew_join(nodes.select("node", "digest", "doc_id", "copies"), components, ["node"], "left")
+    grouped = skew_join(
+        nodes.select("node", "digest", "doc_id", "copies"), components, ["node"], "left"
+    )
     grouped = grouped.where("component IS NOT NULL OR copies > 1")
-    grouped = stored(grouped.selectExpr("digest", "doc_id", "coalesce(component, node) AS component"))
+    grouped = stored(
+        grouped.selectExpr("digest", "doc_id", "coalesce(component, node) AS component")
+    )
     names = grouped.df.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = skew_join(grouped, names, ["component"]).drop("doc_id")
 
@@ -98,7 +106,9 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _components(docs: DataFrame, nodes: DataFrame, test: JaccardTest) -> Counted:
     """Return ``(node, component)`` for the nodes that have a link."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.count("*").alias("size")
+    )
     followers = skew_join(members, buckets.where("size > 1").drop("size"), ["bucket"])
     followers = stored(followers.where("node <> leader").select("leader", "node").distinct())
 
@@ -133,7 +143,9 @@ def _in_mixed_groups(followers: DataFrame) -> Counted:
     """Keep the groups that span several components, and add each one's ``largest``."""
     followers = stored(followers)
     groups = followers.df.groupBy("leader", "component").count().groupBy("leader")
-    groups = groups.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("parts"))
+    groups = groups.agg(
+        F.max_by("component", "count").alias("largest"), F.count("*").alias("parts")
+    )
     return stored(skew_join(followers, groups.where("parts > 1").drop("parts"), ["leader"]))
 
 
@@ -145,7 +157,9 @@ def _able_to_link(followers: Counted, texts: Counted, test: JaccardTest) -> Data
     """
     nodes = followers.df.select("node", "component").distinct()
     nodes = stored(skew_join(texts, nodes, ["node"])).df
-    private = test.private_counts(nodes.drop("n_shingles"), nodes.agg(F.sum("n_shingles")).first()[0])
+    private = test.private_counts(
+        nodes.drop("n_shingles"), nodes.agg(F.sum("n_shingles")).first()[0]
+    )
     sized = nodes.select("node", "n_shingles").join(private, "node", "left").fillna(0)
     size, own = F.col("n_shingles"), F.col("private")
     able = sized.where(test.holds(size - own, size))
@@ -159,7 +173,9 @@ def _tiles(followers: DataFrame) -> DataFrame:
     The probes of a group are its nodes outside the largest component. Tight probes must meet all
     of the group, and other probes only its tight nodes.
     """
-    probes = followers.where("component <> largest").selectExpr("*", "true AS probe", "tight AS lane")
+    probes = followers.where("component <> largest").selectExpr(
+        "*", "true AS probe", "tight AS lane"
+    )
     lanes = "explode(IF(tight, array(true, false), array(true))) AS lane"
     sides = probes.union(followers.selectExpr("*", "false AS probe", lanes))
 

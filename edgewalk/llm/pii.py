@@ -24,7 +24,9 @@ from edgewalk.llm.rows import add_columns, bounded_sample, stored
 # One text in this many is kept from the trees, to calibrate them and set the thresholds.
 _CALIBRATION_FOLDS = 4
 _CANDIDATES = "candidates ARRAY<STRUCT<kind: STRING, features: ARRAY<FLOAT>, label: BOOLEAN>>"
-_FINDINGS = "pii ARRAY<STRUCT<kind: STRING, start: INT, end: INT, base: BOOLEAN, probability: DOUBLE>>"
+_FINDINGS = (
+    "pii ARRAY<STRUCT<kind: STRING, start: INT, end: INT, base: BOOLEAN, probability: DOUBLE>>"
+)
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,9 @@ class PiiModel:
     thresholds: Mapping[str, float]
 
     @classmethod
-    def fit(cls, annotated: DataFrame, *, precision: float = 0.98, max_rows: int = 50_000) -> PiiModel:
+    def fit(
+        cls, annotated: DataFrame, *, precision: float = 0.98, max_rows: int = 50_000
+    ) -> PiiModel:
         """Learn from ``annotated (text, spans)``, whose spans are ``(kind, start, end)``.
 
         A candidate is right if it equals a span. At most ``max_rows`` candidates, chosen by hash,
@@ -43,8 +47,12 @@ class PiiModel:
         ``precision`` on held-out candidates. Null texts and lists count as empty. Too few
         candidates to fit and calibrate on raise ``ValueError``.
         """
-        labelled = add_columns(annotated.select("text", "spans"), F.struct("text", "spans"), _label, _CANDIDATES)
-        candidates = stored(labelled.select(F.xxhash64("text").alias("origin"), F.inline("candidates")))
+        labelled = add_columns(
+            annotated.select("text", "spans"), F.struct("text", "spans"), _label, _CANDIDATES
+        )
+        candidates = stored(
+            labelled.select(F.xxhash64("text").alias("origin"), F.inline("candidates"))
+        )
         table = bounded_sample(candidates, "origin", max_rows).toArrow()
         held_out = table["origin"].to_numpy() % _CALIBRATION_FOLDS == 0
         if held_out.all() or not held_out.any():
@@ -56,7 +64,10 @@ class PiiModel:
         trees = trees.calibrated(features[held_out], labels[held_out])
         scores = trees.probabilities(features)
         rows = {kind: held_out & (kinds == kind) for kind in KINDS}
-        return cls(trees, {kind: _threshold(scores[own], labels[own], precision) for kind, own in rows.items()})
+        return cls(
+            trees,
+            {kind: _threshold(scores[own], labels[own], precision) for kind, own in rows.items()},
+        )
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``pii``, an array of ``(kind, start, end, base, probability)``.
@@ -88,11 +99,17 @@ class PiiModel:
 
     def _find(self, texts: list[str]) -> list[list[tuple]]:
         proposals = list(map(propose, texts))
-        features = [describe(text, span) for text, (_, spans) in zip(texts, proposals) for span in spans]
+        features = [
+            describe(text, span) for text, (_, spans) in zip(texts, proposals) for span in spans
+        ]
         scores = iter(self.trees.probabilities(np.array(features, np.float32)) if features else ())
         found = []
         for text, (base, candidates) in zip(texts, proposals):
-            likely = [(span, score) for span, score in zip(candidates, scores) if score >= self.thresholds[span.kind]]
+            likely = [
+                (span, score)
+                for span, score in zip(candidates, scores)
+                if score >= self.thresholds[span.kind]
+            ]
             spans = [(*span, True, 1.0) for span in base]
             spans += [(*span, False, score) for span, score in _without_overlaps(likely, len(text))]
             found.append(sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1:3])))
@@ -104,17 +121,26 @@ def _label(rows: pa.StructArray) -> list[list]:
     for row in rows.to_pylist():
         truth = {Span(*map(span.get, Span._fields)) for span in row["spans"] or () if span}
         candidates = propose(row["text"] or "")[1]
-        labelled.append([(span.kind, list(map(float, describe(row["text"], span))), span in truth) for span in candidates])
+        labelled.append(
+            [
+                (span.kind, list(map(float, describe(row["text"], span))), span in truth)
+                for span in candidates
+            ]
+        )
     return [labelled]
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
     options = np.linspace(0.5, 1, 101)
-    enough = (cut for cut in options if labels[scores >= cut].sum() >= precision * (scores >= cut).sum())
+    enough = (
+        cut for cut in options if labels[scores >= cut].sum() >= precision * (scores >= cut).sum()
+    )
     return float(next(enough, 1.0))
 
 
-def _without_overlaps(scored: list[tuple[Span, float]], length: int) -> Iterable[tuple[Span, float]]:
+def _without_overlaps(
+    scored: list[tuple[Span, float]], length: int
+) -> Iterable[tuple[Span, float]]:
     taken = bytearray(length if scored else 0)
     for span, score in sorted(scored, key=lambda pair: (-pair[1], pair[0].start, -pair[0].end)):
         if 1 not in taken[span.start : span.end]:

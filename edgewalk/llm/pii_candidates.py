@@ -14,15 +14,21 @@ KINDS = (*BASE_KINDS, "ssn", "iban")
 # Formats that are always redacted once they pass their check. The look-behinds change no match,
 # but keep a long run of letters or digits from being scanned again from each of its characters.
 _BASE_PATTERNS = (
-    ("email", regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")),
+    (
+        "email",
+        regex.compile(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+        ),
+    ),
     ("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")),
     ("card", re.compile(r"[0-9](?:[ -]?[0-9])++")),
     ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]")),
 )
 _AT, _DOT = r" ?[\[(]at[\])] ?| @ ", r"\.| ?[\[(]dot[\])] ?| dot "
+_LABEL = r"[a-z0-9-]{1,63}"
 # Looser formats, whose matches may overlap and are often something else.
 _LOOSE_FORMATS = (
-    ("email", rf"(?<![.%+-])[\w.%+-]{{1,64}}+(?:{_AT})[a-z0-9-]{{1,63}}(?:(?:{_DOT})[a-z0-9-]{{1,63}}){{1,5}}"),
+    ("email", rf"(?<![.%+-])[\w.%+-]{{1,64}}+(?:{_AT}){_LABEL}(?:(?:{_DOT}){_LABEL}){{1,5}}"),
     ("ip", r"(?<!:)(?:[0-9a-f]{1,4}::?){2,7}[0-9a-f]{1,4}"),
     ("card", r"\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5}"),
     ("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"),
@@ -83,7 +89,9 @@ def describe(text: str, span: Span) -> list[float]:
     """Return the features of a candidate: its kind, its format, and the text around it."""
     kind, start, end = span
     value = text[start:end]
-    before, after = text[max(start - _CONTEXT_CHARACTERS, 0) : start], text[end : end + _CONTEXT_CHARACTERS]
+    before, after = (
+        text[max(start - _CONTEXT_CHARACTERS, 0) : start], text[end : end + _CONTEXT_CHARACTERS]
+    )
     runs = _DIGIT_RUN.findall(value)
     digits = "".join(runs)
     return [

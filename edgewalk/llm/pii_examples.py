@@ -11,15 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewalk.llm.pii_candidates import KINDS, Span, iban_remainder, luhn_remainder
 
 # In a layout, each of these characters stands for a random one from its string.
-_WILDCARDS = {"#": string.digits, "%": "23456789", "*": "0123456789abcdef", "?": string.ascii_lowercase}
+_WILDCARDS = {
+    "#": string.digits, "%": "23456789", "*": "0123456789abcdef", "?": string.ascii_lowercase
+}
 # Layouts that are personal data wherever they stand, unless the sentence says otherwise.
 _DISTINCT = {
-    "email": ("????? [at] ????? [dot] org", "??.????(at)????.net", "????## (at) ??? dot com", "?????[at]??.???.de"),
-    "ip": ("2***:***:****:****:****:****:****:****", "2***:***:****::****:***:****", "2***:***::***"),
-    "card": ("4### #### #### ####", "5###.####.####.####", "4###############", "37## ###### #####", "6###-####-####-####"),
-    "phone": ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (###) ###-####", "0%# #### ####", "0% ## ## ## ##"),
+    "email": (
+        "????? [at] ????? [dot] org",
+        "??.????(at)????.net",
+        "????## (at) ??? dot com",
+        "?????[at]??.???.de",
+    ),
+    "ip": (
+        "2***:***:****:****:****:****:****:****", "2***:***:****::****:***:****", "2***:***::***"
+    ),
+    "card": (
+        "4### #### #### ####",
+        "5###.####.####.####",
+        "4###############",
+        "37## ###### #####",
+        "6###-####-####-####",
+    ),
+    "phone": (
+        "(%##) %##-####",
+        "%##-%##-####",
+        "%##.%##.####",
+        "+1 (###) ###-####",
+        "0%# #### ####",
+        "0% ## ## ## ##",
+    ),
     "ssn": ("1##-%#-%###", "4##-%#-%###", "5##-%#-%###", "0%#-%#-%###"),
-    "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 ABCD #### #### #### ##", "NL00BANK##########"),
+    "iban": (
+        "DE00 #### #### #### #### ##",
+        "FR00#######################",
+        "GB00 ABCD #### #### #### ##",
+        "NL00BANK##########",
+    ),
 }
 # Layouts that are personal data only if the sentence says so.
 _AMBIGUOUS = {
@@ -30,38 +57,73 @@ _AMBIGUOUS = {
     "ssn": ("#########", "### ## ####"),
     "iban": ("DE## #### #### #### #### ##", "AB##############"),
 }
-_HARMLESS = ("1#:##:##", "**:**:**:**:**:**", "0%/1#/20##", "0%.0%.19##", "0.#########", "#.################", "$#########", "### ### ### ####", "978-#-###-#####-#")
+_HARMLESS = (
+    "1#:##:##",
+    "**:**:**:**:**:**",
+    "0%/1#/20##",
+    "0%.0%.19##",
+    "0.#########",
+    "#.################",
+    "$#########",
+    "### ### ### ####",
+    "978-#-###-#####-#",
+)
 _INTRODUCTIONS = {
     "email": ("email", "write to", "contact:", "reach me by mail at"),
     "ip": ("client", "connected from", "IPv6 address", "login from host"),
     "card": ("card", "paid by Visa", "credit card number is", "charge my debit card:"),
-    "phone": ("call", "call me at", "phone:", "Tel.", "my mobile number is", "fax", "text or ring us on"),
+    "phone": (
+        "call", "call me at", "phone:", "Tel.", "my mobile number is", "fax", "text or ring us on"
+    ),
     "ssn": ("SSN", "SSN:", "social security number is", "taxpayer no."),
     "iban": ("IBAN", "bank account:", "wire the transfer to"),
 }
-_HARMLESS_INTRODUCTIONS = ("order", "order number is", "invoice no.", "tracking code", "serial:", "ticket id", "ISBN", "part", "build")
-_FILLER = "the a of and to in it was for on we then see also please thanks with from this that today here".split()
+_HARMLESS_INTRODUCTIONS = (
+    "order",
+    "order number is",
+    "invoice no.",
+    "tracking code",
+    "serial:",
+    "ticket id",
+    "ISBN",
+    "part",
+    "build",
+)
+_FILLER = (
+    "the a of and to in it was for on we then see also please thanks with from this that today here"
+).split()
 
 
 def example_annotations(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
     """Return ``count`` rows of ``(text, spans)``, about half of them with only look-alikes."""
     chance = random.Random(seed)
-    rows = [{"text": text, "spans": [s._asdict() for s in spans]} for text, spans in (_example(chance) for _ in range(count))]
+    rows = [
+        {"text": text, "spans": [s._asdict() for s in spans]}
+        for text, spans in (_example(chance) for _ in range(count))
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def _example(chance: random.Random) -> tuple[str, list[Span]]:
     kind = chance.choice(KINDS)
     layouts = chance.choices([_DISTINCT[kind], _AMBIGUOUS[kind], _HARMLESS], [3, 2, 1])[0]
-    introductions = chance.choices([_INTRODUCTIONS[kind], ("",), _HARMLESS_INTRODUCTIONS], [2, 2, 1])[0]
-    value = "".join(chance.choice(_WILDCARDS.get(symbol, symbol)) for symbol in chance.choice(layouts))
+    introductions = chance.choices(
+        [_INTRODUCTIONS[kind], ("",), _HARMLESS_INTRODUCTIONS], [2, 2, 1]
+    )[0]
+    value = "".join(
+        chance.choice(_WILDCARDS.get(symbol, symbol)) for symbol in chance.choice(layouts)
+    )
     if layouts is _DISTINCT[kind]:
-        value, personal = _with_check_digits(kind, value), introductions is not _HARMLESS_INTRODUCTIONS
+        value, personal = (
+            _with_check_digits(kind, value), introductions is not _HARMLESS_INTRODUCTIONS
+        )
     else:
         personal = layouts is _AMBIGUOUS[kind] and introductions is _INTRODUCTIONS[kind]
 
     before = " ".join([*_filler(chance), *chance.choice(introductions).split(), ""])
-    after = chance.choice(["", "", ".", ",", f" {chance.randrange(1, 13)}/{chance.randrange(20, 40)}"])
+    after = chance.choice(
+        ["", "", ".", ",", f" {chance.randrange(1, 13)}/{chance.randrange(20, 40)}"]
+    )
     spans = [Span(kind, len(before), len(before) + len(value))] if personal else []
     return " ".join([before + value + after, *_filler(chance)]), spans
 

@@ -48,7 +48,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how much of each document is copied from the benchmark, and from which items."""
-    report = benchmark_overlap(*(read_table(spark, folder, name) for name in ("documents", "benchmark")))
+    report = benchmark_overlap(
+        *(read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    )
     return report.select(
         "doc_id",
         "n_words",
@@ -68,7 +70,9 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licences that each document consists of or carries a notice of."""
     report = scan_licenses(read_table(spark, folder, "documents"))
-    return report.withColumns({"n_licenses": _count(F.col("licenses")), "licenses": F.array_join("licenses", ",")})
+    return report.withColumns(
+        {"n_licenses": _count(F.col("licenses")), "licenses": F.array_join("licenses", ",")}
+    )
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +106,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """Fit the quality classifier to the labelled documents of a corpus."""
-    return QualityModel.fit(read_table(spark, folder, "documents"), grade_labels(read_table(spark, folder, "labels")))
+    return QualityModel.fit(
+        read_table(spark, folder, "documents"), grade_labels(read_table(spark, folder, "labels"))
+    )
 
 
 def pii_model(spark: SparkSession) -> PiiModel:
@@ -120,7 +126,9 @@ def _span_summary(spans: Column, base: Column, kinds: Sequence[str]) -> list[Col
         return _count(F.filter(base, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
     def written(some: Column) -> Column:
-        return F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.transform(
+            some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
 
     listed = F.array_join(written(spans), ",").alias("spans")
     return [*map(count, kinds), _digest(written(base)).alias("base_sha256"), listed]

@@ -51,7 +51,7 @@ def add_columns(
 def map_texts(
     docs: DataFrame, compute: Callable[[Iterator[pa.Array]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
-    """Hand ``compute`` the slices of each partition's texts, to yield any rows as lists of columns."""
+    """Hand ``compute`` the slices of each partition's texts; it yields lists of columns."""
     _expose_package(docs.sparkSession)
     columns = to_arrow_schema(StructType.fromDDL(schema))
 

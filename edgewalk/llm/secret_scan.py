@@ -79,14 +79,18 @@ def find_secrets(
         key = unused_name()
         candidates = look_up(trigram_index(docs) if index is None else index, queries)
         keyed = docs.withColumn(key, F.xxhash64("doc_id"))
-        docs = skew_join(keyed, candidates.withColumnRenamed("doc_key", key), [key], "left").drop(key)
+        docs = skew_join(
+            keyed, candidates.withColumnRenamed("doc_key", key), [key], "left"
+        ).drop(key)
 
     text, found = F.col("text"), []
     for order, (flag, rule) in enumerate(zip(flags, rules)):
         is_candidate = F.coalesce(flag, F.lit(False)) if flag in queries else F.lit(True)
         found.append(F.when(is_candidate & text.rlike(rule.pattern), _spans(text, rule, order)))
     spans = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
-    secrets = F.transform(spans, lambda s: F.struct(*(s[n].alias(n) for n in ("kind", "start", "end"))))
+    secrets = F.transform(
+        spans, lambda s: F.struct(*(s[n].alias(n) for n in ("kind", "start", "end")))
+    )
     return docs.withColumn("secrets", secrets).drop(*flags)
 
 
@@ -120,7 +124,9 @@ def _running_sums(values: Column) -> Column:
 
     def add_stride(sums: Column, level: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(
+            sums, lambda total, at: total + F.coalesce(F.get(sums, at - stride), F.lit(0))
+        )
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, add_stride)
 

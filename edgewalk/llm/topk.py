@@ -95,7 +95,9 @@ class PivotIndex:
         key = partial(_key_vectors, self._pivots, _ring_borders(self._pivots, sample, rings))
         self._rows = stored(add_columns(usable.df, "vector", key, "annulus INT, radius DOUBLE")).df
         extents = self._rows.groupBy("annulus").agg(
-            F.min("radius").alias("inner"), F.max("radius").alias("outer"), F.count("*").alias("rows")
+            F.min("radius").alias("inner"),
+            F.max("radius").alias("outer"),
+            F.count("*").alias("rows"),
         )
         self._annuli = extents.withColumn("pivot", F.expr(f"annulus DIV {rings}")).toArrow()
         self.comparisons = 0
@@ -124,12 +126,16 @@ class PivotIndex:
         while visited < len(self._annuli):
             floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
             wave = F.inline(F.slice("route", visited + 1, horizon - visited))
-            stops = routed.join(floors, "query_id", "left").select("query_id", "vector", "floor", wave)
+            stops = routed.join(floors, "query_id", "left").select(
+                "query_id", "vector", "floor", wave
+            )
             probes = stored(stops.where("floor IS NULL OR ceiling >= floor").drop("ceiling"))
             if not probes.rows:
                 break
             found = best.drop("rank").unionByName(self._visit(probes.df, k, schema))
-            best = stored(found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}")).df
+            best = stored(
+                found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}")
+            ).df
             visited, horizon = horizon, horizon * _WAVE_GROWTH
         return best.select("query_id", "rank", "vec_id", "score")
 
@@ -166,7 +172,9 @@ def _is_integral(df: DataFrame, column: str) -> bool:
 
 def _usable(rows: DataFrame) -> DataFrame:
     element = "BIGINT" if _is_integral(rows, "embedding") else "DOUBLE"
-    rows = rows.selectExpr("BIGINT(vec_id) AS vec_id", f"CAST(embedding AS ARRAY<{element}>) vector")
+    rows = rows.selectExpr(
+        "BIGINT(vec_id) AS vec_id", f"CAST(embedding AS ARRAY<{element}>) vector"
+    )
     finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
     return rows.where(finite).dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
@@ -205,7 +213,9 @@ def _key_vectors(pivots: _Pivots, borders: np.ndarray, vectors: pa.Array) -> lis
 
 def _plan_routes(pivots: _Pivots, annuli: pa.Table, queries: pa.Array) -> list[pa.Array]:
     """List the annuli for each query, from the highest possible score down."""
-    key, pivot, inner, outer = (annuli[n].to_numpy() for n in ("annulus", "pivot", "inner", "outer"))
+    key, pivot, inner, outer = (
+        annuli[n].to_numpy() for n in ("annulus", "pivot", "inner", "outer")
+    )
     points = _lift(_matrix(queries, pivots.dimensions), 0)
     to_pivots = _distances(points, pivots.points)
     to_centre = to_pivots[:, pivot]

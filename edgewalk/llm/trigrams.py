@@ -34,12 +34,14 @@ class Query:
 
     def to_sql(self, tests: Mapping[str, str]) -> str:
         """Write the query as a SQL condition, given one for the presence of each trigram."""
-        parts = (tests[term] if isinstance(term, str) else term.to_sql(tests) for term in self.terms)
+        parts = (
+            tests[term] if isinstance(term, str) else term.to_sql(tests) for term in self.terms
+        )
         return f"({f' {self.operator} '.join(sorted(parts))})"
 
 
 def trigram_query(pattern: str) -> Query | None:
-    """Derive the trigrams that a text must hold to match ``pattern``; none if nothing is certain."""
+    """Derive the trigrams that a text must hold to match ``pattern``, if there are any."""
     return _analyse(regex_parser.parse(pattern))[1]
 
 
@@ -79,7 +81,9 @@ def look_up(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     ]
     tests = {trigram: f"bit_get(bits{n // 64}, {n % 64}) = 1" for n, trigram in enumerate(trigrams)}
     flags = [F.expr(query.to_sql(tests)).alias(name) for name, query in queries.items()]
-    return postings.groupBy("doc_key").agg(*words).select("doc_key", *flags).where(" OR ".join(queries))
+    return postings.groupBy("doc_key").agg(*words).select("doc_key", *flags).where(
+        " OR ".join(queries)
+    )
 
 
 def _analyse(sequence: Iterable[tuple]) -> tuple[set[str] | None, Query | None]:

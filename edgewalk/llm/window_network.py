@@ -37,13 +37,17 @@ class WindowNetwork:
         output[:], output_bias[:] = 0, np.log(class_shares)[:, None]
         return parameters
 
-    def log_probabilities(self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Return the log-probability of each target class, given its row of ``2 * reach`` inputs."""
+    def log_probabilities(
+        self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """Return the log-probability of each target class, given its ``2 * reach`` inputs."""
         logits = self._forward(parameters, windows)[-1]
         chosen = logits[targets, np.arange(len(targets))]
         return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
 
-    def gradient(self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """Return the gradient of the mean negative log-probability of the targets."""
         _, mixer, _, output, _ = self._layers(parameters)
         inputs, hidden, logits = self._forward(parameters, windows)
@@ -52,8 +56,12 @@ class WindowNetwork:
         errors[targets, np.arange(len(targets))] -= 1 / len(targets)
         at_hidden = (output.T @ errors) * (hidden > 0)
         cells = windows[:, :, None] * self.embedding + np.arange(self.embedding)
-        vectors = np.bincount(cells.ravel(), (at_hidden.T @ mixer).ravel(), self.symbols * self.embedding)
-        layers = vectors, at_hidden @ inputs, at_hidden.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)
+        vectors = np.bincount(
+            cells.ravel(), (at_hidden.T @ mixer).ravel(), self.symbols * self.embedding
+        )
+        layers = vectors, at_hidden @ inputs, at_hidden.sum(axis=1), errors @ hidden.T, errors.sum(
+            axis=1
+        )
         return np.concatenate([layer.ravel() for layer in layers], dtype=parameters.dtype)
 
     def _forward(self, parameters: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -68,7 +76,13 @@ class WindowNetwork:
 
     def _shapes(self) -> list[tuple[int, int]]:
         inputs = 2 * self.reach * self.embedding
-        return [(self.symbols, self.embedding), (self.hidden, inputs), (self.hidden, 1), (self.classes, self.hidden), (self.classes, 1)]
+        return [
+            (self.symbols, self.embedding),
+            (self.hidden, inputs),
+            (self.hidden, 1),
+            (self.classes, self.hidden),
+            (self.classes, 1),
+        ]
 
     def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
         layers, start = [], 0
@@ -83,7 +97,9 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray):
         self.parameters = parameters.copy()
-        self._mean, self._square, self._steps = np.zeros_like(parameters), np.zeros_like(parameters), 0
+        self._mean, self._square, self._steps = (
+            np.zeros_like(parameters), np.zeros_like(parameters), 0
+        )
 
     def step(self, gradient: np.ndarray) -> None:
         """Move against ``gradient``."""
@@ -92,5 +108,7 @@ class Adam:
         gradient = gradient + 1e-15
         self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
         self._square += (1 - _SCALE_MEMORY) * (np.square(gradient) - self._square)
-        rate = _LEARNING_RATE * math.sqrt(1 - _SCALE_MEMORY**self._steps) / (1 - _MOMENTUM**self._steps)
+        rate = _LEARNING_RATE * math.sqrt(
+            1 - _SCALE_MEMORY**self._steps
+        ) / (1 - _MOMENTUM**self._steps)
         self.parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
