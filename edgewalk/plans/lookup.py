@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.plans import skew
-from edgewalk.plans.checkpoints import Counted
+from edgewalk.plans.checkpoints import Counted, materialize
 
 # Returns the rows of some table that agree with one of the given keys in all of its columns.
 Lookup = Callable[[Counted], DataFrame]
@@ -23,22 +23,30 @@ BITMAP_WORDS = 1 << 21
 def matching_rows(table: DataFrame, keys: Counted) -> DataFrame:
     """Return the rows of ``table`` that agree with some row of ``keys``, whose types it shares.
 
-    Few keys are pushed into the scan, and more are broadcast. Beyond that, a bitmap of their hashes
-    is broadcast, and only the rows that pass it go on to a shuffled join.
+    A few keys are pushed into the scan.
     """
-    on = keys.df.columns
     if keys.rows <= LISTED_KEYS:
         table = with_listed_values(table, keys.df)
-    elif not skew.can_broadcast(keys):
+    return sparse_join(table, keys, keys.df.columns, "left_semi")
+
+
+def sparse_join(
+    table: DataFrame, partners: DataFrame | Counted, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Do an inner or left semi join in which most rows of ``table`` have no partner.
+
+    If there are too many partners to broadcast, a bitmap of their key hashes is, and only the rows
+    that pass it are shuffled. Both sides must have the same key types.
+    """
+    partners = materialize(partners)
+    if not skew.can_broadcast(partners):
         digest = F.xxhash64(*on)
         word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
-        bit = F.call_function(
-            "shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int")
-        )
-        bitmap = keys.df.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        bit = F.call_function("shiftleft", F.expr("1L"), digest.bitwiseAND(63).cast("int"))
+        bitmap = partners.df.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
         is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
         table = table.join(F.broadcast(bitmap), is_set, "left_semi")
-    return skew.skew_join(table, keys, on, "left_semi")
+    return skew.skew_join(table, partners, on, how)
 
 
 def with_listed_values(table: DataFrame, keys: DataFrame) -> DataFrame:
