@@ -21,6 +21,7 @@ from edgewalk.llm.minhash import SKETCH_SCHEMA, CirculantMinHash
 from edgewalk.llm.rows import add_columns, join_rows, row_key, stored, unused_name
 from edgewalk.operators.components import connected_components
 from edgewalk.plans.checkpoints import Counted
+from edgewalk.plans.lookup import sparse_join
 from edgewalk.plans.skew import skew_join
 
 DEFAULT_MINHASH = CirculantMinHash()
@@ -62,36 +63,31 @@ def drop_near_duplicates(
         return undisputed
     group, place = unused_name(), unused_name()
     rivals = join_rows(docs, tied.df.withColumnRenamed("component", group), "inner")
-    ranked = rivals.withColumn(
-        place, F.row_number().over(Window.partitionBy(group).orderBy("text"))
-    )
-    return undisputed.union(ranked.where(F.col(place) == 1).drop(group, place))
+    by_text = Window.partitionBy(group).orderBy("text")
+    chosen = rivals.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1)
+    return undisputed.union(chosen.drop(group, place))
 
 
 def _group(docs: DataFrame, test: JaccardTest) -> DataFrame:
+    """Return the report, with each ``row`` key and the ``component`` of rows that are not alone."""
     docs = docs.select("doc_id", "text")
-    sketched = add_columns(
-        docs.withColumn("row", row_key()), "text", test.minhash.sketch, SKETCH_SCHEMA
-    )
-    rows = stored(sketched.drop("text"))
-    nodes = stored(_distinct_sets(rows.df)).df
+    keyed = docs.withColumn("row", row_key())
+    rows = stored(add_columns(keyed, "text", test.minhash.sketch, SKETCH_SCHEMA).drop("text"))
+    nodes = stored(_distinct_sets(rows.df))
 
-    components = _components(docs, nodes, test)
-    grouped = skew_join(
-        nodes.select("node", "digest", "doc_id", "copies"), components, ["node"], "left"
-    )
-    grouped = grouped.where("component IS NOT NULL OR copies > 1")
-    grouped = stored(
-        grouped.selectExpr("digest", "doc_id", "coalesce(component, node) AS component")
-    )
+    linked = skew_join(nodes, _components(docs, nodes.df, test), ["node"], "left")
+    linked = linked.where("component IS NOT NULL OR copies > 1")
+    grouped = stored(linked.selectExpr("digest", "doc_id", "coalesce(component, node) component"))
     names = grouped.df.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = skew_join(grouped, names, ["component"]).drop("doc_id")
 
-    labelled = skew_join(Counted(rows.df.drop("buckets"), rows.rows), named, ["digest"], "left")
-    component_id = F.coalesce("component_id", "doc_id")
-    kept = component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    return labelled.select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), kept, "row", "component"
+    return skew_join(rows, named, ["digest"], "left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(component_id, doc_id) AS component_id",
+        "component_id IS NULL OR component_id <=> doc_id AS kept",
+        "row",
+        "component",
     )
 
 
@@ -105,29 +101,38 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, nodes: DataFrame, test: JaccardTest) -> Counted:
     """Return ``(node, component)`` for the nodes that have a link."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("node").alias("leader"), F.count("*").alias("size")
-    )
-    followers = skew_join(members, buckets.where("size > 1").drop("size"), ["bucket"])
-    followers = stored(followers.where("node <> leader").select("leader", "node").distinct())
-
-    involved = followers.df.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
-    wanted = skew_join(nodes.select("node", "n_shingles", "row"), involved, ["node"], "left_semi")
+    followers = stored(_follow_leaders(nodes))
+    involved = followers.df.selectExpr("explode(array(leader, node)) AS node").distinct()
+    wanted = sparse_join(nodes.select("node", "n_shingles", "row"), involved, ["node"])
     texts = stored(join_rows(docs, wanted, "inner").drop("doc_id").dropDuplicates(["node"]))
 
-    own = Counted(texts.df.select("node", "text"), texts.rows)
-    pairs = Counted(skew_join(followers, own, ["node"]), followers.rows)
-    pairs = skew_join(pairs, own.renamed("leader", "other_text"), ["leader"])
+    pairs = _with_texts(followers, texts)
     components = _connect(test.similar_pairs(pairs).selectExpr("node AS src", "leader AS dst"))
 
     undecided = _in_mixed_groups(_with_component(followers, components))
     if undecided.rows:
-        undecided = _in_mixed_groups(_able_to_link(undecided, texts, test))
+        open_nodes = undecided.df.select("node", "component").distinct()
+        texts = stored(sparse_join(texts.df, open_nodes, ["node"]))
+        able = skew_join(undecided, _able_to_link(texts.df, test), ["node"])
+        undecided = _in_mixed_groups(able.drop("largest"))
     if not undecided.rows:
         return components
-    links = test.tile_links(skew_join(_tiles(undecided.df), own, ["node"]))
-    return _connect(components.df.toDF("src", "dst").union(links))
+    placed = skew_join(_tiles(undecided.df), texts.select("node", "text"), ["node"])
+    return _connect(components.df.toDF("src", "dst").union(test.tile_links(placed)))
+
+
+def _follow_leaders(nodes: DataFrame) -> DataFrame:
+    """Pair each node with the least other node of each of its buckets, as ``(leader, node)``."""
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.expr("count(1) size"))
+    followers = sparse_join(members, buckets.where("size > 1").drop("size"), ["bucket"])
+    return followers.where("node <> leader").select("leader", "node").distinct()
+
+
+def _with_texts(followers: Counted, texts: Counted) -> DataFrame:
+    own = skew_join(followers, texts.select("node", "text"), ["node"])
+    leaders = texts.select("node AS leader", "text AS other_text")
+    return skew_join(Counted(own, followers.rows), leaders, ["leader"])
 
 
 def _connect(links: DataFrame) -> Counted:
@@ -143,28 +148,22 @@ def _in_mixed_groups(followers: DataFrame) -> Counted:
     """Keep the groups that span several components, and add each one's ``largest``."""
     followers = stored(followers)
     groups = followers.df.groupBy("leader", "component").count().groupBy("leader")
-    groups = groups.agg(
-        F.max_by("component", "count").alias("largest"), F.count("*").alias("parts")
-    )
+    groups = groups.agg(F.expr("max_by(component, count) AS largest"), F.expr("count(1) AS parts"))
     return stored(skew_join(followers, groups.where("parts > 1").drop("parts"), ["leader"]))
 
 
-def _able_to_link(followers: Counted, texts: Counted, test: JaccardTest) -> DataFrame:
-    """Keep the followers that share enough shingles with other components to link to one.
+def _able_to_link(texts: DataFrame, test: JaccardTest) -> DataFrame:
+    """Return the nodes that share enough shingles with other components to link to one.
 
     Of two linked nodes, the one with fewer private shingles is ``tight``: it would still pass the
     threshold with twice as many.
     """
-    nodes = followers.df.select("node", "component").distinct()
-    nodes = stored(skew_join(texts, nodes, ["node"])).df
-    private = test.private_counts(
-        nodes.drop("n_shingles"), nodes.agg(F.sum("n_shingles")).first()[0]
-    )
-    sized = nodes.select("node", "n_shingles").join(private, "node", "left").fillna(0)
+    total = texts.agg(F.sum("n_shingles")).first()[0]
+    private = test.private_counts(texts.drop("n_shingles"), total)
+    sized = texts.select("node", "n_shingles").join(private, "node", "left").fillna(0)
     size, own = F.col("n_shingles"), F.col("private")
     able = sized.where(test.holds(size - own, size))
-    able = able.select("node", "n_shingles", test.holds(size - own, size + own).alias("tight"))
-    return skew_join(followers, able, ["node"]).drop("largest")
+    return able.select("node", "n_shingles", test.holds(size - own, size + own).alias("tight"))
 
 
 def _tiles(followers: DataFrame) -> DataFrame:
@@ -173,9 +172,8 @@ def _tiles(followers: DataFrame) -> DataFrame:
     The probes of a group are its nodes outside the largest component. Tight probes must meet all
     of the group, and other probes only its tight nodes.
     """
-    probes = followers.where("component <> largest").selectExpr(
-        "*", "true AS probe", "tight AS lane"
-    )
+    outside = followers.where("component <> largest")
+    probes = outside.selectExpr("*", "true AS probe", "tight AS lane")
     lanes = "explode(IF(tight, array(true, false), array(true))) AS lane"
     sides = probes.union(followers.selectExpr("*", "false AS probe", lanes))
 

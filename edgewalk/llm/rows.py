@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.plans.lookup import sparse_join
 from edgewalk.plans.skew import skew_join
 
 # Array code sees about this much input at a time, which keeps its temporaries in the CPU's cache.
@@ -82,9 +83,9 @@ def row_key() -> Column:
 
 def join_rows(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
     """Join ``docs`` to ``marks``, whose ``row`` column holds values of :func:`row_key`."""
-    key = unused_name()
+    key, join = unused_name(), sparse_join if how == "inner" else skew_join
     keyed = docs.withColumn(key, row_key())
-    return skew_join(keyed, marks.withColumnRenamed("row", key), [key], how).drop(key)
+    return join(keyed, marks.withColumnRenamed("row", key), [key], how).drop(key)
 
 
 def bounded_sample(table: Counted, key: str, max_rows: int) -> DataFrame:
