@@ -70,15 +70,13 @@ class BoostedTrees:
         """Rescale the log-odds to fit rows that the trees have not seen (Platt, 1999)."""
         design = np.stack([self._margins(features), np.ones(len(labels))])
         positives = labels.sum()
-        targets = np.where(
-            labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2)
-        )
+        negatives = len(labels) - positives
+        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
 
         def loss(line: np.ndarray) -> tuple[float, np.ndarray]:
             odds = line @ design
-            return np.mean(np.logaddexp(0, odds) - targets * odds), (
-                design * (sigmoid(odds) - targets)
-            ).mean(axis=1)
+            gradient = (design * (sigmoid(odds) - targets)).mean(axis=1)
+            return np.mean(np.logaddexp(0, odds) - targets * odds), gradient
 
         return replace(self, calibration=tuple(minimize(loss, np.array([1.0, 0.0]))))
 
@@ -99,14 +97,14 @@ def _split_gains(
     leaf: np.ndarray, bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray
 ) -> np.ndarray:
     """Score the splits of all current leaves after each bin of one feature."""
-    shape = leaf.max() + 1, bins.max() + 1
-    pull, weight = (
-        np.bincount(
-            leaf * shape[1] + bins, values, shape[0] * shape[1]
-        ).reshape(shape).cumsum(axis=1)
-        for values in (residuals, curvatures)
-    )
-    sides = (pull, weight), (pull[:, -1:] - pull, weight[:, -1:] - weight)
-    return sum(
-        (np.square(pulled) / (weighed + _LEAF_PENALTY)).sum(axis=0) for pulled, weighed in sides
-    )
+    leaves, width = leaf.max() + 1, bins.max() + 1
+    cells = leaf * width + bins
+
+    def running_totals(values: np.ndarray) -> np.ndarray:
+        return np.bincount(cells, values, leaves * width).reshape(leaves, width).cumsum(axis=1)
+
+    def score(pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return (np.square(pull) / (weight + _LEAF_PENALTY)).sum(axis=0)
+
+    pull, weight = running_totals(residuals), running_totals(curvatures)
+    return score(pull, weight) + score(pull[:, -1:] - pull, weight[:, -1:] - weight)

@@ -116,13 +116,9 @@ class Winnower:
             return list_array(words.hashes[places[inside]].view(np.int64), inside.sum(axis=1))
 
         steps = np.arange(self.window - self.gram)
+        before, after = context(-1 - steps), context(self.gram + steps)
         marks = pa.StructArray.from_arrays(
-            [
-                hashes.view(np.int64),
-                positions - first,
-                context(-1 - steps),
-                context(self.gram + steps),
-            ],
+            [hashes.view(np.int64), positions - first, before, after],
             ["fingerprint", "position", "before", "after"],
         )
         return [words.counts, list_array(marks, np.bincount(owners, minlength=len(words.counts)))]
@@ -203,6 +199,5 @@ def _words_covered(spans: Column) -> Column:
         total = state["total"] + reach - F.greatest(state["reach"], span["start"])
         return F.struct(total.alias("total"), reach.alias("reach"))
 
-    return F.aggregate(
-        F.sort_array(spans), F.expr("struct(0L AS total, 0L AS reach)"), add
-    )["total"]
+    nothing = F.expr("struct(0L AS total, 0L AS reach)")
+    return F.aggregate(F.sort_array(spans), nothing, add)["total"]

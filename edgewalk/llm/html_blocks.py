@@ -98,12 +98,10 @@ class Page:
             self._read(" " if tag == "br" else "")
             return
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        unread = tag in _UNREAD_TAGS or "hidden" in values or _HIDING_STYLE.search(
-            values.get("style", "")
-        )
+        hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         if tag == "a":
             self._in_link = "href" in values
-        if unread and self._unread_from is None:
+        if (hidden or tag in _UNREAD_TAGS) and self._unread_from is None:
             self._unread_from = len(self._open)
         if tag in _BLOCK_TAGS or self._unread_from is not None:
             path = self._open[-1][1]

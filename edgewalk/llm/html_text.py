@@ -3,7 +3,7 @@
 Blocks of an article share a few root-to-leaf tag paths, and hold long, punctuated text. So text
 length and punctuation are added up per path, in total and per block. These four features are
 smoothed over neighbouring paths, which lets an article's headings, lists and tables count with its
-paragraphs. Their geometric mean is then held against a share of the page's best.
+prose. Their geometric mean is then held against a share of the page's best.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from edgewalk.llm.html_blocks import HEADINGS, Page, Path
 from edgewalk.llm.rows import add_columns
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright footer gdpr login masthead menu "
@@ -41,6 +41,7 @@ class _Role(NamedTuple):
     furniture: bool = False
     in_header: bool = False
     in_article: bool = False
+    in_form: bool = False
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -87,13 +88,15 @@ def _roles(paths: list[Path]) -> list[_Role]:
             words |= set() if own & _QUALIFIERS else own
         furniture = outer.furniture or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
         in_header = outer.in_header or tag == "header" or "header" in words
-        in_article = outer.in_article or not _ARTICLE_NAMES.isdisjoint([tag, *names.split()])
-        roles.append(_Role(furniture, in_header, in_article))
+        is_article = not _ARTICLE_NAMES.isdisjoint([tag, *names.split()])
+        # Some sites wrap a whole page in a form, article and all.
+        in_form = (outer.in_form or tag == "form") and not is_article
+        roles.append(_Role(furniture, in_header, outer.in_article or is_article, in_form))
     return roles
 
 
 def _may_be_content(path: Path, role: _Role, mostly_links: bool) -> bool:
-    if role.furniture:
+    if role.furniture or role.in_form:
         return False
     if role.in_article and (path.tag in HEADINGS or (path.tag == "p" and not role.in_header)):
         return True

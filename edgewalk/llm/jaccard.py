@@ -81,9 +81,8 @@ class JaccardTest:
                 sets = self.minhash.shingle_sets(rows.field("text"))
                 sizes = list(map(len, sets))
                 owners = [np.repeat(rows.field(name).to_numpy(), sizes) for name in _HOLDING[1:]]
-                holdings = _collapse_shared(
-                    np.stack([np.concatenate(sets).view(np.int64), *owners])
-                )
+                shingles = np.concatenate(sets).view(np.int64)
+                holdings = _collapse_shared(np.stack([shingles, *owners]))
                 part = holdings[0] % parts
                 used, counts = np.unique(part, return_counts=True)
                 lists = [list_array(column, counts) for column in holdings[:, np.argsort(part)]]
@@ -95,12 +94,12 @@ class JaccardTest:
         sets = self.minhash.shingle_sets(tile["text"].combine_chunks())
         sizes = np.array(list(map(len, sets)))
         shared = _intersection_sizes(sets[:probes], sets[probes:])
-        rows, columns = np.nonzero(
-            self.holds(shared, sizes[:probes, None] + sizes[probes:] - shared)
-        )
+        unions = sizes[:probes, None] + sizes[probes:] - shared
+        rows, columns = np.nonzero(self.holds(shared, unions))
         components, places = np.unique(tile["component"].to_numpy(), return_inverse=True)
         roots = components[_roots(len(components), places[rows], places[probes + columns])]
-        return pa.table({"src": components[components != roots], "dst": roots[components != roots]})
+        linked = components != roots
+        return pa.table({"src": components[linked], "dst": roots[linked]})
 
 
 def _collapse_shared(holdings: np.ndarray) -> np.ndarray:
@@ -108,9 +107,8 @@ def _collapse_shared(holdings: np.ndarray) -> np.ndarray:
     holdings = holdings[:, np.argsort(holdings[0])]
     starts, components = run_starts(holdings[0]), holdings[2]
     holders = np.diff(starts, append=holdings.shape[1])
-    least, greatest = (
-        np.minimum.reduceat(components, starts), np.maximum.reduceat(components, starts)
-    )
+    least = np.minimum.reduceat(components, starts)
+    greatest = np.maximum.reduceat(components, starts)
     shared = (least != greatest) | (least == _SHARED) | (holders > _MAX_PRIVATE_HOLDERS)
     kept = np.repeat(~shared, holders)
     kept[starts[shared]] = True
@@ -121,9 +119,8 @@ def _collapse_shared(holdings: np.ndarray) -> np.ndarray:
 def _count_private(part: pa.Table) -> pa.Table:
     columns = [part[name].combine_chunks().flatten().to_numpy() for name in _HOLDING]
     holders = _collapse_shared(np.stack(columns))[1]
-    return pa.table(
-        list(np.unique(holders[holders != _SHARED], return_counts=True)), ["node", "private"]
-    )
+    nodes, counts = np.unique(holders[holders != _SHARED], return_counts=True)
+    return pa.table({"node": nodes, "private": counts})
 
 
 def _intersection_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:

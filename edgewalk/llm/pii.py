@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from edgewalk.llm.rows import add_columns, bounded_sample, stored
 
 # One text in this many is kept from the trees, to calibrate them and set the thresholds.
 _CALIBRATION_FOLDS = 4
+_CANDIDATES_PER_BLOCK = 8192
 _CANDIDATES = "candidates ARRAY<STRUCT<kind: STRING, features: ARRAY<FLOAT>, label: BOOLEAN>>"
 _FINDINGS = (
     "pii ARRAY<STRUCT<kind: STRING, start: INT, end: INT, base: BOOLEAN, probability: DOUBLE>>"
@@ -47,12 +49,8 @@ class PiiModel:
         ``precision`` on held-out candidates. Null texts and lists count as empty. Too few
         candidates to fit and calibrate on raise ``ValueError``.
         """
-        labelled = add_columns(
-            annotated.select("text", "spans"), F.struct("text", "spans"), _label, _CANDIDATES
-        )
-        candidates = stored(
-            labelled.select(F.xxhash64("text").alias("origin"), F.inline("candidates"))
-        )
+        labelled = add_columns(annotated, F.struct("text", "spans"), _label, _CANDIDATES)
+        candidates = stored(labelled.selectExpr("xxhash64(text) AS origin", "inline(candidates)"))
         table = bounded_sample(candidates, "origin", max_rows).toArrow()
         held_out = table["origin"].to_numpy() % _CALIBRATION_FOLDS == 0
         if held_out.all() or not held_out.any():
@@ -63,11 +61,11 @@ class PiiModel:
         trees = BoostedTrees.fit(features[~held_out], labels[~held_out])
         trees = trees.calibrated(features[held_out], labels[held_out])
         scores = trees.probabilities(features)
-        rows = {kind: held_out & (kinds == kind) for kind in KINDS}
-        return cls(
-            trees,
-            {kind: _threshold(scores[own], labels[own], precision) for kind, own in rows.items()},
-        )
+        thresholds = {}
+        for kind in KINDS:
+            rows = held_out & (kinds == kind)
+            thresholds[kind] = _threshold(scores[rows], labels[rows], precision)
+        return cls(trees, thresholds)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``pii``, an array of ``(kind, start, end, base, probability)``.
@@ -99,10 +97,11 @@ class PiiModel:
 
     def _find(self, texts: list[str]) -> list[list[tuple]]:
         proposals = list(map(propose, texts))
-        features = [
+        features = (
             describe(text, span) for text, (_, spans) in zip(texts, proposals) for span in spans
-        ]
-        scores = iter(self.trees.probabilities(np.array(features, np.float32)) if features else ())
+        )
+        blocks = (np.array(rows, np.float32) for rows in batched(features, _CANDIDATES_PER_BLOCK))
+        scores = chain.from_iterable(map(self.trees.probabilities, blocks))
         found = []
         for text, (base, candidates) in zip(texts, proposals):
             likely = [
@@ -117,17 +116,12 @@ class PiiModel:
 
 
 def _label(rows: pa.StructArray) -> list[list]:
-    labelled = []
-    for row in rows.to_pylist():
-        truth = {Span(*map(span.get, Span._fields)) for span in row["spans"] or () if span}
-        candidates = propose(row["text"] or "")[1]
-        labelled.append(
-            [
-                (span.kind, list(map(float, describe(row["text"], span))), span in truth)
-                for span in candidates
-            ]
-        )
-    return [labelled]
+    def examples(text: str, spans: list[dict]) -> Iterable[tuple]:
+        truth = {Span(*map(span.get, Span._fields)) for span in spans if span}
+        for span in propose(text)[1]:
+            yield span.kind, list(map(float, describe(text, span))), span in truth
+
+    return [[list(examples(row["text"] or "", row["spans"] or [])) for row in rows.to_pylist()]]
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:

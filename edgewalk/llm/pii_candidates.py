@@ -13,13 +13,9 @@ KINDS = (*BASE_KINDS, "ssn", "iban")
 
 # Formats that are always redacted once they pass their check. The look-behinds change no match,
 # but keep a long run of letters or digits from being scanned again from each of its characters.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _BASE_PATTERNS = (
-    (
-        "email",
-        regex.compile(
-            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-        ),
-    ),
+    ("email", regex.compile(_EMAIL)),
     ("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")),
     ("card", re.compile(r"[0-9](?:[ -]?[0-9])++")),
     ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]")),
@@ -89,9 +85,8 @@ def describe(text: str, span: Span) -> list[float]:
     """Return the features of a candidate: its kind, its format, and the text around it."""
     kind, start, end = span
     value = text[start:end]
-    before, after = (
-        text[max(start - _CONTEXT_CHARACTERS, 0) : start], text[end : end + _CONTEXT_CHARACTERS]
-    )
+    before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
+    after = text[end : end + _CONTEXT_CHARACTERS]
     runs = _DIGIT_RUN.findall(value)
     digits = "".join(runs)
     return [

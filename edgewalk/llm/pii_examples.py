@@ -107,23 +107,19 @@ def example_annotations(spark: SparkSession, count: int = 8000, seed: int = 0) -
 def _example(chance: random.Random) -> tuple[str, list[Span]]:
     kind = chance.choice(KINDS)
     layouts = chance.choices([_DISTINCT[kind], _AMBIGUOUS[kind], _HARMLESS], [3, 2, 1])[0]
-    introductions = chance.choices(
-        [_INTRODUCTIONS[kind], ("",), _HARMLESS_INTRODUCTIONS], [2, 2, 1]
-    )[0]
-    value = "".join(
-        chance.choice(_WILDCARDS.get(symbol, symbol)) for symbol in chance.choice(layouts)
-    )
+    openings = [_INTRODUCTIONS[kind], ("",), _HARMLESS_INTRODUCTIONS]
+    introductions = chance.choices(openings, [2, 2, 1])[0]
+    layout = chance.choice(layouts)
+    value = "".join(chance.choice(_WILDCARDS.get(symbol, symbol)) for symbol in layout)
     if layouts is _DISTINCT[kind]:
-        value, personal = (
-            _with_check_digits(kind, value), introductions is not _HARMLESS_INTRODUCTIONS
-        )
+        value = _with_check_digits(kind, value)
+        personal = introductions is not _HARMLESS_INTRODUCTIONS
     else:
         personal = layouts is _AMBIGUOUS[kind] and introductions is _INTRODUCTIONS[kind]
 
     before = " ".join([*_filler(chance), *chance.choice(introductions).split(), ""])
-    after = chance.choice(
-        ["", "", ".", ",", f" {chance.randrange(1, 13)}/{chance.randrange(20, 40)}"]
-    )
+    date = f" {chance.randrange(1, 13)}/{chance.randrange(20, 40)}"
+    after = chance.choice(["", "", ".", ",", date])
     spans = [Span(kind, len(before), len(before) + len(value))] if personal else []
     return " ".join([before + value + after, *_filler(chance)]), spans
 

@@ -109,9 +109,8 @@ class MaskedModel:
         counts = map_texts(docs, _count_tokens, "token BIGINT, count BIGINT")
         counts = stored(counts.groupBy("token").agg(F.sum("count").alias("count"))).df
         cutoff = _frequent_above(counts, frequent_tokens)
-        frequent = counts.where(F.col("count") > cutoff).toArrow().sort_by(
-            [("count", "descending"), ("token", "ascending")]
-        )
+        frequent = counts.where(F.col("count") > cutoff).toArrow()
+        frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
         rare = stored(counts.where(F.col("count") <= cutoff))
         rare_weight = (rare.df.agg(F.sum("count")).first()[0] or 0) + rare.rows + 1
         lexicon = _Lexicon(frequent["token"].to_numpy(), frequent["count"].to_numpy(), rare_weight)
@@ -122,9 +121,8 @@ class MaskedModel:
         for stage in range(epochs * merges):
             portion = docs.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == stage % merges)
             train = partial(_train, shared, parameters, mask_rate, seed + stage)
-            parameters = _average(
-                map_texts(portion, train, "examples BIGINT, parameters ARRAY<FLOAT>"), parameters
-            )
+            copies = map_texts(portion, train, "examples BIGINT, parameters ARRAY<FLOAT>")
+            parameters = _average(copies, parameters)
         return cls(lexicon, rare, parameters)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -137,21 +135,17 @@ class MaskedModel:
         """
         lexicon = docs.sparkSession.sparkContext.broadcast(self.lexicon)
         schema = "n_tokens BIGINT, partial DOUBLE, rare ARRAY<BIGINT>"
-        scored = add_columns(
-            docs.select("doc_id", "text"), "text", partial(_score, lexicon, self.parameters), schema
-        )
+        score = partial(_score, lexicon, self.parameters)
+        scored = add_columns(docs.select("doc_id", "text"), "text", score, schema)
         scored = stored(scored.drop("text").withColumn("row", F.monotonically_increasing_id())).df
 
-        counted = skew_join(
-            scored.select("row", F.explode("rare").alias("token")), self.rare, ["token"]
-        )
+        counted = skew_join(scored.selectExpr("row", "explode(rare) token"), self.rare, ["token"])
         seen = counted.groupBy("row").agg(F.sum(F.log1p("count")).alias("log_weight"))
         total = scored.join(seen, "row", "left").selectExpr(
             "doc_id", "n_tokens", "partial + coalesce(log_weight, 0) AS log_likelihood"
         )
-        return total.withColumn(
-            "pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-        )
+        perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+        return total.withColumn("pseudo_perplexity", perplexity)
 
 
 def _tokenize(texts: pa.Array) -> Tokens:
@@ -205,9 +199,8 @@ def _train(
         # Draws come from the data, so a task that is run again masks the same positions.
         draws = mix((tokens.hashes + (tokens.starts << 20) + seed).view(np.uint64)) / 2.0**64
         masked = np.flatnonzero(draws < mask_rate)
-        masked, ranks = (
-            masked[np.argsort(draws[masked])], lexicon.value.index.get_indexer(tokens.hashes)
-        )
+        masked = masked[np.argsort(draws[masked])]
+        ranks = lexicon.value.index.get_indexer(tokens.hashes)
         for windows, targets in _examples(lexicon.value, tokens, ranks, masked, _TOKENS_PER_STEP):
             optimizer.step(_NETWORK.gradient(optimizer.parameters, windows, targets))
         examples += len(masked)
@@ -218,9 +211,8 @@ def _train(
 def _average(copies: DataFrame, otherwise: np.ndarray) -> np.ndarray:
     """Average trained copies of the parameters, weighted by their numbers of examples."""
     values = copies.select("examples", F.posexplode("parameters").alias("place", "value"))
-    means = values.groupBy("place").agg(
-        F.expr("FLOAT(sum(value * examples) / sum(examples)) AS mean")
-    ).toArrow()
+    mean = F.expr("FLOAT(sum(value * examples) / sum(examples)) AS mean")
+    means = values.groupBy("place").agg(mean).toArrow()
     return means.sort_by("place")["mean"].to_numpy() if len(means) else otherwise
 
 
@@ -234,8 +226,5 @@ def _score(shared: Broadcast, parameters: np.ndarray, texts: pa.Array) -> list:
     )
     totals = np.bincount(owners, of_class + lexicon.log_shares[ranks], len(texts))
     rare = ranks < 0
-    return [
-        tokens.counts,
-        totals,
-        list_array(tokens.hashes[rare], np.bincount(owners[rare], minlength=len(texts))),
-    ]
+    listed = list_array(tokens.hashes[rare], np.bincount(owners[rare], minlength=len(texts)))
+    return [tokens.counts, totals, listed]

@@ -48,9 +48,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how much of each document is copied from the benchmark, and from which items."""
-    report = benchmark_overlap(
-        *(read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    )
+    benchmark = read_table(spark, folder, "benchmark")
+    report = benchmark_overlap(read_table(spark, folder, "documents"), benchmark)
     return report.select(
         "doc_id",
         "n_words",
@@ -96,7 +95,8 @@ def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the bytes."""
-    return multilingual_codec().round_trip(read_table(spark, folder, "documents")).select(
+    coded = multilingual_codec().round_trip(read_table(spark, folder, "documents"))
+    return coded.select(
         "doc_id",
         _count(F.col("token_ids")).alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
@@ -106,9 +106,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """Fit the quality classifier to the labelled documents of a corpus."""
-    return QualityModel.fit(
-        read_table(spark, folder, "documents"), grade_labels(read_table(spark, folder, "labels"))
-    )
+    ratings = grade_labels(read_table(spark, folder, "labels"))
+    return QualityModel.fit(read_table(spark, folder, "documents"), ratings)
 
 
 def pii_model(spark: SparkSession) -> PiiModel:

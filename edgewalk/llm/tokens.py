@@ -120,7 +120,6 @@ def _hash_tokens(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nda
         hashes[unfinished] = mix(hashes[unfinished] ^ chunk)
         unfinished = np.flatnonzero(lengths > offset + 8)
     for index in unfinished:
-        hashes[index] = xxhash.xxh3_64_intdigest(
-            data[starts[index] : starts[index] + lengths[index]]
-        )
+        start = starts[index]
+        hashes[index] = xxhash.xxh3_64_intdigest(data[start : start + lengths[index]])
     return hashes

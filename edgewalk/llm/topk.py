@@ -126,16 +126,13 @@ class PivotIndex:
         while visited < len(self._annuli):
             floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
             wave = F.inline(F.slice("route", visited + 1, horizon - visited))
-            stops = routed.join(floors, "query_id", "left").select(
-                "query_id", "vector", "floor", wave
-            )
+            stops = routed.join(floors, "query_id", "left").select("*", wave).drop("route")
             probes = stored(stops.where("floor IS NULL OR ceiling >= floor").drop("ceiling"))
             if not probes.rows:
                 break
             found = best.drop("rank").unionByName(self._visit(probes.df, k, schema))
-            best = stored(
-                found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}")
-            ).df
+            ranked = found.withColumn("rank", F.row_number().over(order))
+            best = stored(ranked.where(F.col("rank") <= k)).df
             visited, horizon = horizon, horizon * _WAVE_GROWTH
         return best.select("query_id", "rank", "vec_id", "score")
 
@@ -172,9 +169,8 @@ def _is_integral(df: DataFrame, column: str) -> bool:
 
 def _usable(rows: DataFrame) -> DataFrame:
     element = "BIGINT" if _is_integral(rows, "embedding") else "DOUBLE"
-    rows = rows.selectExpr(
-        "BIGINT(vec_id) AS vec_id", f"CAST(embedding AS ARRAY<{element}>) vector"
-    )
+    vector = F.col("embedding").cast(f"ARRAY<{element}>").alias("vector")
+    rows = rows.select(F.col("vec_id").cast("bigint"), vector)
     finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
     return rows.where(finite).dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
 

@@ -81,9 +81,8 @@ def look_up(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     ]
     tests = {trigram: f"bit_get(bits{n // 64}, {n % 64}) = 1" for n, trigram in enumerate(trigrams)}
     flags = [F.expr(query.to_sql(tests)).alias(name) for name, query in queries.items()]
-    return postings.groupBy("doc_key").agg(*words).select("doc_key", *flags).where(
-        " OR ".join(queries)
-    )
+    answers = postings.groupBy("doc_key").agg(*words).select("doc_key", *flags)
+    return answers.where(" OR ".join(queries))
 
 
 def _analyse(sequence: Iterable[tuple]) -> tuple[set[str] | None, Query | None]:

@@ -56,11 +56,13 @@ class WindowNetwork:
         errors[targets, np.arange(len(targets))] -= 1 / len(targets)
         at_hidden = (output.T @ errors) * (hidden > 0)
         cells = windows[:, :, None] * self.embedding + np.arange(self.embedding)
-        vectors = np.bincount(
-            cells.ravel(), (at_hidden.T @ mixer).ravel(), self.symbols * self.embedding
-        )
-        layers = vectors, at_hidden @ inputs, at_hidden.sum(axis=1), errors @ hidden.T, errors.sum(
-            axis=1
+        at_inputs = at_hidden.T @ mixer
+        layers = (
+            np.bincount(cells.ravel(), at_inputs.ravel(), self.symbols * self.embedding),
+            at_hidden @ inputs,
+            at_hidden.sum(axis=1),
+            errors @ hidden.T,
+            errors.sum(axis=1),
         )
         return np.concatenate([layer.ravel() for layer in layers], dtype=parameters.dtype)
 
@@ -97,9 +99,8 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray):
         self.parameters = parameters.copy()
-        self._mean, self._square, self._steps = (
-            np.zeros_like(parameters), np.zeros_like(parameters), 0
-        )
+        self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self._steps = 0
 
     def step(self, gradient: np.ndarray) -> None:
         """Move against ``gradient``."""
@@ -108,7 +109,5 @@ class Adam:
         gradient = gradient + 1e-15
         self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
         self._square += (1 - _SCALE_MEMORY) * (np.square(gradient) - self._square)
-        rate = _LEARNING_RATE * math.sqrt(
-            1 - _SCALE_MEMORY**self._steps
-        ) / (1 - _MOMENTUM**self._steps)
-        self.parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        unbiasing = math.sqrt(1 - _SCALE_MEMORY**self._steps) / (1 - _MOMENTUM**self._steps)
+        self.parameters -= _LEARNING_RATE * unbiasing * self._mean / (np.sqrt(self._square) + 1e-8)

@@ -57,9 +57,10 @@ REMARK = "<p>I have lived here for years, and I must say, with respect, that thi
             "<text>no</text></svg> one</div>",
             ["unclosed line", "next one"],
         ),
+        (f"<form><article>{STORY}</article><p>{FIRST}</form>", LINES),
         (f"<nav>{MENU}</nav><footer>Only furniture.</footer>", []),
     ],
-    ids="semantic unnamed table comments inserts lists sections short escapes broken empty".split(),
+    ids="named unnamed table comments inserts lists parts short escapes broken form empty".split(),
 )
 def test_layouts(html, expected):
     assert main_text(html) == "\n".join(expected)
