@@ -71,18 +71,16 @@ class EdgeImport:
         rows = delivered.withColumn("recorded", F.lit(False))
         if self._ledger.exists():
             files = materialize(delivered.select("file_name").distinct())
-            known = matching_rows(
-                self._ledger.read_unmerged(), files
-            ).withColumn("recorded", F.lit(True))
+            known = matching_rows(self._ledger.read_unmerged(), files)
+            known = known.withColumn("recorded", F.lit(True))
             rows = rows.unionByName(known, allowMissingColumns=True)
         versions = Window.partitionBy(*_LINE).orderBy(F.desc("recorded"))
         compared = rows.withColumn("other_hash", F.lag("text_hash").over(versions))
         unlike = compared.where("NOT recorded AND other_hash IS DISTINCT FROM text_hash")
         new, (count, changed) = ScratchTable().write(unlike, "true", "other_hash IS NOT NULL")
         if changed:
-            raise ChangedLineError(
-                *new.where("other_hash IS NOT NULL").select(*_LINE).orderBy(*_LINE).first()
-            )
+            first = new.where("other_hash IS NOT NULL").orderBy(*_LINE).first()
+            raise ChangedLineError(first.file_name, first.line_no)
         return Counted(new, count)
 
 

@@ -57,14 +57,12 @@ def predict_topics(
     # At least two waves are used, to cover odd and even hop counts.
     options = f"explode(sequence(0, least(wave, {max(steps - 1, 0)}))) AS first_wave"
     trials = scores.where("NOT set_aside").selectExpr("*", options)
-    right = _leading_topics(trials, known.df.where(set_aside), ["first_wave"]).join(
-        known.df, ["vertex", "topic"]
-    )
+    guesses = _leading_topics(trials, known.df.where(set_aside), ["first_wave"])
+    right = guesses.join(known.df, ["vertex", "topic"])
     winner = right.groupBy("first_wave").count().orderBy(F.desc("count"), "first_wave").first()
 
-    best = _leading_topics(
-        scores.where(F.col("wave") >= (winner.first_wave if winner else 0)), targets
-    )
+    first_wave = winner.first_wave if winner else 0
+    best = _leading_topics(scores.where(F.col("wave") >= first_wave), targets)
     predicted = targets.select("vertex").join(best, "vertex", "left")
     return predicted.select("vertex", F.coalesce("topic", fallback).alias("predicted_topic"))
 

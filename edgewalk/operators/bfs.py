@@ -3,6 +3,8 @@
 ``dist`` is a vertex's fewest edges from the source. ``parent`` is the smallest vertex one level
 up that has an edge to it, so results do not depend on row order or partitioning. A source has a
 null parent and always has a row, even without edges. Vertices that are not reached have none.
+
+In place of ``edges``, a :func:`hop_graph` may be given, so that searches share its preparation.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgewalk.operators.edges import dedupe_edges, symmetrize
 from edgewalk.operators.results import nearest_by_hops
-from edgewalk.plans.adjacency import Adjacency
+from edgewalk.plans.adjacency import Adjacency, Edges
 from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
@@ -38,8 +40,10 @@ PATH_COUNTS = Rule(
 )
 
 
-def hop_graph(edges: DataFrame, *, directed: bool) -> Adjacency:
+def hop_graph(edges: Edges, *, directed: bool) -> Adjacency:
     """Prepare the distinct edges for searches that count hops."""
+    if isinstance(edges, Adjacency):
+        return edges.reused(directed=directed)
     pairs = edges.select("src", "dst")
     return Adjacency(dedupe_edges(pairs) if directed else symmetrize(pairs), symmetric=not directed)
 
@@ -61,13 +65,13 @@ def split_levels(labels: DataFrame) -> list[Counted]:
     return [Counted(table.where(F.col("dist") == dist), sizes[dist]) for dist in sorted(sizes)]
 
 
-def bfs_tree(edges: DataFrame, source: int | DataFrame, *, directed: bool = False) -> DataFrame:
+def bfs_tree(edges: Edges, source: int | DataFrame, *, directed: bool = False) -> DataFrame:
     """Build the parent tree of one source as ``(vertex, dist, parent)``."""
     return bfs_forest(edges, source, directed=directed)
 
 
 def bfs_forest(
-    edges: DataFrame, sources: Sources, *, directed: bool = False, with_root: bool = False
+    edges: Edges, sources: Sources, *, directed: bool = False, with_root: bool = False
 ) -> DataFrame:
     """Grow one forest from all sources, so that ``dist`` counts from the nearest of them.
 
@@ -79,7 +83,7 @@ def bfs_forest(
 
 
 def bfs_forests(
-    edges: DataFrame, sources: DataFrame, by: Sequence[str], *, directed: bool = False
+    edges: Edges, sources: DataFrame, by: Sequence[str], *, directed: bool = False
 ) -> DataFrame:
     """Grow an independent forest for each group of ``(*by, vertex)`` rows, all in one loop."""
     roots = as_roots(sources.select(*by, F.col("vertex").cast("bigint")).dropna())
@@ -87,14 +91,14 @@ def bfs_forests(
         return Search(graph, PARENTS, roots, by).run()
 
 
-def bfs_per_source(edges: DataFrame, sources: Sources, *, directed: bool = True) -> DataFrame:
+def bfs_per_source(edges: Edges, sources: Sources, *, directed: bool = True) -> DataFrame:
     """Build an independent tree for each source, as ``(source, vertex, dist, parent)``."""
     roots = separate_sources(edges.sparkSession, sources)
     return bfs_forests(edges, roots, ["source"], directed=directed)
 
 
 def bfs_nearest(
-    edges: DataFrame, sources: Sources, n: int = 20, *, directed: bool = False
+    edges: Edges, sources: Sources, n: int = 20, *, directed: bool = False
 ) -> DataFrame:
     """Return the first ``n`` forest rows by hop count and id, searching no deeper than needed."""
     with hop_graph(edges, directed=directed) as graph:
@@ -104,7 +108,7 @@ def bfs_nearest(
         return nearest_by_hops(search.labels(), n)
 
 
-def nearest_labelled(edges: DataFrame, labelled: DataFrame, *, directed: bool = False) -> DataFrame:
+def nearest_labelled(edges: Edges, labelled: DataFrame, *, directed: bool = False) -> DataFrame:
     """Give every vertex its ``nearest`` vertex in ``labelled``, and that vertex's other columns.
 
     ``labelled`` has one row per ``vertex`` and may be of any size. Ties go to the smallest id.
@@ -117,7 +121,7 @@ def nearest_labelled(edges: DataFrame, labelled: DataFrame, *, directed: bool =
     return skew_join(reached, payload, ["nearest"])
 
 
-def count_shortest_paths(edges: DataFrame, sources: Sources, *, directed: bool = True) -> DataFrame:
+def count_shortest_paths(edges: Edges, sources: Sources, *, directed: bool = True) -> DataFrame:
     """Count each vertex's tied parents and fewest-hop paths.
 
     ``n_paths`` is a double, because it grows exponentially with depth.

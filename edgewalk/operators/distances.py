@@ -3,6 +3,8 @@
 Each step relaxes the out-edges of all vertices that have just improved (Bellman, 1958), so the
 number of steps follows the edges on a shortest path rather than the number of vertices. Edges
 with a null, NaN or negative weight are ignored, and the lightest parallel edge counts.
+
+Where ``Edges`` are taken, a :func:`weighted_graph` will do, so that searches share its preparation.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from edgewalk.operators.edges import (
     symmetrize,
     vertices,
 )
-from edgewalk.plans.adjacency import Adjacency
+from edgewalk.plans.adjacency import Adjacency, Edges
 from edgewalk.plans.checkpoints import materialize
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
@@ -38,10 +40,12 @@ HOP_COUNTS = Rule({**DISTANCES.offer, "hops": "hops + 1"}, rank=["distance", "ho
 TWO_WAY_DISTANCES = replace(DISTANCES, where="outbound = forward")
 
 
-def weighted_graph(edges: DataFrame, *, directed: bool = True) -> Adjacency:
+def weighted_graph(edges: Edges, *, directed: bool = True) -> Adjacency:
     """Prepare the lightest passable edges for searches that add up weights."""
-    passable = passable_edges(edges)
-    return Adjacency(dedupe_edges(passable) if directed else symmetrize(passable))
+    if isinstance(edges, Adjacency):
+        return edges.reused(directed=directed)
+    prepare = dedupe_edges if directed else symmetrize
+    return Adjacency(prepare(passable_edges(edges)), symmetric=not directed)
 
 
 def two_way_graph(edges: DataFrame) -> Adjacency:
@@ -56,7 +60,7 @@ def as_origins(sources: DataFrame) -> DataFrame:
 
 
 def shortest_distances(
-    edges: DataFrame,
+    edges: Edges,
     source: Sources,
     *,
     directed: bool = True,
@@ -78,7 +82,8 @@ def shortest_distances(
     """
     if settle_limit is not None and settle_limit < 1:
         raise ValueError(f"settle_limit must be at least 1, not {settle_limit}")
-    listed = vertices(edges, dense=True) if dense else vertices(nonnegative_edges(edges))
+    rows = edges.edges if isinstance(edges, Adjacency) else edges
+    listed = vertices(rows, dense=True) if dense else vertices(nonnegative_edges(rows))
     with weighted_graph(edges, directed=directed) as graph:
         search = Search(graph, DISTANCES, as_origins(source_table(edges.sparkSession, source)))
         if not search.active:
@@ -108,7 +113,7 @@ def _settle(graph: Adjacency, search: Search, limit: int) -> DataFrame:
     return DISTANCES.best(offers.union(settled.df).union(origins), ["vertex"])
 
 
-def shortest_path_tree(edges: DataFrame, source: Sources) -> DataFrame:
+def shortest_path_tree(edges: Edges, source: Sources) -> DataFrame:
     """Return ``(vertex, distance, hops, parent)`` for every vertex that ``source`` reaches.
 
     Among paths of the least weight, the fewest edges win, then the smallest parent.
@@ -118,7 +123,7 @@ def shortest_path_tree(edges: DataFrame, source: Sources) -> DataFrame:
         return Search(graph, PREDECESSORS, origins).run()
 
 
-def shortest_path_trees(edges: DataFrame, sources: Sources) -> DataFrame:
+def shortest_path_trees(edges: Edges, sources: Sources) -> DataFrame:
     """Build an independent :func:`shortest_path_tree` per source, with ``source`` in front."""
     origins = as_origins(separate_sources(edges.sparkSession, sources))
     with weighted_graph(edges) as graph:
@@ -126,7 +131,7 @@ def shortest_path_trees(edges: DataFrame, sources: Sources) -> DataFrame:
 
 
 def distances_per_source(
-    edges: DataFrame, sources: Sources, *, radius: float | None = None
+    edges: Edges, sources: Sources, *, radius: float | None = None
 ) -> DataFrame:
     """Return ``(source, vertex, distance)`` for each pair with a path, up to ``radius`` if set."""
     rule = DISTANCES
@@ -139,14 +144,14 @@ def distances_per_source(
         return Search(graph, rule, origins, ["source"]).run()
 
 
-def nearest_source_distances(edges: DataFrame, sources: Sources) -> DataFrame:
+def nearest_source_distances(edges: Edges, sources: Sources) -> DataFrame:
     """Give each reached vertex the source that reaches it most cheaply, the smallest on a tie."""
     origins = as_origins(separate_sources(edges.sparkSession, sources))
     with weighted_graph(edges) as graph:
         return Search(graph, NEAREST_SOURCE, origins).run().select("vertex", "source", "distance")
 
 
-def hop_limited_distances(edges: DataFrame, source: Sources, max_hops: int) -> DataFrame:
+def hop_limited_distances(edges: Edges, source: Sources, max_hops: int) -> DataFrame:
     """Return ``(vertex, distance, hops)`` of the lightest paths with at most ``max_hops`` edges."""
     if max_hops < 0:
         raise ValueError(f"max_hops must be at least 0, not {max_hops}")
@@ -155,7 +160,7 @@ def hop_limited_distances(edges: DataFrame, source: Sources, max_hops: int) -> D
         return Search(graph, HOP_COUNTS, origins).run(max_hops)
 
 
-def bottlenecks(edges: DataFrame, source: Sources) -> DataFrame:
+def bottlenecks(edges: Edges, source: Sources) -> DataFrame:
     """Return ``(vertex, bottleneck)``: the least that the heaviest edge of a path there can weigh.
 
     This is the range that a vehicle needs if it can refuel at every vertex.
@@ -166,7 +171,7 @@ def bottlenecks(edges: DataFrame, source: Sources) -> DataFrame:
         return Search(graph, rule, origins).run()
 
 
-def hop_weight_tradeoffs(edges: DataFrame, source: Sources) -> DataFrame:
+def hop_weight_tradeoffs(edges: Edges, source: Sources) -> DataFrame:
     """Set each vertex's lightest path beside the lightest of its paths with the fewest edges.
 
     Returns ``(vertex, distance, hops, direct_distance, direct_hops)``, which shows how much is

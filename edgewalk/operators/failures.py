@@ -30,11 +30,7 @@ def failure_points(edges: DataFrame) -> DataFrame:
 
     ends = label_ends(pairs, tree.df.selectExpr("vertex", "(parent, first) AS place"), "place")
     across = ends.where("NOT (src_place.parent <=> dst OR dst_place.parent <=> src)")
-    across = materialize(
-        across.selectExpr(
-            "src", "dst", "src_place.first AS src_first", "dst_place.first AS dst_first"
-        )
-    ).df
+    across = materialize(across).df
     branches = _branches(tree, across)
 
     bridges = branches.df.where("low >= first AND high < first + size").selectExpr(
@@ -64,7 +60,7 @@ def _branches(tree: Counted, across: DataFrame) -> Counted:
     non-tree edges. It ``escapes`` if they reach past its parent's subtree. ``total`` is the size of
     its component.
     """
-    seen = across.selectExpr("stack(2, src, dst_first, dst, src_first) AS (vertex, first)")
+    seen = across.selectExpr("stack(2, src, dst_place.first, dst, src_place.first) (vertex, first)")
     spans = seen.union(tree.df.select("vertex", "first")).groupBy("vertex")
     spans = spans.agg(F.min("first").alias("low"), F.max("first").alias("high"))
     spans = fold_subtrees(tree.df.join(spans, "vertex"), {"low": "min", "high": "max"})
@@ -85,14 +81,11 @@ def _cut_vertices(branches: Counted, across: DataFrame) -> DataFrame:
     """Group tree edges into blocks; each block below a vertex is a piece that its loss cuts off."""
     # In a breadth-first forest no other edge joins a vertex to its ancestor, so each closes a cycle
     # through the tree edges above both of its ends.
-    links = across.select("src", "dst").union(
-        branches.df.where("escapes").select("vertex", "parent")
-    )
+    upwards = branches.df.where("escapes").select("vertex", "parent")
+    links = across.select("src", "dst").union(upwards)
     blocks = branches.df.join(connected_components(links), "vertex", "left")
     below = blocks.groupBy("parent", "total", F.coalesce("component", "vertex"))
-    pieces = below.agg(
-        F.sum("size").alias("size"), F.max("escapes").alias("escapes")
-    ).where("NOT escapes")
+    pieces = below.agg(F.expr("sum(size) size"), F.expr("any(escapes) held")).where("NOT held")
     losses = pieces.groupBy("parent", "total").agg(
         F.count("*").alias("below"),
         F.max("size").alias("largest"),

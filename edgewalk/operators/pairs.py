@@ -98,24 +98,17 @@ def _choose_hubs(edges: DataFrame, pairs: DataFrame, limit: int) -> list[int]:
 def _through_hubs(graph: Adjacency, pairs: Counted, hubs: list[int]) -> DataFrame:
     """Return the least ``distance`` of each pair's paths that meet a hub, if it has any."""
     hub_list = f"array({', '.join(f'{hub}L' for hub in hubs)})"
-    up_to_hubs = (
-        f"{TWO_WAY_DISTANCES.where} AND (src = source OR NOT array_contains({hub_list}, src))"
-    )
+    up_to_hubs = f"(src = source OR NOT array_contains({hub_list}, src))"
+    rule = replace(TWO_WAY_DISTANCES, where=f"{TWO_WAY_DISTANCES.where} AND {up_to_hubs}")
     starts = as_origins(separate_sources(pairs.df.sparkSession, hubs))
     starts = starts.selectExpr("*", "explode(array(true, false)) AS outbound")
-    search = Search(
-        graph, replace(TWO_WAY_DISTANCES, where=up_to_hubs), starts, ["source", "outbound"]
-    )
-    legs = materialize(search.run()).df
+    legs = materialize(Search(graph, rule, starts, ["source", "outbound"]).run()).df
     from_hubs, to_hubs = (legs.where(way).drop("outbound") for way in ("outbound", "NOT outbound"))
 
     overlay = from_hubs.where(F.col("vertex").isin(hubs)).toDF("src", "dst", "weight")
     between = distances_per_source(overlay, hubs).toDF("first_hub", "last_hub", "middle")
-    departures = skew_join(
-        to_hubs.toDF("first_hub", "origin", "start"),
-        pairs.df.select("origin").distinct(),
-        ["origin"],
-    )
+    origins = pairs.df.select("origin").distinct()
+    departures = skew_join(to_hubs.toDF("first_hub", "origin", "start"), origins, ["origin"])
     approaches = (
         skew_join(departures, between, ["first_hub"])
         .groupBy("origin", "last_hub")
@@ -128,10 +121,8 @@ def _through_hubs(graph: Adjacency, pairs: Counted, hubs: list[int]) -> DataFram
 
 def _within_components(pairs: Counted, graph: Adjacency) -> DataFrame:
     colours = materialize(colour_components(graph))
-    coloured = Counted(
-        skew_join(pairs, colours.renamed("origin", "colour"), ["origin"]), pairs.rows
-    )
-    same = skew_join(coloured, colours.renamed("destination", "colour"), ["destination", "colour"])
+    rows = Counted(skew_join(pairs, colours.renamed("origin", "colour"), ["origin"]), pairs.rows)
+    same = skew_join(rows, colours.renamed("destination", "colour"), ["destination", "colour"])
     return same.select(*PAIR)
 
 

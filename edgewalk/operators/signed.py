@@ -55,11 +55,10 @@ def signed_distances(edges: DataFrame, source: Sources) -> DataFrame:
                 search.offer(_below_cycles(materialize(labels, as_table=True).df))
 
     distance = or_infinity("distance")
-    status = F.when(distance == math.inf, "unreachable").when(
-        distance == -math.inf, "negative_cycle"
-    )
+    status = F.when(distance == math.inf, "unreachable")
+    status = status.when(distance == -math.inf, "negative_cycle").otherwise("ok")
     rows = everyone.join(search.labels(), "vertex", "full")
-    return rows.select("vertex", status.otherwise("ok").alias("status"), distance.alias("distance"))
+    return rows.select("vertex", status.alias("status"), distance.alias("distance"))
 
 
 def _below_cycles(labels: DataFrame) -> DataFrame:

@@ -25,20 +25,16 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     """
     pairs = undirected_pairs(passable_edges(edges)).where("src <> dst")
     table, passes = ScratchTable(), []
-    between, (rows,) = table.write(
-        pairs.selectExpr("src", "dst", "(weight, src, dst) AS edge"), "true"
-    )
+    # Extended by its ends, a weight is unique and still names its edge after any contraction.
+    extended = pairs.withColumn("weight", F.struct("weight", "src", "dst"))
+    between, (rows,) = table.write(extended, "true")
     while rows:
         picks = _lightest_picks(between)
         roots = materialize(tree_roots(picks.df))
         passes.append((picks, roots))
         crossing = label_ends(between, roots.df, "root").where("src_root <> dst_root")
-        ends = F.expr("least(src_root, dst_root) AS src"), F.expr(
-            "greatest(src_root, dst_root) AS dst"
-        )
-        between, (rows,) = table.write(
-            crossing.groupBy(*ends).agg(F.min("edge").alias("edge")), "true"
-        )
+        lightest = undirected_pairs(crossing.selectExpr("src_root src", "dst_root dst", "weight"))
+        between, (rows,) = table.write(lightest, "true")
 
     chosen = empty_frame(edges.sparkSession, "src BIGINT, dst BIGINT, weight DOUBLE, root BIGINT")
     # Going back from the last pass carries the final components down to ever larger tables.
@@ -50,20 +46,19 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
                 merged.selectExpr("vertex", "coalesce(top, root) AS root"), as_table=True
             )
         picked = picks.df.where("parent IS NOT NULL").join(roots.df, "vertex")
-        chosen, final = chosen.unionByName(picked.select("edge.*", "root")), roots
+        chosen, final = chosen.unionByName(picked.select("weight.*", "root")), roots
     chosen = materialize(chosen)
     names = chosen.df.groupBy("root").agg(F.min("src").alias("component"))
     return skew_join(chosen, names, ["root"]).drop("root")
 
 
 def _lightest_picks(between: DataFrame) -> Counted:
-    """Return each ``vertex``'s lightest ``edge``, and the ``parent`` that it leads to.
+    """Return the ``weight`` of each ``vertex``'s lightest edge, and the ``parent`` it leads to.
 
     Of two vertices that pick each other, the smaller becomes a root.
     """
-    ends = between.selectExpr("stack(2, src, dst, dst, src) AS (vertex, parent)", "edge")
-    picks = (
-        ends.groupBy("vertex").agg(F.expr("min((edge, parent)) AS pick")).select("vertex", "pick.*")
-    )
-    is_root = "vertex < parent AND count(1) OVER (PARTITION BY edge) = 2"
-    return materialize(picks.selectExpr("vertex", f"IF({is_root}, NULL, parent) AS parent", "edge"))
+    ends = between.selectExpr("stack(2, src, dst, dst, src) AS (vertex, parent)", "weight")
+    picks = ends.groupBy("vertex").agg(F.expr("min((weight, parent)) AS pick"))
+    is_root = "vertex < pick.parent AND count(1) OVER (PARTITION BY pick.weight) = 2"
+    parent = f"IF({is_root}, NULL, pick.parent) AS parent"
+    return materialize(picks.selectExpr("vertex", parent, "pick.weight"))

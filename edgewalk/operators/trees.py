@@ -76,13 +76,10 @@ def fold_subtrees(tree: DataFrame, folds: Mapping[str, str], by: Sequence[str] =
         )
         totals = rows.df.union(handed).groupBy(*key).agg(*reduced)
         jumped = skew_join(climbing, upper, [*by, "parent"]).select(*key, "above")
-        return (
-            rows.df.where("parent IS NULL").select(*key, "parent").union(jumped).join(totals, key)
-        )
+        pointers = rows.df.where("parent IS NULL").select(*key, "parent").union(jumped)
+        return pointers.join(totals, key)
 
-    return _climb(
-        tree.withColumn("height", F.lit(0).cast("bigint")).select(*key, "parent", *folds), jump
-    )
+    return _climb(tree.withColumn("height", F.expr("0L")).select(*key, "parent", *folds), jump)
 
 
 def subtree_sizes(tree: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -25,12 +25,13 @@ class Graph(ABC):
 
     Attributes:
         symmetric: a promise that every edge's reverse is there too.
+        sparkSession: named as on a DataFrame, for which a prepared graph can stand in.
     """
 
     symmetric = False
 
     def __init__(self, spark: SparkSession, size_in_bytes: int = 0):
-        self._spark = spark
+        self.sparkSession = spark
         self._layout = FixedPartitions(spark, self._partitions_for(size_in_bytes))
 
     @property
@@ -55,11 +56,11 @@ class Graph(ABC):
         needed = self._partitions_for(_size_in_bytes(state))
         if needed < 2 * self.partitions:
             return False
-        self._layout = FixedPartitions(self._spark, needed)
+        self._layout = FixedPartitions(self.sparkSession, needed)
         return True
 
     def _partitions_for(self, size_in_bytes: int) -> int:
-        cores = self._spark.sparkContext.defaultParallelism
+        cores = self.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(size_in_bytes / MIN_BYTES_PER_PARTITION))
         return max(2, busy_cores, math.ceil(size_in_bytes / MAX_BYTES_PER_PARTITION))
 
@@ -70,7 +71,7 @@ class Adjacency(Graph):
     A small frontier is broadcast to the edges where they lie, and a tiny one reads only the cached
     batches that can hold its vertices. The first large one has the edges partitioned by ``src``,
     with hubs split into shards. From then on only frontiers move, so the edges are not shuffled
-    again however long the search runs.
+    again however long the search runs. Within its block, any number of searches can share it.
 
     Args:
         edges: the edges, without null ends. They are checkpointed unless already counted.
@@ -83,13 +84,22 @@ class Adjacency(Graph):
         self.symmetric = symmetric
         self._cached: DataFrame | None = None
         self._hubs: skew.HotKeys | None = None
-        self._partitioned_into = 0
+        self._partitioned_into = self._users = 0
 
     def __enter__(self) -> Adjacency:
+        self._users += 1
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self._release()
+        self._users -= 1
+        if not self._users:
+            self._release()
+
+    def reused(self, *, directed: bool) -> Adjacency:
+        """Return this graph for a further search, if its preparation allows that search."""
+        if not (directed or self.symmetric):
+            raise ValueError("a graph prepared as directed cannot be searched without direction")
+        return self
 
     def expand(self, frontier: Counted, rows_per_vertex: int | None = None) -> DataFrame:
         if skew.can_broadcast(frontier):
@@ -135,6 +145,10 @@ class Adjacency(Graph):
             self._cached.unpersist()
 
 
+# Edge rows, or a graph that has been prepared from them.
+Edges = DataFrame | Adjacency
+
+
 class StoredAdjacency(Graph):
     """Edges that each step looks up by ``src`` where they are stored.
 

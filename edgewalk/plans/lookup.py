@@ -16,8 +16,8 @@ Lookup = Callable[[Counted], DataFrame]
 
 # Up to this many keys are named in a filter, by which a scan of sorted data skips most of it.
 LISTED_KEYS = 64
-# The 64-bit words in the bitmap that stands in for more keys than can be broadcast.
-BITMAP_WORDS = 1 << 21
+# More keys than can be broadcast get a bitmap of 32 bits each, up to this many 64-bit words.
+BITMAP_WORDS = 1 << 20
 
 
 def matching_rows(table: DataFrame, keys: Counted) -> DataFrame:
@@ -41,7 +41,7 @@ def sparse_join(
     partners = materialize(partners)
     if not skew.can_broadcast(partners):
         digest = F.xxhash64(*on)
-        word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
+        word = F.pmod(F.shiftright(digest, 6), F.lit(min(partners.rows // 2 + 1, BITMAP_WORDS)))
         bit = F.call_function("shiftleft", F.expr("1L"), digest.bitwiseAND(63).cast("int"))
         bitmap = partners.df.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
         is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)

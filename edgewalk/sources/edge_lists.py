@@ -50,38 +50,31 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def lines_as_written(scanned: DataFrame) -> DataFrame:
-    """Return ``(file_name, split, line_text)``, keeping a byte-order mark that opens a file.
+def lines_as_written(scanned: DataFrame, *, numbered: bool = False) -> DataFrame:
+    """Return ``(file_name[, line_no], line_text)``, keeping a byte-order mark that opens a file.
 
     Spark's reader drops such a mark. It shows as three bytes of a file that its lines do not
     account for, or two if the last line feed is missing. A compressed file's size tells nothing, so
     there the mark stays dropped.
     """
-    columns, lines = ["file_name", "split", "line_text"], scanned.withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
-    files = lines.groupBy("file_name").agg(
-        F.expr("min(_row) FILTER (WHERE split = 0) AS _row"),
-        F.expr("max(file_size) - sum(octet_length(line_text) + 1) >= 2 AS _marked"),
-    )
-    marked = materialize(
-        files.where(
-            F.col("_marked") & ~F.col("file_name").rlike(_COMPRESSED_FILE)
-        ).drop("file_name")
-    )
-    if not marked.rows:
-        return scanned.select(*columns)
-    restored = F.concat_ws("", F.when(F.col("_marked"), _BYTE_ORDER_MARK), "line_text")
-    return skew_join(
-        lines, marked, ["_row"], "left"
-    ).withColumn("line_text", restored).select(*columns)
+    uncounted = F.expr("max(file_size) - sum(octet_length(line_text) + 1) AS uncounted")
+    files = scanned.groupBy("file_name").agg(uncounted).where("uncounted >= 2")
+    marked = materialize(files.where(~F.col("file_name").rlike(_COMPRESSED_FILE)))
+
+    lines = scanned
+    if numbered or marked.rows:
+        lines = number_blocks(lines, "split", "index", within=["file_name"])
+        lines = lines.withColumn("line_no", F.col("index") + 1)
+    if marked.rows:
+        mark = F.when(F.expr("line_no = 1 AND uncounted IS NOT NULL"), _BYTE_ORDER_MARK)
+        lines = skew_join(lines, marked, ["file_name"], "left")
+        lines = lines.withColumn("line_text", F.concat_ws("", mark, "line_text"))
+    return lines.select("file_name", *(["line_no"] if numbered else []), "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(file_name, line_no, line_text)``, still splitting large files."""
-    lines = lines_as_written(scan_lines(spark.read, path))
-    lines = number_blocks(lines, "split", "index", within=["file_name"])
-    return lines.select("file_name", (F.col("index") + 1).alias("line_no"), "line_text")
+    return lines_as_written(scan_lines(spark.read, path), numbered=True)
 
 
 def classify_lines(

@@ -120,6 +120,16 @@ def test_columns_outside_the_rank_come_from_the_winning_label(spark, frame, both
     assert rows(labels) == [(1, 1, 9), (5, 1, 9), (7, 2, 5), (9, 0, 9)]
 
 
+def test_searches_share_a_prepared_graph(spark, frame):
+    with weighted_graph(frame([(1, 2, 4.0), (2, 3, 1.0)], ROADS)) as graph:
+        assert rows(shortest_distances(graph, 1)) == [(1, 0), (2, 4), (3, 5)]
+        cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+        assert rows(bfs_tree(graph, 2, directed=True)) == [(2, 0, None), (3, 1, 2)]
+        assert set(spark.sparkContext._jsc.getPersistentRDDs()) == cached != set()
+        with pytest.raises(ValueError, match="without direction"):
+            bfs_tree(graph, 2)
+
+
 def test_a_settle_limit_keeps_the_search_small(spark, monkeypatch):
     sizes, advance = [], Search.advance
     monkeypatch.setattr(Search, "advance", lambda walk: (advance(walk), sizes.append(walk.size)))
