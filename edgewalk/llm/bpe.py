@@ -14,7 +14,7 @@ import base64
 import math
 from array import array
 from collections.abc import Callable, Hashable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -32,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is broadcast, so its ids and the bytes of its tokens are bounded.
 MAX_IDS, MAX_VOCABULARY_BYTES = 1 << 20, 1 << 24
 
-# What a worker remembers of each kind before it starts afresh, and the longest piece it remembers.
-_MEMO_ENTRIES = 300_000
+# The most entries in each of a worker's memos, and the longest piece that it remembers.
+_MEMO_ENTRIES = 400_000
 _MEMO_PIECE_LENGTH = 64
 
 
@@ -87,7 +87,10 @@ class BytePairCodec:
 
 
 class _Memo(dict):
-    """A bounded cache whose hits cost no more than a dictionary lookup."""
+    """A bounded cache whose hits cost no more than a dictionary lookup.
+
+    When full it forgets its newest quarter, since common keys tend to have come early.
+    """
 
     def __init__(self, compute: Callable):
         super().__init__()
@@ -97,7 +100,8 @@ class _Memo(dict):
         value = self._compute(key)
         if len(key) <= _MEMO_PIECE_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                for _ in range(_MEMO_ENTRIES // 4):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -110,7 +114,7 @@ class _Coder:
         self._splitter = regex.compile(pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split, ids_of = self._splitter.findall, self._pieces.__getitem__
+        split, ids_of = partial(self._splitter.findall, concurrent=False), self._pieces.__getitem__
         packed = [b"".join(map(ids_of, split(text or ""))) for text in texts.to_pylist()]
         return list_array(
             np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed]
