@@ -9,6 +9,7 @@ prose. Their geometric mean is then held against a share of the page's best.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +22,11 @@ from edgewalk.llm.rows import add_columns
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright footer gdpr login masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright disclaimer disqus "
+    "foot footer form gdpr login masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo recommended related replies reply share sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar trending widget".split()
 )
 # A name with one of these words describes a layout or a topic, like "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -35,16 +37,19 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = ".,;:!?。，；：！？"
 # The share of a path's features that gets across the border of a division outside any article.
 _BORDER_SHARE = 0.3
+# Text that the markup calls an article counts this many times.
+_ARTICLE_WEIGHT = 4
+DEFAULT_THRESHOLD = 0.6
 
 
 class _Role(NamedTuple):
     furniture: bool = False
     in_header: bool = False
     in_article: bool = False
-    in_form: bool = False
+    in_main: bool = False
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add or replace ``text``: the article in each row's ``html``, a line per block.
 
     Paths that score below ``threshold`` times the page's best are left out. So are those that
@@ -62,7 +67,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     return add_columns(pages, "html", extract, "text STRING")
 
 
-def main_text(html: str, threshold: float = 0.4) -> str:
+def main_text(html: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     """Return the article of one page."""
     page = Page(html)
     totals = np.zeros((len(page.paths), 4))
@@ -70,45 +75,70 @@ def main_text(html: str, threshold: float = 0.4) -> str:
         totals[path] += 1, len(text) - linked, sum(map(text.count, _PUNCTUATION)), linked
     blocks, length, punctuation, linked = totals.T
 
-    roles = _roles(page.paths)
+    roles = _roles(page.paths, length)
     eligible = (blocks > 0) & list(map(_may_be_content, page.paths, roles, linked > length))
+    if (in_main := eligible & [role.in_main for role in roles]).any():
+        eligible = in_main
+    weights = eligible * [_ARTICLE_WEIGHT if role.in_article else 1 for role in roles]
+
     sums = np.column_stack([length, punctuation]) + 1
-    features = np.hstack([sums, sums / np.maximum(blocks, 1)[:, None]]) * eligible[:, None]
+    features = np.hstack([sums, sums / np.maximum(blocks, 1)[:, None]]) * weights[:, None]
     fused = _smooth(features, page.paths, roles).prod(axis=1) ** (1 / features.shape[1]) * eligible
-    chosen = eligible & (fused >= threshold * fused.max())
+    # A title often stands a division or two away from its text.
+    leeway = np.array([_BORDER_SHARE**2 if path.tag == "h1" else 1 for path in page.paths])
+    chosen = eligible & (fused >= threshold * leeway * fused.max())
     return "\n".join(block.text for block in page.blocks if chosen[block.path])
 
 
-def _roles(paths: list[Path]) -> list[_Role]:
+def _roles(paths: list[Path], lengths: np.ndarray) -> list[_Role]:
+    """Read what the markup says about each path, given the length of the text on it."""
+    below, titled = lengths.tolist(), [path.tag == "h1" for path in paths]
+    for number in range(len(paths) - 1, 0, -1):
+        below[paths[number].parent] += below[number]
+        titled[paths[number].parent] |= titled[number]
+
     roles = [_Role()]
-    for parent, tag, names in paths[1:]:
-        outer, words = _Role() if tag == "main" else roles[parent], set()
-        for name in () if tag in _PAGE_TAGS else names.split():
-            own = {word.lower() for word in _NAME_WORDS.findall(name)}
-            words |= set() if own & _QUALIFIERS else own
-        furniture = outer.furniture or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
-        in_header = outer.in_header or tag == "header" or "header" in words
-        is_article = not _ARTICLE_NAMES.isdisjoint([tag, *names.split()])
-        # Some sites wrap a whole page in a form, article and all.
-        in_form = (outer.in_form or tag == "form") and not is_article
-        roles.append(_Role(furniture, in_header, outer.in_article or is_article, in_form))
+    for number, (parent, tag, names) in enumerate(paths[1:], 1):
+        called = [tag, *names.split()]
+        is_article = not _ARTICLE_NAMES.isdisjoint(called)
+        is_main = "main" in called or (is_article and titled[number])
+        # What holds the title and most of the text wraps the page, whatever it is called.
+        is_wrapper = tag in _PAGE_TAGS or (titled[number] and 2 * below[number] > below[0])
+        outer = _Role() if tag == "main" else roles[parent]
+        words = set() if is_wrapper else {tag, *_name_words(names)}
+        role = _Role(
+            outer.furniture or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS),
+            outer.in_header or "header" in (tag, *words),
+            outer.in_article or is_article,
+            outer.in_main or is_main,
+        )
+        roles.append(role)
     return roles
 
 
+def _name_words(names: str) -> Iterator[str]:
+    for name in names.split():
+        words = [word.lower() for word in _NAME_WORDS.findall(name)]
+        if _QUALIFIERS.isdisjoint(words):
+            yield from words
+
+
 def _may_be_content(path: Path, role: _Role, mostly_links: bool) -> bool:
-    if role.furniture or role.in_form:
+    if role.furniture:
         return False
     if role.in_article and (path.tag in HEADINGS or (path.tag == "p" and not role.in_header)):
         return True
     return not (role.in_header or mostly_links)
 
 
+def _is_border(path: Path, outer: _Role) -> bool:
+    is_part = outer.in_article or (outer.in_main and path.tag == "section")
+    return path.tag in _DIVISIONS and not is_part
+
+
 def _smooth(features: np.ndarray, paths: list[Path], roles: list[_Role]) -> np.ndarray:
     """Give each path the best features of any path, faded at every division border between them."""
-    shares = [
-        _BORDER_SHARE if tag in _DIVISIONS and not roles[parent].in_article else 1.0
-        for parent, tag, _names in paths
-    ]
+    shares = [_BORDER_SHARE if _is_border(path, roles[path.parent]) else 1.0 for path in paths]
     smoothed = features.copy()
     for number in range(len(paths) - 1, 0, -1):
         parent = smoothed[paths[number].parent]

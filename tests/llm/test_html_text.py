@@ -57,10 +57,17 @@ REMARK = "<p>I have lived here for years, and I must say, with respect, that thi
             "<text>no</text></svg> one</div>",
             ["unclosed line", "next one"],
         ),
-        (f"<form><article>{STORY}</article><p>{FIRST}</form>", LINES),
+        (f"<form><div class=sidebar-left><h1>Flood</h1>{STORY}</div></form>", ["Flood", *LINES]),
+        (
+            f"<div><h1>Flood</h1><div class=t>{STORY}</div></div><div>Thanks!</div>",
+            ["Flood", *LINES],
+        ),
+        (f"<article><h1>Brief</h1></article><div class=z9>{REMARK}</div>", ["Brief"]),
+        (f"<div role=main><section id=a>{STORY}</section><section id=b>End</div>", [*LINES, "End"]),
+        (f"<div class=z9>{REMARK}</div><main>{STORY}</main>", LINES),
         (f"<nav>{MENU}</nav><footer>Only furniture.</footer>", []),
     ],
-    ids="named unnamed table comments inserts lists parts short escapes broken form empty".split(),
+    ids=lambda value: str(len(value)),
 )
 def test_layouts(html, expected):
     assert main_text(html) == "\n".join(expected)
