@@ -17,6 +17,7 @@ from collections.abc import Callable, Hashable, Mapping
 from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -32,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is broadcast, so its ids and the bytes of its tokens are bounded.
 MAX_IDS, MAX_VOCABULARY_BYTES = 1 << 20, 1 << 24
 
-# The most entries in each of a worker's memos, and the longest piece that it remembers.
-_MEMO_ENTRIES = 400_000
+# How many pieces and token pairs a worker remembers, in about 70 MB, and the longest such piece.
+_MEMO_PIECES, _MEMO_PAIRS = 340_000, 170_000
 _MEMO_PIECE_LENGTH = 64
 
 
@@ -92,15 +93,16 @@ class _Memo(dict):
     When full it forgets its newest quarter, since common keys tend to have come early.
     """
 
-    def __init__(self, compute: Callable):
+    def __init__(self, method: Callable, capacity: int):
         super().__init__()
-        self._compute = compute
+        # Without a cycle through its owner, the memory is free as soon as a worker is done with it.
+        self._method, self._capacity = WeakMethod(method), capacity
 
     def __missing__(self, key: Hashable):
-        value = self._compute(key)
+        value = self._method()(key)
         if len(key) <= _MEMO_PIECE_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                for _ in range(_MEMO_ENTRIES // 4):
+            if len(self) >= self._capacity:
+                for _ in range(self._capacity // 4):
                     self.popitem()
             self[key] = value
         return value
@@ -206,12 +208,12 @@ class _Coder:
 
     @cached_property
     def _pieces(self) -> _Memo:
-        return _Memo(self._encode_piece)
+        return _Memo(self._encode_piece, _MEMO_PIECES)
 
     @cached_property
     def _compatible(self) -> _Memo:
-        return _Memo(self._is_compatible)
+        return _Memo(self._is_compatible, _MEMO_PAIRS)
 
     @cached_property
     def _histories(self) -> _Memo:
-        return _Memo(self._merge_history)
+        return _Memo(self._merge_history, MAX_IDS)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewalk.llm.license_texts import known_texts
+from edgewalk.llm.rows import stored
 from edgewalk.plans.skew import skew_join
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
@@ -55,27 +56,17 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     if catalogue is None:
         catalogue = license_catalogue(docs.sparkSession)
-    known = catalogue.select("license", _unwrapped(_canonical_lines("text")).alias("unit"))
-    known = known.dropna().where("unit <> ''").select(
-        "license", F.sha2("unit", 256).alias("digest")
-    )
-
-    lines = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _canonical_lines("text").alias("lines")
-    )
-    paragraphs = F.when(
-        F.contains("lines", F.lit("\n\n")), F.split("lines", "\n\n")
-    ).otherwise(F.array())
-    units = F.posexplode(F.concat(F.array("lines"), paragraphs, F.split("lines", "\n")))
-    digests = lines.select("doc_id", "text_hash", units.alias("place", "unit")).select(
-        "doc_id",
-        "text_hash",
-        F.expr("place = 0 AS entire"),
-        F.sha2(_unwrapped("unit"), 256).alias("digest"),
-    )
-    matched = skew_join(digests, known.distinct(), ["digest"], "left").where(
-        "entire OR license IS NOT NULL"
+    digest, short = F.sha2("unit", 256).alias("digest"), F.xxhash64("unit").alias("short")
+    wordings = catalogue.select("license", _unwrapped(_canonical_lines("text")).alias("unit"))
+    known = stored(wordings.dropna().where("unit <> ''").select("license", digest, short)).df
+
+    # Short hashes have a fixed width, so they can be broadcast to drop lines before any shuffle.
+    hashes = known.selectExpr("short", "true AS listed").distinct()
+    units = skew_join(_units(docs).select("*", short), hashes, ["short"], "left")
+    digests = stored(
+        units.where("entire OR listed").select("doc_id", "text_hash", "entire", digest)
     )
+    matched = skew_join(digests, known.drop("short").distinct(), ["digest"], "left")
     report = matched.groupBy("doc_id", "text_hash").agg(
         F.expr("min(digest) FILTER (WHERE entire) AS digest"),
         F.expr("min(license) FILTER (WHERE entire) AS whole_text_license"),
@@ -84,6 +75,16 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     return report.drop("text_hash")
 
 
+def _units(docs: DataFrame) -> DataFrame:
+    """List the canonical ``entire`` text of each document, and each paragraph and line."""
+    key = ["doc_id", "text_hash"]
+    rows = docs.select("doc_id", F.xxhash64("text"), _canonical_lines("text")).toDF(*key, "lines")
+    blocks = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
+    units = F.concat(F.array("lines"), blocks, F.split("lines", "\n"))
+    listed = rows.select(*key, F.posexplode(units).alias("place", "unit"))
+    return listed.select(*key, F.expr("place = 0 AS entire"), _unwrapped("unit").alias("unit"))
+
+
 def _canonical_lines(text: str) -> Column:
     """Reduce a text to the letters and digits of its wording, and its line breaks."""
     lines = F.regexp_replace(F.lower(F.concat_ws("\n", F.lit(""), text)), _NOT_WORDING, "\n")

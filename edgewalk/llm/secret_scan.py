@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewalk.llm.rows import unused_name
+from edgewalk.llm.rows import join_rows, row_key, stored, unused_name
 from edgewalk.llm.trigrams import can_match_empty, look_up, trigram_index, trigram_query
-from edgewalk.plans.skew import skew_join
+from edgewalk.plans.lookup import sparse_join
 
 
 @dataclass(frozen=True)
@@ -72,26 +72,40 @@ def find_secrets(
     """
     if not rules:
         raise ValueError("at least one rule is needed")
-    flags = [unused_name() for _ in rules]
-    queries = {flag: trigram_query(rule.pattern) for flag, rule in zip(flags, rules)}
-    queries = {flag: query for flag, query in queries.items() if query}
+    queries, indexed, scanned = {}, [], []
+    for order, rule in enumerate(rules):
+        spans = F.when(F.col("text").rlike(rule.pattern), _spans(F.col("text"), rule, order))
+        if query := trigram_query(rule.pattern):
+            queries[f"rule{order}"] = query
+            indexed.append(F.when(F.col(f"rule{order}"), spans))
+        else:
+            scanned.append(spans)
+
+    # Full scans come before the join, so texts are not shuffled unless the caller goes on with
+    # them.
+    parts = {unused_name(): spans for spans in scanned}
+    rows, names = docs.withColumns(parts), list(parts)
     if queries:
-        key = unused_name()
         candidates = look_up(trigram_index(docs) if index is None else index, queries)
-        keyed = docs.withColumn(key, F.xxhash64("doc_id"))
-        docs = skew_join(
-            keyed, candidates.withColumnRenamed("doc_key", key), [key], "left"
-        ).drop(key)
-
-    text, found = F.col("text"), []
-    for order, (flag, rule) in enumerate(zip(flags, rules)):
-        is_candidate = F.coalesce(flag, F.lit(False)) if flag in queries else F.lit(True)
-        found.append(F.when(is_candidate & text.rlike(rule.pattern), _spans(text, rule, order)))
-    spans = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
-    secrets = F.transform(
-        spans, lambda s: F.struct(*(s[n].alias(n) for n in ("kind", "start", "end")))
-    )
-    return docs.withColumn("secrets", secrets).drop(*flags)
+        names.append(unused_name())
+        rows = join_rows(rows, _verify(docs, candidates, indexed).toDF("row", names[-1]), "left")
+
+    def reported(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
+    secrets = F.transform(F.sort_array(_joined(names)), reported)
+    return rows.withColumn("secrets", secrets).drop(*names)
+
+
+def _verify(docs: DataFrame, candidates: DataFrame, spans: list[Column]) -> DataFrame:
+    """Return ``(row, spans)`` for the candidates in which a rule does match."""
+    texts = docs.select(F.xxhash64("doc_id").alias("doc_key"), "doc_id", "text")
+    found = sparse_join(texts, candidates, ["doc_key"]).select(row_key(), _joined(spans))
+    return stored(found.toDF("row", "spans")).df.where("size(spans) > 0").distinct()
+
+
+def _joined(arrays: Sequence[Column | str]) -> Column:
+    return F.flatten(F.array_compact(F.array(*arrays)))
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
