@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Folder:
@@ -28,5 +30,13 @@ class Folder:
         """Return the bytes in the subfolder ``name``."""
         return self._system.getContentSummary(self._locate(name)).getLength()
 
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Store ``rows`` as Parquet in the new subfolder ``name``, and mark it once it is whole."""
+        rows.write.option(_WRITE_MARKER, True).parquet(f"{self.path}/{name}")
+
+    def is_complete(self, name: str) -> bool:
+        """Tell whether a :meth:`write` to the subfolder ``name`` ran to its end."""
+        return self.has(f"{name}/_SUCCESS")
+
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")

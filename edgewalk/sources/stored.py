@@ -24,7 +24,6 @@ from edgewalk.sources.folders import Folder
 MAX_UPSERTS = 16
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(full|added|gathered)")
-_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Write(NamedTuple):
@@ -129,7 +128,7 @@ class StoredTable:
         if self._key:
             # Sorted files let a lookup skip most pages by their bounds.
             rows = rows.sortWithinPartitions(*self._key)
-        rows.to(self._schema).write.option(_WRITE_MARKER, True).parquet(self._path(write))
+        self._folder.write(write.name, rows.to(self._schema))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._path, writes))
@@ -142,7 +141,7 @@ class StoredTable:
         return sorted(_Write(int(name[1]), int(name[2]), name[3]) for name in names)
 
     def _is_complete(self, write: _Write) -> bool:
-        if write not in self._complete and self._folder.has(f"{write.name}/_SUCCESS"):
+        if write not in self._complete and self._folder.is_complete(write.name):
             self._complete.add(write)
         return write in self._complete
 

@@ -31,10 +31,10 @@ def assert_same_rows(actual, expected):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
 
 
-def run_sql(sql, folder):
-    """Run DuckDB SQL over the tables in ``folder`` and return an Arrow table."""
+def run_sql(sql, folder, tables=tuple(SCHEMAS)):
+    """Run DuckDB SQL over the ``tables`` in ``folder`` and return an Arrow table."""
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
