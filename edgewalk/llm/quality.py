@@ -11,25 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
+from edgewalk.llm.quality_features import WIDTH, WORD_SLOTS, text_features
 from edgewalk.llm.rows import add_columns, bounded_sample, list_array, stored, unused_name
-from edgewalk.llm.tokens import PUNCTUATION, WHITE_SPACE, Tokenizer, Tokens, gram_hashes, run_starts
-
-WORD_SLOTS = 1 << 17
-# The grade that `grade_labels` gives a document of good quality that is not toxic.
-CLEAN_GRADE = 2
-
-_TOKENS = Tokenizer(WHITE_SPACE, PUNCTUATION)
-_BYTE_KINDS = np.array(
-    [1 + c.isupper() if c.isalpha() else 3 * c.isdigit() for c in map(chr, range(128))] + [4] * 128
-)
-_PASSAGE_TOKENS = 256
-_LENGTH_CLASSES = 4
-_SHAPES = 5 * 5 * _LENGTH_CLASSES
-_WIDTH = WORD_SLOTS + _SHAPES + 1
-_FEATURE_LISTS = "slots ARRAY<INT>, values ARRAY<FLOAT>"
-# The log-odds, before seeing any ratings, that a word says something about quality.
-_PRIOR_LOG_ODDS = -10
-_LEAST_RELEVANCE = 0.01
+
+# The grades that `grade_labels` gives. A middle grade needs scores between two thresholds, so
+# toxic texts come lowest, where further insults can only confirm their grade.
+TOXIC_GRADE, JUNK_GRADE, CLEAN_GRADE = range(3)
+
+# A word marks a grade if this share of its uses are due to it. These are the log-odds of that
+# before any rating is seen, and a word whose probability ends up below the last gets no weight.
+_MARKED_SHARE, _PRIOR_LOG_ODDS, _LEAST_RELEVANCE = 0.9, -6, 0.01
 _PENALTIES = (0.1, 0.02, 0.004)
 _VALIDATION_FOLDS = 4
 
@@ -54,19 +45,10 @@ class QualityModel:
         repeated id counts once, with its lowest grade and least text. With fewer than two grades
         there is nothing to tell apart, and the model rejects no text that has tokens.
         """
-        rated = ratings.groupBy("doc_id").agg(F.min("grade").alias("grade")).dropna()
-        rated = stored(rated.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-        chosen = F.broadcast(bounded_sample(rated, "doc_id", max_rows))
-        sample = docs.select("doc_id", "text").join(chosen, "doc_id")
-        sample = sample.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-        encoded = add_columns(sample, "text", _feature_lists, _FEATURE_LISTS)
-        table = encoded.where("size(slots) > 0").drop("text").toArrow().sort_by("doc_id")
-
-        grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
+        features, given = _rated_sample(docs, ratings, max_rows)
+        grades, ranks = np.unique(given, return_inverse=True)
         if len(grades) < 2:
-            return cls(grades, np.zeros(_WIDTH), np.zeros(0))
-        entries = (pc.list_parent_indices(table["slots"]), *map(pc.list_flatten, table.columns[2:]))
-        features = SparseRows(len(table), *(entry.to_numpy() for entry in entries))
+            return cls(grades, np.zeros(WIDTH), np.zeros(0))
         return cls(grades, *_fit(features, ranks, _choose_penalty(features, ranks)))
 
     def score(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
@@ -74,64 +56,76 @@ class QualityModel:
 
         The tail probability is that of ``min_grade`` or better, or of the best grade seen in
         fitting if that is lower. A row is kept if this is at least ``min_probability``. Each row
-        is judged by its whole text alone. A null text or one without tokens has a null expected
-        grade and a tail probability of 0.
+        is judged by its whole text alone, so repeated rows agree and no rows give no rows. A null
+        text or one without tokens has a null expected grade and a tail probability of 0.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "expected_grade DOUBLE, tail_probability DOUBLE"
-        scored = add_columns(
-            docs, "text", lambda texts: model.value.predict(texts, min_grade), schema
-        )
+        scored = self._with_predictions(docs, min_grade, "expected_grade", "tail_probability")
         return scored.withColumn("kept", F.col("tail_probability") >= min_probability)
 
     def select(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """Return the rows that :meth:`score` keeps, with their columns unchanged."""
-        model, tail = docs.sparkSession.sparkContext.broadcast(self), unused_name()
-        scored = add_columns(
-            docs, "text", lambda texts: model.value.predict(texts, min_grade)[1:], f"{tail} DOUBLE"
-        )
-        return scored.where(F.col(tail) >= min_probability).drop(tail)
+        grade, tail = unused_name(), unused_name()
+        scored = self._with_predictions(docs, min_grade, grade, tail)
+        return scored.where(F.col(tail) >= min_probability).drop(grade, tail)
 
     def predict(self, texts: pa.Array, min_grade: int) -> list[pa.Array]:
         """Return the expected grades and tail probabilities of a batch of texts."""
-        features = _features(texts)
+        features = text_features(texts)
         blank = np.bincount(features.rows, minlength=len(texts)) == 0
         at_least = sigmoid(features.times(self.weights)[:, None] - np.r_[-np.inf, self.thresholds])
         expected = (at_least * np.diff(self.grades, prepend=0)).sum(axis=1)
         tail = at_least[:, min(self.grades.searchsorted(min_grade), len(self.thresholds))]
         return [pa.array(expected, mask=blank | (len(self.grades) == 0)), pa.array(tail * ~blank)]
 
+    def _with_predictions(
+        self, docs: DataFrame, min_grade: int, grade: str, tail: str
+    ) -> DataFrame:
+        model = docs.sparkSession.sparkContext.broadcast(self)
+
+        def predict(texts: pa.Array) -> list[pa.Array]:
+            return model.value.predict(texts, min_grade)
+
+        return add_columns(docs, "text", predict, f"{grade} DOUBLE, {tail} DOUBLE")
+
 
 def grade_labels(labels: DataFrame) -> DataFrame:
-    """Turn ``labels (doc_id, quality, toxic)`` into grades: 0 junk, 1 sound but toxic, 2 clean.
+    """Turn ``labels (doc_id, quality, toxic)`` into grades: 0 toxic, 1 harmless junk, 2 clean.
 
-    The grade is null if a flag that it depends on is.
+    A text that is known to be toxic, or else to be junk, has that grade even if the other flag is
+    null. Any other null flag gives a null grade.
     """
-    grade = f"CASE quality WHEN 0 THEN 0 WHEN 1 THEN {CLEAN_GRADE} - toxic END AS grade"
-    return labels.selectExpr("doc_id", grade)
+    grade = (
+        F.when(F.expr("toxic = 1"), TOXIC_GRADE)
+        .when(F.expr("quality = 0"), JUNK_GRADE)
+        .when(F.expr("toxic = 0 AND quality = 1"), CLEAN_GRADE)
+    )
+    return labels.select("doc_id", grade.alias("grade"))
 
 
-def _features(texts: pa.Array) -> SparseRows:
-    """Describe each text by its hashed tokens, its token shapes and how much it repeats itself.
+def _rated_sample(
+    docs: DataFrame, ratings: DataFrame, max_rows: int
+) -> tuple[SparseRows, np.ndarray]:
+    rated = ratings.groupBy("doc_id").agg(F.min("grade").alias("grade")).dropna()
+    rated = stored(rated.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    chosen = F.broadcast(bounded_sample(rated, "doc_id", max_rows))
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
+    sample = sample.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+    encoded = add_columns(sample, "text", _feature_lists, "slots ARRAY<INT>, values ARRAY<FLOAT>")
+    table = encoded.where("size(slots) > 0").drop("text").toArrow().sort_by("doc_id")
+
+    rows = pc.list_parent_indices(table["slots"]).to_numpy()
+    slots, values = (pc.list_flatten(table[name]).to_numpy() for name in ("slots", "values"))
+    return SparseRows(len(table), rows, slots, values), table["grade"].to_numpy()
 
-    Values are square roots of shares, so they do not grow with the length of a text.
-    """
-    tokens = _TOKENS(texts)
-    owners = tokens.owners()
-    slots = [tokens.hashes.view(np.int64) & (WORD_SLOTS - 1), WORD_SLOTS + _shapes(tokens)]
-    cells = np.sort(np.concatenate([owners * _WIDTH + slot for slot in slots]))
-    starts = run_starts(cells)
-    rows, columns = np.divmod(cells[starts], _WIDTH)
-    values = np.sqrt(np.diff(starts, append=len(cells)) / tokens.counts[rows])
 
-    worded = np.flatnonzero(tokens.counts)
-    repeated = _repeated_pairs(tokens, owners)[worded] / tokens.counts[worded]
-    ends = rows.searchsorted(worded, "right")
-    added = ((rows, worded), (columns, _WIDTH - 1), (values, repeated))
-    return SparseRows(len(texts), *(np.insert(entries, ends, more) for entries, more in added))
+def _feature_lists(texts: pa.Array) -> list[pa.Array]:
+    features = text_features(texts)
+    lengths = np.bincount(features.rows, minlength=features.count)
+    return [list_array(features.columns, lengths), list_array(features.values, lengths)]
 
 
 def _fit(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Fit to features scaled by their relevance, so that doubtful words pay more for a weight."""
     weights = _relevance(features, ranks)
     used = np.flatnonzero(weights)
     fitted, thresholds = fit_cumulative_link(features.scaled(weights), ranks, len(used), penalty)
@@ -155,44 +149,20 @@ def _choose_penalty(features: SparseRows, ranks: np.ndarray) -> float:
 
 
 def _relevance(features: SparseRows, ranks: np.ndarray) -> np.ndarray:
-    """Return the probability that each word's presence depends on the grade, and 1 for the rest.
+    """Return the probability that each word marks some grade, and 1 for the other features.
 
     Without this, the many words that occur in a few rated texts would let the fit memorize those
     instead of finding the few words that matter.
     """
-    shares = np.bincount(ranks)[:, None] / len(ranks)
-    cells = ranks[features.rows] * _WIDTH + features.columns
-    seen = np.bincount(cells, minlength=len(shares) * _WIDTH).reshape(len(shares), _WIDTH)
-    expected = np.maximum(seen.sum(axis=0), 1) * shares
-    relevance = sigmoid(
-        (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0) + _PRIOR_LOG_ODDS
-    )
+    uses, evidence = np.bincount(features.columns, minlength=WIDTH), -np.inf
+    for rank in range(ranks.max() + 1):
+        in_grade = (ranks == rank)[features.rows]
+        own = np.bincount(features.columns[in_grade], minlength=WIDTH)
+        # How much likelier a use inside and outside of the grade is for a word that marks it.
+        outside = 1 - _MARKED_SHARE
+        inside = outside + _MARKED_SHARE / in_grade.mean()
+        evidence = np.maximum(evidence, own * np.log(inside) + (uses - own) * np.log(outside))
+    relevance = sigmoid(evidence + _PRIOR_LOG_ODDS)
     relevance[relevance < _LEAST_RELEVANCE] = 0
     relevance[WORD_SLOTS:] = 1
     return relevance
-
-
-def _shapes(tokens: Tokens) -> np.ndarray:
-    """Number each token by the kinds of its first and last byte, and by its length."""
-    first, last = (
-        _BYTE_KINDS[tokens.data[at]] for at in (tokens.starts, tokens.starts + tokens.lengths - 1)
-    )
-    return (first * 5 + last) * _LENGTH_CLASSES + np.minimum(
-        (tokens.lengths + 2) // 4, _LENGTH_CLASSES - 1
-    )
-
-
-def _repeated_pairs(tokens: Tokens, owners: np.ndarray) -> np.ndarray:
-    """Count each text's token pairs that recur within a passage; far apart, any prose has some."""
-    places = np.flatnonzero(tokens.whole_runs(2))
-    owners = owners[places]
-    passages = (places - tokens.bounds[owners]) // _PASSAGE_TOKENS
-    hashes = gram_hashes(tokens.hashes, 2).view(np.int64)[places] + passages
-    pairs = np.sort((owners << 40) | (hashes & ((1 << 40) - 1)))
-    return np.bincount(pairs[1:][pairs[1:] == pairs[:-1]] >> 40, minlength=len(tokens.counts))
-
-
-def _feature_lists(texts: pa.Array) -> list[pa.Array]:
-    features = _features(texts)
-    lengths = np.bincount(features.rows, minlength=features.count)
-    return [list_array(features.columns, lengths), list_array(features.values, lengths)]

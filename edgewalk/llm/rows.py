@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +17,7 @@ from pyspark.sql.types import StructType
 from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.lookup import sparse_join
 from edgewalk.plans.skew import skew_join
+from edgewalk.plans.workers import expose_package
 
 # Array code sees about this much input at a time, which keeps its temporaries in the CPU's cache.
 SLICE_BYTES = 1 << 19
@@ -32,7 +31,7 @@ def add_columns(
 
     ``compute`` gets slices of ``source`` and returns one array or list for each new column.
     """
-    _expose_package(df.sparkSession)
+    expose_package(df.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -53,7 +52,7 @@ def map_texts(
     docs: DataFrame, compute: Callable[[Iterator[pa.Array]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
     """Hand ``compute`` the slices of each partition's texts; it yields lists of columns."""
-    _expose_package(docs.sparkSession)
+    expose_package(docs.sparkSession)
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +117,3 @@ def _row_bytes(values: pa.Array) -> np.ndarray:
 
 def _as_array(values: Sequence | pa.Array, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
-
-
-def _expose_package(spark: SparkSession) -> None:
-    """Let Python workers import a checkout of this package that is not installed."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 
 from edgewalk.llm.ordinal import SparseRows, fit_cumulative_link
-from edgewalk.llm.quality import CLEAN_GRADE, QualityModel, grade_labels
+from edgewalk.llm.quality import CLEAN_GRADE, JUNK_GRADE, TOXIC_GRADE, QualityModel, grade_labels
 from edgewalk.llm.tables import read_table
+from tests.conftest import data_set
 from tests.llm.conftest import by_repr
 
 RATINGS = "doc_id BIGINT, grade INT"
+# A text of each grade. The advert is made up for the tests.
 SAMPLES = {
     1: "BUY!! NOW!! BUY!! NOW!!",
     3: "some words, BUY!! and more words",
@@ -34,51 +36,64 @@ def test_weights_and_thresholds_are_recovered():
     assert fitted == pytest.approx(weights + thresholds, abs=0.08)
 
 
-def test_held_out_documents(spark, medium_tables):
-    corpus = read_table(spark, medium_tables, "documents")
-    ratings = grade_labels(read_table(spark, medium_tables, "labels"))
+def held_out_means(spark, folder):
+    """Fit to two thirds of the labels, and average the scores of the others by their grade."""
+    corpus = read_table(spark, folder, "documents")
+    ratings = grade_labels(read_table(spark, folder, "labels"))
     fitted = QualityModel.fit(corpus, ratings.where("doc_id % 3 <> 0"))
-    held_out = fitted.score(corpus, CLEAN_GRADE).join(
-        ratings.where("doc_id % 3 = 0"), "doc_id"
-    ).toPandas()
-    means = held_out.groupby("grade")[["expected_grade", "kept"]].mean()
+    held_out = fitted.score(corpus.join(ratings.where("doc_id % 3 = 0"), "doc_id"), CLEAN_GRADE)
+    return held_out.select("grade", "expected_grade", "kept").toPandas().groupby("grade").mean()
+
+
+def test_held_out_documents_after_hundreds_of_labels(spark, medium_tables):
+    means = held_out_means(spark, medium_tables)
     assert means.expected_grade.is_monotonic_increasing
-    assert means.kept[0] < 0.1 and means.kept[1] < 0.35 and means.kept[2] > 0.97
+    assert means.kept[JUNK_GRADE] < 0.1 and means.kept[TOXIC_GRADE] < 0.35
+    assert means.kept[CLEAN_GRADE] > 0.97
+
+
+def test_held_out_documents_after_thousands_of_labels(spark):
+    means = held_out_means(spark, data_set("sf0.1"))
+    assert means.expected_grade.to_numpy() == pytest.approx(means.index.to_numpy(), abs=0.25)
+    assert means.kept[JUNK_GRADE] < 0.05 and means.kept[TOXIC_GRADE] < 0.05
+    assert means.kept[CLEAN_GRADE] > 0.99
 
 
 def test_odd_rows(docs, model):
     rows = [
         (1, SAMPLES[1]),
         (3, SAMPLES[3]),
-        (None, SAMPLES[5]),
-        (None, SAMPLES[5]),
+        *[(None, SAMPLES[5])] * 2,
         (4, f"{SAMPLES[1]} " * 50_000),
         (6, None),
         (7, " "),
     ]
     corpus = docs(rows, "kept expected_grade")
     scored = model.score(corpus, 4).collect()
-    assert [
-        row.expected_grade and round(row.expected_grade) for row in scored
-    ] == [1, 3, 5, 5, 1, None, None]
+    nearest = [row.expected_grade and round(row.expected_grade) for row in scored]
+    assert nearest == [1, 3, 5, 5, 1, None, None]
     assert [row.kept for row in scored] == [False, False, True, True, False, False, False]
-    assert by_repr(model.select(corpus, 3).collect()) == by_repr(
-        (*row, "clash", "clash") for row in rows[1:4]
-    )
+    selected = model.select(corpus, 3).collect()
+    assert by_repr(selected) == by_repr((*row, "clash", "clash") for row in rows[1:4])
     assert model.score(docs([]), 4).collect() == []
 
 
 @pytest.mark.parametrize("ratings, expected", [([], None), ([(1, 1)], 1.0)])
 def test_without_two_grades_nothing_is_rejected(docs, frame, ratings, expected):
     corpus = docs([(1, "a text")])
-    assert QualityModel.fit(
-        corpus, frame(ratings, RATINGS)
-    ).score(corpus, 2).first()[2:] == (expected, 1.0, True)
+    fitted = QualityModel.fit(corpus, frame(ratings, RATINGS))
+    assert fitted.score(corpus, 2).first()[2:] == (expected, 1.0, True)
 
 
 def test_grades_from_flags(frame):
-    labels = frame(
-        [(1, 0, None), (2, 1, 1), (3, 1, 0), (4, 1, None), (5, None, 0)],
-        "doc_id INT, quality INT, toxic INT",
-    )
-    assert [row.grade for row in grade_labels(labels).collect()] == [0, 1, 2, None, None]
+    cases = {
+        (1, 1): TOXIC_GRADE,
+        (0, 1): TOXIC_GRADE,
+        (None, 1): TOXIC_GRADE,
+        (0, None): JUNK_GRADE,
+        (1, 0): CLEAN_GRADE,
+        (1, None): None,
+        (None, 0): None,
+    }
+    labels = frame([(1, *flags) for flags in cases], "doc_id INT, quality INT, toxic INT")
+    assert [row.grade for row in grade_labels(labels).collect()] == list(cases.values())
