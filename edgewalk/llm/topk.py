@@ -1,63 +1,37 @@
 """Exact top-k search by inner product on a pivot-distance index (iDistance; Jagadish et al., 2005).
 
-One extra coordinate gives all indexed vectors the same length, so that the highest inner product
-is the least Euclidean distance. Each vector is keyed by its nearest pivot and its distance to it,
-and the vectors of a pivot are cut by that distance into annuli. The triangle inequality puts a
-ceiling on the scores in an annulus. A query visits annuli from the highest ceiling down, in
-growing waves, and stops once the next ceiling is below its k-th score.
+Each vector is keyed by its nearest pivot and its distance to it, and the vectors of a pivot are cut
+by that distance into annuli. The triangle inequality puts a ceiling on the scores in an annulus. A
+query visits annuli from the highest ceiling down, in growing waves, and stops once the next ceiling
+is below its k-th score. That spares most comparisons if the vectors form clusters, and few if they
+are spread evenly over many dimensions.
 
-Only the pivots and a row per annulus reach the driver. Vectors and queries meet in blocks of
+Only a bounded sample and a row per annulus are collected. Vectors and queries meet in blocks of
 bounded size, however many of them are equal.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from edgewalk.llm.pivots import Annuli, Pivots
 from edgewalk.llm.rows import add_columns, bounded_sample, list_array, stored
 from edgewalk.plans.frames import empty_frame
 
+# By default, n vectors get about sqrt(n) / 8 pivots, up to this many.
+MAX_DEFAULT_PIVOTS = 1024
+
 _FIRST_WAVE_ANNULI = 4
 _WAVE_GROWTH = 8
-_KMEANS_PASSES = 8
 _QUERIES_PER_PRODUCT = 256
-# Distances from a matrix product keep about half their digits, so ceilings are raised this much.
-_ROUNDING_ALLOWANCE = 1e-6
-
-
-@dataclass(frozen=True)
-class _Pivots:
-    """Points of the lifted space, in which every indexed vector has this squared length."""
-
-    points: np.ndarray
-    squared_length: float
-
-    @property
-    def dimensions(self) -> int:
-        return self.points.shape[1] - 1
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, squared_length: float, count: int) -> _Pivots:
-        lifted = _lift(sample, squared_length)
-        points = np.unique(lifted[:count], axis=0)
-        for _ in range(_KMEANS_PASSES):
-            nearest = _distances(lifted, points).argmin(axis=1)
-            points = np.array([lifted[nearest == p].mean(axis=0) for p in np.unique(nearest)])
-        return cls(points, squared_length)
-
-    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distances = _distances(_lift(vectors, self.squared_length), self.points)
-        return distances.argmin(axis=1), distances.min(axis=1)
 
 
 class PivotIndex:
@@ -69,98 +43,111 @@ class PivotIndex:
 
     Args:
         vectors: the rows to index, all of which are.
-        pivots: the most pivots, which k-means places on a sample.
+        pivots: the most pivots, which k-means places on a sample. By default more rows get more.
         rings: the number of annuli around each pivot.
         sample_rows: the most rows in that sample. It affects speed, never results.
         block_rows: about how many vectors, and how many queries, a task compares at once.
+
+    Attributes:
+        comparisons: how many pairs the latest search scored.
     """
 
     def __init__(
         self,
         vectors: DataFrame,
         *,
-        pivots: int = 32,
+        pivots: int | None = None,
         rings: int = 4,
-        sample_rows: int = 8192,
+        sample_rows: int = 16_384,
         block_rows: int = 8192,
     ):
-        self._block_rows = block_rows
         usable = stored(_usable(vectors))
-        squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        dimensions, longest = usable.df.agg(F.max(F.size("vector")), F.max(squared)).first()
+        length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+        dimensions, longest = usable.df.agg(F.max(F.size("vector")), F.max(length)).first()
         drawn = bounded_sample(usable, "vec_id", sample_rows).toArrow()["vector"]
         sample = _matrix(drawn, dimensions) if len(drawn) else np.zeros((1, dimensions or 0))
-        self._pivots = _Pivots.fit(sample, longest or 0.0, pivots)
+        count = pivots or min(math.isqrt(usable.rows) // 8 + 1, MAX_DEFAULT_PIVOTS)
+        fitted = Pivots.fit(sample, longest or 0.0, count, rings)
+
+        def key(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            return fitted.key(_matrix(some, fitted.dimensions))
 
-        key = partial(_key_vectors, self._pivots, _ring_borders(self._pivots, sample, rings))
-        self._rows = stored(add_columns(usable.df, "vector", key, "annulus INT, radius DOUBLE")).df
+        keyed = add_columns(usable.df, "vector", key, "annulus INT, distance DOUBLE")
+        self._rows = stored(keyed).df
         extents = self._rows.groupBy("annulus").agg(
-            F.min("radius").alias("inner"),
-            F.max("radius").alias("outer"),
-            F.count("*").alias("rows"),
+            F.min("distance").alias("inner"),
+            F.max("distance").alias("outer"),
+            F.count("*").alias("held"),
         )
-        self._annuli = extents.withColumn("pivot", F.expr(f"annulus DIV {rings}")).toArrow()
+        extents = extents.toArrow().sort_by("annulus")
+        self._annuli = Annuli(fitted, *(column.to_numpy() for column in extents.columns[:3]))
+        self._sizes = extents.select(["annulus", "held"])
+        self._block_rows = block_rows
         self.comparisons = 0
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Return ``(query_id, rank, vec_id, score)``: the ``k`` highest scores of each query.
 
         ``queries`` has the columns of the indexed rows. No query finds the row with its own id.
-        Ties go to the smaller ``vec_id``, and fewer than ``k`` candidates give fewer rows. If both
-        sides hold integers, scores are exact 64-bit integers. Afterwards ``comparisons`` tells how
-        many pairs were scored.
+        Ties go to the smaller ``vec_id``. Fewer than ``k`` candidates give fewer rows, and an empty
+        side gives none. If both sides hold integers, scores are exact 64-bit integers.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        queries = _usable(queries).withColumnRenamed("vec_id", "query_id")
-        plan = partial(_plan_routes, self._pivots, self._annuli)
-        route_type = "route ARRAY<STRUCT<annulus: INT, ceiling: DOUBLE>>"
-        routed = stored(add_columns(queries, "vector", plan, route_type)).df
-        exact = _is_integral(routed, "vector") and _is_integral(self._rows, "vector")
-        schema = f"query_id BIGINT, vec_id BIGINT, score {'BIGINT' if exact else 'DOUBLE'}"
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        exact = _is_integral(queries, "embedding") and _is_integral(self._rows, "vector")
+        score_type = "BIGINT" if exact else "DOUBLE"
+        schema = f"query_id BIGINT, vec_id BIGINT, score {score_type}"
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
-        self.comparisons = 0
         best = empty_frame(queries.sparkSession, f"{schema}, rank INT")
-        visited, horizon = 0, _FIRST_WAVE_ANNULI
-        while visited < len(self._annuli):
-            floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
-            wave = F.inline(F.slice("route", visited + 1, horizon - visited))
-            stops = routed.join(floors, "query_id", "left").select("*", wave).drop("route")
-            probes = stored(stops.where("floor IS NULL OR ceiling >= floor").drop("ceiling"))
-            if not probes.rows:
+        unfinished = _usable(queries).selectExpr(
+            "vec_id AS query_id",
+            "vector",
+            "CAST(array() AS ARRAY<INT>) AS visited",
+            f"{score_type}(NULL) AS floor",
+        )
+        self.comparisons, left, width = 0, len(self._sizes), _FIRST_WAVE_ANNULI
+        while left > 0:
+            plan = partial(_next_stops, self._annuli, width)
+            progress = F.struct("vector", "visited", "floor")
+            routed = add_columns(unfinished, progress, plan, "stops ARRAY<INT>")
+            wave, open_queries = stored(routed.where("size(stops) > 0"))
+            if not open_queries:
                 break
-            found = best.drop("rank").unionByName(self._visit(probes.df, k, schema))
-            ranked = found.withColumn("rank", F.row_number().over(order))
+            found = best.drop("rank").union(self._visit(wave, k, schema))
+            ranked = found.withColumn("rank", F.row_number().over(best_first))
             best = stored(ranked.where(F.col("rank") <= k)).df
-            visited, horizon = horizon, horizon * _WAVE_GROWTH
+            floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
+            moved_on = wave.selectExpr("query_id", "vector", "concat(visited, stops) AS visited")
+            unfinished = moved_on.join(floors, "query_id", "left")
+            left, width = left - width, width * _WAVE_GROWTH
         return best.select("query_id", "rank", "vec_id", "score")
 
-    def _visit(self, probes: DataFrame, k: int, schema: str) -> DataFrame:
-        """Score each annulus against its probes, in a grid of vector shards by query lanes."""
-        sizes = dict(zip(*self._annuli.select(["annulus", "rows"]).to_pydict().values()))
-        demand = dict(probes.groupBy("annulus").count().collect())
-        self.comparisons += sum(sizes[annulus] * count for annulus, count in demand.items())
-        shards, lanes = self._blocks_for(sizes), self._blocks_for(demand)
-        vectors = self._rows.where(F.col("annulus").isin(*demand)).select(
-            "annulus", _own(shards, "vec_id", "shard"), _every(lanes, "lane"), "vec_id", "vector"
+    def _visit(self, wave: DataFrame, k: int, schema: str) -> DataFrame:
+        """Score each annulus against its queries, in a grid of vector shards by query lanes."""
+        probes = wave.selectExpr("explode(stops) AS annulus", "query_id", "vector", "floor")
+        demand = probes.groupBy("annulus").agg(F.count("*").alias("asked")).toArrow()
+        loads = demand.join(self._sizes, "annulus")
+        self.comparisons += sum(load["asked"] * load["held"] for load in loads.to_pylist())
+        grids = wave.sparkSession.createDataFrame(loads).selectExpr(
+            "annulus",
+            f"ceil(held / {self._block_rows}) AS shards",
+            f"ceil(asked / {self._block_rows}) AS lanes",
         )
-        probes = probes.select("*", _every(shards, "shard"), _own(lanes, "query_id", "lane"))
-        block, dimensions = ["annulus", "shard", "lane"], self._pivots.dimensions
-        blocks = probes.groupBy(*block).cogroup(vectors.groupBy(*block))
-        return blocks.applyInArrow(lambda asked, held: _scan(asked, held, k, dimensions), schema)
 
-    def _blocks_for(self, rows: Mapping[int, int]) -> Column:
-        blocks = [math.ceil(rows.get(key, 1) / self._block_rows) for key in range(max(rows) + 1)]
-        return F.get(F.lit(np.array(blocks, np.int64)), F.col("annulus"))
-
-
-def _own(blocks: Column, key: str, name: str) -> Column:
-    return F.pmod(F.xxhash64(key), blocks).alias(name)
-
-
-def _every(blocks: Column, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1)).alias(name)
+        def in_blocks(rows: DataFrame, key: str, one: str, every: str) -> GroupedData:
+            """Send each row to ``one`` strip of its grid, and to ``every`` strip across that."""
+            placed = rows.join(F.broadcast(grids), "annulus").selectExpr(
+                *rows.columns,
+                f"pmod(xxhash64({key}), {one}s) AS {one}",
+                f"explode(sequence(0L, {every}s - 1)) AS {every}",
+            )
+            return placed.groupBy("annulus", "shard", "lane")
+
+        asking = in_blocks(probes, "query_id", "lane", "shard")
+        blocks = asking.cogroup(in_blocks(self._rows.drop("distance"), "vec_id", "shard", "lane"))
+        dimensions = self._annuli.pivots.dimensions
+        return blocks.applyInArrow(lambda asked, held: _scan(asked, held, k, dimensions), schema)
 
 
 def _is_integral(df: DataFrame, column: str) -> bool:
@@ -176,54 +163,21 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array, dimensions: int, dtype: type | None = np.float64) -> np.ndarray:
+    """Pad or cut lists to ``dimensions`` columns. Without a ``dtype`` they keep their own."""
     values, lengths = pc.list_flatten(vectors).to_numpy(), pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), lengths.max(initial=dimensions)), dtype or values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix[:, :dimensions]
 
 
-def _lift(vectors: np.ndarray, squared_length: float) -> np.ndarray:
-    missing = np.maximum(squared_length - np.square(vectors).sum(axis=1), 0)
-    return np.column_stack([vectors, np.sqrt(missing)])
-
-
-def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    lengths = np.square(points).sum(axis=1)[:, None] + np.square(pivots).sum(axis=1)
-    return np.sqrt(np.maximum(lengths - 2 * points @ pivots.T, 0))
-
-
-def _ring_borders(pivots: _Pivots, sample: np.ndarray, rings: int) -> np.ndarray:
-    """Return for each pivot the distances that cut its share of the sample into equal rings."""
-    nearest, radii = pivots.nearest(sample)
-    borders = np.zeros((len(pivots.points), rings - 1))
-    for pivot in np.unique(nearest):
-        borders[pivot] = np.quantile(radii[nearest == pivot], np.arange(1, rings) / rings)
-    return borders
-
-
-def _key_vectors(pivots: _Pivots, borders: np.ndarray, vectors: pa.Array) -> list[np.ndarray]:
-    nearest, radii = pivots.nearest(_matrix(vectors, pivots.dimensions))
-    ring = (borders[nearest] < radii[:, None]).sum(axis=1)
-    return [nearest * (borders.shape[1] + 1) + ring, radii]
-
-
-def _plan_routes(pivots: _Pivots, annuli: pa.Table, queries: pa.Array) -> list[pa.Array]:
-    """List the annuli for each query, from the highest possible score down."""
-    key, pivot, inner, outer = (
-        annuli[n].to_numpy() for n in ("annulus", "pivot", "inner", "outer")
-    )
-    points = _lift(_matrix(queries, pivots.dimensions), 0)
-    to_pivots = _distances(points, pivots.points)
-    to_centre = to_pivots[:, pivot]
-    off_ring = np.maximum(inner - to_centre, to_centre - outer)
-    # A vector is no farther from its own pivot than from the pivot nearest to the query.
-    off_cell = (to_centre - to_pivots.min(axis=1, keepdims=True)) / 2
-    lengths = np.square(points).sum(axis=1, keepdims=True) + pivots.squared_length
-    ceilings = (lengths * (1 + _ROUNDING_ALLOWANCE) - np.maximum(off_ring, off_cell) ** 2) / 2
-    order = np.argsort(-ceilings, axis=1)
-    stops = [key[order].ravel(), np.take_along_axis(ceilings, order, axis=1).ravel()]
-    route = pa.StructArray.from_arrays(stops, ["annulus", "ceiling"])
-    return [list_array(route, [len(key)] * len(queries))]
+def _next_stops(annuli: Annuli, count: int, queries: pa.StructArray) -> list[pa.Array]:
+    """List each query's ``count`` best unvisited annuli, unless they cannot reach its floor."""
+    vectors, visited, floors = queries.flatten()
+    ceilings = annuli.ceilings(_matrix(vectors, annuli.pivots.dimensions))
+    been = annuli.numbers.searchsorted(pc.list_flatten(visited).to_numpy())
+    ceilings[pc.list_parent_indices(visited).to_numpy(), been] = -np.inf
+    wanted = _highest(ceilings, count) & (ceilings > -np.inf) & ~_below(ceilings, floors)
+    return [list_array(annuli.numbers[np.nonzero(wanted)[1]], wanted.sum(axis=1))]
 
 
 def _scan(probes: pa.Table, block: pa.Table, k: int, dimensions: int) -> pa.Table:
@@ -234,9 +188,9 @@ def _scan(probes: pa.Table, block: pa.Table, k: int, dimensions: int) -> pa.Tabl
     for batch in probes.to_batches(_QUERIES_PER_PRODUCT) if len(ids) else []:
         query_ids = batch["query_id"].to_numpy()
         scores = _inner_products(_matrix(batch["vector"], dimensions, None), vectors)
-        too_low = scores < batch["floor"].to_numpy(zero_copy_only=False)[:, None]
         # One more than k, because the query's own row may be among them.
-        rows, columns = np.nonzero(_highest(scores, k + 1) & ~too_low & (ids != query_ids[:, None]))
+        wanted = _highest(scores, k + 1) & ~_below(scores, batch["floor"])
+        rows, columns = np.nonzero(wanted & (ids != query_ids[:, None]))
         best = [query_ids[rows], ids[columns], scores[rows, columns]]
         found.append(pa.table(best, schema=found[0].schema))
     return pa.concat_tables(found)
@@ -256,3 +210,8 @@ def _highest(scores: np.ndarray, count: int) -> np.ndarray:
     cut = np.partition(scores, place, axis=1)[:, [place]]
     above, tied = scores > cut, scores == cut
     return above | (tied & (tied.cumsum(axis=1) <= count - above.sum(axis=1, keepdims=True)))
+
+
+def _below(scores: np.ndarray, floors: pa.Array) -> np.ndarray:
+    """Mark the scores under their row's floor. A null floor reads as NaN, which none is under."""
+    return scores < floors.to_numpy(zero_copy_only=False)[:, None]

@@ -5,11 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from edgewalk.llm.pivots import Annuli, Pivots
 from edgewalk.llm.topk import PivotIndex
 
-INTEGERS, FLOATS = (
-    "vec_id BIGINT, embedding ARRAY<BIGINT>", "vec_id BIGINT, embedding ARRAY<DOUBLE>"
-)
+INTEGERS = "vec_id BIGINT, embedding ARRAY<BIGINT>"
+FLOATS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
 
 def brute_force(vectors, queries, k):
@@ -29,6 +29,19 @@ def found(index, queries, k):
     return sorted(map(tuple, index.search(queries, k).collect()))
 
 
+@pytest.mark.parametrize("dimensions", [1, 2, 5, 40])
+def test_no_score_exceeds_the_ceiling_of_its_annulus(dimensions):
+    chance = np.random.default_rng(dimensions)
+    shape = (2, 600, dimensions)
+    vectors, queries = chance.integers(-4, 5, shape) * chance.choice([0, 0.01, 1, 3], (2, 600, 1))
+    pivots = Pivots.fit(vectors[:100], np.linalg.norm(vectors, axis=1).max(), count=9, rings=3)
+    keys, distances = pivots.key(vectors)
+    numbers, places = np.unique(keys, return_inverse=True)
+    extents = [(distances[keys == key].min(), distances[keys == key].max()) for key in numbers]
+    ceilings = Annuli(pivots, numbers, *np.transpose(extents)).ceilings(queries)
+    assert (queries @ vectors.T <= ceilings[:, places]).all()
+
+
 def test_ties_and_a_hot_vector_across_many_blocks(frame):
     matrix = np.random.default_rng(1).integers(-3, 4, (300, 6))
     matrix[::3] = [3, 3, -3, 3, 3, 3]
@@ -40,13 +53,8 @@ def test_ties_and_a_hot_vector_across_many_blocks(frame):
 def test_clustered_vectors_are_mostly_pruned(frame):
     chance = np.random.default_rng(2)
     centres = 1000 * np.eye(16, dtype=int)
-    rows = list(
-        enumerate(
-            (
-                centres[chance.integers(16, size=1500)] + chance.integers(-40, 40, (1500, 16))
-            ).tolist()
-        )
-    )
+    matrix = centres[chance.integers(16, size=1500)] + chance.integers(-40, 40, (1500, 16))
+    rows = list(enumerate(matrix.tolist()))
     index = PivotIndex(frame(rows, INTEGERS), pivots=48)
     assert found(index, frame(rows[::50], INTEGERS), 5) == brute_force(rows, rows[::50], 5)
     assert index.comparisons < 0.2 * 1500 * 30
@@ -73,6 +81,12 @@ def test_odd_rows(frame):
     assert found(PivotIndex(vectors, pivots=2), vectors, 5) == brute_force(usable, usable, 5)
 
 
+def test_vectors_of_zeros_tie_everywhere(frame):
+    rows = [(n, [0, 0]) for n in range(4)]
+    vectors = frame(rows, INTEGERS)
+    assert found(PivotIndex(vectors), vectors, 2) == brute_force(rows, rows, 2)
+
+
 def test_without_vectors_or_queries(frame):
     none, one = frame([], INTEGERS), frame([(1, [1])], INTEGERS)
     index = PivotIndex(one)
