@@ -3,6 +3,9 @@
 Classic MinHash needs a permutation for each coordinate. Here a first permutation breaks up any
 structure in the sets, and a second is reused for every coordinate, rotated one place further each
 time. All values of a shingle are thus one contiguous stretch of the second permutation.
+
+The permutations are of slots that shingles are hashed to. A coordinate is not the least value but
+the shingle that has it, so unrelated texts do not agree just because they fill the same slots.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from edgewalk.llm.tokens import WHITE_SPACE, Tokenizer, gram_hashes, mix, run_st
 SKETCH_SCHEMA = "n_shingles BIGINT, digest STRUCT<high: BIGINT, low: BIGINT>, buckets ARRAY<BIGINT>"
 
 _WORDS = Tokenizer(WHITE_SPACE)
-# Both permutations are of this many slots, which shingles are hashed to.
-_SLOTS = 1 << 21
+# The leading bits of a shingle's hash are its slot.
+_SLOT_BITS = 21
+_SLOTS, _OTHER_BITS = 1 << _SLOT_BITS, 64 - _SLOT_BITS
 _SHINGLES_PER_LOOKUP = 512
 
 
@@ -57,20 +61,18 @@ class CirculantMinHash:
         return sets
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """Return a row of ``bands * rows`` minima for each set."""
-        first, rotations = _permutations(self.seed, self.bands * self.rows)
-        signatures = np.full((len(sets), self.bands * self.rows), _SLOTS, np.int32)
+        """Return a row of ``bands * rows`` of each set's shingles, or zeros for an empty set."""
+        permutations = _permutations(self.seed, self.bands * self.rows)
+        signatures = np.zeros((len(sets), self.bands * self.rows), np.uint64)
         for signature, shingles in zip(signatures, sets):
-            slots = first[shingles.view(np.int64) & (_SLOTS - 1)]
-            for start in range(0, len(slots), _SHINGLES_PER_LOOKUP):
-                values = rotations[slots[start : start + _SHINGLES_PER_LOOKUP]]
-                np.minimum(signature, values.min(axis=0), out=signature)
+            if len(shingles):
+                signature[:] = permutations.least(shingles)
         return signatures
 
     def sketch(self, texts: pa.Array) -> list:
         """Return the columns of ``SKETCH_SCHEMA``: each set's size, digest and band buckets."""
         sets = self.shingle_sets(texts)
-        banded = self.signatures(sets).astype(np.uint64).reshape(len(sets), self.bands, self.rows)
+        banded = self.signatures(sets).reshape(len(sets), self.bands, self.rows)
         buckets = mix(np.arange(1, self.bands + 1, dtype=np.uint64))
         for row in range(self.rows):
             buckets = mix(buckets + banded[:, :, row])
@@ -82,9 +84,32 @@ class CirculantMinHash:
         ]
 
 
-@lru_cache(maxsize=1)
-def _permutations(seed: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the first permutation, and each slot's values under the rotations of the second."""
-    random = np.random.RandomState(seed)
-    first, second = (random.permutation(_SLOTS).astype(np.int32) for _ in range(2))
-    return first, sliding_window_view(np.append(second, second[: coordinates - 1]), coordinates)
+class _Permutations:
+    """The two permutations, and the first ``coordinates`` rotations of the second."""
+
+    def __init__(self, seed: int, coordinates: int):
+        random = np.random.RandomState(seed)
+        self._first, second = (random.permutation(_SLOTS).astype(np.int32) for _ in range(2))
+        self._undo_first, self._undo_second = _inverse(self._first), _inverse(second)
+        self._shifts = np.arange(coordinates)
+        self._rotations = sliding_window_view(np.append(second, second[:coordinates]), coordinates)
+
+    def least(self, shingles: np.ndarray) -> np.ndarray:
+        """Return which of the sorted ``shingles`` comes first under each rotation."""
+        places = self._first[shingles >> _OTHER_BITS]
+        minima = np.full(len(self._shifts), _SLOTS, np.int32)
+        for start in range(0, len(places), _SHINGLES_PER_LOOKUP):
+            values = self._rotations[places[start : start + _SHINGLES_PER_LOOKUP]]
+            np.minimum(minima, values.min(axis=0), out=minima)
+        # A negative place counts from the end, which undoes a rotation past the start.
+        slots = self._undo_first[self._undo_second[minima] - self._shifts]
+        return shingles[shingles.searchsorted(slots.astype(np.uint64) << _OTHER_BITS)]
+
+
+_permutations = lru_cache(maxsize=1)(_Permutations)
+
+
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(permutation)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse

@@ -46,9 +46,14 @@ def test_signatures_estimate_the_similarity():
     texts = [text, edited(text, 12, 1)]
     left, right = minhash.signatures(minhash.shingle_sets(pa.array(texts)))
     ours, theirs = map(shingles, texts)
-    assert np.mean(left == right) == pytest.approx(
-        len(ours & theirs) / len(ours | theirs), abs=0.05
-    )
+    similarity = len(ours & theirs) / len(ours | theirs)
+    assert np.mean(left == right) == pytest.approx(similarity, abs=0.05)
+
+
+def test_huge_unrelated_sets_agree_in_no_coordinate():
+    sets = np.sort(np.random.default_rng(0).integers(2**64, size=(2, 500_000), dtype=np.uint64))
+    left, right = CirculantMinHash().signatures(list(sets))
+    assert np.isin(left, sets[0]).all() and not (left == right).any()
 
 
 def test_odd_rows_and_the_exact_threshold(docs):
