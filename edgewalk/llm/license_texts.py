@@ -72,6 +72,15 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 implied. See the License for the specific language governing permissions and limitations under the
 License.
 """
+_MOZILLA_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+_GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version.
+"""
 
 FULL_TEXTS = {
     "MIT": _MIT,
@@ -80,6 +89,22 @@ FULL_TEXTS = {
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
     "Apache-2.0": _APACHE_HEADER,
+    "MPL-2.0": _MOZILLA_HEADER,
+}
+# The canonical digests of licences too long to quote, from the copies that Debian distributes.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+    "CC0-1.0": "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",
+    "GFDL-1.2": "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",
+    "GFDL-1.3": "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",
+    "GPL-1.0": "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+    "GPL-2.0": "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+    "GPL-3.0": "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+    "LGPL-2.0": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    "LGPL-2.1": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "6a73418c469b880b609f6c16f1c936e49c495fe907a7e1c4f270c4a290179d6d",
+    "MPL-2.0": "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",
 }
 
 _RESERVED = "All rights reserved."
@@ -119,6 +144,19 @@ def known_texts() -> Iterator[tuple[str, str]]:
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         for parts in product(*_NOTICE_PARTS, names):
             yield identifier, " ".join(parts)
+    yield from _gnu_notices()
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    """Yield the notices that say whether later versions of a GNU licence apply as well."""
+    for stem, name, versions in _FAMILIES:
+        for version in versions if name.startswith("GNU") else ():
+            only, later = f"{stem}-{version}-only", f"{stem}-{version}-or-later"
+            for identifier in (only, later):
+                yield identifier, f"SPDX-License-Identifier: {identifier}"
+            for work in ("program", "library", "file"):
+                number = version.removesuffix(".0")
+                yield later, _GNU_HEADER.format(work=work, name=name, version=number)
 
 
 def _names() -> Iterator[tuple[str, list[str]]]:

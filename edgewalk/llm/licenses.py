@@ -3,6 +3,9 @@
 Following the SPDX matching guidelines, case, white space, punctuation, list numbers, copyright
 lines and equivalent spellings make no difference. Any other change does, so a match is certain:
 "not licensed under the MIT License" is no MIT notice.
+
+A catalogue has a row ``(license, digests)`` for each known wording: either the one digest of its
+entire text, or those of its paragraphs in order.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewalk.llm.license_texts import known_texts
-from edgewalk.llm.rows import stored
+from edgewalk.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
+from edgewalk.llm.rows import row_key, stored
+from edgewalk.plans.checkpoints import Counted
 from edgewalk.plans.skew import skew_join
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
@@ -36,62 +40,90 @@ _NOT_WORDING = rf"\n{_COMMENT_MARKS}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 _NOT_ALPHANUMERIC = r"[^a-z0-9\n\p{L}\p{N}]+"
 
 
-def license_catalogue(spark: SparkSession) -> DataFrame:
-    """Return the built-in ``(license, text)`` rows. Add your own to recognize more."""
-    licenses, texts = zip(*known_texts())
-    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
-
-
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Return ``(doc_id, digest, whole_text_license, licenses)`` for ``docs (doc_id, text)``.
+    """Return ``(doc_id, digest, whole_text_license, licenses)`` per row of ``docs (doc_id, text)``.
 
     ``digest`` is the SHA-256 of the entire canonical text, and ``whole_text_license`` the least
-    licence in the ``catalogue (license, text)`` with that digest, if any. The sorted ``licenses``
-    also has those that an entire paragraph or line matches, which is how notices in longer texts
-    are found.
+    licence in the ``catalogue`` with that digest, if any. The sorted ``licenses`` also has those
+    whose wording is a run of entire paragraphs or lines, as at the top of a source file.
 
     Texts of any length are read whole. Null and empty ones have the digest of the empty string and
-    match nothing. Rows equal in id and text give one row; a null id is an id like any other. Other
-    columns are ignored, as are catalogue rows with a null.
+    match nothing. Each row is judged by its own text, also if its id is null or repeated. Other
+    columns are ignored, and no rows give no rows.
     """
     if catalogue is None:
         catalogue = license_catalogue(docs.sparkSession)
-    digest, short = F.sha2("unit", 256).alias("digest"), F.xxhash64("unit").alias("short")
-    wordings = catalogue.select("license", _unwrapped(_canonical_lines("text")).alias("unit"))
-    known = stored(wordings.dropna().where("unit <> ''").select("license", digest, short)).df
+    known = catalogue.dropna().selectExpr(
+        "license",
+        "xxhash64(digests) AS wording",
+        "size(digests) AS parts",
+        "posexplode(digests) AS (part, digest)",
+    )
+    known = stored(known)
 
     # Short hashes have a fixed width, so they can be broadcast to drop lines before any shuffle.
-    hashes = known.selectExpr("short", "true AS listed").distinct()
+    short = F.xxhash64("digest").alias("short")
+    hashes = known.df.select(short, F.lit(True).alias("listed")).distinct()
     units = skew_join(_units(docs).select("*", short), hashes, ["short"], "left")
-    digests = stored(
-        units.where("entire OR listed").select("doc_id", "text_hash", "entire", digest)
-    )
-    matched = skew_join(digests, known.drop("short").distinct(), ["digest"], "left")
-    report = matched.groupBy("doc_id", "text_hash").agg(
-        F.expr("min(digest) FILTER (WHERE entire) AS digest"),
-        F.expr("min(license) FILTER (WHERE entire) AS whole_text_license"),
+    units, count = stored(units.where("place = 0 OR listed").drop("short"))
+
+    matched = skew_join(Counted(units.where("listed"), count), known, ["digest"])
+    runs = matched.groupBy("row", "license", "wording", "parts", F.expr("place - part AS start"))
+    complete = runs.agg(F.count_distinct("part").alias("found")).where("found = parts")
+    found = complete.groupBy("row").agg(
+        F.expr("min(license) FILTER (WHERE start = 0) AS whole_text_license"),
         F.sort_array(F.collect_set("license")).alias("licenses"),
     )
-    return report.drop("text_hash")
+    report = skew_join(Counted(units.where("place = 0"), count), found, ["row"], "left")
+    return report.selectExpr(
+        "doc_id", "digest", "whole_text_license", "coalesce(licenses, array()) AS licenses"
+    )
+
+
+def license_catalogue(spark: SparkSession) -> DataFrame:
+    """Return the built-in catalogue. Unite it with one of your own to recognize more."""
+    licenses, texts = zip(*known_texts())
+    written_out = spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
+    long = [{"license": name, "digests": [digest]} for name, digest in LONG_TEXT_DIGESTS.items()]
+    return catalogue_of(written_out).union(spark.createDataFrame(pa.Table.from_pylist(long)))
+
+
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """Make a catalogue of text files named after their licences, like those that SPDX publishes."""
+    files = spark.read.text(path, wholetext=True)
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return catalogue_of(files.select(name.alias("license"), F.col("value").alias("text")))
+
+
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """Make a catalogue of ``(license, text)`` rows, leaving out texts without any wording."""
+    paragraphs = F.transform(F.split(_canonical_lines("text"), "\n\n+"), _unwrapped)
+    worded = texts.select("license", F.array_remove(paragraphs, "").alias("parts"))
+    both = F.array_distinct(F.array("parts", F.array(F.array_join("parts", ""))))
+    wordings = worded.where("size(parts) > 0").withColumn("parts", F.explode(both))
+    return wordings.select("license", F.transform("parts", _digest).alias("digests"))
 
 
 def _units(docs: DataFrame) -> DataFrame:
-    """List the canonical ``entire`` text of each document, and each paragraph and line."""
-    key = ["doc_id", "text_hash"]
-    rows = docs.select("doc_id", F.xxhash64("text"), _canonical_lines("text")).toDF(*key, "lines")
-    blocks = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
-    units = F.concat(F.array("lines"), blocks, F.split("lines", "\n"))
-    listed = rows.select(*key, F.posexplode(units).alias("place", "unit"))
-    return listed.select(*key, F.expr("place = 0 AS entire"), _unwrapped("unit").alias("unit"))
+    """Digest each entire text at ``place`` 0, then its paragraphs in order, then its lines."""
+    rows = docs.select("doc_id", row_key().alias("row"), _canonical_lines("text").alias("lines"))
+    paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n+"))
+    units = F.concat(F.array("lines"), paragraphs.otherwise(F.array()), F.split("lines", "\n"))
+    listed = rows.select("doc_id", "row", F.posexplode(units).alias("place", "unit"))
+    return listed.withColumn("digest", _digest(_unwrapped(F.col("unit")))).drop("unit")
 
 
 def _canonical_lines(text: str) -> Column:
-    """Reduce a text to the letters and digits of its wording, and its line breaks."""
+    """Reduce a text to the letters and digits of its wording, with a break before each line."""
     lines = F.regexp_replace(F.lower(F.concat_ws("\n", F.lit(""), text)), _NOT_WORDING, "\n")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         lines = F.replace(lines, F.lit(spelling), F.lit(standard))
     return F.regexp_replace(F.replace(lines, F.lit(" ")), _NOT_ALPHANUMERIC, "")
 
 
-def _unwrapped(lines: Column | str) -> Column:
+def _unwrapped(lines: Column) -> Column:
     return F.replace(lines, F.lit("\n"))
+
+
+def _digest(wording: Column) -> Column:
+    return F.sha2(wording, 256)

@@ -2,41 +2,52 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
 
-from edgewalk.llm.license_texts import FULL_TEXTS
-from edgewalk.llm.licenses import license_catalogue, scan_licenses
+import pytest
+
+from edgewalk.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS, known_texts
+from edgewalk.llm.licenses import catalogue_of, read_catalogue, scan_licenses
 from tests.llm.conftest import by_repr, prose
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+
 
 def verdicts(corpus, catalogue=None):
     return by_repr(scan_licenses(corpus, catalogue).drop("digest").collect())
 
 
 def test_layout_and_spelling_make_no_difference_but_wording_does(docs):
-    mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+    british = MIT.replace("sublicense", "sub-licence")
+    renumbered = BSD.replace("HOLDER ", "OWNER ").replace("\n2. ", "\n(b) ")
     cases = [
-        (
-            "MIT",
-            f"MIT Licence\r\n\r\nCopyright (c) 2031 Example Ltd\r\n{mit}".replace(
-                "sublicense", "sub-licence"
-            ),
-        ),
-        ("MIT", textwrap.indent(textwrap.fill(mit.upper().replace('"', "”"), 27), " * ")),
-        (
-            "BSD-3-Clause",
-            "© Example\nAll rights reserved." + bsd.replace("HOLDER ", "OWNER ").replace(
-                "\n2. ", "\n(b) "
-            ),
-        ),
+        ("MIT", f"MIT Licence\r\n\r\nCopyright (c) 2031 Example Ltd\r\n{british}"),
+        ("MIT", textwrap.indent(textwrap.fill(MIT.upper().replace('"', "”"), 27), " * ")),
+        ("BSD-3-Clause", f"© Example\nAll rights reserved.{renumbered}"),
         ("Apache-2.0", FULL_TEXTS["Apache-2.0"].replace("http", "https").replace(" and ", " & ")),
-        (None, mit.replace("free of charge", "for a fee")),
-        (None, mit + "The Software shall be used for good."),
+        (None, MIT.replace("free of charge", "for a fee")),
+        (None, MIT + "The Software shall be used for good."),
     ]
     expected = [(n, name, [name] if name else []) for n, (name, _) in enumerate(cases)]
     expected[2][2].append("LicenseRef-All-Rights-Reserved")
     assert verdicts(docs(enumerate(text for _, text in cases))) == expected
 
 
+def test_a_licence_inside_a_longer_text_needs_all_its_paragraphs_in_order(docs):
+    commented = "".join(f"// {line}\n" for line in BSD.splitlines())
+    paragraphs = [" ".join(paragraph.split()) for paragraph in MIT.split("\n\n")]
+    cases = [
+        (["BSD-3-Clause"], f"// Copyright 2031 Example\n{commented}\n\nint main() {{}}"),
+        (["MIT"], "\n".join(["Before.", *paragraphs, "After."])),
+        (["MIT"], "\n\n\n\n".join(["Before.", *paragraphs, *paragraphs])),
+        ([], "\n\n".join(paragraphs[::-1])),
+        ([], "\n\n".join([paragraphs[0], "But not for commercial use.", *paragraphs[1:]])),
+    ]
+    expected = [(n, None, names) for n, (names, _) in enumerate(cases)]
+    assert verdicts(docs(enumerate(text for _, text in cases))) == expected
+
+
 def test_notices_in_odd_rows(docs):
     notices = "Released under the MIT license\n// SPDX-License-Identifier: MPL-2.0"
     wrapped = "This software is distributed under the terms\nof the GNU General Public License v2."
@@ -50,24 +61,37 @@ def test_notices_in_odd_rows(docs):
     expected = [
         (1, None, ["MIT", "MPL-2.0"]),
         (2, None, ["GPL-2.0"]),
-        (None, "CC-BY-SA-4.0", ["CC-BY-SA-4.0"]),
+        *[(None, "CC-BY-SA-4.0", ["CC-BY-SA-4.0"])] * 2,
     ]
     expected += [(doc_id, None, []) for doc_id in (3, None, 4, 5, 6)]
     assert verdicts(docs(rows, "license digest unit lines")) == by_repr(expected)
 
 
 def test_a_catalogue_of_ones_own_without_broadcast(docs, frame, sharded_plans):
-    catalogue = frame(
-        [("B", "Share it."), ("A", "share IT"), (None, "x"), ("C", None), ("D", "!")],
-        "license STRING, text STRING",
-    )
-    report = (
-        scan_licenses(docs((n, "Share, it") for n in range(9)), catalogue).drop("doc_id").collect()
-    )
-    assert report == [(hashlib.sha256(b"shareit").hexdigest(), "A", ["A", "B"])] * 9
-
-
-def test_no_wording_stands_for_two_licences(spark, docs):
-    wordings = license_catalogue(spark).withColumnRenamed("license", "doc_id")
+    texts = [("B", "Share it."), ("A", "share IT"), (None, "x"), ("C", None), ("D", "!")]
+    catalogue = catalogue_of(frame(texts, "license STRING, text STRING"))
+    report = scan_licenses(docs((n, "Share, it") for n in range(9)), catalogue).drop("doc_id")
+    assert report.collect() == [(hashlib.sha256(b"shareit").hexdigest(), "A", ["A", "B"])] * 9
+
+
+def test_a_catalogue_from_files(spark, docs, tmp_path):
+    (tmp_path / "Sharing-1.0.txt").write_text("Share it.\n\nKeep this note.\n")
+    catalogue = read_catalogue(spark, str(tmp_path))
+    corpus = docs([(1, "share it - keep this note")])
+    assert verdicts(corpus, catalogue) == [(1, "Sharing-1.0", ["Sharing-1.0"])]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence files")
+def test_long_licences_are_known_by_their_digests(docs):
+    files = docs(enumerate(path.read_text() for path in SYSTEM_LICENSES.iterdir()))
+    found = {row.whole_text_license for row in scan_licenses(files).collect()}
+    assert found >= set(LONG_TEXT_DIGESTS)
+
+
+def test_no_wording_stands_for_two_licences(frame):
+    wordings = frame(list(known_texts()), "doc_id STRING, text STRING")
     assert scan_licenses(wordings).where("NOT doc_id <=> whole_text_license").collect() == []
+
+
+def test_no_rows(docs):
     assert verdicts(docs([])) == []
