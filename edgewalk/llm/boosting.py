@@ -45,26 +45,17 @@ class BoostedTrees:
             for column in features.T
         ]
         bins = [cuts.searchsorted(column) for cuts, column in zip(options, features.T)]
-        model = cls(
-            np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 1 << depth))
-        )
-        margins = np.zeros(len(labels))
-        for tree in range(trees):
+        margins, grown = np.zeros(len(labels)), []
+        for _ in range(trees):
             predicted = sigmoid(margins)
             residuals, curvatures = labels - predicted, predicted * (1 - predicted)
-            leaf = np.zeros(len(labels), int)
-            for level in range(depth):
-                gains = [_split_gains(leaf, own, residuals, curvatures) for own in bins]
-                column = np.argmax([gain.max() for gain in gains])
-                cut = gains[column].argmax()
-                model.columns[tree, level], model.cuts[tree, level] = column, options[column][cut]
-                leaf += (bins[column] > cut) << level
-            pull, weight = (
-                np.bincount(leaf, values, 1 << depth) for values in (residuals, curvatures)
-            )
-            model.leaves[tree] = rate * pull / (weight + _LEAF_PENALTY)
-            margins += model.leaves[tree, leaf]
-        return model
+            splits, leaf = _grow(bins, residuals, curvatures, depth)
+            pull = np.bincount(leaf, residuals, 1 << depth)
+            values = rate * pull / (np.bincount(leaf, curvatures, 1 << depth) + _LEAF_PENALTY)
+            margins += values[leaf]
+            cuts = [options[column][last_bin] for column, last_bin in splits]
+            grown.append(([column for column, _ in splits], cuts, values))
+        return cls(*map(np.array, zip(*grown)))
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> BoostedTrees:
         """Rescale the log-odds to fit rows that the trees have not seen (Platt, 1999)."""
@@ -93,6 +84,20 @@ class BoostedTrees:
         )
 
 
+def _grow(
+    bins: list[np.ndarray], residuals: np.ndarray, curvatures: np.ndarray, depth: int
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Choose the feature and bin to split after on each level, and give each row its leaf."""
+    splits, leaf = [], np.zeros(len(residuals), int)
+    for level in range(depth):
+        gains = [_split_gains(leaf, own, residuals, curvatures) for own in bins]
+        column = np.argmax([gain.max() for gain in gains])
+        last_bin = gains[column].argmax()
+        splits.append((column, last_bin))
+        leaf += (bins[column] > last_bin) << level
+    return splits, leaf
+
+
 def _split_gains(
     leaf: np.ndarray, bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray
 ) -> np.ndarray:

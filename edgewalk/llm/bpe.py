@@ -41,7 +41,9 @@ _MEMO_PIECE_LENGTH = 64
 class BytePairCodec:
     """Encodes and decodes DataFrames by ``ranks``, which are both token ids and merge priorities.
 
-    Each match of ``pattern`` is encoded by itself, and there are no special tokens.
+    Each match of ``pattern`` is encoded by itself, and there are no special tokens. Letters and
+    digits are those that the ``regex`` package knows, so an encoder with older Unicode tables may
+    split a text differently around the newest characters.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -58,19 +60,26 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in rows}, pattern)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``token_ids``: those of each row's whole ``text``, none for a null one."""
-        return self._apply(
-            docs, "text", lambda coder, texts: [coder.encode(texts)], "token_ids ARRAY<INT>"
-        )
+        """Add or replace ``token_ids``: those of each row's whole ``text``, however long.
+
+        Null and empty texts have none. Every row stays, repeated or not, with its other columns.
+        """
+
+        def ids(coder: _Coder, texts: pa.Array) -> list[pa.Array]:
+            return [coder.encode(texts)]
+
+        return self._apply(docs, "text", ids, "token_ids ARRAY<INT>")
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``decoded``: the bytes of each row's ``token_ids``.
 
         A null list counts as empty, and a list with a null or unknown id gives null.
         """
-        return self._apply(
-            rows, "token_ids", lambda coder, ids: [coder.decode(ids)], "decoded BINARY"
-        )
+
+        def spelled(coder: _Coder, ids: pa.Array) -> list[pa.Array]:
+            return [coder.decode(ids)]
+
+        return self._apply(rows, "token_ids", spelled, "decoded BINARY")
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Do :meth:`encode` and then :meth:`decode`, in one visit to a Python worker."""

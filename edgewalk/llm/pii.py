@@ -125,11 +125,11 @@ def _label(rows: pa.StructArray) -> list[list]:
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    options = np.linspace(0.5, 1, 101)
-    enough = (
-        cut for cut in options if labels[scores >= cut].sum() >= precision * (scores >= cut).sum()
-    )
-    return float(next(enough, 1.0))
+    for cut in np.linspace(0.5, 1, 101):
+        accepted = labels[scores >= cut]
+        if accepted.sum() >= precision * len(accepted):
+            return float(cut)
+    return 1.0
 
 
 def _without_overlaps(

@@ -81,8 +81,7 @@ def find_secrets(
         else:
             scanned.append(spans)
 
-    # Full scans come before the join, so texts are not shuffled unless the caller goes on with
-    # them.
+    # Full scans come before the join, so texts are shuffled only if the caller keeps them.
     parts = {unused_name(): spans for spans in scanned}
     rows, names = docs.withColumns(parts), list(parts)
     if queries:

@@ -33,23 +33,12 @@ def test_odd_rows_encode_like_tiktoken_and_decode_back(docs):
         *"aaeeinst ..!0123\n\t\r\0\x1c\x85\xa0 é語😀ßйا́", "'s", "'LL", "  ", "the", "<|endoftext|>"
     ]
     texts = ["".join(chance.choices(pieces, k=200)) for _ in range(200)]
-    texts += [
-        None,
-        "",
-        "same",
-        "same",
-        "a" * 20_001,
-        " " * 5000,
-        "".join(chance.choices("abcde", k=20_000)),
-        "long text " * 100_000,
-    ]
-    rows = multilingual_codec().round_trip(
-        docs(((None, text) for text in texts), "token_ids decoded")
-    ).collect()
-    expected = multilingual_tiktoken()
-    assert [row.token_ids for row in rows] == [
-        expected.encode_ordinary(text or "") for text in texts
-    ]
+    texts += [None, "", "same", "same", "a" * 20_001, " " * 5000]
+    texts += ["".join(chance.choices("abcde", k=20_000)), "long text " * 100_000]
+    corpus = docs(((None, text) for text in texts), "token_ids decoded")
+    rows = multilingual_codec().round_trip(corpus).collect()
+    encode = multilingual_tiktoken().encode_ordinary
+    assert [row.token_ids for row in rows] == [encode(text or "") for text in texts]
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
 
 
@@ -60,20 +49,15 @@ def test_vocabularies_with_unreachable_tokens_and_ranks_out_of_order(docs, seed)
     ranks = BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
     texts = ["".join(chance.choices("abc", k=chance.randint(1, 40))) for _ in range(500)]
     encoded = BytePairCodec(ranks).encode(docs(enumerate(texts))).collect()
-    assert [row.token_ids for row in encoded] == list(
-        map(tiktoken_for(ranks).encode_ordinary, texts)
-    )
+    encode = tiktoken_for(ranks).encode_ordinary
+    assert [row.token_ids for row in encoded] == list(map(encode, texts))
 
 
 def test_decoding_odd_lists(frame):
-    lists = frame(
-        [([104, 300],), (None,), ([],), ([255],), ([256],), ([301],), ([-1],), ([104, None],)],
-        "token_ids ARRAY<INT>",
-    )
-    decoded = BytePairCodec(BYTES | {b"ey": 300}).decode(lists)
-    assert [row.decoded for row in decoded.collect()] == [
-        b"hey", b"", b"", b"\xff", None, None, None, None
-    ]
+    lists = [[104, 300], None, [], [255], [256], [301], [-1], [104, None]]
+    rows = frame([(ids,) for ids in lists], "token_ids ARRAY<INT>")
+    decoded = BytePairCodec(BYTES | {b"ey": 300}).decode(rows).collect()
+    assert [row.decoded for row in decoded] == [b"hey", b"", b"", b"\xff", None, None, None, None]
 
 
 def test_no_rows_and_bad_vocabularies(docs):

@@ -17,9 +17,8 @@ def digits(value):
 
 
 def luhn(value):
-    return sum(
-        sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])
-    ) % 10 == 0
+    doubled = (digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1]))
+    return sum(sum(divmod(number, 10)) for number in doubled) % 10 == 0
 
 
 PLAIN_RULES = [
@@ -46,26 +45,7 @@ def model(spark):
 
 def test_base_spans_equal_a_plain_scan():
     chance = random.Random(0)
-    pieces = [
-        "a",
-        "_",
-        "@",
-        ".",
-        ".",
-        "b.c",
-        "1",
-        "00",
-        "256",
-        "1.2.",
-        "4111",
-        "111111",
-        " ",
-        "-",
-        "+",
-        "(",
-        "\n",
-        "😀",
-    ]
+    pieces = [*"a _ @ . . b.c 1 00 256 1.2. 4111 111111".split(), *" -+(\n😀"]
     for text in ("".join(chance.choices(pieces, k=60)) for _ in range(3000)):
         assert sorted(propose(text)[0]) == sorted(plain_scan(text))
 
@@ -75,9 +55,8 @@ def test_trees_learn_an_interaction_and_are_calibrated():
     features = chance.integers(4, size=(9000, 3)).astype(float)
     odds = np.where((features[:, 0] > 0) ^ (features[:, 1] > 1), 0.8, 0.1)
     labels = chance.random(9000) < odds
-    trees = BoostedTrees.fit(features[:6000], labels[:6000], trees=8, depth=2).calibrated(
-        features[6000:], labels[6000:]
-    )
+    trees = BoostedTrees.fit(features[:6000], labels[:6000], trees=8, depth=2)
+    trees = trees.calibrated(features[6000:], labels[6000:])
     assert np.abs(trees.probabilities(features) - odds).mean() < 0.03
 
 
@@ -90,6 +69,7 @@ def test_precision_and_recall_on_unseen_examples(spark, model):
 
 
 def test_context_decides_and_odd_rows_pass(docs, model):
+    long = f"{'a' * 300_000} {'7' * 300_000}.1.1.1"
     cases = [
         ("You can call her on 4155550134 tonight.", "You can call her on [PHONE] tonight."),
         ("Your order 4155550134 shipped at 12:30:45 on 03/12/2031.",) * 2,
@@ -98,20 +78,14 @@ def test_context_decides_and_odd_rows_pass(docs, model):
         ("GB82 WEST 1234 5698 7654 32 and 123-45-6789", "[IBAN] and [SSN]"),
         ("10.0.0.1@example.com from 2001:db8::8a2e:370:7334", "[EMAIL] from [IP]"),
         ("nothing but 6625883203433324 here",) * 2,
-        *[
-            (
-                "a" * 300_000 + f" {'7' * 300_000}.1.1.1 {end}"
-                for end in ("x@example.com", "[EMAIL]")
-            )
-        ],
+        (f"{long} x@example.com", f"{long} [EMAIL]"),
         *[("", ""), (None, None), (None, None)],
     ]
     texts, expected = zip(*cases)
     corpus = docs(((None, text) for text in texts), "pii candidates")
     assert model.redact(corpus).collect() == [(None, text, "clash", "clash") for text in expected]
-    assert [len(row.pii) for row in model.find(corpus).collect()] == [
-        1, 0, 2, 1, 2, 3, 0, 1, 0, 0, 0
-    ]
+    counts = [len(row.pii) for row in model.find(corpus).collect()]
+    assert counts == [1, 0, 2, 1, 2, 3, 0, 1, 0, 0, 0]
     assert model.find(docs([])).collect() == []
 
 

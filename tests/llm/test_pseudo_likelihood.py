@@ -12,15 +12,12 @@ from tests.llm.conftest import by_repr
 
 
 def perplexities(model, corpus):
-    return np.array(
-        [row.pseudo_perplexity for row in model.score(corpus).orderBy("doc_id").collect()]
-    )
+    return model.score(corpus).orderBy("doc_id").toArrow()["pseudo_perplexity"].to_numpy()
 
 
 def test_the_gradient_matches_finite_differences_and_probabilities_add_up():
-    network, chance = (
-        WindowNetwork(symbols=5, classes=3, embedding=2, hidden=4), np.random.default_rng(0)
-    )
+    network = WindowNetwork(symbols=5, classes=3, embedding=2, hidden=4)
+    chance = np.random.default_rng(0)
     parameters = chance.normal(size=len(network.initial_parameters(np.ones(3), 0)))
     windows, targets = chance.integers(5, size=(7, 4)), chance.integers(3, size=7)
 
@@ -32,9 +29,8 @@ def test_the_gradient_matches_finite_differences_and_probabilities_add_up():
         for step in 1e-6 * np.eye(len(parameters))
     ]
     assert network.gradient(parameters, windows, targets) == pytest.approx(slopes, abs=1e-6)
-    assert np.exp(
-        network.log_probabilities(parameters, windows[[0, 0, 0]], np.arange(3))
-    ).sum() == pytest.approx(1)
+    of_each_class = network.log_probabilities(parameters, windows[[0, 0, 0]], np.arange(3))
+    assert np.exp(of_each_class).sum() == pytest.approx(1)
 
 
 def test_before_training_scores_are_those_of_exact_counts(docs, sharded_plans):
@@ -70,9 +66,8 @@ def test_held_out_prose_beats_its_scrambled_copy(docs, shared_rows):
         (n, " ".join(random.Random(n).sample(text.split(), len(text.split()))))
         for n, text in held_out
     ]
-    assert np.mean(
-        perplexities(model, docs(held_out)) < perplexities(model, docs(scrambled))
-    ) > 0.85
+    more_fluent = perplexities(model, docs(held_out)) < perplexities(model, docs(scrambled))
+    assert more_fluent.mean() > 0.85
 
 
 def test_no_rows(docs):

@@ -15,22 +15,8 @@ PATTERNS = [rule.pattern for rule in RULES] + [
     r"a(bc)+d", r"(ab|cd)?efg[hi]{2}", r"x{2,5}yz\b", r"abc[^d]e(f|.*)gh", r"(abc){4}é"
 ]
 FRAGMENTS = [
-    "token",
-    "API_KEY",
-    "Secret",
-    "paſſword",
-    "=",
-    ": ",
-    '"',
-    " ",
-    "\n",
-    "😀",
-    "é",
-    "AKIA",
-    "EXAMPLE1",
-    "abcdef0123456789",
-    "ghp_",
-    "x" * 18,
+    *["token", "API_KEY", "Secret", "paſſword", "=", ": ", '"', " ", "\n", "😀", "é"],
+    *["AKIA", "EXAMPLE1", "abcdef0123456789", "ghp_", "x" * 18],
 ]
 
 
@@ -51,9 +37,8 @@ def plain_scan(text, rules=RULES):
 
 
 def scanned(df, **options):
-    return by_repr(
-        (row.doc_id, list(map(tuple, row.secrets))) for row in find_secrets(df, **options).collect()
-    )
+    rows = find_secrets(df, **options).collect()
+    return by_repr((row.doc_id, list(map(tuple, row.secrets))) for row in rows)
 
 
 @pytest.mark.parametrize("pattern", PATTERNS)
@@ -61,9 +46,8 @@ def scanned(df, **options):
 @settings(max_examples=20, deadline=None)
 def test_every_match_satisfies_the_trigram_query(pattern, data):
     query = trigram_query(pattern)
-    assert query is None or satisfies(
-        query, data.draw(st.from_regex(re.compile(pattern, re.ASCII)))
-    )
+    matches = st.from_regex(re.compile(pattern, re.ASCII))
+    assert query is None or satisfies(query, data.draw(matches))
 
 
 def test_only_patterns_with_mandatory_trigrams_get_a_query():
@@ -75,9 +59,8 @@ def test_only_patterns_with_mandatory_trigrams_get_a_query():
 
 
 def test_the_index_narrows_the_search(docs):
-    corpus = docs(
-        enumerate(["an AKIA", "aki only", "kia, then aki", "x" * 4094 + "akia", "ak", None])
-    )
+    texts = ["an AKIA", "aki only", "kia, then aki", "x" * 4094 + "akia", "ak", None]
+    corpus = docs(enumerate(texts))
     hits = look_up(trigram_index(corpus), {"access": trigram_query("AKIA")})
     named = corpus.selectExpr("doc_id", "xxhash64(doc_id) AS doc_key").join(hits, "doc_key")
     assert sorted(row.doc_id for row in named.collect()) == [0, 2, 3]
@@ -110,7 +93,6 @@ def test_a_stored_index_serves_new_rules(spark, docs, tmp_path, sharded_plans):
 
 def test_no_rows_and_no_python(docs):
     for result in (find_secrets(docs([(1, "a")])), trigram_index(docs([(1, "a")]))):
-        assert not re.search(
-            "Python|Pandas|InArrow", result._jdf.queryExecution().executedPlan().toString()
-        )
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Python|Pandas|InArrow", plan)
     assert scanned(docs([])) == []
