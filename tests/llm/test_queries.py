@@ -5,7 +5,12 @@ import html
 import math
 import re
 
-from edgewalk.llm import queries
+import pytest
+
+from edgewalk.llm import queries, queries_sql
+from edgewalk.llm.__main__ import main
+from edgewalk.llm.tables import SCHEMAS
+from tests.comparison import assert_same_table, run_sql
 from tests.llm import (
     test_bpe,
     test_decontamination,
@@ -27,6 +32,25 @@ def span_summary(doc_id, spans, kinds):
     return doc_id, *counts, digest(written), ",".join(written)
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.top_inner_products, queries_sql.TOP_INNER_PRODUCTS),
+        (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
+        (queries.contamination_report, queries_sql.CONTAMINATION_REPORT),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_reports_equal_their_sql(spark, small_tables, query, sql):
+    assert_same_table(query(spark, small_tables).toArrow(), run_sql(sql, small_tables, SCHEMAS))
+
+
+def test_the_command_writes_a_report(spark, small_tables, tmp_path):
+    main(["page-texts", small_tables, str(tmp_path / "texts")])
+    written = spark.read.parquet(str(tmp_path / "texts"))
+    assert sorted(written.collect()) == sorted(queries.page_texts(spark, small_tables).collect())
+
+
 def test_top_inner_products(spark, medium_tables, shared_rows):
     rows = [
         (n, [math.floor(256 * x) for x in vector])
@@ -64,28 +88,20 @@ def test_contamination_report(spark, medium_tables, shared_rows):
 
 
 def test_license_report(spark, medium_tables, shared_rows):
-    mentions = {
-        n
-        for n, text in shared_rows("documents", "doc_id", "text")
-        if re.search("[Ll]icense|rights reserved", text)
-    }
-    found = {
-        row.doc_id
-        for row in queries.license_report(spark, medium_tables).where("n_licenses > 0").collect()
-    }
+    rows = shared_rows("documents", "doc_id", "text")
+    mentions = {n for n, text in rows if re.search("[Ll]icense|rights reserved", text)}
+    licensed = queries.license_report(spark, medium_tables).where("n_licenses > 0")
+    found = {row.doc_id for row in licensed.collect()}
     assert found <= mentions and len(found) >= 0.9 * len(mentions) > 0
 
 
 def test_page_texts(spark, medium_tables, shared_rows):
     expected = []
     for page_id, url, page in shared_rows("pages", "page_id", "url", "html"):
-        blocks = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
-        text = "\n".join(
-            filter(
-                None,
-                (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks),
-            )
-        )
+        article = page.partition("<article>")[2].partition("</article>")[0]
+        blocks = (re.sub("<.*?>", "", block) for block in re.split("</?(?:p|h1)>", article))
+        lines = (" ".join(html.unescape(block).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
         expected.append((page_id, url, text, len(text)))
     assert sorted(queries.page_texts(spark, medium_tables).collect()) == sorted(expected)
 
