@@ -1,7 +1,8 @@
 """From a raw corpus to token ids: select, deduplicate, decontaminate, redact and encode.
 
-Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where ``TABLES`` is a folder with the
-``documents``, ``labels`` and ``benchmark`` tables of :mod:`edgewalk.llm.tables`.
+Run it with ``spark-submit corpus_pipeline.py TABLES WORK``, where ``TABLES`` is a folder with the
+``documents``, ``labels`` and ``benchmark`` tables of :mod:`edgewalk.llm.tables`. The result of each
+stage is kept under ``WORK``, and the same command goes on from the last one that was finished.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns they were given,
 including any extra ones. No rows in give no rows out.
@@ -10,6 +11,7 @@ including any extra ones. No rows in give no rows out.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from edgewalk.llm.near_duplicates import drop_near_duplicates
 from edgewalk.llm.quality import CLEAN_GRADE
 from edgewalk.llm.queries import multilingual_codec, pii_model, quality_model
 from edgewalk.llm.rows import stored
+from edgewalk.llm.stages import run_stages
 from edgewalk.llm.tables import read_table
 from edgewalk.session import get_session
 
@@ -63,16 +66,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    The results lie in the shared checkpoint folder, and last as long as the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir)).df
     return docs
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, and print where each one's rows are and how many there are."""
     parser = argparse.ArgumentParser(description="Turn a raw corpus into token ids.")
     parser.add_argument("tables", help="the folder of the input tables")
-    parser.add_argument("output", help="a new folder for the result, as Parquet")
-    arguments = parser.parse_args()
-    run(get_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("work", help="a folder for the result of each stage, as Parquet")
+    options = parser.parse_args(arguments)
+    for path, rows in run_stages(get_session(), STAGES, options.tables, options.work):
+        print(f"{path}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
