@@ -5,21 +5,16 @@ import pytest
 import corpus_pipeline
 from edgewalk.llm.queries import multilingual_codec
 from edgewalk.llm.rows import stored
+from edgewalk.llm.stages import run_stages
 from edgewalk.llm.tables import SCHEMAS
 
 
 def test_each_stage_acts_on_what_was_planted_for_it(spark, frame, medium_tables, shared_rows):
-    clean = {
-        doc_id
-        for doc_id, *flags in shared_rows("labels", "doc_id", "quality", "toxic")
-        if flags == [1, 0]
-    }
+    labels = shared_rows("labels", "doc_id", "quality", "toxic")
+    clean = {doc_id for doc_id, quality, toxic in labels if quality and not toxic}
+    corpus = shared_rows("documents", "doc_id", "text")
+    texts = [text for doc_id, text in corpus if doc_id in clean and len(text) > 6000]
     items = [text for (text,) in shared_rows("benchmark", "text")]
-    texts = [
-        text
-        for doc_id, text in shared_rows("documents", "doc_id", "text")
-        if doc_id in clean and len(text) > 6000
-    ]
     planted = [
         (1, texts[0]),
         (1, texts[0]),
@@ -40,12 +35,10 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, frame, medium_tables,
         survivors.append(sorted(row.doc_id or 0 for row in docs.collect()))
 
     assert survivors == [[0, 1, 1, 2, 3, 4], [0, 1, 3, 4], [0, 1, 4], [0, 1, 4], [0, 1, 4]]
-    assert (
-        previous.where("n_chars = length(text)").count() == docs.where("decodes_back").count() == 3
-    )
-    assert (
-        multilingual_codec().decode(docs.where("doc_id = 4")).first().decoded.endswith(b" [EMAIL]")
-    )
+    assert previous.where("n_chars = length(text)").count() == 3
+    assert docs.where("decodes_back").count() == 3
+    redacted = multilingual_codec().decode(docs.where("doc_id = 4")).first()
+    assert redacted.decoded.endswith(b" [EMAIL]")
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -56,6 +49,29 @@ def test_stages_without_rows(spark, frame, small_tables, name, stage):
 def test_the_whole_run_keeps_most_of_a_corpus(spark, small_tables):
     total = spark.read.parquet(f"{small_tables}/documents.parquet").count()
     rows = corpus_pipeline.run(spark, small_tables).collect()
-    assert 0.6 * total < len(rows) < 0.95 * total and all(
-        row.decodes_back and row.n_tokens for row in rows
-    )
+    assert 0.6 * total < len(rows) < 0.95 * total
+    assert all(row.decodes_back and row.n_tokens for row in rows)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_tables, tmp_path):
+    def adding(column):
+        return lambda _spark, docs, _tables: docs.selectExpr("*", column)
+
+    def run(first, second):
+        stages = [("first", adding(first)), ("second", adding(second))]
+        return list(run_stages(spark, stages, small_tables, str(tmp_path)))
+
+    failure = "INT(raise_error('stopped')) AS never"
+    with pytest.raises(Exception, match="stopped"):
+        run("1 AS one", failure)
+    (tmp_path / "2-second-0").mkdir(exist_ok=True)
+    path, result = run(failure, "2 AS two")[-1]
+    assert path.endswith("2-second-1")
+    assert result.select("one", "two").distinct().collect() == [(1, 2)]
+
+
+def test_the_command_names_each_result(spark, small_tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([small_tables, str(tmp_path)])
+    tokens = spark.read.parquet(f"{tmp_path}/1-bpe-0")
+    assert capsys.readouterr().out == f"{tmp_path}/1-bpe-0: {tokens.count()} rows\n"
