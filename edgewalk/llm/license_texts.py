@@ -73,8 +73,8 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 _MOZILLA_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 _GNU_HEADER = """
 This {work} is free software: you can redistribute it and/or modify it under the terms of the {name}
