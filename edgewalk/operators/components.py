@@ -16,7 +16,7 @@ from edgewalk.operators.bfs import ROOTED_PARENTS, as_roots, hop_graph
 from edgewalk.operators.edges import dedupe_edges, label_ends, two_way_edges
 from edgewalk.operators.reachability import FOLLOWS_HEADING, search_all_headings
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
@@ -26,7 +26,7 @@ from edgewalk.sources.arguments import source_table
 # Colours spread this far before each colour is contracted to one vertex of a smaller graph.
 STEPS_BEFORE_CONTRACTING = 24
 
-_LEAST_COLOUR = Rule({"colour": "colour"}, rank=["colour"])
+LEAST_COLOUR = Rule({"colour": "colour"}, rank=["colour"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -115,19 +115,24 @@ def colour_components(graph: Adjacency) -> DataFrame:
     If the colours have not settled after a few steps, each is contracted to a vertex and the
     smaller graph is coloured in turn, so even a long chain takes logarithmically many steps.
     """
-    search = Search(graph, _LEAST_COLOUR, _own_colours(graph, _scramble(busiest_vertex(graph))))
+    search = Search(graph, LEAST_COLOUR, _own_colours(graph, _scramble(busiest_vertex(graph))))
     colours = search.run(STEPS_BEFORE_CONTRACTING)
     if not search.active:
         return colours
-    borders = label_ends(graph.edges, colours, "colour").where("src_colour <> dst_colour")
-    contracted = borders.selectExpr("src_colour AS src", "dst_colour AS dst").distinct()
-    with Adjacency(materialize(contracted, as_table=True)) as smaller:
+    with Adjacency(contract_colours(graph.edges, colours)) as smaller:
         merged = _name_components(colour_components(smaller))
     merged = merged.selectExpr("vertex AS colour", "component")
     recoloured = skew_join(colours, merged, ["colour"], "left")
     return recoloured.selectExpr("vertex", "coalesce(component, colour) AS colour")
 
 
+def contract_colours(edges: DataFrame, colours: DataFrame) -> Counted:
+    """Return the distinct edges between different colours, each of which becomes a vertex."""
+    borders = label_ends(edges, colours, "colour").where("src_colour <> dst_colour")
+    contracted = borders.selectExpr("src_colour AS src", "dst_colour AS dst").distinct()
+    return materialize(contracted, as_table=True)
+
+
 def _colour_strong_components(graph: Adjacency) -> DataFrame:
     """Return ``(vertex, colour)`` with one colour per strong component of a two-way graph.
 
@@ -147,7 +152,7 @@ def _colour_strong_components(graph: Adjacency) -> DataFrame:
         left = materialize(agreeing, as_table=True)
         if not left.rows:
             # A component's colour is the least of its members' own, and a lone vertex keeps its.
-            return _LEAST_COLOUR.best(union_all(found), ["vertex"])
+            return LEAST_COLOUR.best(union_all(found), ["vertex"])
         remaining = left.df
         with Adjacency(left) as smaller:
             colours = _spread_both_ways(smaller, scramble)
@@ -155,7 +160,7 @@ def _colour_strong_components(graph: Adjacency) -> DataFrame:
 
 def _spread_both_ways(graph: Adjacency, scramble: Column) -> DataFrame:
     seeds = _own_colours(graph, scramble).selectExpr("*", "explode(array(1, -1)) AS heading")
-    spread = Search(graph, replace(_LEAST_COLOUR, where=FOLLOWS_HEADING), seeds, ["heading"]).run()
+    spread = Search(graph, replace(LEAST_COLOUR, where=FOLLOWS_HEADING), seeds, ["heading"]).run()
     pair = F.struct(
         F.expr("min(colour) FILTER (WHERE heading = -1) AS ahead"),
         F.expr("min(colour) FILTER (WHERE heading = 1) AS behind"),

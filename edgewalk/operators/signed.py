@@ -1,40 +1,41 @@
-"""Shortest distances over weights of either sign, where cycles may total less than nothing.
+"""Shortest distances over weights of either sign, in networks of any depth.
 
-Such a cycle would keep a search going for ever. But it soon shows as a cycle among the vertices'
-parents (Tarjan, 1981). Whatever hangs on one gets the distance -Infinity, which the search then
-spreads like any other, and which no further lap improves.
+The graph is cut into compact blocks, and a step of the search takes labels all the way through the
+blocks that they enter (Tian et al., 2013). So it needs a Spark job for each border that a shortest
+path crosses, rather than for each of its edges.
+
+A cycle that totals less than nothing would keep a search going for ever. But it soon shows as a
+cycle among the vertices' parents (Tarjan, 1981), within a block or between blocks. Whatever hangs
+on one gets the distance -Infinity, which then spreads like any other, and which no lap improves.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewalk.functions.relaxation import relax_block
 from edgewalk.functions.weights import or_infinity
-from edgewalk.operators.distances import as_origins
 from edgewalk.operators.edges import complete_edges, dedupe_edges, vertices
+from edgewalk.operators.regions import compact_blocks
 from edgewalk.operators.trees import tree_roots
 from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
+from edgewalk.plans.workers import expose_package
 from edgewalk.sources.arguments import Sources, source_table
 
-STEPS_BETWEEN_CYCLE_CHECKS = 32
+STEPS_BETWEEN_CYCLE_CHECKS = 8
 
-# Paths are compared by a `ceiling`, a sum whose every term is raised by more than rounding can
-# lose. So a cycle of 0.1, 0.2 and -0.3 never looks negative, whatever the last bits of its sum are.
-_RAISED = "{0} * (1 + sign({0}) * 1e-15)"
-_SIGNED = Rule(
-    {
-        "ceiling": f"{_RAISED.format('ceiling')} + {_RAISED.format('weight')}",
-        "distance": "distance + weight",
-        "parent": "src",
-    },
-    rank=["ceiling"],
-)
+# A label names the block that it was found in, and as its parent where its path entered that block.
+_OFFERS = "dst BIGINT, ceiling DOUBLE, distance DOUBLE, parent BIGINT, found_in BIGINT"
+_LABEL = ("ceiling", "distance", "parent", "found_in")
+_AS_OFFERED = Rule({name: name for name in _LABEL}, rank=["ceiling"])
 
 
 def signed_distances(edges: DataFrame, source: Sources) -> DataFrame:
@@ -45,10 +46,11 @@ def signed_distances(edges: DataFrame, source: Sources) -> DataFrame:
     lightest parallel edge counts. Without a source there are no rows.
     """
     weighted = complete_edges(edges).select("src", "dst", F.col("weight").cast("double"))
-    seeds = as_origins(source_table(edges.sparkSession, source)).withColumn("ceiling", F.lit(0.0))
-    with Adjacency(dedupe_edges(weighted.where(F.abs("weight") < math.inf))) as graph:
-        search = Search(graph, _SIGNED, seeds)
-        everyone = vertices(graph.edges if search.active else graph.edges.limit(0))
+    usable = materialize(dedupe_edges(weighted.where(F.abs("weight") < math.inf)))
+    seeds = _starting_at(source_table(edges.sparkSession, source), 0.0)
+    with _BlockGraph(compact_blocks(usable)) as graph:
+        search = Search(graph, _AS_OFFERED, seeds)
+        everyone = vertices(usable.df if search.active else usable.df.limit(0))
         while search.active:
             labels = search.run(search.steps + STEPS_BETWEEN_CYCLE_CHECKS)
             if search.active:
@@ -61,8 +63,42 @@ def signed_distances(edges: DataFrame, source: Sources) -> DataFrame:
     return rows.select("vertex", status.alias("status"), distance.alias("distance"))
 
 
+class _BlockGraph(Adjacency):
+    """Leads each vertex to the blocks that hold its edges, and on to wherever those lead.
+
+    A block is one row, of bounded size. It stays in its partition, and only labels move.
+    """
+
+    def __init__(self, edges: Counted):
+        super().__init__(edges.df.select("src", "block").distinct())
+        self.make_room(edges)
+        packed = F.sort_array(F.collect_list(F.struct("src", "dst", "weight"))).alias("edges")
+        self._blocks = self.checkpoint(edges.df.groupBy("block").agg(packed)).df
+        expose_package(self.sparkSession)
+
+    def expand(self, frontier: Counted, rows_per_vertex: int | None = None) -> DataFrame:
+        entering = super().expand(frontier, rows_per_vertex).where("block <> found_in")
+        labels = F.sort_array(F.collect_list(F.struct("src", "ceiling", "distance")))
+        entered = entering.groupBy("block").agg(labels.alias("labels"))
+        visits = self._blocks.join(entered.hint("shuffle_hash"), "block")
+        return visits.mapInArrow(_cross_blocks, _OFFERS)
+
+
+def _cross_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, edges, labels in zip(*batch.columns):
+            columns = [*edges.values.flatten(), *labels.values.flatten()]
+            offers = relax_block(*(column.to_numpy() for column in columns))
+            yield pa.record_batch([*offers, pa.repeat(block, len(offers[0]))], ["dst", *_LABEL])
+
+
 def _below_cycles(labels: DataFrame) -> DataFrame:
     """Label with -Infinity every vertex whose chain of parents does not lead back to a source."""
     finite = labels.where(F.col("distance") > -math.inf)
-    endless = dict.fromkeys(["ceiling", "distance"], F.lit(-math.inf))
-    return finite.join(tree_roots(finite), "vertex", "left_anti").withColumns(endless)
+    return _starting_at(finite.join(tree_roots(finite), "vertex", "left_anti"), -math.inf)
+
+
+def _starting_at(starts: DataFrame, distance: float) -> DataFrame:
+    """Give each ``vertex`` a label that has no parent and that no block has seen yet."""
+    costs = [F.lit(distance).alias(name) for name in ("ceiling", "distance")]
+    return starts.select("vertex", *costs, F.expr("BIGINT(NULL) parent"), F.expr("-1L found_in"))
