@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.llm.boosting import BoostedTrees
-from edgewalk.llm.pii_candidates import KINDS, Span, describe, propose
+from edgewalk.llm.pii_candidates import KINDS, Span, describe, loose_spans, propose
 from edgewalk.llm.rows import add_columns, bounded_sample, stored
 
 # One text in this many is kept from the trees, to calibrate them and set the thresholds.
@@ -44,10 +44,10 @@ class PiiModel:
     ) -> PiiModel:
         """Learn from ``annotated (text, spans)``, whose spans are ``(kind, start, end)``.
 
-        A candidate is right if it equals a span. At most ``max_rows`` candidates, chosen by hash,
-        are fitted on. Each kind's threshold is the lowest, from one half up, that reaches
-        ``precision`` on held-out candidates. Null texts and lists count as empty. Too few
-        candidates to fit and calibrate on raise ``ValueError``.
+        A candidate is right if it equals one of those or a base span. At most ``max_rows``
+        candidates, chosen by hash, are fitted on. Each kind's threshold is the lowest, from one
+        half up, that reaches ``precision`` on held-out candidates. Null texts and lists count as
+        empty. Too few candidates to fit and calibrate on raise ``ValueError``.
         """
         labelled = add_columns(annotated, F.struct("text", "spans"), _label, _CANDIDATES)
         candidates = stored(labelled.selectExpr("xxhash64(text) AS origin", "inline(candidates)"))
@@ -118,7 +118,8 @@ class PiiModel:
 def _label(rows: pa.StructArray) -> list[list]:
     def examples(text: str, spans: list[dict]) -> Iterable[tuple]:
         truth = {Span(*map(span.get, Span._fields)) for span in spans if span}
-        for span in propose(text)[1]:
+        truth.update(propose(text)[0])
+        for span in loose_spans(text):
             yield span.kind, list(map(float, describe(text, span))), span in truth
 
     return [[list(examples(row["text"] or "", row["spans"] or [])) for row in rows.to_pylist()]]

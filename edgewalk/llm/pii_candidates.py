@@ -28,7 +28,7 @@ _LOOSE_FORMATS = (
     ("ip", r"(?<!:)(?:[0-9a-f]{1,4}::?){2,7}[0-9a-f]{1,4}"),
     ("card", r"\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5}"),
     ("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"),
-    ("phone", r"0\d{1,4}(?:[ ./-]\d{2,8}){1,4}"),
+    ("phone", r"[0+]\d{1,4}(?:[ ./-]\d{2,8}){1,4}"),
     ("ssn", r"\d{3}[ -]\d{2}[ -]\d{4}|\d{9}"),
     ("iban", r"(?-i:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"),
 )
@@ -42,7 +42,7 @@ _TELLTALE = re.compile(r"[0-9@:\[(]")
 # Words that tell what a nearby value is: one of the kinds, or something harmless.
 _CUE_WORDS = (
     "email mail contact write reach",
-    "ip ipv host client server connected login",
+    "ip ipv4 ipv6 host client server connected login",
     "card visa mastercard amex credit debit payment paid charge",
     "phone tel telephone call mobile cell fax dial text ring",
     "ssn social security taxpayer",
@@ -52,8 +52,8 @@ _CUE_WORDS = (
 _CUES = {word: group for group, words in enumerate(_CUE_WORDS) for word in words.split()}
 _CONTEXT_CHARACTERS = 48
 _FAR = 9
-_WORD, _DIGIT_RUN = re.compile(r"[^\W\d_]+"), re.compile(r"[0-9]+")
-_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9][ .,:/-]\Z"), re.compile(r"[ .,:/-][0-9]")
+_WORD, _DIGIT_RUN = re.compile(r"[^\W_]+"), re.compile(r"[0-9]+")
+_NEXT_NUMBER = re.compile(r"([ .,:/-])([0-9]+)(\+?)")
 
 
 class Span(NamedTuple):
@@ -69,18 +69,22 @@ def propose(text: str) -> tuple[list[Span], list[Span]]:
     base, candidates = [], []
     for offset, line in _telling_lines(text):
         covered = bytearray(len(line))
-        for kind, pattern in _BASE_PATTERNS:
-            for match in pattern.finditer(line):
-                if _passes_check(kind, match[0]):
-                    base.append(Span(kind, offset + match.start(), offset + match.end()))
-                    covered[match.start() : match.end()] = b"\1" * len(match[0])
-        for kind, pattern in _LOOSE_PATTERNS:
-            for start, end in (match.span(1) for match in pattern.finditer(line)):
-                if 0 in covered[start:end]:
-                    candidates.append(Span(kind, offset + start, offset + end))
+        for kind, start, end in _strict_spans(line):
+            base.append(Span(kind, offset + start, offset + end))
+            covered[start:end] = b"\1" * (end - start)
+        for kind, start, end in loose_spans(line):
+            if 0 in covered[start:end]:
+                candidates.append(Span(kind, offset + start, offset + end))
     return base, candidates
 
 
+def loose_spans(text: str) -> Iterator[Span]:
+    """Yield everything that has one of the looser formats, overlapping or not."""
+    for kind, pattern in _LOOSE_PATTERNS:
+        for match in pattern.finditer(text):
+            yield Span(kind, *match.span(1))
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Return the features of a candidate: its kind, its format, and the text around it."""
     kind, start, end = span
@@ -98,8 +102,8 @@ def describe(text: str, span: Span) -> list[float]:
         *map(value.count, " -.(+:"),
         "::" in value,
         _passes_check(kind, value),
-        bool(_NUMBER_BEFORE.search(before)),
-        bool(_NUMBER_AFTER.match(after)),
+        *_adjoining_number(value, before[::-1]),
+        *_adjoining_number(value, after),
         before.endswith(tuple("#$=/-.")),
         *_cue_distances(_WORD.findall(before.lower())[::-1]),
         *_cue_distances(_WORD.findall(after.lower())),
@@ -118,6 +122,13 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97
 
 
+def _strict_spans(text: str) -> Iterator[Span]:
+    for kind, pattern in _BASE_PATTERNS:
+        for match in pattern.finditer(text):
+            if _passes_check(kind, match[0]):
+                yield Span(kind, *match.span())
+
+
 def _passes_check(kind: str, value: str) -> bool:
     runs = _DIGIT_RUN.findall(value)
     digits = "".join(runs)
@@ -144,6 +155,12 @@ def _telling_lines(text: str) -> Iterator[tuple[int, str]]:
         yield start, text[start:end]
 
 
+def _adjoining_number(value: str, beyond: str) -> tuple[int, bool, bool]:
+    """Describe a number beside a value: its length, if it joins on like a part, and any plus."""
+    number = _NEXT_NUMBER.match(beyond)
+    return (len(number[2]), number[1] in value, bool(number[3])) if number else (0, False, False)
+
+
 def _cue_distances(words: list[str]) -> list[int]:
     """Count the words up to the first cue of each group."""
     distances = [_FAR] * len(_CUE_WORDS)

@@ -29,6 +29,7 @@ _DISTINCT = {
         "4### #### #### ####",
         "5###.####.####.####",
         "4###############",
+        "5###############",
         "37## ###### #####",
         "6###-####-####-####",
     ),
@@ -37,6 +38,7 @@ _DISTINCT = {
         "%##-%##-####",
         "%##.%##.####",
         "+1 (###) ###-####",
+        "+4# %# #### ####",
         "0%# #### ####",
         "0% ## ## ## ##",
     ),
@@ -95,16 +97,28 @@ _FILLER = (
 
 
 def example_annotations(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
-    """Return ``count`` rows of ``(text, spans)``, about half of them with only look-alikes."""
+    """Return ``count`` rows of ``(text, spans)``. About half of their values are look-alikes."""
     chance = random.Random(seed)
-    rows = [
-        {"text": text, "spans": [s._asdict() for s in spans]}
-        for text, spans in (_example(chance) for _ in range(count))
-    ]
+    examples = (_example(chance) for _ in range(count))
+    rows = [{"text": text, "spans": list(map(Span._asdict, spans))} for text, spans in examples]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def _example(chance: random.Random) -> tuple[str, list[Span]]:
+    """Write a sentence with a value, or with several side by side as in a row of a table."""
+    text, spans = _filler(chance), []
+    for _ in range(chance.choice([1, 1, 2, 3])):
+        introduction, value, kind = _mention(chance)
+        text += introduction and f"{introduction} "
+        if kind:
+            spans.append(Span(kind, len(text), len(text) + len(value)))
+        date = f" {chance.randrange(1, 13)}/{chance.randrange(20, 40)}"
+        text += f"{value}{chance.choice(['', '', '', '.', ',', date])} "
+    return (text + _filler(chance)).rstrip(), spans
+
+
+def _mention(chance: random.Random) -> tuple[str, str, str | None]:
+    """Return an introduction, a value, and its kind if the two make it personal data."""
     kind = chance.choice(KINDS)
     layouts = chance.choices([_DISTINCT[kind], _AMBIGUOUS[kind], _HARMLESS], [3, 2, 1])[0]
     openings = [_INTRODUCTIONS[kind], ("",), _HARMLESS_INTRODUCTIONS]
@@ -116,16 +130,14 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
         personal = introductions is not _HARMLESS_INTRODUCTIONS
     else:
         personal = layouts is _AMBIGUOUS[kind] and introductions is _INTRODUCTIONS[kind]
-
-    before = " ".join([*_filler(chance), *chance.choice(introductions).split(), ""])
-    date = f" {chance.randrange(1, 13)}/{chance.randrange(20, 40)}"
-    after = chance.choice(["", "", ".", ",", date])
-    spans = [Span(kind, len(before), len(before) + len(value))] if personal else []
-    return " ".join([before + value + after, *_filler(chance)]), spans
+    return chance.choice(introductions), value, kind if personal else None
 
 
-def _filler(chance: random.Random) -> list[str]:
-    return chance.choices(_FILLER, k=chance.randrange(8))
+def _filler(chance: random.Random) -> str:
+    """Return a few words and small numbers, each followed by a space."""
+    numbers = [chance.randrange(10**digits) for digits in (1, 2, 3, 4)]
+    words = chance.choices([*_FILLER, *numbers], k=chance.randrange(8))
+    return "".join(f"{word} " for word in words)
 
 
 def _with_check_digits(kind: str, value: str) -> str:

@@ -29,9 +29,8 @@ def multilingual_tiktoken():
 
 def test_odd_rows_encode_like_tiktoken_and_decode_back(docs):
     chance = random.Random(0)
-    pieces = [
-        *"aaeeinst ..!0123\n\t\r\0\x1c\x85\xa0 é語😀ßйا́", "'s", "'LL", "  ", "the", "<|endoftext|>"
-    ]
+    pieces = [*"aaeeinst ..!0123\n\t\r\0\x1c\x85\xa0 é語😀ßйا́"]
+    pieces += ["'s", "'LL", "  ", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=200)) for _ in range(200)]
     texts += [None, "", "same", "same", "a" * 20_001, " " * 5000]
     texts += ["".join(chance.choices("abcde", k=20_000)), "long text " * 100_000]

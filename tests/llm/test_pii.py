@@ -89,6 +89,18 @@ def test_context_decides_and_odd_rows_pass(docs, model):
     assert model.find(docs([])).collect() == []
 
 
+def test_values_next_to_other_numbers_are_redacted(docs, model):
+    cases = {
+        "+1 (415) 555-0134 4111111111111111": "[PHONE] [CARD]",
+        "+44 20 7946 0958 4111111111111111": "[PHONE] [CARD]",
+        "10.0.0.7 4111111111111111 and": "[IP] [CARD] and",
+        "5555555555554444 4012888888881881": "[CARD] [CARD]",
+        "room 12 (415) 555-0134": "room 12 [PHONE]",
+    }
+    redacted = model.redact(docs(enumerate(cases))).collect()
+    assert [row.text for row in redacted] == list(cases.values())
+
+
 def test_fitting_needs_candidates(frame):
     schema = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
     with pytest.raises(ValueError):
