@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+_SUBHEADINGS = HEADINGS - {"h1"}
+_LINE_TAGS = HEADINGS | {"p", "li", "td"}
 _BLOCK_TAGS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section "
@@ -39,14 +41,27 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NAMING_ATTRIBUTES = ("class", "id", "role", "aria-label")
+# Classes of adverts that can sit within a line of text.
+_ADVERT_CLASSES = frozenset("ad adsbygoogle advert advertisement".split())
+# Headings of what is appended to an article without being part of it.
+_APPENDIX_TITLE = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 class Path(NamedTuple):
-    """A step from the path numbered ``parent``. ``names`` holds the class, id and role."""
+    """A step from the path numbered ``parent``. ``names`` holds the class, id, role and label.
+
+    Like siblings share a path, except that each article stands alone by its ``serial`` number.
+    """
 
     parent: int
     tag: str
     names: str
+    serial: int = 0
 
 
 class Block(NamedTuple):
@@ -57,9 +72,17 @@ class Block(NamedTuple):
     linked: int
 
 
+class _Appendix(NamedTuple):
+    """A section that lasts while ``depth`` elements are open, or up to its ``heading``'s next."""
+
+    depth: int
+    heading: int
+
+
 class Page:
     """The ``blocks`` of a page in order, and their distinct ``paths``, parents first.
 
+    Hidden elements give no blocks, and nor does a section under a heading like "3 comments".
     Broken markup is tolerated: stray end tags are ignored, and open elements end with their parent.
     """
 
@@ -71,6 +94,7 @@ class Page:
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
         self._unread_from: int | None = None
+        self._appendix: _Appendix | None = None
 
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -90,7 +114,9 @@ class Page:
             self._linked += len(self._pieces[-1].strip()) if self._in_link else 0
 
     def _start(self, tag: str, source: str) -> None:
-        if tag in _BLOCK_TAGS:
+        # A custom element, whose name has a hyphen, is a block unless it is within a line.
+        is_block = tag in _BLOCK_TAGS or ("-" in tag and self._open[-1][0] not in _LINE_TAGS)
+        if is_block:
             self._finish_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
                 self._end(self._open[-1][0])
@@ -98,31 +124,45 @@ class Page:
             self._read(" " if tag == "br" else "")
             return
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         if tag == "a":
             self._in_link = "href" in values
-        if (hidden or tag in _UNREAD_TAGS) and self._unread_from is None:
+        if self._unread_from is None and _is_unread(tag, values):
             self._unread_from = len(self._open)
-        if tag in _BLOCK_TAGS or self._unread_from is not None:
+        if is_block or self._unread_from is not None:
             path = self._open[-1][1]
-            if tag in _BLOCK_TAGS:
-                names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-                path = self._numbers.setdefault(Path(path, tag, names), len(self._numbers))
+            if is_block:
+                names = " ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES)))
+                step = Path(path, tag, names, len(self._numbers) if tag == "article" else 0)
+                path = self._numbers.setdefault(step, len(self._numbers))
             self._open.append((tag, path))
             self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag in ("a", "p", "li"):
             self._in_link = False
-        if tag in _BLOCK_TAGS:
+        if tag in _BLOCK_TAGS or (self._open_tags[tag] and self._unread_from is None):
             self._finish_block()
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
             self._open_tags[self._open.pop()[0]] -= 1
         if self._unread_from is not None and len(self._open) <= self._unread_from:
             self._unread_from = None
+        if self._appendix and len(self._open) < self._appendix.depth:
+            self._appendix = None
 
     def _finish_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1][1], text, min(self._linked, len(text))))
+            tag, path = self._open[-1]
+            if self._appendix and path == self._appendix.heading:
+                self._appendix = None
+            if not self._appendix and tag in _SUBHEADINGS and _APPENDIX_TITLE.fullmatch(text):
+                self._appendix = _Appendix(len(self._open) - 1, path)
+            if not self._appendix:
+                self.blocks.append(Block(path, text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
+
+
+def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
+    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    advert = not _ADVERT_CLASSES.isdisjoint(attributes.get("class", "").split())
+    return bool(tag in _UNREAD_TAGS or hidden or (advert and tag not in _BLOCK_TAGS))

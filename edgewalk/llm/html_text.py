@@ -9,7 +9,7 @@ prose. Their geometric mean is then held against a share of the page's best.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +20,12 @@ from edgewalk.llm.html_blocks import HEADINGS, Page, Path
 from edgewalk.llm.rows import add_columns
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright disclaimer disqus "
-    "foot footer form gdpr login masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo recommended related replies reply share sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar trending widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer disqus foot footer form gdpr login masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo recommended related replies reply search "
+    "share sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 # A name with one of these words describes a layout or a topic, like "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -37,8 +36,8 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = ".,;:!?。，；：！？"
 # The share of a path's features that gets across the border of a division outside any article.
 _BORDER_SHARE = 0.3
-# Text that the markup calls an article counts this many times.
-_ARTICLE_WEIGHT = 4
+# Text counts this many times if the markup calls it an article, and if it stands with the title.
+_ARTICLE_WEIGHT, _TITLE_WEIGHT = 4, 2
 DEFAULT_THRESHOLD = 0.6
 
 
@@ -47,6 +46,7 @@ class _Role(NamedTuple):
     in_header: bool = False
     in_article: bool = False
     in_main: bool = False
+    in_titled_article: bool = False
 
 
 def extract_main_text(pages: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -75,11 +75,13 @@ def main_text(html: str, threshold: float = DEFAULT_THRESHOLD) -> str:
         totals[path] += 1, len(text) - linked, sum(map(text.count, _PUNCTUATION)), linked
     blocks, length, punctuation, linked = totals.T
 
-    roles = _roles(page.paths, length)
+    titled = _subtree_sums(page.paths, [path.tag == "h1" for path in page.paths])
+    roles = _roles(page.paths, titled, length)
     eligible = (blocks > 0) & list(map(_may_be_content, page.paths, roles, linked > length))
-    if (in_main := eligible & [role.in_main for role in roles]).any():
-        eligible = in_main
+    eligible = _narrowed(eligible, [role.in_main or role.in_titled_article for role in roles])
+    eligible = _narrowed(eligible, [role.in_titled_article for role in roles])
     weights = eligible * [_ARTICLE_WEIGHT if role.in_article else 1 for role in roles]
+    weights[_with_title(page.paths, titled, length * eligible)] *= _TITLE_WEIGHT
 
     sums = np.column_stack([length, punctuation]) + 1
     features = np.hstack([sums, sums / np.maximum(blocks, 1)[:, None]]) * weights[:, None]
@@ -90,34 +92,51 @@ def main_text(html: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     return "\n".join(block.text for block in page.blocks if chosen[block.path])
 
 
-def _roles(paths: list[Path], lengths: np.ndarray) -> list[_Role]:
-    """Read what the markup says about each path, given the length of the text on it."""
-    below, titled = lengths.tolist(), [path.tag == "h1" for path in paths]
+def _subtree_sums(paths: list[Path], values: Sequence[float]) -> list[float]:
+    sums = list(values)
     for number in range(len(paths) - 1, 0, -1):
-        below[paths[number].parent] += below[number]
-        titled[paths[number].parent] |= titled[number]
+        sums[paths[number].parent] += sums[number]
+    return sums
 
-    roles = [_Role()]
-    for number, (parent, tag, names) in enumerate(paths[1:], 1):
+
+def _roles(paths: list[Path], titled: list[float], lengths: np.ndarray) -> list[_Role]:
+    """Read what the markup says about each path, given the titles below it and its text length."""
+    below, roles = _subtree_sums(paths, lengths.tolist()), [_Role()]
+    for number, (parent, tag, names, _serial) in enumerate(paths[1:], 1):
         called = [tag, *names.split()]
         is_article = not _ARTICLE_NAMES.isdisjoint(called)
-        is_main = "main" in called or (is_article and titled[number])
         # What holds the title and most of the text wraps the page, whatever it is called.
         is_wrapper = tag in _PAGE_TAGS or (titled[number] and 2 * below[number] > below[0])
         outer = _Role() if tag == "main" else roles[parent]
-        words = set() if is_wrapper else {tag, *_name_words(names)}
+        words = set() if is_wrapper else set(_name_words(called))
         role = _Role(
-            outer.furniture or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS),
+            outer.furniture or bool(words & _FURNITURE_WORDS),
             outer.in_header or "header" in (tag, *words),
             outer.in_article or is_article,
-            outer.in_main or is_main,
+            outer.in_main or "main" in called,
+            outer.in_titled_article or (is_article and titled[number] > 0),
         )
         roles.append(role)
     return roles
 
 
-def _name_words(names: str) -> Iterator[str]:
-    for name in names.split():
+def _narrowed(eligible: np.ndarray, preferred: list[bool]) -> np.ndarray:
+    both = eligible & preferred
+    return both if both.any() else eligible
+
+
+def _with_title(paths: list[Path], titled: list[float], lengths: np.ndarray) -> list[bool]:
+    """Mark the paths within the innermost one that has a title and over a third of the text."""
+    below = _subtree_sums(paths, lengths.tolist())
+    holders = np.flatnonzero(np.logical_and(titled, 3 * np.array(below) > below[0]))
+    innermost, within = holders.max(initial=0), [False]
+    for number, path in enumerate(paths[1:], 1):
+        within.append(number == innermost or within[path.parent])
+    return within
+
+
+def _name_words(names: list[str]) -> Iterator[str]:
+    for name in names:
         words = [word.lower() for word in _NAME_WORDS.findall(name)]
         if _QUALIFIERS.isdisjoint(words):
             yield from words
@@ -133,7 +152,7 @@ def _may_be_content(path: Path, role: _Role, mostly_links: bool) -> bool:
 
 def _is_border(path: Path, outer: _Role) -> bool:
     is_part = outer.in_article or (outer.in_main and path.tag == "section")
-    return path.tag in _DIVISIONS and not is_part
+    return (path.tag in _DIVISIONS or "-" in path.tag) and not is_part
 
 
 def _smooth(features: np.ndarray, paths: list[Path], roles: list[_Role]) -> np.ndarray:
@@ -143,8 +162,8 @@ def _smooth(features: np.ndarray, paths: list[Path], roles: list[_Role]) -> np.n
     for number in range(len(paths) - 1, 0, -1):
         parent = smoothed[paths[number].parent]
         np.maximum(parent, shares[number] * smoothed[number], out=parent)
-    for number, (parent, tag, _names) in enumerate(paths):
+    for number, path in enumerate(paths):
         # Cells of a layout table keep their features in, but a table within the text joins it.
-        share = 1.0 if tag == "td" else shares[number]
-        np.maximum(smoothed[number], share * smoothed[parent], out=smoothed[number])
+        share = 1.0 if path.tag == "td" else shares[number]
+        np.maximum(smoothed[number], share * smoothed[path.parent], out=smoothed[number])
     return smoothed

@@ -66,6 +66,13 @@ REMARK = "<p>I have lived here for years, and I must say, with respect, that thi
         (f"<div role=main><section id=a>{STORY}</section><section id=b>End</div>", [*LINES, "End"]),
         (f"<div class=z9>{REMARK}</div><main>{STORY}</main>", LINES),
         (f"<nav>{MENU}</nav><footer>Only furniture.</footer>", []),
+        (f"<article>{STORY}<section><h2>9 Comments</h2>{REMARK}</section>End", [*LINES, "End"]),
+        (f"<article><h2>Comments</h2>{REMARK}<h2>Loops</h2>{STORY}</article>", ["Loops", *LINES]),
+        (f"<main><article><h1>Flood</h1>{STORY}</article><article>{REMARK}", ["Flood", *LINES]),
+        (f"<div><h1>Flood</h1>{STORY}</div><div class=z9><p>{FIRST}</div>", ["Flood", *LINES]),
+        (f"<p>{FIRST}<span class=ad>Sale.</span><div aria-label=Advertisement>Sale.", [FIRST]),
+        (f"<app-sidebar>{REMARK}</app-sidebar><app-story>{STORY}</app-story>Thanks!", LINES),
+        ("<p>One <x-time>day</x-time>, one line.", ["One day, one line."]),
     ],
     ids=lambda value: str(len(value)),
 )
