@@ -37,9 +37,10 @@ from edgewalk.sources.arguments import separate_sources
 PAIR = ["origin", "destination"]
 
 DEFAULT_HUBS = 64
-# By default, the searches of one wave may hold this many labels per edge, or else the second
-# number.
-STATE_ROWS_PER_EDGE, LEAST_STATE_ROWS = 4, 2_000_000
+# By default, the searches of one wave may hold this many labels per edge,
+STATE_ROWS_PER_EDGE = 4
+# and this many in any case.
+LEAST_STATE_ROWS = 2_000_000
 # The labels per pair that waves are first sized for. One that outgrows the bound is split again.
 EXPECTED_ROWS_PER_PAIR = 256
 # Searches are checked for a meeting whenever their frontier has doubled, and after this many steps.
