@@ -5,7 +5,8 @@ structure in the sets, and a second is reused for every coordinate, rotated one
 time. All values of a shingle are thus one contiguous stretch of the second permutation.
 
 The permutations are of slots that shingles are hashed to. A coordinate is not the least value but
-the shingle that has it, so unrelated texts do not agree just because they fill the same slots.
+the shingle that has it, and the one with the least hash if several share its slot. So two sets
+agree in a coordinate as often as they are similar, even if they are so large as to fill every slot.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from edgewalk.llm.tokens import WHITE_SPACE, Tokenizer, gram_hashes, mix, run_st
 SKETCH_SCHEMA = "n_shingles BIGINT, digest STRUCT<high: BIGINT, low: BIGINT>, buckets ARRAY<BIGINT>"
 
 _WORDS = Tokenizer(WHITE_SPACE)
-# The leading bits of a shingle's hash are its slot.
-_SLOT_BITS = 21
+# The leading bits of a shingle's hash are its slot. So few let the permutations fit a CPU cache.
+_SLOT_BITS = 16
 _SLOTS, _OTHER_BITS = 1 << _SLOT_BITS, 64 - _SLOT_BITS
 _SHINGLES_PER_LOOKUP = 512
 
@@ -89,7 +90,7 @@ class _Permutations:
 
     def __init__(self, seed: int, coordinates: int):
         random = np.random.RandomState(seed)
-        self._first, second = (random.permutation(_SLOTS).astype(np.int32) for _ in range(2))
+        self._first, second = (random.permutation(_SLOTS).astype(np.uint16) for _ in range(2))
         self._undo_first, self._undo_second = _inverse(self._first), _inverse(second)
         self._shifts = np.arange(coordinates)
         self._rotations = sliding_window_view(np.append(second, second[:coordinates]), coordinates)
@@ -97,7 +98,7 @@ class _Permutations:
     def least(self, shingles: np.ndarray) -> np.ndarray:
         """Return which of the sorted ``shingles`` comes first under each rotation."""
         places = self._first[shingles >> _OTHER_BITS]
-        minima = np.full(len(self._shifts), _SLOTS, np.int32)
+        minima = np.full(len(self._shifts), _SLOTS - 1, np.uint16)
         for start in range(0, len(places), _SHINGLES_PER_LOOKUP):
             values = self._rotations[places[start : start + _SHINGLES_PER_LOOKUP]]
             np.minimum(minima, values.min(axis=0), out=minima)

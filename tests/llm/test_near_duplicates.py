@@ -50,6 +50,16 @@ def test_signatures_estimate_the_similarity():
     assert np.mean(left == right) == pytest.approx(similarity, abs=0.05)
 
 
+@pytest.mark.parametrize("union", [4, 400, 200_000])
+def test_bands_agree_as_often_as_promised_at_any_size(union):
+    chance, agreeing = np.random.default_rng(union), []
+    for _ in range(40):
+        whole = chance.integers(2**64, size=union, dtype=np.uint64)
+        left, right = CirculantMinHash().signatures([np.sort(whole), np.sort(whole[union // 4 :])])
+        agreeing.append((left == right).reshape(-1, 4).all(axis=1).mean())
+    assert min(agreeing) > 0 and np.mean(agreeing) == pytest.approx(0.75**4, abs=0.04)
+
+
 def test_huge_unrelated_sets_agree_in_no_coordinate():
     sets = np.sort(np.random.default_rng(0).integers(2**64, size=(2, 500_000), dtype=np.uint64))
     left, right = CirculantMinHash().signatures(list(sets))
