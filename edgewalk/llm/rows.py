@@ -40,6 +40,7 @@ def add_columns(
             for values in slices(batch):
                 columns = map(_as_array, compute(values), (field.type for field in fields))
                 yield pa.StructArray.from_arrays(list(columns), fields=fields)
+            _release_memory()
 
     # The mark stops the optimizer from copying the call into a later filter on its result.
     function = F.arrow_udf(run, struct).asNondeterministic()
@@ -105,6 +106,12 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, or a reused worker would stay as large as its largest task ever."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _row_bytes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return sum(map(_row_bytes, values.flatten()))
