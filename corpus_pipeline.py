@@ -5,13 +5,15 @@ Run it with ``spark-submit corpus_pipeline.py TABLES WORK``, where ``TABLES`` is
 stage is kept under ``WORK``, and the same command goes on from the last one that was finished.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns they were given,
-including any extra ones. No rows in give no rows out.
+including any extra ones. No rows in give no rows out. Stages set the session's limit on the size of
+an Arrow batch to ``ARROW_BATCH_BYTES``, which changes no result.
 """
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +23,48 @@ from edgewalk.llm.near_duplicates import drop_near_duplicates
 from edgewalk.llm.quality import CLEAN_GRADE
 from edgewalk.llm.queries import multilingual_codec, pii_model, quality_model
 from edgewalk.llm.rows import stored
-from edgewalk.llm.stages import run_stages
+from edgewalk.llm.stages import Stage, run_stages
 from edgewalk.llm.tables import read_table
 from edgewalk.session import get_session
 
+# By default a batch of texts takes tens of megabytes, in the executor and again in its worker.
+ARROW_BATCH_BYTES = 2 << 20
 
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
+
+@_in_small_batches
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, toxic and null or empty texts, by a classifier fitted to the corpus's labels."""
     return quality_model(spark, sf_dir).select(docs, CLEAN_GRADE)
 
 
+@_in_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of copies. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rows with a twentieth or more of their words from the benchmark. Null texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def redact_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and recount ``n_chars``. Every row stays, null or not."""
     return pii_model(spark).redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``(doc_id, token_ids, n_tokens, decodes_back)`` per row; a null text has no tokens."""
     return multilingual_codec().round_trip(docs).selectExpr(
