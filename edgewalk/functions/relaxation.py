@@ -6,6 +6,8 @@ from itertools import count
 
 import numpy as np
 
+from edgewalk.functions.blocks import ranges
+
 # Paths are compared by a ceiling: a sum whose every term is raised by more than rounding can lose.
 # So a cycle of 0.1, 0.2 and -0.3 never looks negative, whatever the last bits of its sum are.
 _ROUNDING_ALLOWANCE = 1e-15
@@ -36,7 +38,7 @@ def relax_block(
     ceiling[changed], distance[changed] = ceilings, distances
 
     for step in count(1):
-        edges = _ranges(offsets[changed], offsets[changed + 1])
+        edges = ranges(offsets[changed], offsets[changed + 1])
         offered = _raised(ceiling[tails[edges]]) + _raised(weight[edges])
         better = np.flatnonzero(offered < ceiling[heads[edges]])
         if not len(better):
@@ -61,12 +63,6 @@ def _raised(values: np.ndarray) -> np.ndarray:
     return values * (1 + np.sign(values) * _ROUNDING_ALLOWANCE)
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Concatenate the integers from each start up to its stop."""
-    lengths = stops - starts
-    return np.repeat(stops - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-
-
 def _below_cycles(parent: np.ndarray) -> np.ndarray:
     """Return the places whose chain of parents never gets to the last place, the outside."""
     for _ in range(len(parent).bit_length()):
