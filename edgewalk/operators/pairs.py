@@ -3,8 +3,10 @@
 A full search per origin would cost origins times vertices. Instead, the few vertices with far more
 edges or trips than others serve as hubs. A shortest path that meets a hub runs to a first one, on
 to a last one and from there to the destination, and searches from the hubs alone give all those
-legs. Any other path stays within one component of what is left without the hubs. Only pairs within
-such a component are searched, from both ends until the two searches meet (Pohl, 1971).
+legs. Any other path is first looked for inside the blocks of its ends, which settles most short
+trips without a shuffle per edge. If it leaves them, it stays within one component of what is left
+without the hubs. Only the pairs still open within such a component are searched further, from both
+ends until the two searches meet (Pohl, 1971).
 
 The choice of hubs and the bound on the state affect only the cost.
 """
@@ -12,32 +14,37 @@ The choice of hubs and the bound on the state affect only the cost.
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.functions.weights import or_infinity
 from edgewalk.operators.components import colour_components
+from edgewalk.operators.crossings import block_distances
 from edgewalk.operators.distances import (
     DISTANCES,
     TWO_WAY_DISTANCES,
     as_origins,
     distances_per_source,
     two_way_graph,
+    weighted_graph,
 )
+from edgewalk.operators.edges import dedupe_edges, passable_edges
+from edgewalk.operators.near_pairs import edges_near_portals, within_blocks
+from edgewalk.operators.regions import compact_blocks
 from edgewalk.plans.adjacency import Adjacency
+from edgewalk.plans.blocks import BlockGraph
 from edgewalk.plans.checkpoints import Counted, ScratchTable, materialize
 from edgewalk.plans.frames import union_all
 from edgewalk.plans.numbering import number_blocks
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
-from edgewalk.sources.arguments import separate_sources
+from edgewalk.sources.arguments import source_table
 
 PAIR = ["origin", "destination"]
 
 DEFAULT_HUBS = 64
-# By default, the searches of one wave may hold this many labels per edge,
+# By default, the searches of one wave may hold this many labels per edge and direction,
 STATE_ROWS_PER_EDGE = 4
 # and this many in any case.
 LEAST_STATE_ROWS = 2_000_000
@@ -67,15 +74,21 @@ def pair_distances(
     """
     trips = with_long_ends(trips)
     pairs = materialize(distinct_pairs(trips).where("origin <> destination"))
-    with two_way_graph(edges) as graph:
-        hub_ids = _choose_hubs(graph.edges, pairs.df, hubs)
-        found = [materialize(_through_hubs(graph, pairs, hub_ids)).df]
-    bound = max_state_rows or max(STATE_ROWS_PER_EDGE * graph.size, LEAST_STATE_ROWS)
-
-    at_hub = F.col("src").isin(hub_ids) | F.col("dst").isin(hub_ids)
-    with Adjacency(graph.edges.where(~at_hub)) as rest:
-        local = _within_components(pairs, rest).join(found[0], PAIR, "left")
-        local = materialize(local.withColumn("distance", or_infinity("distance")))
+    roads = materialize(dedupe_edges(passable_edges(edges)))
+    hub_ids = _choose_hubs(roads.df, pairs.df, hubs)
+    at_hub = F.col("origin").isin(hub_ids) | F.col("destination").isin(hub_ids)
+    with BlockGraph(compact_blocks(roads), source_table(edges.sparkSession, hub_ids)) as graph:
+        by_hubs = materialize(_through_hubs(graph, pairs, hub_ids)).df
+        others = pairs.df.where(~at_hub).join(by_hubs, PAIR, "left")
+        others = materialize(others.withColumn("distance", or_infinity("distance")))
+        near = materialize(within_blocks(graph, others, hub_ids)).df
+        remaining = edges_near_portals(graph, hub_ids)
+    found = [by_hubs, near.drop("is_open")]
+    bound = max_state_rows or max(STATE_ROWS_PER_EDGE * 2 * roads.rows, LEAST_STATE_ROWS)
+
+    with two_way_graph(remaining) as rest:
+        still_open = materialize(near.where("is_open").drop("is_open"))
+        local = materialize(_within_components(still_open, rest))
         waves = _split(local, math.ceil(local.rows * EXPECTED_ROWS_PER_PAIR / bound))
         while waves:
             decided, postponed = _meet(rest, materialize(waves.pop()), bound)
@@ -90,7 +103,7 @@ def pair_distances(
 
 def _choose_hubs(edges: DataFrame, pairs: DataFrame, limit: int) -> list[int]:
     """Pick the vertices with the most edges and pairs, if they have over twice the average."""
-    ends = edges.select("src").union(pairs.select(F.explode(F.array(*PAIR))))
+    ends = edges.select("src", "dst").union(pairs).selectExpr("explode(array(src, dst)) AS src")
     traffic = materialize(ends.groupBy("src").count()).df
     busy = traffic.where(F.col("count") > 2 * (traffic.agg(F.avg("count")).first()[0] or 0))
     return [row.src for row in busy.orderBy(F.desc("count"), "src").take(limit)]
@@ -98,16 +111,14 @@ def _choose_hubs(edges: DataFrame, pairs: DataFrame, limit: int) -> list[int]:
 
 def _through_hubs(graph: Adjacency, pairs: Counted, hubs: list[int]) -> DataFrame:
     """Return the least ``distance`` of each pair's paths that meet a hub, if it has any."""
-    hub_list = f"array({', '.join(f'{hub}L' for hub in hubs)})"
-    up_to_hubs = f"(src = source OR NOT array_contains({hub_list}, src))"
-    rule = replace(TWO_WAY_DISTANCES, where=f"{TWO_WAY_DISTANCES.where} AND {up_to_hubs}")
-    starts = as_origins(separate_sources(pairs.df.sparkSession, hubs))
-    starts = starts.selectExpr("*", "explode(array(true, false)) AS outbound")
-    legs = materialize(Search(graph, rule, starts, ["source", "outbound"]).run()).df
-    from_hubs, to_hubs = (legs.where(way).drop("outbound") for way in ("outbound", "NOT outbound"))
+    legs = materialize(block_distances(graph, hubs, two_way=True, stops=hubs)).df
+    from_hubs, to_hubs = (
+        legs.select("source", "vertex", way).dropna() for way in ("out_distance", "back_distance")
+    )
 
     overlay = from_hubs.where(F.col("vertex").isin(hubs)).toDF("src", "dst", "weight")
-    between = distances_per_source(overlay, hubs).toDF("first_hub", "last_hub", "middle")
+    between = distances_per_source(weighted_graph(overlay), hubs)
+    between = between.toDF("first_hub", "last_hub", "middle")
     origins = pairs.df.select("origin").distinct()
     departures = skew_join(to_hubs.toDF("first_hub", "origin", "start"), origins, ["origin"])
     approaches = (
@@ -124,7 +135,7 @@ def _within_components(pairs: Counted, graph: Adjacency) -> DataFrame:
     colours = materialize(colour_components(graph))
     rows = Counted(skew_join(pairs, colours.renamed("origin", "colour"), ["origin"]), pairs.rows)
     same = skew_join(rows, colours.renamed("destination", "colour"), ["destination", "colour"])
-    return same.select(*PAIR)
+    return same.drop("colour")
 
 
 def _split(pairs: Counted, parts: int) -> list[DataFrame]:

@@ -52,3 +52,11 @@ def test_embeddings_exchange_only_the_records_of_portals(frame, roads, measured)
                 records.add(min((tickets[v][draw], v) for v in near if near[v] <= radius)[1])
         assert vectors[vertex].nearby == [(record, near[record]) for record in sorted(records)]
     assert shuffled < 30
+
+
+def test_short_trips_are_answered_inside_their_blocks(frame, roads, measured):
+    size = towns.SIDE**2
+    trips = [(v, v // size * size + place) for v in VERTICES[2::11] for place in range(size)]
+    found, shuffled = measured(pairs.pair_distances, roads, frame(trips, TRIPS), 2)
+    assert_same_rows(found, [(*trip, towns.routes(trip[0])[trip[1]][0]) for trip in trips])
+    assert shuffled < 60
