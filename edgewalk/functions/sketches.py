@@ -1,9 +1,9 @@
-"""Distinct-count sketches made of plain integer columns (Flajolet and Martin, 1985).
+"""Distinct-count sketches made of plain bits (Flajolet and Martin, 1985).
 
 A vertex sets one bit: in row *j* of a bit matrix with probability 2^-(*j*+1), and in a random
-column. The union of sketches is ``bit_or``, a code-generated aggregate with map-side combining
-whose result cannot depend on row order or repeats. The number of set bits gives the estimate
-(Lang, 2017), with a standard error of ln 2 / sqrt(columns), or 4.3%, and far less for small sets.
+column. The union of sketches is a bitwise or, whose result cannot depend on row order or repeats.
+The number of set bits gives the estimate (Lang, 2017), with a standard error of
+ln 2 / sqrt(columns), or 4.3%, and far less for small sets.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROW_BITS = 256
-_WORD_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -32,26 +31,22 @@ class BitmapSketch:
         return math.ceil(math.log2(max(self.capacity / ROW_BITS, 4))) + 2
 
     @property
-    def words(self) -> list[str]:
-        """The names of the 64-bit columns that hold a sketch."""
-        return [f"word_{index}" for index in range(self.rows * ROW_BITS // _WORD_BITS)]
+    def size(self) -> int:
+        """The number of bits in a sketch."""
+        return self.rows * ROW_BITS
 
-    def of_one(self, column: str) -> list[str]:
-        """Return SQL for the words of the sketch that holds just the value in ``column``."""
+    def bit_of(self, column: str) -> str:
+        """Return SQL for the number of the bit that the value in ``column`` sets."""
         coin_flips = f"(shiftrightunsigned(xxhash64({column}), 8) | {1 << (self.rows - 1)}L)"
         row = f"bit_count(~{coin_flips} & ({coin_flips} - 1))"
-        bit = f"({row} * {ROW_BITS} + int(pmod(xxhash64({column}), {ROW_BITS})))"
-        return [
-            f"IF({bit} div {_WORD_BITS} = {index}, shiftleft(1L, {bit} % {_WORD_BITS}), 0L) {word}"
-            for index, word in enumerate(self.words)
-        ]
+        return f"({row} * {ROW_BITS} + int(pmod(xxhash64({column}), {ROW_BITS})))"
 
     def estimate(self, set_bits: str) -> Column:
         """Look up the set size at which the number in column ``set_bits`` is the expected one."""
         shares = 0.5 ** np.minimum(np.arange(1, self.rows + 1), self.rows - 1)
         sizes = np.concatenate(([0.0], np.geomspace(1, max(self.capacity, 2), 4096)))
         filled = -np.expm1(np.outer(sizes, np.log1p(-shares / ROW_BITS)))
-        table = np.interp(np.arange(self.rows * ROW_BITS + 1), ROW_BITS * filled.sum(axis=1), sizes)
+        table = np.interp(np.arange(self.size + 1), ROW_BITS * filled.sum(axis=1), sizes)
         # As JSON, the table enters the plan as one literal rather than thousands.
         lookup = F.from_json(F.lit(json.dumps(np.around(table, 3).tolist())), "ARRAY<DOUBLE>")
         return F.get(lookup, set_bits)

@@ -6,18 +6,11 @@ along the edges extends that to *h* + 1 (Palmer, Gibbons and Faloutsos, 2002).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewalk.functions.sketches import BitmapSketch
-from edgewalk.operators.bfs import hop_graph
-from edgewalk.operators.edges import complete_edges, reverse_edges, vertices
-from edgewalk.plans.checkpoints import materialize
-from edgewalk.plans.frames import named_columns, union_all
-from edgewalk.plans.rules import Rule
-from edgewalk.plans.search import Search
+from edgewalk.operators.edges import complete_edges, reverse_edges
+from edgewalk.operators.rings import ring_sizes
 
 # Graph sizes come from the 2^14 smallest hashes: exact up to that many, then within about 0.8%.
 SIZE_SKETCH_BITS = 14
@@ -62,13 +55,13 @@ def estimate_growth(edges: DataFrame, delivery: str = "batch_no") -> DataFrame:
 
 def estimate_reach(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     """Estimate how many vertices, itself included, each vertex reaches in ``max_hops`` edges."""
-    rings = _ring_sizes(reverse_edges(edges), directed=True, max_hops=max_hops)
+    rings = ring_sizes(reverse_edges(edges), directed=True, max_hops=max_hops)
     return rings.groupBy("vertex").agg(F.rint(F.max("within")).cast("bigint").alias("est_reach"))
 
 
 def estimate_hop_plot(edges: DataFrame, max_hops: int = 20) -> DataFrame:
     """Estimate how many ordered pairs lie within 0 to ``max_hops`` undirected edges."""
-    rings = _ring_sizes(edges, directed=False, max_hops=max_hops).select("hops", "size")
+    rings = ring_sizes(edges, directed=False, max_hops=max_hops).select("hops", "size")
     every_hop = edges.sparkSession.range(max_hops + 1, numPartitions=1).selectExpr("int(id)", "0D")
     per_hop = rings.union(every_hop).groupBy("hops").agg(F.sum("size").alias("pairs"))
     return per_hop.select("hops", F.sum("pairs").over(Window.orderBy("hops")).alias("est_pairs"))
@@ -77,49 +70,7 @@ def estimate_hop_plot(edges: DataFrame, max_hops: int = 20) -> DataFrame:
 def estimate_harmonic_centrality(edges: DataFrame) -> DataFrame:
     """Estimate each vertex's sum of 1 / hops over all other vertices that reach it."""
     return (
-        _ring_sizes(edges, directed=True, max_hops=None)
+        ring_sizes(edges, directed=True, max_hops=None)
         .groupBy("vertex")
         .agg(F.expr("coalesce(sum(try_divide(size, hops)), 0) AS est_harmonic"))
     )
-
-
-def _ring_sizes(edges: DataFrame, *, directed: bool, max_hops: int | None) -> DataFrame:
-    """Estimate how many vertices reach each ``vertex`` in ``hops`` edges, leaving out zeros.
-
-    ``size`` counts those that need exactly so many edges, and ``within`` at most so many.
-    """
-    with hop_graph(edges, directed=directed) as graph:
-        everyone = materialize(vertices(graph.edges))
-        sketch = BitmapSketch(everyone.rows)
-        rule = _SketchUnion({word: word for word in sketch.words})
-        search = Search(graph, rule, everyone.df.selectExpr("vertex", *sketch.of_one("vertex")))
-        growth = [everyone.df.selectExpr("vertex", "0 AS hops", "1 AS bits", "0 AS bits_before")]
-        while search.active and (max_hops is None or search.steps < max_hops):
-            search.advance()
-            grown = search.frontier.df.withColumn("hops", F.lit(search.steps))
-            growth.append(grown.select(*growth[0].columns))
-    within, before = sketch.estimate("bits"), sketch.estimate("bits_before")
-    return materialize(union_all(growth)).df.select(
-        "vertex", "hops", within.alias("within"), (within - before).alias("size")
-    )
-
-
-class _SketchUnion(Rule):
-    """Merges offers into a vertex's sketch, and passes the sketch on if it gained a bit."""
-
-    max_parts = 4
-
-    def best(self, labels: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Merge offers. The bit counts are those of a seed; other offers get theirs later."""
-        return self._merge(labels, key, bits_before="0", bits="1")
-
-    def improvements(self, offers: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self.latest(known.union(offers), key).where("bits > bits_before")
-
-    def latest(self, history: DataFrame, key: Sequence[str]) -> DataFrame:
-        bits = " + ".join(f"bit_count(bit_or({word}))" for word in self.offer)
-        return self._merge(history, key, bits_before="max(bits)", bits=bits)
-
-    def _merge(self, rows: DataFrame, key: Sequence[str], **counts: str) -> DataFrame:
-        values = {word: f"bit_or({word})" for word in self.offer} | counts
-        return rows.groupBy(*key).agg(*named_columns(values))
