@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewalk.operators.edges import label_ends, symmetrize
+from edgewalk.operators.edges import symmetrize
 from edgewalk.plans.adjacency import Adjacency
 from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.frames import union_all
+from edgewalk.plans.numbering import number_in_order
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.skew import skew_join
 
@@ -18,8 +20,10 @@ from edgewalk.plans.skew import skew_join
 _SCORE_UNIT = 1 << 30
 # One label in this many is set aside while choosing which waves of scores to use.
 _VALIDATION_FOLDS = 5
+# The scores of up to this many topics cross an edge in one row.
+TOPICS_PER_ROW = 8
 
-_SPREAD = Rule({"score": "bigint(score * share)"}, merge={"score": "sum(score)"})
+_SET_ASIDE = f"pmod(xxhash64(vertex), {_VALIDATION_FOLDS}) = 0"
 
 
 def predict_topics(
@@ -36,44 +40,108 @@ def predict_topics(
     many early ones to leave out is decided by predicting a fifth of the labels from the others.
     """
     known = materialize(labelled.select(F.col("vertex").cast("bigint"), "topic").dropna())
-    commonest = known.df.groupBy("topic").count().orderBy(F.desc("count"), "topic").first()
+    counts = materialize(known.df.groupBy("topic").count())
+    commonest = counts.df.orderBy(F.desc("count"), "topic").first()
     fallback = F.lit(commonest.topic if commonest else None).cast("string")
+    topics = materialize(number_in_order(counts.df.select("topic"), "topic", "number"))
+    known = materialize(skew_join(known, topics, ["topic"]).drop("topic")).df
 
-    pairs = materialize(symmetrize(edges.select("src", "dst")).where("src <> dst")).df
-    degrees = pairs.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
-    shares = label_ends(pairs, degrees, "degree").selectExpr(
-        "src", "dst", "1 / (sqrt(src_degree) * sqrt(dst_degree)) AS share"
-    )
-    by, set_aside = ["set_aside", "topic"], f"pmod(xxhash64(vertex), {_VALIDATION_FOLDS}) = 0"
-    wave = known.select(f"{set_aside} AS set_aside", "topic", "vertex", f"{_SCORE_UNIT}L AS score")
-    waves = [wave.df]
-    with Adjacency(shares) as graph:
-        for _step in range(steps):
-            offers = _SPREAD.offers(graph.expand(wave), by)
-            wave = graph.checkpoint(_SPREAD.best(offers, [*by, "vertex"]))
-            waves.append(wave.df)
-    scores = union_all(rows.withColumn("wave", F.lit(number)) for number, rows in enumerate(waves))
+    layout = _Layout(min(max(topics.rows, 1), TOPICS_PER_ROW))
+    validated = known.where(_SET_ASIDE).select("vertex")
+    waves = _waves(edges, known, validated.union(targets.select("vertex")), layout, steps)
+    totals = waves.groupBy("wave", "lane").agg(*(F.sum(name).alias(name) for name in layout.slots))
+    totals = materialize(layout.per_topic(totals)).df
+    scores = materialize(waves.where("wanted")).df
+
+    def scores_of(vertices: DataFrame) -> DataFrame:
+        return layout.per_topic(scores.join(vertices, "vertex", "left_semi"))
+
+    def trials(rows: DataFrame) -> DataFrame:
+        # At least two waves are used, to cover odd and even hop counts.
+        options = f"explode(sequence(0, least(wave, {max(steps - 1, 0)}))) AS first_wave"
+        return rows.where("NOT set_aside").selectExpr("*", options)
 
-    # At least two waves are used, to cover odd and even hop counts.
-    options = f"explode(sequence(0, least(wave, {max(steps - 1, 0)}))) AS first_wave"
-    trials = scores.where("NOT set_aside").selectExpr("*", options)
-    guesses = _leading_topics(trials, known.df.where(set_aside), ["first_wave"])
-    right = guesses.join(known.df, ["vertex", "topic"])
+    guesses = _leading_topics(trials(scores_of(validated)), trials(totals), ["first_wave"])
+    right = guesses.join(known, ["vertex", "number"])
     winner = right.groupBy("first_wave").count().orderBy(F.desc("count"), "first_wave").first()
 
-    first_wave = winner.first_wave if winner else 0
-    best = _leading_topics(scores.where(F.col("wave") >= first_wave), targets)
-    predicted = targets.select("vertex").join(best, "vertex", "left")
+    is_used = F.col("wave") >= (winner.first_wave if winner else 0)
+    best = materialize(_leading_topics(scores_of(targets).where(is_used), totals.where(is_used)))
+    predicted = targets.select("vertex").join(skew_join(best, topics, ["number"]), "vertex", "left")
     return predicted.select("vertex", F.coalesce("topic", fallback).alias("predicted_topic"))
 
 
-def _leading_topics(scores: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each target the ``topic`` of whose total score it holds the largest share."""
-    scores = materialize(_SPREAD.best(scores, [*by, "topic", "vertex"])).df
-    totals = scores.groupBy(*by, "topic").agg(F.expr("sum(CAST(score AS DECIMAL(28))) AS total"))
-    wanted = scores.join(targets, "vertex", "left_semi")
+class _Layout:
+    """Where a topic's scores stand: in the rows of one ``lane``, which has ``width`` topics.
+
+    Each has a column for the labels that are set aside and one for the others. A score is null
+    where no such label has got to.
+    """
+
+    def __init__(self, width: int):
+        self._width = width
+        places = product(("true", "false"), range(width))
+        self.slots = {f"score_{index}": place for index, place in enumerate(places)}
+
+    def own_scores(self, known: DataFrame) -> DataFrame:
+        """Turn each ``(vertex, number)`` into a row with the score of that one label."""
+        scores = (
+            f"IF(({_SET_ASIDE}) = {aside} AND number % {self._width} = {slot},"
+            f" {_SCORE_UNIT}L, NULL) AS {name}"
+            for name, (aside, slot) in self.slots.items()
+        )
+        return known.selectExpr("vertex", f"number DIV {self._width} AS lane", *scores)
+
+    def per_topic(self, rows: DataFrame) -> DataFrame:
+        """Give every score a row of its own, with ``(set_aside, number, score)``."""
+        cells = ", ".join(
+            f"{aside}, lane * {self._width} + {slot}, {name}"
+            for name, (aside, slot) in self.slots.items()
+        )
+        stacked = f"stack({len(self.slots)}, {cells}) AS (set_aside, number, score)"
+        return rows.selectExpr("*", stacked).drop("lane", *self.slots).where("score IS NOT NULL")
+
+
+def _waves(
+    edges: DataFrame, known: DataFrame, wanted: DataFrame, layout: _Layout, steps: int
+) -> DataFrame:
+    """Return each ``vertex``'s scores after every ``wave``, and whether it is ``wanted``.
+
+    Of the other vertices' last scores only the totals matter, so they are added up under a null
+    vertex before the shuffle.
+    """
+    pairs = materialize(symmetrize(edges.select("src", "dst")).where("src <> dst"))
+    ends = pairs.df.selectExpr("src AS vertex", "false AS wanted")
+    ends = ends.union(wanted.selectExpr("bigint(vertex)", "true")).groupBy("vertex")
+    degree = F.expr("count_if(NOT wanted) AS degree")
+    ends = materialize(ends.agg(degree, F.max("wanted").alias("wanted")))
+    spread = Rule(
+        {name: f"bigint({name} * share)" for name in layout.slots}
+        | {"degree": "dst_degree", "wanted": "dst_wanted"},
+        merge={name: f"sum({name})" for name in layout.slots}
+        | {"degree": "max(degree)", "wanted": "max(wanted)"},
+    )
+    wave = materialize(skew_join(layout.own_scores(known), ends, ["vertex"], "left"))
+    waves = [wave.df]
+    arriving = skew_join(pairs, ends.renamed("dst", "dst_degree", "dst_wanted"), ["dst"])
+    with Adjacency(arriving) as graph:
+        # A task sums up a row of scores for each of its edges.
+        graph.make_room(Counted(wave.df, graph.size))
+        for step in range(1, steps + 1):
+            sent = graph.expand(wave).selectExpr("*", "1 / (sqrt(degree) * sqrt(dst_degree)) share")
+            if step == steps:
+                sent = sent.withColumn("dst", F.expr("IF(dst_wanted, dst, NULL)"))
+            wave = graph.checkpoint(spread.best(spread.offers(sent, ["lane"]), ["lane", "vertex"]))
+            waves.append(wave.df)
+    return union_all(rows.withColumn("wave", F.lit(number)) for number, rows in enumerate(waves))
+
+
+def _leading_topics(scores: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each vertex the ``number`` of the topic of whose total it holds the largest share."""
+    scores = scores.groupBy(*by, "number", "vertex").agg(F.sum("score").alias("score"))
+    totals = totals.groupBy(*by, "number").agg(F.expr("sum(CAST(score AS DECIMAL(28))) AS total"))
     return (
-        skew_join(wanted, totals, [*by, "topic"])
+        skew_join(scores, totals, [*by, "number"])
         .groupBy(*by, "vertex")
-        .agg(F.expr("min((-score / double(total) AS lag, topic)).topic AS topic"))
+        .agg(F.expr("min((-score / double(total) AS lag, number)).number AS number"))
     )
