@@ -66,7 +66,7 @@ class EdgeStore:
         """Return ``(src, dst, weight, change_id)``; the id is null for an untouched edge."""
         return self._table.read().where("weight IS NOT NULL").drop("changed_at")
 
-    def look_up(self, ends: Counted) -> DataFrame:
+    def look_up(self, ends: Counted | None) -> DataFrame:
         """Return ``(src, dst, weight)`` of the edges with the given ``src``, ``dst`` or both."""
         return self._table.look_up(ends).select("src", "dst", "weight").dropna()
 
@@ -137,7 +137,7 @@ class PathTreeStore:
         """Return the stored ``(vertex, distance, hops, parent)`` rows."""
         return self._reached(self._table.read())
 
-    def _look_up(self, vertices: Counted) -> DataFrame:
+    def _look_up(self, vertices: Counted | None) -> DataFrame:
         return self._reached(self._table.look_up(vertices))
 
     def _reached(self, rows: DataFrame) -> DataFrame:

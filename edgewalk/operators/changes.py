@@ -75,11 +75,13 @@ def follow_edges(
     """Return the labels that improve on the stored ``labels`` thanks to the ``added`` edges.
 
     The search starts at those edges and goes only as far as something improves. Of the stored
-    edges and labels, only those that it meets are fetched.
+    edges and labels, only those that it meets are fetched, unless it comes to meet very many.
     """
     seeds = best_offers(added.df, labels(added.select("src AS vertex")), rule, by)
-    search = Search(StoredAdjacency(added.df.sparkSession, edges), rule, seeds, by, labels)
-    return Counted(search.run(), search.size)
+    with StoredAdjacency(edges) as graph:
+        graph.make_room(added)
+        search = Search(graph, rule, seeds, by, labels)
+        return Counted(search.run(), search.size)
 
 
 def extend_bfs_tree(edges: DataFrame, tree: DataFrame | Lookup, added: DataFrame) -> DataFrame:
@@ -110,13 +112,14 @@ def shortest_path_repairs(
         branches: its edges as ``(src, dst)``. Those of earlier trees among them only cost time.
         touched: the ``(src, dst)`` that were added, reweighted or removed.
     """
-    spark, touched = touched.sparkSession, materialize(touched.select(*_EDGE).distinct())
+    touched = materialize(touched.select(*_EDGE).distinct())
     cut = as_roots(branches(touched).selectExpr("dst AS vertex"))
-    descent = Search(StoredAdjacency(spark, branches), LEVELS, cut)
-    lost = materialize(descent.run().select("vertex"))
+    with StoredAdjacency(branches) as downwards:
+        lost = materialize(Search(downwards, LEVELS, cut).run().select("vertex"))
 
-    def kept(vertices: Counted) -> DataFrame:
-        return skew_join(Counted(tree(vertices), vertices.rows), lost, ["vertex"], "left_anti")
+    def kept(vertices: Counted | None) -> DataFrame:
+        labels = tree(None) if vertices is None else Counted(tree(vertices), vertices.rows)
+        return skew_join(labels, lost, ["vertex"], "left_anti")
 
     restarts = materialize(edges(lost.renamed("dst")).unionByName(edges(touched)))
     return lost.df.join(follow_edges(edges, kept, PREDECESSORS, restarts).df, "vertex", "full")

@@ -149,22 +149,27 @@ class Adjacency(Graph):
 Edges = DataFrame | Adjacency
 
 
-class StoredAdjacency(Graph):
-    """Edges that each step looks up by ``src`` where they are stored.
+class StoredAdjacency(Adjacency):
+    """Edges that each step looks up by ``src`` where they are stored, while frontiers are small.
 
-    Nothing is prepared, which suits a search that follows up a change in a far larger graph.
+    Nothing is prepared, which suits a search that follows up a change in a far larger graph. But
+    every lookup takes its keys through the driver. So the first frontier that is too large to
+    broadcast has the edges prepared after all, for the rest of the ``with`` block.
     """
 
-    def __init__(self, spark: SparkSession, edges: Lookup):
-        super().__init__(spark)
-        self._edges = edges
+    def __init__(self, edges: Lookup):
+        super().__init__(Counted(edges(None).limit(0), 0))
+        self._stored: Lookup | None = edges
 
     def expand(self, frontier: Counted, rows_per_vertex: int | None = None) -> DataFrame:
-        senders = Counted(frontier.df.withColumnRenamed("vertex", "src"), frontier.rows)
-        crowded = (rows_per_vertex or frontier.rows) > skew.SHARD_ROWS
-        return skew.skew_join(
-            self._edges(senders.select("src")), senders, ["src"], many_to_many=crowded
-        )
+        if self._stored and skew.can_broadcast(frontier):
+            senders = Counted(frontier.df.withColumnRenamed("vertex", "src"), frontier.rows)
+            return skew.skew_join(self._stored(senders.select("src")), senders, ["src"])
+        if self._stored:
+            self.edges, self.size = counted = materialize(self._stored(None))
+            self.make_room(counted)
+            self._stored = None
+        return super().expand(frontier, rows_per_vertex)
 
 
 def _size_in_bytes(table: Counted) -> int:

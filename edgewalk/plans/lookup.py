@@ -12,7 +12,8 @@ from edgewalk.plans import skew
 from edgewalk.plans.checkpoints import Counted, materialize
 
 # Returns the rows of some table that agree with one of the given keys in all of its columns.
-Lookup = Callable[[Counted], DataFrame]
+# Given None in place of keys, it returns the whole table.
+Lookup = Callable[[Counted | None], DataFrame]
 
 # Up to this many keys are named in a filter, by which a scan of sorted data skips most of it.
 LISTED_KEYS = 64
@@ -20,11 +21,13 @@ LISTED_KEYS = 64
 BITMAP_WORDS = 1 << 20
 
 
-def matching_rows(table: DataFrame, keys: Counted) -> DataFrame:
+def matching_rows(table: DataFrame, keys: Counted | None) -> DataFrame:
     """Return the rows of ``table`` that agree with some row of ``keys``, whose types it shares.
 
-    A few keys are pushed into the scan.
+    A few keys are pushed into the scan. None stands for all keys.
     """
+    if keys is None:
+        return table
     if keys.rows <= LISTED_KEYS:
         table = with_listed_values(table, keys.df)
     return sparse_join(table, keys, keys.df.columns, "left_semi")

@@ -17,6 +17,7 @@ from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.frames import union_all
 from edgewalk.plans.lookup import Lookup
 from edgewalk.plans.rules import Rule
+from edgewalk.plans.skew import can_broadcast
 
 
 class Search:
@@ -28,7 +29,8 @@ class Search:
         seeds: the first offers, as the ``by`` columns, ``vertex`` and the label columns.
         by: non-null columns that tell the searches apart.
         known: labels that hold already. Offers must beat them, and they are not expanded. Given
-            as a lookup, they stay where they are stored and only those of offered keys are read.
+            as a lookup, they stay where they are stored and only those of offered keys are read,
+            until a step offers more keys than can be broadcast.
 
     Attributes:
         frontier: the labels accepted by the latest step.
@@ -45,6 +47,7 @@ class Search:
     ):
         self._graph, self._rule, self._by = graph, rule, tuple(by)
         self._key = [*by, "vertex"]
+        self._partitions = graph.partitions
         self._known: list[Counted] = []
         self._stored = known if callable(known) else None
         if isinstance(known, DataFrame):
@@ -81,12 +84,12 @@ class Search:
     def advance(self) -> None:
         """Follow one more edge from every row of the frontier."""
         state_rows = self.size + sum(part.rows for part in self._known)
-        if self._graph.make_room(Counted(self._parts[0].df, state_rows)):
-            for parts in (self._known, self._parts):
-                parts[:] = [self._graph.checkpoint(df.repartition(*self._key)) for df, _ in parts]
+        self._graph.make_room(Counted(self._parts[0].df, state_rows))
+        expanded = self._graph.expand(self.frontier, self._searches)
+        self._match_partitions()
         if len(self._parts) > self._rule.max_parts:
             self._merge_parts()
-        self._accept(self._rule.offers(self._graph.expand(self.frontier, self._searches), self._by))
+        self._accept(self._rule.offers(expanded, self._by))
         self.steps += 1
 
     def run(self, max_steps: int | None = None) -> DataFrame:
@@ -107,11 +110,27 @@ class Search:
             best = self._rule.improvements(best, _union(state), self._key)
         self.frontier = self._graph.checkpoint(best)
         if self._stored and self.active:
-            held = self._stored(self.frontier.select(*self._key))
+            keys = self.frontier.select(*self._key)
+            held = self._stored(keys) if can_broadcast(keys) else self._load_stored()
             better = self._rule.improvements(self.frontier.df, held, self._key)
             self.frontier = self._graph.checkpoint(better)
         self._parts.append(self.frontier)
 
+    def _load_stored(self) -> DataFrame:
+        """Make all stored labels part of the state, so that no further step looks any up."""
+        stored, self._stored = materialize(self._stored(None)), None
+        self._graph.make_room(stored)
+        self._match_partitions()
+        self._known.append(self._graph.checkpoint(self._rule.best(stored.df, self._key)))
+        return self._known[-1].df
+
+    def _match_partitions(self) -> None:
+        """Deal out the state anew if the graph has raised its partition count."""
+        if self._partitions != self._graph.partitions:
+            self._partitions = self._graph.partitions
+            for parts in (self._known, self._parts):
+                parts[:] = [self._graph.checkpoint(df.repartition(*self._key)) for df, _ in parts]
+
     def _merge_parts(self) -> None:
         """Merge the newest parts, sparing older ones that outweigh all that came after them."""
         sizes = [part.rows for part in self._parts]

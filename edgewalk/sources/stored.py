@@ -84,7 +84,7 @@ class StoredTable:
         """Return the rows as stored, where a key may repeat. This is a plain scan."""
         return self._scan(self._current(before))
 
-    def look_up(self, keys: Counted, before: int | None = None) -> DataFrame:
+    def look_up(self, keys: Counted | None, before: int | None = None) -> DataFrame:
         """Return the rows that match ``keys`` in some key columns. No other row is shuffled."""
         return self._merged(matching_rows(self.read_unmerged(before), keys))
 
