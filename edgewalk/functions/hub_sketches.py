@@ -14,7 +14,7 @@ from edgewalk.functions.blocks import as_lists
 WORD_BITS = 16
 
 PROFILES = "bucket BIGINT, vertices ARRAY<BIGINT>, profile_of ARRAY<INT>, profiles ARRAY<INT>"
-STATE = "vertex BIGINT, older ARRAY<INT>, fresh ARRAY<INT>, change INT"
+STATE = "vertex BIGINT, older ARRAY<INT>, fresh ARRAY<INT>, rare ARRAY<INT>, change INT"
 GROWTH = "vertex BIGINT, hops INT, bits INT, bits_before INT"
 
 _NO_PATH = 1 << 30
@@ -51,6 +51,7 @@ class HubSketches:
     def merge(self, hops: int, bucket: pa.Table, rows: pa.Table) -> pa.Table:
         """Merge ``(vertex, words, is_held)`` into the ``STATE`` after ``hops`` edges.
 
+        ``rare`` has the ``fresh`` bits that no neighbour brings straight to the first hub.
         ``change`` is the number of bits that a vertex gains, less those that hubs take over.
         """
         vertices, profile_of, profiles = self._unpack(bucket)
@@ -65,8 +66,9 @@ class HubSketches:
         used, profile = np.unique(profile_of[vertices.searchsorted(present)], return_inverse=True)
         uncovered = (~self._covered(profiles[used], hops))[profile]
         older, fresh = held & uncovered, offered & uncovered & ~held
-        columns = [present, _listed(older), _listed(fresh), _bits(older | fresh) - _bits(held)]
-        return pa.table(columns, ["vertex", "older", "fresh", "change"])
+        rare = fresh & ~self._sketches[0].take(2, axis=0, mode="clip")
+        columns = [present, *map(_listed, (older, fresh, rare)), _bits(older | fresh) - _bits(held)]
+        return pa.table(columns, ["vertex", "older", "fresh", "rare", "change"])
 
     def count_bits(self, limit: float, bucket: pa.Table, changes: pa.Table) -> pa.Table:
         """Add ``(vertex, hops, change)`` to what hubs cover, and list the sketches' ``GROWTH``."""

@@ -56,18 +56,20 @@ def ring_sizes(edges: DataFrame, *, directed: bool, max_hops: int | None) -> Dat
     at_hubs = _hub_sketches(sketch, to_hubs, max(len(hubs), 1))
 
     at_hub = F.col("src").isin(hubs) | F.col("dst").isin(hubs)
-    with Adjacency(Counted(graph.edges.select("src", "dst").where(~at_hub), graph.size)) as rest:
-        rest.make_room(Counted(rest.edges, _EDGES_PER_OFFER * rest.size))
+    others = Counted(graph.edges.select("src", "dst").where(~at_hub), graph.size)
+    from_first = from_hubs.where("getbit(hubs, 0) = 1").selectExpr("vertex dst", "hops dst_hops")
+    with Adjacency(skew.skew_join(others, from_first, ["dst"], "left")) as rest:
+        rest.make_room(Counted(others.df, _EDGES_PER_OFFER * rest.size))
         buckets = _Buckets(rest, everyone, from_hubs, at_hubs)
         crowded = everyone.df.where(F.col("degree") > skew.SHARD_ROWS).select("vertex")
         crowded = materialize(crowded.where(~F.col("vertex").isin(hubs)))
         own = hub_sketches.only_bit(sketch.bit_of("vertex"))
         state = everyone.df.where(~F.col("vertex").isin(hubs)).selectExpr(
-            "vertex", "CAST(array() AS ARRAY<INT>) AS older", f"{own} AS fresh"
+            "vertex", "CAST(array() AS ARRAY<INT>) AS older", f"{own} AS fresh", f"{own} AS rare"
         )
         changes, senders = [state.selectExpr("vertex", "1 AS change", "0 AS hops")], everyone.rows
         while senders and (hops := len(changes)) <= limit:
-            rows = _held_and_offered(rest, state, senders, crowded)
+            rows = _held_and_offered(rest, state, senders, crowded, hops)
             merged = buckets.apply(partial(at_hubs.merge, hops), rows, hub_sketches.STATE)
             state = rest.checkpoint(merged).df
             senders = state.where("size(fresh) > 0").count()
@@ -144,14 +146,16 @@ def _hub_sketches(sketch: BitmapSketch, to_hubs: DataFrame, count: int) -> HubSk
 
 
 def _held_and_offered(
-    graph: Adjacency, state: DataFrame, senders: int, crowded: Counted
+    graph: Adjacency, state: DataFrame, senders: int, crowded: Counted, hops: int
 ) -> DataFrame:
     """Return ``(vertex, words, is_held)``: each vertex's own bits, and those that it is sent.
 
+    A vertex fewer than ``hops`` edges from the first hub has all but the rare bits by way of it.
     The offers to ``crowded`` vertices are combined where they arise, so no task gets them all.
     """
-    frontier = Counted(state.where("size(fresh) > 0").select("vertex", "fresh"), senders)
-    offers = graph.expand(frontier, 1).selectExpr("dst AS vertex", "fresh AS words")
+    frontier = Counted(state.where("size(fresh) > 0").select("vertex", "fresh", "rare"), senders)
+    needed = f"IF(dst_hops < {hops}, rare, fresh) AS words"
+    offers = graph.expand(frontier, 1).selectExpr("dst AS vertex", needed).where("size(words) > 0")
     if crowded.rows:
         many = skew.skew_join(offers, crowded, ["vertex"], "left_semi")
         words = many.selectExpr("vertex", "explode(words) AS word")

@@ -53,3 +53,11 @@ def test_harmonic_centrality_sends_few_words_per_edge(spark, frame, words_sent):
     assert sum(words_sent) < 40 * len(EDGES)
     expected = 1 / np.arange(1, 21) @ np.diff(whole_sketches(spark, EDGES), axis=0)
     assert [score for _vertex, score in found] == pytest.approx(expected, rel=1e-9)
+
+
+def test_hop_plot_sends_few_words_per_edge(spark, frame, words_sent, monkeypatch):
+    monkeypatch.setattr(skew, "SHARD_ROWS", 10)
+    found = rows(estimates.estimate_hop_plot(frame(EDGES, LINKS)))
+    assert sum(words_sent) < 60 * len(both_ways(EDGES))
+    expected = whole_sketches(spark, both_ways(EDGES)).sum(axis=1)
+    assert [pairs for _hops, pairs in found] == pytest.approx(expected, rel=1e-9)
