@@ -60,3 +60,21 @@ def test_short_trips_are_answered_inside_their_blocks(frame, roads, measured):
     found, shuffled = measured(pairs.pair_distances, roads, frame(trips, TRIPS), 2)
     assert_same_rows(found, [(*trip, towns.routes(trip[0])[trip[1]][0]) for trip in trips])
     assert shuffled < 60
+
+
+def test_landmarks_share_one_cut_into_blocks(frame, roads, measured):
+    chance = random.Random(1)
+    trips = [tuple(chance.sample(VERTICES, 2)) for _ in range(30)]
+    found, shuffled = measured(routing.landmark_bounds, roads, frame(trips, TRIPS), SOURCES)
+    ways = [(towns.routes(source), towns.routes(source, outbound=False)) for source in SOURCES]
+    expected = [
+        (
+            start,
+            end,
+            max(max(0, to[end][0] - to[start][0], fro[start][0] - fro[end][0]) for to, fro in ways),
+            min(fro[start][0] + to[end][0] for to, fro in ways),
+        )
+        for start, end in trips
+    ]
+    assert_same_rows(found, expected)
+    assert shuffled < 15
