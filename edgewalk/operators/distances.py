@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.functions.weights import or_infinity
+from edgewalk.operators.block_trees import block_trees
 from edgewalk.operators.crossings import block_distances, block_graph
 from edgewalk.operators.edges import (
     dedupe_edges,
@@ -126,11 +127,16 @@ def shortest_path_tree(edges: Edges, source: Sources) -> DataFrame:
         return Search(graph, PREDECESSORS, origins).run()
 
 
-def shortest_path_trees(edges: Edges, sources: Sources) -> DataFrame:
-    """Build an independent :func:`shortest_path_tree` per source, with ``source`` in front."""
-    origins = as_origins(separate_sources(edges.sparkSession, sources))
-    with weighted_graph(edges) as graph:
-        return Search(graph, PREDECESSORS, origins, ["source"]).run()
+def shortest_path_trees(
+    edges: Edges, sources: Sources, targets: DataFrame | None = None
+) -> DataFrame:
+    """Build an independent :func:`shortest_path_tree` per source, with ``source`` in front.
+
+    With ``(source, vertex)`` rows as ``targets``, the trees are shortened to those and a few
+    between. ``parent`` is then an ancestor, and ``leg`` lists the vertices after it on the way.
+    """
+    with block_graph(edges.edges if isinstance(edges, Adjacency) else edges, sources) as graph:
+        return block_trees(graph, sources, targets)
 
 
 def distances_per_source(

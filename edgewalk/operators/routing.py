@@ -25,9 +25,9 @@ def depot_routes(edges: DataFrame, trips: DataFrame, depots: Sources) -> DataFra
     """
     origins = source_table(edges.sparkSession, depots).distinct().toDF("origin")
     depot_trips = skew_join(with_long_ends(trips), origins, ["origin"], "left_semi")
-    trees = materialize(shortest_path_trees(edges, origins)).df
-    targets = distinct_pairs(depot_trips).toDF("source", "vertex")
-    routes = tree_paths(trees, ["source"], targets).join(trees, ["source", "vertex"])
+    targets = materialize(distinct_pairs(depot_trips).toDF("source", "vertex")).df
+    trees = materialize(shortest_path_trees(edges, origins, targets)).df
+    routes = tree_paths(trees, ["source"], targets, "leg").join(trees, ["source", "vertex"])
     routes = routes.select("source", "vertex", "distance", "path").toDF(*PAIR, "distance", "route")
     return skew_join(depot_trips, routes, PAIR, "left")
 

@@ -14,13 +14,16 @@ _CLIMBING = "parent IS NOT NULL"
 
 
 def tree_paths(
-    tree: DataFrame, by: Sequence[str] = (), targets: DataFrame | None = None
+    tree: DataFrame,
+    by: Sequence[str] = (),
+    targets: DataFrame | None = None,
+    leg: str | None = None,
 ) -> DataFrame:
     """Return ``(*by, vertex, path)`` with the vertices from the root down to each vertex.
 
     Each pass doubles the known end of every path. With ``targets``, only those keys are returned,
     and other rows are dropped once no row points at them. A vertex whose chain of parents does not
-    end at a root has no row.
+    end at a root has no row. If rows skip vertices, column ``leg`` lists those after the parent.
     """
     key = [*by, "vertex"]
     wanted = F.lit(True)
@@ -40,7 +43,8 @@ def tree_paths(
         jumped = joined.select(*key, "above", F.concat("upper_path", "path"), "wanted")
         return rows.where("parent IS NULL").union(jumped)
 
-    start = tree.select(*key, "parent", F.array("vertex").alias("path"), wanted.alias("wanted"))
+    path = F.col(leg) if leg else F.array("vertex")
+    start = tree.select(*key, "parent", path.alias("path"), wanted.alias("wanted"))
     return _climb(start, jump).where("wanted").drop("wanted")
 
 

@@ -78,3 +78,15 @@ def test_landmarks_share_one_cut_into_blocks(frame, roads, measured):
     ]
     assert_same_rows(found, expected)
     assert shuffled < 15
+
+
+def test_loads_need_no_row_per_depot_and_vertex(frame, roads, measured):
+    def loads():
+        routed = routing.depot_routes(roads, frame(DEPOT_TRIPS, TRIPS), SOURCES)
+        return routing.edge_loads(roads, routed)
+
+    found, shuffled = measured(loads)
+    routes = (towns.routes(origin)[destination][1] for origin, destination in DEPOT_TRIPS)
+    uses = Counter(edge for route in routes for edge in pairwise(route))
+    assert_same_rows(found, [(*edge, n, n * towns.WEIGHTS[edge]) for edge, n in uses.items()])
+    assert shuffled < 20
