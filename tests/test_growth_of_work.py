@@ -90,3 +90,10 @@ def test_loads_need_no_row_per_depot_and_vertex(frame, roads, measured):
     uses = Counter(edge for route in routes for edge in pairwise(route))
     assert_same_rows(found, [(*edge, n, n * towns.WEIGHTS[edge]) for edge, n in uses.items()])
     assert shuffled < 20
+
+
+def test_routes_are_traced_inside_blocks(frame, roads, measured, monkeypatch):
+    monkeypatch.setattr("edgewalk.plans.blocks.SEARCHES_PER_VISIT", 7)
+    found, shuffled = measured(routing.depot_routes, roads, frame(DEPOT_TRIPS, TRIPS), SOURCES)
+    assert_same_rows(found, [(*trip, *towns.routes(trip[0])[trip[1]]) for trip in DEPOT_TRIPS])
+    assert shuffled < 20
