@@ -2,7 +2,7 @@
 
 The graph is cut into compact blocks, and a step of the search takes labels all the way through the
 blocks that they enter (Tian et al., 2013). So it needs a Spark job for each border that a shortest
-path crosses, rather than for each of its edges.
+path crosses, rather than for each of its edges, and holds labels only for the portals on them.
 
 A cycle that totals less than nothing would keep a search going for ever. But it soon shows as a
 cycle among the vertices' parents (Tarjan, 1981), within a block or between blocks. Whatever hangs
@@ -13,29 +13,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewalk.functions.blocks import Block, Fields
 from edgewalk.functions.relaxation import relax_block
 from edgewalk.functions.weights import or_infinity
-from edgewalk.operators.edges import complete_edges, dedupe_edges, vertices
+from edgewalk.operators.edges import complete_edges, dedupe_edges
 from edgewalk.operators.regions import compact_blocks
 from edgewalk.operators.trees import tree_roots
-from edgewalk.plans.adjacency import Adjacency
-from edgewalk.plans.checkpoints import Counted, materialize
-from edgewalk.plans.rules import Rule
-from edgewalk.plans.search import Search
-from edgewalk.plans.workers import expose_package
+from edgewalk.plans.blocks import BlockGraph, visit
+from edgewalk.plans.checkpoints import materialize
 from edgewalk.sources.arguments import Sources, source_table
 
 STEPS_BETWEEN_CYCLE_CHECKS = 8
 
 # A label names the block that it was found in, and as its parent where its path entered that block.
 _OFFERS = "dst BIGINT, ceiling DOUBLE, distance DOUBLE, parent BIGINT, found_in BIGINT"
-_LABEL = ("ceiling", "distance", "parent", "found_in")
-_AS_OFFERED = Rule({name: name for name in _LABEL}, rank=["ceiling"])
 
 
 def signed_distances(edges: DataFrame, source: Sources) -> DataFrame:
@@ -48,48 +45,36 @@ def signed_distances(edges: DataFrame, source: Sources) -> DataFrame:
     weighted = complete_edges(edges).select("src", "dst", F.col("weight").cast("double"))
     usable = materialize(dedupe_edges(weighted.where(F.abs("weight") < math.inf)))
     seeds = _starting_at(source_table(edges.sparkSession, source), 0.0)
-    with _BlockGraph(compact_blocks(usable)) as graph:
-        search = Search(graph, _AS_OFFERED, seeds)
-        everyone = vertices(usable.df if search.active else usable.df.limit(0))
+    with BlockGraph(compact_blocks(usable), seeds) as graph:
+        search = graph.search(partial(_offers, graph, to_portals=True), seeds, ["ceiling"])
+        everyone = graph.homes.df if search.active else graph.homes.df.limit(0)
         while search.active:
             labels = search.run(search.steps + STEPS_BETWEEN_CYCLE_CHECKS)
             if search.active:
                 search.offer(_below_cycles(materialize(labels, as_table=True).df))
+        portals = graph.checkpoint(search.labels())
+        inner = _offers(graph, graph.enter(portals), to_portals=False)
+    reached = inner.withColumnRenamed("dst", "vertex").unionByName(portals.df)
 
     distance = or_infinity("distance")
     status = F.when(distance == math.inf, "unreachable")
     status = status.when(distance == -math.inf, "negative_cycle").otherwise("ok")
-    rows = everyone.join(search.labels(), "vertex", "full")
+    rows = everyone.join(reached, "vertex", "full")
     return rows.select("vertex", status.alias("status"), distance.alias("distance"))
 
 
-class _BlockGraph(Adjacency):
-    """Leads each vertex to the blocks that hold its edges, and on to wherever those lead.
+def _offers(graph: BlockGraph, entering: DataFrame, *, to_portals: bool) -> DataFrame:
+    """Take labels through the blocks that they enter, to their portals or to all other vertices."""
+    visits = graph.visits(entering.select("block", "src", "ceiling", "distance"))
+    return visit(visits, partial(_cross, to_portals), _OFFERS)
 
-    A block is one row, of bounded size. It stays in its partition, and only labels move.
-    """
 
-    def __init__(self, edges: Counted):
-        super().__init__(edges.df.select("src", "block").distinct())
-        self.make_room(edges)
-        packed = F.sort_array(F.collect_list(F.struct("src", "dst", "weight"))).alias("edges")
-        self._blocks = self.checkpoint(edges.df.groupBy("block").agg(packed)).df
-        expose_package(self.sparkSession)
-
-    def expand(self, frontier: Counted, rows_per_vertex: int | None = None) -> DataFrame:
-        entering = super().expand(frontier, rows_per_vertex).where("block <> found_in")
-        labels = F.sort_array(F.collect_list(F.struct("src", "ceiling", "distance")))
-        entered = entering.groupBy("block").agg(labels.alias("labels"))
-        visits = self._blocks.join(entered.hint("shuffle_hash"), "block")
-        return visits.mapInArrow(_cross_blocks, _OFFERS)
-
-
-def _cross_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, edges, labels in zip(*batch.columns):
-            columns = [*edges.values.flatten(), *labels.values.flatten()]
-            offers = relax_block(*(column.to_numpy() for column in columns))
-            yield pa.record_batch([*offers, pa.repeat(block, len(offers[0]))], ["dst", *_LABEL])
+def _cross(to_portals: bool, block: Block, labels: Fields) -> Iterator[tuple]:
+    leads_on = np.isin(labels[0], block.src)
+    entries = (field[leads_on] for field in labels)
+    offers = relax_block(block.src, block.dst, block.weights, *entries)
+    wanted = block.is_portal[block.places(offers[0])] == to_portals
+    yield *(field[wanted] for field in offers), block.number
 
 
 def _below_cycles(labels: DataFrame) -> DataFrame:

@@ -97,3 +97,11 @@ def test_routes_are_traced_inside_blocks(frame, roads, measured, monkeypatch):
     found, shuffled = measured(routing.depot_routes, roads, frame(DEPOT_TRIPS, TRIPS), SOURCES)
     assert_same_rows(found, [(*trip, *towns.routes(trip[0])[trip[1]]) for trip in DEPOT_TRIPS])
     assert shuffled < 20
+
+
+def test_a_signed_search_holds_labels_only_for_portals(roads, monkeypatch):
+    sizes, advance = [], Search.advance
+    monkeypatch.setattr(Search, "advance", lambda walk: (advance(walk), sizes.append(walk.size)))
+    found = signed.signed_distances(roads, 100).collect()
+    assert_same_rows(found, [(v, "ok", cost) for v, (cost, _way) in towns.routes(100).items()])
+    assert sizes[-1] < len(VERTICES) / 4
