@@ -143,6 +143,10 @@ def distances_per_source(
     edges: Edges, sources: Sources, *, radius: float | None = None
 ) -> DataFrame:
     """Return ``(source, vertex, distance)`` for each pair with a path, up to ``radius`` if set."""
+    if radius is None and not isinstance(edges, Adjacency):
+        with block_graph(edges, sources) as blocks:
+            reached = block_distances(blocks, sources, two_way=False)
+        return reached.selectExpr("source", "vertex", "out_distance AS distance")
     rule = DISTANCES
     if radius is not None:
         if not radius >= 0:

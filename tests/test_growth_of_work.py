@@ -105,3 +105,10 @@ def test_a_signed_search_holds_labels_only_for_portals(roads, monkeypatch):
     found = signed.signed_distances(roads, 100).collect()
     assert_same_rows(found, [(v, "ok", cost) for v, (cost, _way) in towns.routes(100).items()])
     assert sizes[-1] < len(VERTICES) / 4
+
+
+def test_distances_of_many_sources_are_not_shuffled(roads, measured):
+    found, shuffled = measured(distances.distances_per_source, roads, SOURCES)
+    expected = [(s, v, cost) for s in SOURCES for v, (cost, _way) in towns.routes(s).items()]
+    assert sorted(found) == sorted(expected)
+    assert shuffled < 12
