@@ -90,10 +90,7 @@ def bow_tie(edges: DataFrame) -> DataFrame:
 
 def busiest_vertex(graph: Adjacency) -> list[int]:
     """Return the best guess at a member of the largest component of a symmetric graph, if any."""
-    has_directions = "backward" in graph.edges.columns
-    traffic = "sqrt(count_if(forward)) * sqrt(count_if(backward))" if has_directions else "count(1)"
-    ranked = graph.edges.groupBy("src").agg(F.expr(traffic).alias("traffic"))
-    return [row.src for row in ranked.orderBy(F.desc("traffic"), "src").take(1)]
+    return _busiest(_traffic(graph))
 
 
 def largest_component(colours: DataFrame) -> list[int]:
@@ -139,27 +136,49 @@ def _colour_strong_components(graph: Adjacency) -> DataFrame:
     Colours spread along and against the edges. A vertex that gets the same colour both ways is
     in that colour's component. The ends of any other edge inside a component agree on both
     colours, so only such edges go on to the next pass.
+
+    Before that, the busiest vertex's colour spreads alone. It takes out what is usually the largest
+    component while crossing each edge only once each way.
     """
-    scramble = _scramble(busiest_vertex(graph))
-    found = [_own_colours(graph, scramble)]
-    colours = _spread_both_ways(graph, scramble)
-    remaining = graph.edges.where("src <> dst")
-    while True:
+    everyone = materialize(_traffic(graph)).df
+    pivot = _busiest(everyone)
+    scramble = _scramble(pivot)
+    seed = source_table(graph.sparkSession, pivot).withColumn("colour", scramble)
+    sides = everyone.join(_spread_both_ways(graph, seed), "vertex", "left")
+    sides = materialize(sides.selectExpr("vertex", "traffic", "pair.ahead", "pair.behind")).df
+    in_core = F.isnotnull("ahead") & F.isnotnull("behind")
+    colour = F.when(in_core, F.col("ahead")).otherwise(scramble)
+    found = [sides.select("vertex", colour.alias("colour"))]
+
+    # A vertex without edges both in and out lies on no cycle.
+    outside = sides.where(~in_core & (F.col("traffic") > 0))
+    outside = materialize(outside.selectExpr("vertex", "isnull(ahead) up", "isnull(behind) down"))
+    leaving = graph.expand(outside, rows_per_vertex=1).where("src <> dst")
+    same_side = ["dst", "up", "down"]
+    agreeing = skew_join(leaving, outside.renamed(*same_side), same_side, "left_semi")
+    while (left := materialize(agreeing.select(*graph.edges.columns), as_table=True)).rows:
+        with Adjacency(left) as smaller:
+            colours = _spread_both_ways(smaller, _own_colours(smaller, scramble))
         decided = colours.where("pair.ahead = pair.behind")
         found.append(decided.selectExpr("vertex", "pair.ahead AS colour"))
-        undecided = label_ends(remaining, colours.where("pair.ahead <> pair.behind"), "pair")
-        agreeing = undecided.where("src_pair = dst_pair").select(*remaining.columns)
-        left = materialize(agreeing, as_table=True)
-        if not left.rows:
-            # A component's colour is the least of its members' own, and a lone vertex keeps its.
-            return LEAST_COLOUR.best(union_all(found), ["vertex"])
-        remaining = left.df
-        with Adjacency(left) as smaller:
-            colours = _spread_both_ways(smaller, scramble)
+        undecided = label_ends(left.df, colours.where("pair.ahead <> pair.behind"), "pair")
+        agreeing = undecided.where("src_pair = dst_pair")
+    # A component's colour is the least of its members' own, and a lone vertex keeps its.
+    return LEAST_COLOUR.best(union_all(found), ["vertex"])
+
+
+def _traffic(graph: Adjacency) -> DataFrame:
+    has_directions = "backward" in graph.edges.columns
+    traffic = "sqrt(count_if(forward)) * sqrt(count_if(backward))" if has_directions else "count(1)"
+    return graph.edges.groupBy(F.col("src").alias("vertex")).agg(F.expr(traffic).alias("traffic"))
+
+
+def _busiest(traffic: DataFrame) -> list[int]:
+    return [row.vertex for row in traffic.orderBy(F.desc("traffic"), "vertex").take(1)]
 
 
-def _spread_both_ways(graph: Adjacency, scramble: Column) -> DataFrame:
-    seeds = _own_colours(graph, scramble).selectExpr("*", "explode(array(1, -1)) AS heading")
+def _spread_both_ways(graph: Adjacency, seeds: DataFrame) -> DataFrame:
+    seeds = seeds.selectExpr("*", "explode(array(1, -1)) AS heading")
     spread = Search(graph, replace(LEAST_COLOUR, where=FOLLOWS_HEADING), seeds, ["heading"]).run()
     pair = F.struct(
         F.expr("min(colour) FILTER (WHERE heading = -1) AS ahead"),
