@@ -70,7 +70,9 @@ def _offers(graph: BlockGraph, entering: DataFrame, *, to_portals: bool) -> Data
 
 
 def _cross(to_portals: bool, block: Block, labels: Fields) -> Iterator[tuple]:
-    leads_on = np.isin(labels[0], block.src)
+    # After a cycle check a vertex may enter twice. Labels are sorted, so its least comes first.
+    vertices, least = np.unique(labels[0], return_index=True)
+    leads_on = least[np.isin(vertices, block.src)]
     entries = (field[leads_on] for field in labels)
     offers = relax_block(block.src, block.dst, block.weights, *entries)
     wanted = block.is_portal[block.places(offers[0])] == to_portals
