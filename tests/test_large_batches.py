@@ -39,3 +39,13 @@ def test_reaching_much_at_once(spark, frame, tmp_path, large_lookups):
     expected = [(0, 0, None), (1, 1, 1), *((vertex, depth, 1) for vertex, depth in CHAINS)]
     assert_same_rows(stream.result().collect(), expected)
     assert len(large_lookups) == 1
+
+
+def test_repairing_much_at_once(spark, frame, tmp_path, large_lookups):
+    roads = [*((*edge, 1.0) for edge in EDGES), (0, 2, 1.0), (19, 2, 1.0)]
+    stream = ChangingDistancesStream(spark, str(tmp_path), frame(roads, ROADS), 0)
+    feed = [(1, 0, 1, "set", 3.0, MONDAY, 1), (2, 58, 59, "remove", None, MONDAY, 1)]
+    stream.process(frame(feed, SCHEMAS["road_changes"]), 0)
+    moved = [(vertex, depth + 2.0) for vertex, depth in CHAINS if vertex != 59]
+    assert_same_rows(stream.result().collect(), [(0, 0.0), (1, 3.0), (2, 1.0), *moved])
+    assert len(large_lookups) == 2
