@@ -81,8 +81,9 @@ def pair_distances(
         by_hubs = materialize(_through_hubs(graph, pairs, hub_ids)).df
         others = pairs.df.where(~at_hub).join(by_hubs, PAIR, "left")
         others = materialize(others.withColumn("distance", or_infinity("distance")))
-        near = materialize(within_blocks(graph, others, hub_ids)).df
-        remaining = edges_near_portals(graph, hub_ids)
+        # As tables, these do not hand one search's swollen size estimates on to the next.
+        near = materialize(within_blocks(graph, others, hub_ids), as_table=True).df
+        remaining = materialize(edges_near_portals(graph, hub_ids), as_table=True).df
     found = [by_hubs, near.drop("is_open")]
     bound = max_state_rows or max(STATE_ROWS_PER_EDGE * 2 * roads.rows, LEAST_STATE_ROWS)
 
@@ -111,7 +112,7 @@ def _choose_hubs(edges: DataFrame, pairs: DataFrame, limit: int) -> list[int]:
 
 def _through_hubs(graph: Adjacency, pairs: Counted, hubs: list[int]) -> DataFrame:
     """Return the least ``distance`` of each pair's paths that meet a hub, if it has any."""
-    legs = materialize(block_distances(graph, hubs, two_way=True, stops=hubs)).df
+    legs = materialize(block_distances(graph, hubs, two_way=True, stops=hubs), as_table=True).df
     from_hubs, to_hubs = (
         legs.select("source", "vertex", way).dropna() for way in ("out_distance", "back_distance")
     )
