@@ -1,11 +1,11 @@
 """Routes, loads and bounds for tables of trips, which have ``origin`` and ``destination``.
 
-Work is done once per distinct pair and joined back, so a popular pair costs no more than others.
+Searches answer each distinct pair or end once, so a popular one costs them no more than others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.functions.weights import or_infinity
@@ -50,25 +50,27 @@ def landmark_bounds(edges: DataFrame, trips: DataFrame, landmarks: Sources) -> D
     (Goldberg and Harrelson, 2005), so the cost of searching does not grow with the trips.
     """
     trips = with_long_ends(trips).dropna(subset=PAIR)
-    table = materialize(two_way_distances(edges, landmarks))
-
-    def seen_from(end: str) -> Counted:
-        return table.renamed("landmark", end, f"to_{end}", f"from_{end}")
-
-    rows = skew_join(distinct_pairs(trips), seen_from("origin"), ["origin"])
-    bounds = (
-        skew_join(rows, seen_from("destination"), ["landmark", "destination"])
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("max(greatest(to_destination - to_origin, from_origin - from_destination)) low"),
-            F.expr("min(from_origin + to_destination) high"),
-        )
-    )
+    ends = trips.select(F.explode(F.array(*PAIR)))
+    # All landmarks share a vertex's row, so a trip is not repeated for each of them.
+    by_landmark = F.expr("map_from_entries(collect_list((source, (out_distance, back_distance))))")
+    table = two_way_distances(edges, landmarks, ends).groupBy("vertex")
+    table = materialize(table.agg(by_landmark.alias("by_landmark")))
+    rows = trips
+    for end in ("destination", "origin"):
+        rows = skew_join(rows, table.renamed(end, f"_at_{end}"), [end], "left")
+
+    def per_landmark(bound: str) -> Column:
+        zipped = F.expr(f"map_zip_with(_at_origin, _at_destination, (landmark, o, t) -> {bound})")
+        return F.map_values(zipped)
+
+    gaps = "greatest(t.out_distance - o.out_distance, o.back_distance - t.back_distance)"
+    low = F.array_max(per_landmark(gaps))
+    high = F.array_min(per_landmark("o.back_distance + t.out_distance"))
     same_ends = F.col("origin") == F.col("destination")
-    return skew_join(trips, bounds, PAIR, "left").select(
+    return rows.select(
         *trips.columns,
-        F.greatest("low", F.lit(0.0)).alias("lower_bound"),
-        F.when(same_ends, 0.0).otherwise(or_infinity("high")).alias("upper_bound"),
+        F.greatest(low, F.lit(0.0)).alias("lower_bound"),
+        F.when(same_ends, 0.0).otherwise(or_infinity(high)).alias("upper_bound"),
     )
 
 
