@@ -14,6 +14,7 @@ from edgewalk.operators.edges import dedupe_edges, passable_edges
 from edgewalk.operators.pairs import PAIR, distinct_pairs, with_long_ends
 from edgewalk.operators.trees import tree_paths
 from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.plans.lookup import sparse_join
 from edgewalk.plans.skew import skew_join
 from edgewalk.sources.arguments import Sources, source_table
 
@@ -25,11 +26,21 @@ def depot_routes(edges: DataFrame, trips: DataFrame, depots: Sources) -> DataFra
     """
     origins = source_table(edges.sparkSession, depots).distinct().toDF("origin")
     depot_trips = skew_join(with_long_ends(trips), origins, ["origin"], "left_semi")
-    targets = materialize(distinct_pairs(depot_trips).toDF("source", "vertex")).df
-    trees = materialize(shortest_path_trees(edges, origins, targets)).df
-    routes = tree_paths(trees, ["source"], targets, "leg").join(trees, ["source", "vertex"])
-    routes = routes.select("source", "vertex", "distance", "path").toDF(*PAIR, "distance", "route")
-    return skew_join(depot_trips, routes, PAIR, "left")
+    targets = distinct_pairs(depot_trips).toDF("source", "vertex")
+    trees = materialize(shortest_path_trees(edges, origins, targets))
+    legs = trees.select("source", "vertex", "distance", "parent", "leg")
+    legs = legs.renamed(*PAIR, "distance", "_fork", "_leg")
+    routed = materialize(skew_join(depot_trips, legs, PAIR, "left"))
+
+    # Many routes share all but their last leg. Only these stems are traced back to the depots,
+    # so no whole route is ever shuffled or stored.
+    parents = trees.df.selectExpr("source", "parent AS vertex").distinct()
+    inner = sparse_join(trees.df, parents, ["source", "vertex"], "left_semi")
+    forks = routed.df.selectExpr("origin AS source", "_fork AS vertex")
+    stems = tree_paths(inner, ["source"], forks, "leg").toDF("origin", "_fork", "_stem")
+    route = F.expr("IF(_fork IS NULL, _leg, concat(_stem, _leg)) AS route")
+    joined = skew_join(routed, stems, ["origin", "_fork"], "left")
+    return joined.select("*", route).drop("_fork", "_leg", "_stem")
 
 
 def edge_loads(edges: DataFrame, routed_trips: DataFrame) -> DataFrame:
