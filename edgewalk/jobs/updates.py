@@ -13,6 +13,7 @@ from edgewalk.operators.changes import (
 )
 from edgewalk.operators.distances import shortest_path_tree
 from edgewalk.operators.edges import dedupe_edges, passable_edges
+from edgewalk.plans.adjacency import Adjacency
 from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.lookup import as_lookup
 from edgewalk.sources.arguments import Sources
@@ -120,7 +121,7 @@ class PathTreeStore:
     def initialise(self, edges: EdgeStore, source: Sources) -> None:
         """Search ``edges`` and store the tree, unless one is stored already."""
         if not self._table.exists():
-            self._upsert(shortest_path_tree(edges.edges(), source))
+            self._upsert(shortest_path_tree(Adjacency(edges.edges().drop("change_id")), source))
 
     def repair(self, edges: EdgeStore, touched: DataFrame) -> None:
         """Catch up with changes that ``edges`` has taken in to the ``touched`` ``(src, dst)``."""

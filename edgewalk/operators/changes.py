@@ -19,13 +19,23 @@ from edgewalk.operators.edges import complete_edges, dedupe_edges, passable_edge
 from edgewalk.operators.steps import best_offers
 from edgewalk.plans.adjacency import Adjacency, StoredAdjacency
 from edgewalk.plans.checkpoints import Counted, materialize
+from edgewalk.plans.frames import union_all
 from edgewalk.plans.lookup import Lookup, as_lookup
 from edgewalk.plans.rules import Rule
 from edgewalk.plans.search import Search
 from edgewalk.plans.skew import skew_join
 from edgewalk.sources.arguments import Sources, source_table
 
+# More changes than this reach so far that preparing the graph once beats lookups on every step.
+MAX_LOOKED_UP_CHANGES = 10_000
+
 _EDGE = ["src", "dst"]
+# Over edges that carry the label held at their ``dst``, offers that lose to it are never shuffled.
+_BEATING_HELD = replace(
+    PREDECESSORS,
+    where=f"{PREDECESSORS.where} AND (held_distance IS NULL"
+    " OR (distance + weight, hops + 1, src) < (held_distance, held_hops, held_parent))",
+)
 
 
 def is_valid_change() -> Column:
@@ -102,9 +112,9 @@ def shortest_path_repairs(
 ) -> DataFrame:
     """Return the rows of a shortest-path tree to replace after the ``touched`` edges changed.
 
-    Vertices below a touched tree edge lose their labels. The others keep theirs, and the search
-    restarts from the edges that were touched or lead to a vertex that lost its label (after
-    Ramalingam and Reps, 1996). A vertex that is no longer reached gets a row of nulls.
+    Vertices below a tree edge that went or got heavier lose their labels. The others keep theirs,
+    and the search restarts from the edges that were touched or lead to a vertex that lost its label
+    (after Ramalingam and Reps, 1996). A vertex that is no longer reached gets a row of nulls.
 
     Args:
         edges: the new graph's passable edges.
@@ -113,7 +123,10 @@ def shortest_path_repairs(
         touched: the ``(src, dst)`` that were added, reweighted or removed.
     """
     touched = materialize(touched.select(*_EDGE).distinct())
-    cut = as_roots(branches(touched).selectExpr("dst AS vertex"))
+    if touched.rows > MAX_LOOKED_UP_CHANGES:
+        labels = materialize(tree(None).select("vertex", *PREDECESSORS.offer))
+        return _bulk_repairs(edges(None), labels, _cut_off(edges, as_lookup(labels.df), touched))
+    cut = as_roots(_cut_off(edges, tree, touched))
     with StoredAdjacency(branches) as downwards:
         lost = materialize(Search(downwards, LEVELS, cut).run().select("vertex"))
 
@@ -125,6 +138,41 @@ def shortest_path_repairs(
     return lost.df.join(follow_edges(edges, kept, PREDECESSORS, restarts).df, "vertex", "full")
 
 
+def _cut_off(edges: Lookup, tree: Lookup, touched: Counted) -> DataFrame:
+    """Return each ``vertex`` whose edge from its parent no longer gives it its distance or less."""
+    heads = tree(touched.select("dst AS vertex"))
+    heads = heads.selectExpr("parent AS src", "vertex AS dst", "distance AS held_distance")
+    branches = materialize(skew_join(Counted(heads, touched.rows), touched, _EDGE, "left_semi"))
+    weighed = materialize(branches.df.join(edges(branches.select(*_EDGE)), _EDGE, "left"))
+    tails = tree(branches.select("src AS vertex")).selectExpr("vertex AS src", "distance")
+    worse = "weight IS NULL OR distance + weight > held_distance"
+    return skew_join(weighed, tails, ["src"]).where(worse).selectExpr("dst AS vertex")
+
+
+def _bulk_repairs(edges: DataFrame, tree: Counted, cut: DataFrame) -> DataFrame:
+    """Repair a whole tree. The labels that stay are read once, instead of on every step."""
+    lost = _hanging_on(tree, materialize(cut.distinct()))
+    kept = materialize(tree.df.join(lost, "vertex", "left_anti"))
+    held = kept.renamed("dst", "held_distance", "held_hops", "held_parent")
+    with Adjacency(skew_join(edges, held, ["dst"], "left")) as graph:
+        seeds = _BEATING_HELD.offers(graph.expand(kept, rows_per_vertex=1))
+        return lost.join(Search(graph, _BEATING_HELD, seeds).run(), "vertex", "full")
+
+
+def _hanging_on(tree: Counted, tops: Counted) -> DataFrame:
+    """Return the distinct ``tops`` and every ``vertex`` below them.
+
+    Without the branches into the tops, no vertex is met twice, so the walk keeps no state.
+    """
+    rest = skew_join(tree.select("vertex", "parent"), tops, ["vertex"], "left_anti").dropna()
+    levels = [tops]
+    with Adjacency(rest.toDF("dst", "src")) as downwards:
+        while levels[-1].rows:
+            children = downwards.expand(levels[-1], rows_per_vertex=1).selectExpr("dst AS vertex")
+            levels.append(downwards.checkpoint(children))
+    return materialize(union_all(level.df for level in levels).coalesce(downwards.partitions)).df
+
+
 def repair_shortest_path_tree(edges: DataFrame, tree: DataFrame, touched: DataFrame) -> DataFrame:
     """Apply :func:`shortest_path_repairs` to ``tree``, where ``edges`` is the new graph."""
     tables = passable_edges(edges), tree, tree.selectExpr("parent AS src", "vertex AS dst")

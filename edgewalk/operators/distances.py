@@ -35,8 +35,11 @@ from edgewalk.sources.arguments import Sources, separate_sources, source_table
 DISTANCES = Rule({"distance": "distance + weight"}, rank=["distance"])
 NEAREST_SOURCE = Rule({**DISTANCES.offer, "source": "source"}, rank=["distance", "source"])
 # Preferring fewer hops keeps chains of parents from closing a loop over zero-weight edges.
+# So an offer back to the parent could never win, and is not made.
 PREDECESSORS = Rule(
-    {**DISTANCES.offer, "hops": "hops + 1", "parent": "src"}, rank=["distance", "hops", "parent"]
+    {**DISTANCES.offer, "hops": "hops + 1", "parent": "src"},
+    rank=["distance", "hops", "parent"],
+    where="dst IS DISTINCT FROM parent",
 )
 HOP_COUNTS = Rule({**DISTANCES.offer, "hops": "hops + 1"}, rank=["distance", "hops"])
 # On a `two_way_graph`, a search that is `outbound` follows the edges and any other goes against

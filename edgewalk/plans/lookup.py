@@ -43,15 +43,23 @@ def sparse_join(
     """
     partners = materialize(partners)
     if not skew.can_broadcast(partners):
-        digest = F.xxhash64(*on)
-        word = F.pmod(F.shiftright(digest, 6), F.lit(min(partners.rows // 2 + 1, BITMAP_WORDS)))
-        bit = F.call_function("shiftleft", F.expr("1L"), digest.bitwiseAND(63).cast("int"))
-        bitmap = partners.df.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        table = table.join(F.broadcast(bitmap), is_set, "left_semi")
+        table, _others = sift(table, partners, on)
     return skew.skew_join(table, partners, on, how)
 
 
+def sift(table: DataFrame, keys: Counted, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``table``, without a shuffle, into rows that may match ``keys`` and rows that do not.
+
+    A bitmap of bounded size decides, so rows with equal keys land on the same side.
+    """
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(min(keys.rows // 2 + 1, BITMAP_WORDS)))
+    bit = F.call_function("shiftleft", F.expr("1L"), digest.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(keys.df.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return table.join(bitmap, is_set, "left_semi"), table.join(bitmap, is_set, "left_anti")
+
+
 def with_listed_values(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Filter ``table`` by the values in each column of ``keys``, at most ``LISTED_KEYS`` rows."""
     listed = keys.collect()

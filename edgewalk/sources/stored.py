@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgewalk.plans.checkpoints import Counted
-from edgewalk.plans.lookup import matching_rows
+from edgewalk.plans.lookup import matching_rows, sift
 from edgewalk.sources.folders import Folder
 
 # Upserts are gathered into one when this many have piled up.
 MAX_UPSERTS = 16
+# Upserts are light while they take less than this share of the bytes of the full version.
+_LIGHT_SHARE = 0.5
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(full|added|gathered)")
 
@@ -85,7 +87,14 @@ class StoredTable:
         return self._scan(self._current(before))
 
     def look_up(self, keys: Counted | None, before: int | None = None) -> DataFrame:
-        """Return the rows that match ``keys`` in some key columns. No other row is shuffled."""
+        """Return the rows that match ``keys`` in some key columns. No other row is shuffled.
+
+        None stands for all keys. Of those, the ones that light upserts leave alone stay in place.
+        """
+        if keys is None and self._has_light_upserts(writes := self._current(before)):
+            oldest, newer = self._scan(writes[:1]), self._scan(writes[1:])
+            touched, untouched = sift(oldest, Counted(newer, newer.count()), self._key)
+            return self._merged(touched.union(newer)).unionByName(untouched)
         return self._merged(matching_rows(self.read_unmerged(before), keys))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -117,6 +126,12 @@ class StoredTable:
         unused = [write for write in self._attempts() if write.version < last]
         return [self._path(write) for write in unused if write not in needed]
 
+    def _has_light_upserts(self, writes: Sequence[_Write]) -> bool:
+        if len(writes) < 2 or writes[0].kind != "full":
+            return False
+        base, *upserts = (self._folder.size(write.name) for write in writes)
+        return sum(upserts) < _LIGHT_SHARE * base
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         values = [F.expr(aggregate).alias(name) for name, aggregate in self._merge.items()]
         return rows.groupBy(*self._key).agg(*values)
