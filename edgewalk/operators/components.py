@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edgewalk.operators.bfs import ROOTED_PARENTS, as_roots, hop_graph
 from edgewalk.operators.edges import dedupe_edges, label_ends, two_way_edges
 from edgewalk.operators.reachability import FOLLOWS_HEADING, search_all_headings
-from edgewalk.plans.adjacency import Adjacency
+from edgewalk.plans.adjacency import Adjacency, Edges
 from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.frames import union_all
 from edgewalk.plans.rules import Rule
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return _name_components(colour_components(graph))
 
 
-def spanning_forest(edges: DataFrame) -> DataFrame:
+def spanning_forest(edges: Edges) -> DataFrame:
     """Cover the undirected graph with breadth-first trees, rooted at each component's least id."""
     with hop_graph(edges, directed=False) as graph:
         roots = component_sizes(colour_components(graph)).selectExpr(

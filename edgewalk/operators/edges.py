@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewalk.functions.weights import is_finite_cost, is_nonnegative
-from edgewalk.plans.checkpoints import materialize
+from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.numbering import number_in_order
-from edgewalk.plans.skew import skew_join
+from edgewalk.plans.skew import HotKeys, can_broadcast, skew_join
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -117,14 +117,19 @@ def compact_ids(edges: DataFrame) -> DataFrame:
     return number_in_order(vertices(edges), "vertex", "new_id")
 
 
-def label_ends(edges: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+def label_ends(edges: DataFrame | Counted, labels: DataFrame | Counted, column: str) -> DataFrame:
     """Add ``src_<column>`` and ``dst_<column>`` from a table with one row per ``vertex``.
 
-    Edges with an end that is missing from ``labels`` are dropped.
+    Edges with an end that is missing from ``labels`` are dropped. Stored edges are sampled
+    once for the hubs at both ends; otherwise the second join repeats the first to find its own.
     """
-    saved = materialize(labels.select("vertex", column))
+    saved, hubs = materialize(labels.select("vertex", column)), None
+    if isinstance(edges, Counted):
+        edges = edges.df
+        if not can_broadcast(saved):
+            hubs = HotKeys.find(edges.selectExpr("explode(array(src, dst)) AS vertex"), ["vertex"])
     for end in ("src", "dst"):
-        edges = skew_join(edges, saved.renamed(end, f"{end}_{column}"), [end])
+        edges = skew_join(edges, saved.renamed(end, f"{end}_{column}"), [end], hot_keys=hubs)
     return edges
 
 

@@ -3,6 +3,9 @@
 Depth-first search cannot be spread over machines, but any spanning forest will do. Its vertices are
 numbered in preorder, so that every subtree is an interval. The least and greatest number next to a
 subtree then tell whether an edge leaves it, and whether one leaves its parent's subtree too.
+
+Only inner vertices take part in the repeated passes up and down the forest. A leaf hands its values
+to its parent before them, and takes its number from its parent afterwards.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from edgewalk.operators.components import connected_components, spanning_forest
 from edgewalk.operators.edges import label_ends, undirected_pairs
 from edgewalk.operators.trees import fold_subtrees, tree_roots
+from edgewalk.plans.adjacency import Adjacency
 from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.numbering import pack_offsets
 from edgewalk.plans.skew import skew_join
@@ -25,15 +29,18 @@ def failure_points(edges: DataFrame) -> DataFrame:
     ``src < dst``. Its loss leaves ``n_pieces`` of its component, and ``n_cut_off`` vertices in all
     of those but the largest.
     """
-    pairs = materialize(undirected_pairs(edges.select("src", "dst")).where("src <> dst")).df
-    tree = _in_preorder(materialize(spanning_forest(pairs).select("vertex", "parent")).df)
-
-    ends = label_ends(pairs, tree.df.selectExpr("vertex", "(parent, first) AS place"), "place")
-    across = ends.where("NOT (src_place.parent <=> dst OR dst_place.parent <=> src)")
+    pairs = materialize(undirected_pairs(edges.select("src", "dst")).where("src <> dst"))
+    both_ways = pairs.df.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    forest = spanning_forest(Adjacency(Counted(both_ways, 2 * pairs.rows), symmetric=True))
+    tree = _in_preorder(materialize(forest.select("vertex", "parent")).df)
+
+    # Roots have no place, but all their edges are in a breadth-first forest anyway.
+    ends = label_ends(pairs, tree.select("vertex", "(parent, first) AS place"), "place")
+    across = ends.where("src_place.parent <> dst AND dst_place.parent <> src")
     across = materialize(across).df
-    branches = _branches(tree, across)
+    branches = _branches(tree.df, across)
 
-    bridges = branches.df.where("low >= first AND high < first + size").selectExpr(
+    bridges = branches.df.where("is_bridge").selectExpr(
         "'edge' AS kind",
         "least(vertex, parent) AS src",
         "greatest(vertex, parent) AS dst",
@@ -44,37 +51,56 @@ def failure_points(edges: DataFrame) -> DataFrame:
 
 
 def _in_preorder(forest: DataFrame) -> Counted:
-    """Add the ``root``, the subtree's ``size`` and its ``first`` number, the vertex's own."""
-    sizes = fold_subtrees(forest.selectExpr("*", "1L AS size"), {"size": "sum"})
-    sized = materialize(forest.join(sizes.drop("height"), "vertex")).df
-    children = pack_offsets(sized.where("parent IS NOT NULL"), "parent", "vertex", "size", "offset")
-    steps = children.selectExpr("vertex", "parent", "offset + 1 AS first")
-    steps = steps.union(sized.where("parent IS NULL").selectExpr("vertex", "parent", "0L"))
-    return materialize(sized.join(tree_roots(steps, ["first"]), "vertex"), as_table=True)
+    """Give all but the roots their subtree's ``size`` and its ``first`` number, the vertex's own.
+
+    The parent's subtree runs from ``start`` to before ``stop``. ``total`` is the component's size.
+    """
+    children = forest.where("parent IS NOT NULL")
+    counts = children.groupBy(F.col("parent").alias("vertex")).agg(F.count("*").alias("below"))
+    sizes = fold_subtrees(forest.join(counts, "vertex"), {"below": "sum"})
+    sizes = sizes.selectExpr("vertex", "below + 1 AS size")
+    sized = materialize(forest.join(sizes, "vertex", "left").fillna({"size": 1})).df
+    packed = pack_offsets(sized.where("parent IS NOT NULL"), "parent", "vertex", "size", "offset")
+    packed = materialize(packed)
+
+    roots = sized.where("parent IS NULL").selectExpr("vertex", "parent", "0L first", "size total")
+    steps = packed.df.where("size > 1").selectExpr("vertex", "parent", "offset + 1", "0L")
+    inner = tree_roots(roots.union(steps), ["first", "total"]).join(sizes, "vertex")
+    inner = inner.selectExpr("vertex AS parent", "first AS start", "first + size AS stop", "total")
+    placed = skew_join(packed, inner, ["parent"])
+    return materialize(
+        placed.selectExpr("* EXCEPT (offset)", "start + offset + 1 AS first"), as_table=True
+    )
 
 
-def _branches(tree: Counted, across: DataFrame) -> Counted:
+def _branches(tree: DataFrame, across: DataFrame) -> Counted:
     """Describe each tree edge by its lower end.
 
-    ``low`` and ``high`` span the numbers in its subtree and at the far ends of that subtree's
-    non-tree edges. It ``escapes`` if they reach past its parent's subtree. ``total`` is the size of
-    its component.
+    ``low`` and ``high`` span the numbers at the far ends of its subtree's non-tree edges, if any.
+    It ``is_bridge`` unless they reach past that subtree, and ``escapes`` if they reach past its
+    parent's too.
     """
-    seen = across.selectExpr("stack(2, src, dst_place.first, dst, src_place.first) (vertex, first)")
-    spans = seen.union(tree.df.select("vertex", "first")).groupBy("vertex")
-    spans = spans.agg(F.min("first").alias("low"), F.max("first").alias("high"))
-    spans = fold_subtrees(tree.df.join(spans, "vertex"), {"low": "min", "high": "max"})
-
-    rows = Counted(tree.df.join(spans.drop("height"), "vertex"), tree.rows)
-    rows = skew_join(
-        rows, tree.select("vertex AS parent", "first AS start", "first + size AS stop"), ["parent"]
-    )
-    totals = tree.df.where("parent IS NULL").selectExpr("root", "size AS total")
-    rows = skew_join(Counted(rows, tree.rows), totals, ["root"])
-    return materialize(
-        rows.selectExpr("* EXCEPT (start, stop)", "low < start OR high >= stop AS escapes"),
-        as_table=True,
+    span = [F.min("low").alias("low"), F.max("high").alias("high")]
+    seen = across.selectExpr(
+        "stack(2, src, src_place, dst_place, dst, dst_place, src_place) AS (vertex, near, far)"
+    ).selectExpr("vertex", "near.parent", "far.first AS low", "far.first AS high")
+    own = materialize(seen.groupBy("vertex", "parent").agg(*span)).df
+
+    # Nothing leaves a root's subtree, so the fold ends at its children.
+    inner = tree.where("size > 1").selectExpr("vertex", "IF(start > 0, parent, NULL) AS parent")
+    handed = own.groupBy(F.col("parent").alias("vertex")).agg(*span)
+    below = fold_subtrees(inner.join(handed, "vertex", "left"), {"low": "min", "high": "max"})
+    spans = own.drop("parent").union(below.drop("height")).groupBy("vertex").agg(*span)
+
+    rows = tree.join(spans, "vertex", "left").selectExpr(
+        "vertex",
+        "parent",
+        "size",
+        "total",
+        "(low < first OR high >= first + size) IS NOT TRUE AS is_bridge",
+        "(low < start OR high >= stop) IS TRUE AS escapes",
     )
+    return materialize(rows, as_table=True)
 
 
 def _cut_vertices(branches: Counted, across: DataFrame) -> DataFrame:

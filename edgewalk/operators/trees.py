@@ -75,10 +75,10 @@ def fold_subtrees(tree: DataFrame, folds: Mapping[str, str], by: Sequence[str] =
 
     def jump(rows: Counted, climbing: Counted, stride: int) -> DataFrame:
         upper = rows.select(*by, "vertex AS parent", "parent AS above")
-        handed = climbing.df.withColumns(
-            {"vertex": F.col("parent"), "height": F.col("height") + stride}
-        )
-        totals = rows.df.union(handed).groupBy(*key).agg(*reduced)
+        shares = rows.df.selectExpr(
+            *by, "posexplode(array(vertex, parent)) AS (_jumps, vertex)", *folds
+        ).withColumn("height", F.expr(f"height + _jumps * {stride}"))
+        totals = shares.where("vertex IS NOT NULL").groupBy(*key).agg(*reduced)
         jumped = skew_join(climbing, upper, [*by, "parent"]).select(*key, "above")
         pointers = rows.df.where("parent IS NULL").select(*key, "parent").union(jumped)
         return pointers.join(totals, key)

@@ -12,7 +12,8 @@ from types import SimpleNamespace
 def work_done(spark):
     """Yield a record that afterwards holds the block's totals.
 
-    They are ``rows_shuffled``, ``rows_written``, and ``most_rows`` out of any one operator.
+    They are ``rows_read`` from files, ``rows_shuffled``, ``rows_written``, and ``most_rows`` out of
+    any one operator.
     """
     context, jvm, work = spark._jsc.sc(), spark._jvm, SimpleNamespace()
     settings = context.getConf()
@@ -42,6 +43,7 @@ def work_done(spark):
     for metric in (metric for task in tasks for metric in task["Task Info"]["Accumulables"]):
         if metric.get("Name") == "number of output rows":
             outputs[metric["ID"]] += int(metric["Update"])
+    work.rows_read = total("Input Metrics", "Records Read")
     work.rows_shuffled = total("Shuffle Write Metrics", "Shuffle Records Written")
     work.rows_written = total("Output Metrics", "Records Written")
     work.most_rows = max(outputs.values())
