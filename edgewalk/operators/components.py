@@ -7,7 +7,7 @@ on a chain whose ids are sorted.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,16 @@ STEPS_BEFORE_CONTRACTING = 24
 
 LEAST_COLOUR = Rule({"colour": "colour"}, rank=["colour"])
 
+_BOTH_WAYS = "explode(array(1, -1)) AS way"
+
+
+class _HeadedColours(Rule):
+    """Passes each colour along or against the edges, as its ``heading`` says."""
+
+    def offers(self, expanded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        # A key aliased to its own name would make the step's checkpoint forget its partitioning.
+        return expanded.where(FOLLOWS_HEADING).selectExpr(*by, "dst AS vertex", "colour")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each vertex with its component's smallest vertex and size, ignoring direction."""
@@ -57,9 +67,9 @@ def dependency_stages(edges: DataFrame) -> DataFrame:
     An edge means that ``src`` comes before ``dst``. The vertices of a strong component, named by
     its smallest, share a stage. It is the most edges between components on any way into it.
     """
-    edges = materialize(dedupe_edges(edges.select("src", "dst"))).df
-    members = materialize(strong_components(edges).drop("component_size"))
-    between = label_ends(edges, members.df, "component").where("src_component <> dst_component")
+    pairs = materialize(dedupe_edges(edges.select("src", "dst")))
+    members = materialize(strong_components(pairs.df).drop("component_size"))
+    between = label_ends(pairs, members, "component").where("src_component <> dst_component")
     with Adjacency(
         between.selectExpr("src_component AS src", "dst_component AS dst").distinct()
     ) as graph:
@@ -144,7 +154,8 @@ def _colour_strong_components(graph: Adjacency) -> DataFrame:
     pivot = _busiest(everyone)
     scramble = _scramble(pivot)
     seed = source_table(graph.sparkSession, pivot).withColumn("colour", scramble)
-    sides = everyone.join(_spread_both_ways(graph, seed), "vertex", "left")
+    seed = seed.toDF("src", "colour").selectExpr("*", _BOTH_WAYS)
+    sides = everyone.join(_spread_both_ways(graph, seed, alone=True).df, "vertex", "left")
     sides = materialize(sides.selectExpr("vertex", "traffic", "pair.ahead", "pair.behind")).df
     in_core = F.isnotnull("ahead") & F.isnotnull("behind")
     colour = F.when(in_core, F.col("ahead")).otherwise(scramble)
@@ -158,11 +169,13 @@ def _colour_strong_components(graph: Adjacency) -> DataFrame:
     agreeing = skew_join(leaving, outside.renamed(*same_side), same_side, "left_semi")
     while (left := materialize(agreeing.select(*graph.edges.columns), as_table=True)).rows:
         with Adjacency(left) as smaller:
-            colours = _spread_both_ways(smaller, _own_colours(smaller, scramble))
-        decided = colours.where("pair.ahead = pair.behind")
+            # A colour sets out only where an edge arrives, so dead ends lack one and drop out.
+            seeds = _own_colours(smaller, scramble, "*", _BOTH_WAYS)
+            colours = _spread_both_ways(smaller, seeds.where("IF(way = 1, backward, forward)"))
+        decided = colours.df.where("pair.ahead = pair.behind")
         found.append(decided.selectExpr("vertex", "pair.ahead AS colour"))
-        undecided = label_ends(left.df, colours.where("pair.ahead <> pair.behind"), "pair")
-        agreeing = undecided.where("src_pair = dst_pair")
+        undecided = Counted(colours.df.where("pair.ahead <> pair.behind"), colours.rows)
+        agreeing = label_ends(left, undecided, "pair").where("src_pair = dst_pair")
     # A component's colour is the least of its members' own, and a lone vertex keeps its.
     return LEAST_COLOUR.best(union_all(found), ["vertex"])
 
@@ -177,14 +190,16 @@ def _busiest(traffic: DataFrame) -> list[int]:
     return [row.vertex for row in traffic.orderBy(F.desc("traffic"), "vertex").take(1)]
 
 
-def _spread_both_ways(graph: Adjacency, seeds: DataFrame) -> DataFrame:
-    seeds = seeds.selectExpr("*", "explode(array(1, -1)) AS heading")
-    spread = Search(graph, replace(LEAST_COLOUR, where=FOLLOWS_HEADING), seeds, ["heading"]).run()
+def _spread_both_ways(graph: Adjacency, seeds: DataFrame, *, alone: bool = False) -> Counted:
+    """Spread ``(src, way, colour)`` seeds. A colour that is ``alone`` need not be ranked."""
+    rule = _HeadedColours(LEAST_COLOUR.offer, rank=() if alone else LEAST_COLOUR.rank)
+    seeds = seeds.selectExpr("way AS heading", "src AS vertex", "colour")
+    spread = Search(graph, rule, seeds, ["heading"]).run()
     pair = F.struct(
         F.expr("min(colour) FILTER (WHERE heading = -1) AS ahead"),
         F.expr("min(colour) FILTER (WHERE heading = 1) AS behind"),
     )
-    return materialize(spread.groupBy("vertex").agg(pair.alias("pair"))).df
+    return materialize(spread.groupBy("vertex").agg(pair.alias("pair")))
 
 
 def _scramble(favourite: list[int]) -> Column:
@@ -197,8 +212,8 @@ def _scramble(favourite: list[int]) -> Column:
     return F.xxhash64("vertex").bitwiseXOR(offset)
 
 
-def _own_colours(graph: Adjacency, scramble: Column) -> DataFrame:
-    return graph.edges.selectExpr("src AS vertex").withColumn("colour", scramble)
+def _own_colours(graph: Adjacency, scramble: Column, *columns: str) -> DataFrame:
+    return graph.edges.selectExpr("src AS vertex", *columns).withColumn("colour", scramble)
 
 
 def _name_components(colours: DataFrame) -> DataFrame:
