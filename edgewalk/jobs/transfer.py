export_compact_edge_list: join the edges to their new ids once

Symptom: The export shuffled 222 MB for 43 MB of input.
Evidence: Its plans held five sort-merge joins where two are needed. The text files and the result each ran both, and the first ran once more to find the hot keys of the second.
Fix: The renumbered edges are stored once whenever their joins shuffle. label_ends finds hubs in the stored edges, now for each end separately, so that a join without a hub carries no shard column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 741 -> 688 s, shuffle 2.35 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3395 -> 2818 s, shuffle 15.06 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 752 -> 647 s, shuffle 2.17 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edgewalk.operators.edges import compact_ids, dedupe_edges, label_ends
 from edgewalk.plans.checkpoints import Counted, ScratchTable, materialize
 from edgewalk.plans.lookup import matching_rows
+from edgewalk.plans.skew import can_broadcast
 from edgewalk.sources.edge_lists import EDGE, MALFORMED, SKIPPED, classify_lines
 from edgewalk.sources.stored import StoredTable
 from edgewalk.sources.tables import SCHEMAS
@@ -90,10 +91,14 @@ def export_compact(edges: DataFrame, folder: str) -> DataFrame:
     The lines go to ``folder/lines`` and ``(vertex, new_id)`` to ``folder/ids``. Returns
     ``(src, dst, new_src, new_dst, line_text)``.
     """
-    pairs = materialize(dedupe_edges(edges.select("src", "dst"))).df
-    ids = compact_ids(pairs)
-    ids.write.parquet(f"{folder}/ids")
-    renumbered = label_ends(pairs, ids, "new_id").selectExpr(
+    pairs = materialize(dedupe_edges(edges.select("src", "dst")))
+    ids = materialize(compact_ids(pairs.df))
+    ids.df.write.parquet(f"{folder}/ids")
+    labelled = label_ends(pairs, ids, "new_id")
+    if not can_broadcast(ids):
+        # These joins shuffle the edges, so the files and the result share one run of them.
+        labelled = materialize(labelled).df
+    renumbered = labelled.selectExpr(
         "src",
         "dst",
         "src_new_id AS new_src",

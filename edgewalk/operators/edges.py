@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from edgewalk.functions.weights import is_finite_cost, is_nonnegative
 from edgewalk.plans.checkpoints import Counted, materialize
 from edgewalk.plans.numbering import number_in_order
-from edgewalk.plans.skew import HotKeys, can_broadcast, skew_join
+from edgewalk.plans.skew import skew_join
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -121,15 +121,12 @@ def label_ends(edges: DataFrame | Counted, labels: DataFrame | Counted, column:
     """Add ``src_<column>`` and ``dst_<column>`` from a table with one row per ``vertex``.
 
     Edges with an end that is missing from ``labels`` are dropped. Stored edges are sampled
-    once for the hubs at both ends; otherwise the second join repeats the first to find its own.
+    for hubs where they lie; otherwise the second join repeats the first to find its own.
     """
-    saved, hubs = materialize(labels.select("vertex", column)), None
-    if isinstance(edges, Counted):
-        edges = edges.df
-        if not can_broadcast(saved):
-            hubs = HotKeys.find(edges.selectExpr("explode(array(src, dst)) AS vertex"), ["vertex"])
+    saved = materialize(labels.select("vertex", column))
+    stored = edges if isinstance(edges, Counted) else None
     for end in ("src", "dst"):
-        edges = skew_join(edges, saved.renamed(end, f"{end}_{column}"), [end], hot_keys=hubs)
+        edges = skew_join(edges, saved.renamed(end, f"{end}_{column}"), [end], keys_from=stored)
     return edges
 
 

@@ -91,7 +91,7 @@ def skew_join(
     how: str = "inner",
     *,
     many_to_many: bool = False,
-    hot_keys: HotKeys | None = None,
+    keys_from: Counted | None = None,
 ) -> DataFrame:
     """Join ``left``, whose keys may be hot, to ``right``.
 
@@ -100,7 +100,8 @@ def skew_join(
     and left anti joins. ``many_to_many`` also splits the hot keys of an inner join's right side.
     The result has the columns of ``left`` in their order, then the others of ``right``.
 
-    Looking for its hot keys computes ``left`` once more, unless they are given as ``hot_keys``.
+    Looking for its hot keys computes ``left`` once more, unless ``keys_from`` is a stored table
+    with the same keys, which is then sampled instead.
     """
     if how not in (("inner",) if many_to_many else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join cannot be split into shards this way")
@@ -112,11 +113,9 @@ def skew_join(
         return left.join(F.broadcast(right.df), list(on), how).select(*columns)
 
     partners, shard_columns = right.df, []
-    if hot_keys is None and left_rows > SHARD_ROWS:
-        hot_keys = HotKeys.find(left, on)
-    if hot_keys:
-        left = hot_keys.split(left, on, "_shard")
-        partners = hot_keys.replicate(partners, on, "_shard")
+    keys, key_rows = keys_from or (left, left_rows)
+    if key_rows > SHARD_ROWS and (hot := HotKeys.find(keys, on)):
+        left, partners = hot.split(left, on, "_shard"), hot.replicate(partners, on, "_shard")
         shard_columns.append("_shard")
     if many_to_many and right.rows > SHARD_ROWS and (hot := HotKeys.find(right.df, on)):
         left, partners = hot.replicate(left, on, "_lane"), hot.split(partners, on, "_lane")
